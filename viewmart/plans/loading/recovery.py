@@ -1,0 +1,63 @@
+"""A recovery drill: proof on real data that a failed load neither shows nor loses anything."""
+
+import logging
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from viewmart.operators.merge import compare_versions
+from viewmart.plans.loading.star import load_batch
+from viewmart.plans.staging.screening import WHOLE_STAGING
+from viewmart.plans.titles.searches import latest_answers
+from viewmart.schemas import SEARCHES, SNAPSHOTS, STAR
+from viewmart.session import run_together
+from viewmart.sources.tables import Source, read_tables, working_copy
+from viewmart.sources.warehouse import Draft, Warehouse
+
+log = logging.getLogger(__name__)
+
+
+class DrillFailure(RuntimeError):
+    """The failure that the drill causes on purpose."""
+
+
+def resume_interrupted_load(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Fail a load between dimensions and fact, restart it, and report what readers saw."""
+    snapshots, searches = read_tables(spark, source, SNAPSHOTS, SEARCHES)
+    answers = latest_answers(searches)
+    warehouse = working_copy(spark, source, target, *STAR)
+    before = warehouse.current()
+    rows_before = _visible_rows(warehouse)
+
+    try:
+        load_batch(warehouse, snapshots, answers, WHOLE_STAGING, before_fact=_fail)
+    except DrillFailure as failure:
+        log.warning("load %s failed: %s", WHOLE_STAGING, failure)
+
+    reopened = Warehouse(spark, warehouse.folder.location)
+    rows_at_stop = _visible_rows(reopened)
+    after = load_batch(reopened, snapshots, answers, WHOLE_STAGING)
+
+    reports = (
+        compare_versions(before.read(table), after.read(table), table.key).selectExpr(
+            f"'{table.name}' AS table_name",
+            f"{earlier}L AS rows_before",
+            f"{at_stop}L AS rows_at_stop",
+            "count(*) AS rows_after",
+            "count_if(row_state = 'new') AS inserted",
+            "count_if(row_state = 'changed') AS changed",
+        )
+        for table, earlier, at_stop in zip(STAR, rows_before, rows_at_stop)
+    )
+    return reduce(DataFrame.union, reports)
+
+
+def _fail(draft: Draft) -> None:
+    raise DrillFailure(f"stopped on purpose before the fact of release {draft.number}")
+
+
+def _visible_rows(warehouse: Warehouse) -> list[int]:
+    release = warehouse.current()
+    return run_together(warehouse.spark, *(release.read(table).count for table in STAR))
