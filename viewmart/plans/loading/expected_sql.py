@@ -125,6 +125,10 @@ STREAMS_AFTER_BATCHES = _fact_after(f"""
 
 MERGED_STREAMS = f"WITH {ONE_BATCH} {STREAMS_AFTER_BATCHES}"
 
+MERGED_STREAMS_WITH_ALIASES = f"WITH {ONE_BATCH} " + _fact_after(
+    f"FROM ({_BEST_OF_BATCHES}) JOIN ({ANSWERED_TITLES}) USING (game_title) WHERE outcome = 'hit'"
+)
+
 CATALOG_STREAMS = f"""
 SELECT stream_id, broadcaster_id, game_id, time_id, views, delay_setting, playback_bitrate,
     source_resolution, distance

@@ -1,4 +1,4 @@
-"""Creating the warehouse."""
+"""Creating the warehouse and bringing stored tables and feeds into it."""
 
 from functools import partial, reduce
 
@@ -52,6 +52,16 @@ def take_over(warehouse: Warehouse, source: Source, *tables: Table) -> Release:
     return _write_and_publish(draft, tables)
 
 
+def import_feed(
+    warehouse: Warehouse, table: Table, path: str, file_format: str = "parquet"
+) -> Release:
+    """Append Parquet or JSON-lines files to a feed's table. One mistyped record fails them all."""
+    reader = warehouse.spark.read.format(file_format).schema(table.ddl).option("mode", "FAILFAST")
+    draft = warehouse.draft()
+    draft.append(table, reader.load(path))
+    return draft.publish()
+
+
 def describe(release: Release) -> DataFrame:
     """Each column of the five tables as read back: its type, constraints and filled rows."""
 

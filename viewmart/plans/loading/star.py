@@ -13,6 +13,7 @@ from viewmart.plans.loading.times import add_times
 from viewmart.plans.staging.deliveries import stage_deliveries
 from viewmart.plans.staging.files import delivery_name, stage_files
 from viewmart.plans.staging.screening import WHOLE_STAGING
+from viewmart.plans.titles.fetching import fetch_missing_answers
 from viewmart.plans.titles.searches import latest_answers
 from viewmart.schemas import (
     BROADCASTERS,
@@ -26,7 +27,8 @@ from viewmart.schemas import (
 )
 from viewmart.session import run_together
 from viewmart.sources.scratch import materialize
-from viewmart.sources.tables import Source, read_tables, working_copy
+from viewmart.sources.search_service import Search
+from viewmart.sources.tables import Source, read_table, read_tables, working_copy
 from viewmart.sources.warehouse import Draft, Release, Warehouse
 
 FINISHED_LOADS = "finished_loads"
@@ -60,19 +62,22 @@ def load_batch(
 def load_files(
     warehouse: Warehouse,
     folder: str,
-    searches: DataFrame,
     delimiter: str = "\t",
     header: bool = False,
     delivery: str | None = None,
+    search: Search | None = None,
 ) -> Release:
-    """Stage a folder of snapshot files and load it.
+    """Stage a folder of snapshot files and load it, with the warehouse's recorded search answers.
 
-    What was left out is in the tables ``file_report``, ``bad_lines``, ``invalid_times`` and
-    ``skipped_titles``.
+    Given a ``search``, titles without an answer are looked up first. What was left out is in the
+    tables ``file_report``, ``bad_lines``, ``invalid_times`` and ``skipped_titles``.
     """
     delivery = delivery or delivery_name(warehouse.spark, folder)
     staged = stage_files(warehouse, folder, delimiter, header, delivery)
-    return load_batch(warehouse, staged, latest_answers(searches), delivery)
+    if search:
+        fetch_missing_answers(warehouse, staged, search)
+    answers = latest_answers(warehouse.current().read(SEARCHES))
+    return load_batch(warehouse, staged, answers, delivery)
 
 
 def backlog(release: Release) -> list[str]:
@@ -80,18 +85,18 @@ def backlog(release: Release) -> list[str]:
     return sorted(release.parts_of(SNAPSHOTS).keys() - set(release.notes.get(FINISHED_LOADS, [])))
 
 
-def load_backlog(warehouse: Warehouse, searches: DataFrame, until: str | None = None) -> list[str]:
+def load_backlog(warehouse: Warehouse, until: str | None = None) -> list[str]:
     """Load the backlog delivery by delivery, up to a date like ``2021-01-03``; list those loaded.
 
     A delivery is marked as finished in the very release that holds its rows, so no stop, planned
     or not, can lose one or load one twice.
     """
-    due = [name for name in backlog(warehouse.current()) if until is None or name <= str(until)]
+    staged = warehouse.current()
+    due = [name for name in backlog(staged) if until is None or name <= str(until)]
     if due:
-        answers = materialize(latest_answers(searches), "answers")
+        answers = materialize(latest_answers(staged.read(SEARCHES)), "answers")
         for delivery in due:
-            staged = warehouse.current().read(SNAPSHOTS, [delivery])
-            load_batch(warehouse, staged, answers, delivery)
+            load_batch(warehouse, staged.read(SNAPSHOTS, [delivery]), answers, delivery)
     return due
 
 
@@ -106,7 +111,8 @@ def check_constraints(draft: Draft) -> None:
     dimensions = {table: draft.read(table) for table in DIMENSIONS}
 
     def broken_rules(streams: DataFrame) -> list[Row]:
-        return [rule for rule in audit({**dimensions, STREAMS: streams}).collect() if not rule.passed]
+        findings = audit({**dimensions, STREAMS: streams}).collect()
+        return [finding for finding in findings if not finding["passed"]]
 
     broken = broken_rules(rewritten)
     if broken and all(finding["rule"] == "foreign_key" for finding in broken):
@@ -141,14 +147,13 @@ def load_daily_batches(spark: SparkSession, source: Source, target: str | None =
 
     It stops halfway and carries on from the warehouse's own record, as a scheduled catch-up does.
     """
-    snapshots, searches = read_tables(spark, source, SNAPSHOTS, SEARCHES)
-    warehouse = working_copy(spark, source, target, *STAR)
-    waiting = backlog(stage_deliveries(warehouse, snapshots))
+    warehouse = working_copy(spark, source, target, *STAR, SEARCHES)
+    waiting = backlog(stage_deliveries(warehouse, read_table(spark, source, SNAPSHOTS)))
     if waiting:
-        load_backlog(warehouse, searches, until=waiting[(len(waiting) - 1) // 2])
+        load_backlog(warehouse, until=waiting[(len(waiting) - 1) // 2])
 
     reopened = Warehouse(spark, warehouse.folder.location)
-    load_backlog(reopened, searches)
+    load_backlog(reopened)
     return wide_streams(reopened.current())
 
 

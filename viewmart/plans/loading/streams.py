@@ -9,10 +9,13 @@ from viewmart.functions.snapshots import has_title, is_complete, start_time
 from viewmart.operators.merge import upsert
 from viewmart.operators.ranking import Order, first_per_key
 from viewmart.operators.skew import splittable_join
+from viewmart.plans.loading.games import enrich_games
 from viewmart.plans.staging.screening import WHOLE_STAGING, quarantine_invalid_times
 from viewmart.plans.titles.catalog import nearest_games
-from viewmart.schemas import CATALOG, DATED_STREAMS, GAMES, SNAPSHOTS, STAGING, STREAMS
+from viewmart.plans.titles.searches import latest_answers, staged_titles, with_answers
+from viewmart.schemas import CATALOG, DATED_STREAMS, GAMES, SEARCHES, SNAPSHOTS, STAGING, STREAMS
 from viewmart.session import run_together
+from viewmart.sources.scratch import materialize
 from viewmart.sources.tables import Source, read_table, read_tables, target_warehouse, working_copy
 from viewmart.sources.warehouse import Draft
 
@@ -79,6 +82,25 @@ def upsert_streams(spark: SparkSession, source: Source, target: str | None = Non
     return draft.publish().read(STREAMS)
 
 
+def upsert_streams_with_aliases(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Merge games and streams, looking titles up among all spellings; return the fact.
+
+    A game is stored under one title, so the plain load drops the streams that spell it otherwise.
+    """
+    snapshots, searches = read_tables(spark, source, STAGING, SEARCHES)
+    answers = materialize(latest_answers(searches), "answers")
+    spellings = with_answers(staged_titles(snapshots), answers).where("outcome = 'hit'")
+    draft = working_copy(spark, source, target, GAMES, STREAMS).draft()
+    run_together(
+        spark,
+        lambda: enrich_games(draft, snapshots, answers, WHOLE_STAGING),
+        lambda: merge_streams(draft, fact_rows(snapshots, spellings)),
+    )
+    return draft.publish().read(STREAMS)
+
+
 def load_streams_by_catalog(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:

@@ -14,7 +14,8 @@ def stage_deliveries(warehouse: Warehouse, snapshots: DataFrame) -> Release:
     doubles rows, while rows repeated in the input all stay.
     """
     draft = warehouse.draft()
-    draft.put(SNAPSHOTS, snapshots, F.col("batch_date"))
+    delivery = F.coalesce("batch_date", F.raise_error("a delivered snapshot has no batch_date"))
+    draft.put(SNAPSHOTS, snapshots, delivery)
     return draft.publish()
 
 

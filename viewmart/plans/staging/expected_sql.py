@@ -52,6 +52,18 @@ FROM ({CHECKED_LINES})
 GROUP BY file_name
 """
 
+REPEATED_FILES = """
+SELECT file_name, min(file_name) OVER (PARTITION BY content) AS original_name,
+    len(content) AS line_count
+FROM (
+    SELECT file_name, list((line_no, line_text) ORDER BY line_no) AS content
+    FROM snapshot_lines
+    WHERE file_name NOT LIKE '.%'
+    GROUP BY file_name
+)
+QUALIFY file_name <> original_name
+"""
+
 REJECTED_SNAPSHOTS = f"""
 SELECT batch_date, captured_at, stream_id, game_title, broadcaster_id, broadcaster_name,
     stream_time,
