@@ -1 +1 @@
-"""Column expressions: parsing, cleaning and calendar rules, all evaluated inside the JVM."""
+"""Column expressions: parsing, cleaning and calendar rules."""

@@ -17,6 +17,11 @@ def start_time() -> Column:
     return parse_moment(F.col("stream_time"))
 
 
+def delivery_date() -> Column:
+    """The day of the snapshot's delivery. Deliveries are ordered by it, so it must be known."""
+    return F.coalesce("batch_date", F.raise_error("a delivered snapshot has no batch_date"))
+
+
 def has_invalid_time() -> Column:
     return F.isnotnull("stream_time") & start_time().isNull()
 

@@ -52,15 +52,15 @@ def _next_picks(open_links: DataFrame, shortlist: int) -> list[Pick]:
     """The next picks, for as long as they are certain to come from the largest items.
 
     Members are counted by the exact set of shortlisted items that reach them, which gives every
-    later gain of those items. Gains only shrink, so a shortlisted item that adds more than the
-    best item outside the list holds now is the true next pick.
+    later gain of those items. Gains only shrink, so a shortlisted item that beats the best item
+    outside the list, as that stands now, is the true next pick.
     """
     sizes = open_links.groupBy("item").count()
     largest = sizes.orderBy(F.desc("count"), "item").limit(shortlist + 1).collect()
     if not largest:
         return []
     items = sorted(row["item"] for row in largest[:shortlist])
-    outsider = largest[shortlist]["count"] if len(largest) > shortlist else 0
+    outsiders = [(-row["count"], row["item"]) for row in largest[shortlist:]]
 
     overlaps = dict(
         open_links.where(F.col("item").isin(items))
@@ -78,7 +78,7 @@ def _next_picks(open_links: DataFrame, shortlist: int) -> list[Pick]:
             for bit in range(len(items))
         ]
         best = gains.index(max(gains))
-        if picks and gains[best] <= outsider:
+        if any(outsider < (-gains[best], items[best]) for outsider in outsiders):
             break
         picks.append(Pick(items[best], gains[best]))
         overlaps = {by: members for by, members in overlaps.items() if not by >> best & 1}

@@ -4,10 +4,10 @@ Cut an entry into five segments: two edits touch at most two of them. So each en
 every way of masking two segments, and a query looks in the buckets it would share with an entry
 of any nearby length. The number of buckets per text does not depend on its length.
 
-A query is compared with only the first few entries of a bucket. Where there are more, as in a long
-series of almost equal names, they differ only in the masked text, and the same search is repeated
-on that text alone. Once it is down to two characters, each masked character is one that an edit
-replaces or removes. All entries of the bucket are then equally near, and the first is the answer.
+A query is compared with the entries of a bucket only if these are few. Where there are more, as in
+a long series of almost equal names, they differ only in the masked text, and the same search is
+repeated on that text alone. Once it is down to two characters, each masked character is one that an
+edit replaces or removes. All entries of the bucket are then equally near, and the first one wins.
 """
 
 from functools import reduce
@@ -16,45 +16,77 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.operators.ranking import first_per_key, top_per_group
+from viewmart.operators.ranking import first_per_key
 from viewmart.operators.skew import spread
 from viewmart.sources.scratch import materialize
 
 MAX_EDITS = 2
+
 _SEGMENTS = 2 * MAX_EDITS + 1
+_IS_DIVISIBLE = f"length(rest) > {MAX_EDITS}"
 
 
-def nearest_entries(queries: DataFrame, entries: DataFrame, bucket_size: int = 24) -> DataFrame:
-    """Match each distinct ``query`` text to the nearest ``entry`` text; ties go to the least ``id``.
+def nearest_entries(queries: DataFrame, entries: DataFrame, bucket_size: int = 64) -> DataFrame:
+    """Match each ``query`` text to the nearest ``entry`` text; ties go to the least ``id``.
 
-    Returns ``query``, ``id`` and ``distance`` (Levenshtein, in code points) for the queries that
-    have an entry within two edits. ``bucket_size`` affects only the speed.
+    Returns ``query``, ``id`` and ``distance`` (Levenshtein, in code points) once for each query
+    that has an entry within two edits. ``bucket_size`` affects only the speed.
     """
-    entries = entries.groupBy("entry").agg(F.min("id").alias("id"))
-    is_equal = F.col("query") == F.col("entry")
-    candidates = [queries.select("query").join(entries, is_equal)]
-
-    probes = queries.join(entries, is_equal, "left_anti")
-    probes = probes.selectExpr("query", "0L AS bucket", "query AS rest")
-    filed = entries.selectExpr("entry", "id", "0L AS bucket", "entry AS rest")
-    while True:
-        probes = _masked(spread(probes, "query"), _masks(MAX_EDITS))
-        filed = _masked(filed.withColumn("divisible", F.length("rest") > MAX_EDITS), _masks(0))
-        heads = top_per_group(filed.drop("rest"), ["bucket"], ["id"], bucket_size + 1)
-        heads = materialize(heads, "bucket-heads")
-        candidates.append(probes.join(heads, "bucket").select("query", "entry", "id"))
-
-        crowded = heads.where(f"divisible AND place > {bucket_size:d}")
-        if crowded.isEmpty():
-            break
-        probes = materialize(probes.join(crowded, "bucket", "left_semi"), "crowded-probes")
-        visited = probes.select("bucket").distinct()
-        filed = materialize(filed.join(visited, "bucket", "left_semi"), "crowded-entries")
-
-    measured = reduce(DataFrame.unionByName, candidates).select(
-        "query", "id", F.levenshtein("query", "entry", MAX_EDITS).alias("distance")
+    texts = (
+        queries.selectExpr("query AS text", "true AS is_asked")
+        .unionByName(entries.selectExpr("entry AS text", "id"), allowMissingColumns=True)
+        .groupBy("text")
+        .agg(F.bool_or("is_asked").alias("is_asked"), F.min("id").alias("id"))
     )
-    return first_per_key(measured.where("distance >= 0"), ["query"], ["distance", "id"])
+    texts = materialize(spread(texts, "text", "id"), "texts")
+    equal = texts.where("is_asked AND id IS NOT NULL").select("text", "id", F.lit(0))
+
+    distance = F.levenshtein("query", "entry", MAX_EDITS).alias("distance")
+    near = _candidates(texts, bucket_size).select("query", "id", distance).where("distance >= 0")
+    return first_per_key(near, ["query"], ["distance", "id"]).union(equal)
+
+
+def _candidates(texts: DataFrame, bucket_size: int) -> DataFrame:
+    """Pairs of a text without an id and an entry, among them each such text's nearest entry.
+
+    A search lists texts with the ``bucket`` they have reached and the ``rest`` left to compare.
+    """
+    searches = [texts.selectExpr("text", "id", "0L AS bucket", "text AS rest")]
+    crowded = [_crowded_buckets(searches[-1], bucket_size)]
+    while not crowded[-1].isEmpty():
+        searches.append(_search_within(searches[-1], crowded[-1]))
+        crowded.append(_crowded_buckets(searches[-1], bucket_size))
+
+    search = reduce(DataFrame.unionByName, searches)
+    filed = _filed(search.where(_IS_DIVISIBLE))
+    few = filed.join(reduce(DataFrame.union, crowded), "bucket", "left_anti")
+    winners = first_per_key(_filed(search.where(f"NOT {_IS_DIVISIBLE}")), ["bucket"], ["id"])
+    offered = few.unionByName(winners).selectExpr("bucket", "text AS entry", "id")
+    probes = _probes(search).selectExpr("bucket", "text AS query")
+    # Spark does not foresee how masking multiplies rows, and might broadcast either side.
+    return probes.join(offered.hint("merge"), "bucket")
+
+
+def _crowded_buckets(search: DataFrame, bucket_size: int) -> DataFrame:
+    sizes = _filed(search.where(_IS_DIVISIBLE)).groupBy("bucket").count()
+    return materialize(sizes.where(F.col("count") > bucket_size), "crowded-buckets")
+
+
+def _search_within(search: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The queries that reach the given buckets, with the entries they find there."""
+    queries = materialize(_probes(search).join(buckets, "bucket", "left_semi"), "crowded-queries")
+    entries = _filed(search).join(queries.select("bucket").distinct(), "bucket", "left_semi")
+    return queries.unionByName(materialize(entries, "crowded-entries"))
+
+
+def _filed(search: DataFrame) -> DataFrame:
+    """Each entry in all the buckets it is filed under."""
+    return _masked(search.where("id IS NOT NULL"), _masks(0))
+
+
+def _probes(search: DataFrame) -> DataFrame:
+    """Each query in all the buckets where a near entry could be."""
+    return _masked(search.where("id IS NULL"), _masks(MAX_EDITS))
 
 
 def _masks(edits: int) -> list[tuple[int, ...]]:
@@ -80,7 +112,6 @@ def _masks(edits: int) -> list[tuple[int, ...]]:
 
 def _masked(texts: DataFrame, masks: list[tuple[int, ...]]) -> DataFrame:
     """One row per mask: ``bucket`` takes in the unmasked text and ``rest`` keeps the masked."""
-    carried = [name for name in texts.columns if name not in ("bucket", "rest")]
 
     def boundary(number: str) -> str:
         """Rounded to the nearest, which leaves an empty segment at each gap of a tiny text."""
@@ -99,7 +130,8 @@ def _masked(texts: DataFrame, masks: list[tuple[int, ...]]) -> DataFrame:
         )
         .where("entry_length >= 0 AND start1 <= end1 AND start2 <= end2")
         .selectExpr(
-            *carried,
+            "text",
+            "id",
             "xxhash64(bucket, entry_length, b1, b4, substr(rest, 1, start1),"
             " substr(rest, end1 + 1, start2 - end1), substr(rest, end2 + 1)) AS bucket",
             "substr(rest, start1 + 1, end1 - start1) || substr(rest, start2 + 1, end2 - start2)"

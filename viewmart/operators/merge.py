@@ -6,26 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LOAD_DATE = "last_load_date"
+VERSION = "version"
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: str, updates: Sequence[str]) -> DataFrame:
     """Insert new keys whole; for stored keys take only ``updates``, even lower or null values.
 
-    Both sides have one row per key and no null key. If incoming rows carry ``last_load_date``, one
-    older than the stored row's changes nothing, which makes replaying a load harmless.
+    Both sides have one row per key and no null key. Incoming rows may carry two lineage columns:
+
+    - ``last_load_date``: a row older than the stored one changes nothing, which makes replaying a
+      load harmless.
+    - ``version``: taken only by rows that are new or really change, so it marks the changes.
     """
-    inserts, applies = f"old.{key} IS NULL", f"new.{key} IS NOT NULL"
+    is_new, applies = f"old.{key} IS NULL", f"new.{key} IS NOT NULL"
     if LOAD_DATE in incoming.columns:
         applies += f" AND (new.{LOAD_DATE} < old.{LOAD_DATE}) IS NOT TRUE"
-        updates = (*updates, LOAD_DATE)
-    delivered = set(incoming.columns)
+    differs = " OR ".join(f"new.{name} IS DISTINCT FROM old.{name}" for name in updates)
+    taken_if = dict.fromkeys((*updates, LOAD_DATE), applies)
+    taken_if[VERSION] = f"{is_new} OR ({applies} AND ({differs or 'false'}))"
 
     def merged(name: str) -> str:
-        if name not in delivered:
+        if name not in incoming.columns:
             return f"old.{name}"
-        return f"if({applies if name in updates else inserts}, new.{name}, old.{name}) AS {name}"
+        return f"if({taken_if.get(name, is_new)}, new.{name}, old.{name}) AS {name}"
 
-    paired = stored.alias("old").join(incoming.alias("new"), F.expr(f"old.{key} = new.{key}"), "full")
+    same_key = F.expr(f"old.{key} = new.{key}")
+    paired = stored.alias("old").join(incoming.alias("new"), same_key, "full")
     return paired.selectExpr(*map(merged, stored.columns))
 
 

@@ -1,0 +1,50 @@
+"""Joining a huge table to a dimension of moments without shuffling the huge table.
+
+A dimension with a row for almost every second is too large to broadcast. But its attributes are the
+same throughout a minute, so it can be packed into one row per minute, with the seconds it holds as
+the bits of a number. The size of that depends on the calendar alone.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A smaller dimension is not worth packing.
+PACK_BYTES = 16 << 20
+
+# The most rows that are broadcast: about four years, or 200 MB.
+MAX_MINUTES = 2_200_000
+
+
+def join_moments(
+    rows: DataFrame,
+    moments: DataFrame,
+    key: str,
+    pack_bytes: int = PACK_BYTES,
+    max_minutes: int = MAX_MINUTES,
+) -> DataFrame:
+    """An inner join on a zoneless timestamp that is unique in ``moments``.
+
+    The result is that of a plain join, which is also the fallback. Fractions of a second, or
+    attributes that change within a minute, only make for more packed rows.
+    """
+    if _estimated_bytes(moments) < pack_bytes:
+        return rows.join(moments, key)
+
+    minute = F.expr(f"{key} - second({key}) * INTERVAL 1 SECOND AS packed_minute")
+    seconds = F.expr(f"bit_or(shiftleft(1L, second({key}))) AS packed_seconds")
+    attributes = moments.drop(key).columns
+    packed = moments.groupBy(minute, *attributes).agg(seconds)
+    if packed.count() > max_minutes:
+        return rows.join(moments, key)
+
+    return (
+        rows.select("*", minute)
+        .join(F.broadcast(packed), "packed_minute")
+        .where(f"getbit(packed_seconds, second({key})) = 1")
+        .select(key, *rows.drop(key).columns, *attributes)
+    )
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner goes by. Asking for it runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -5,115 +5,111 @@ paired up nor cut short: it is subdivided by its texts' rarest trigrams, which l
 (prefix filtering; Bayardo, Ma and Srikant, WWW 2007).
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmart.functions.evaluation import computed_once
+from viewmart.functions.minhash import band_buckets
 from viewmart.functions.text import trigrams
 from viewmart.operators.skew import splittable_join, spread
 from viewmart.sources.scratch import materialize
 
-# Bands are as long as they can be while a pair at the threshold agrees on this share of them.
-_BAND_AGREEMENT = 0.06
 _ROUNDING = 1e-9
 
+# What travels with a text into its buckets: five numbers, however long the text is.
+_SUMMARY = ("is_left", "id", "size", "low_bits", "high_bits")
+
 
 def similar_pairs(
     left: DataFrame,
     right: DataFrame,
     threshold: float,
     miss_rate: float = 0.04,
-    bucket_size: int = 64,
+    bucket_size: int = 512,
 ) -> DataFrame:
     """Pair the ``text`` columns of two frames where their Jaccard similarity reaches a threshold.
 
     Returns ``left_text``, ``right_text`` and the exact ``similarity``. A pair right at the
     threshold is missed with a chance of ``miss_rate``, closer pairs far more rarely, and equal
-    sets never. ``bucket_size`` affects only the speed.
+    sets never. Buckets with more than ``bucket_size`` left texts are subdivided, which affects
+    only the speed.
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
     sides = left.selectExpr("true AS is_left", "text").union(right.selectExpr("false", "text"))
-    texts = spread(sides.distinct(), "text")
-    bands = materialize(_band_buckets(_grams(texts), threshold, miss_rate), "bands")
+    texts = _with_grams(spread(sides.distinct(), "text"))
+    texts = texts.withColumn("buckets", band_buckets("grams", threshold, miss_rate))
+    texts = materialize(texts.withColumn("id", F.monotonically_increasing_id()), "gram-sets")
 
-    smaller_side = F.expr("least(count_if(is_left), count_if(NOT is_left)) AS smaller_side")
-    crowded = bands.groupBy("bucket").agg(smaller_side).where(f"smaller_side > {bucket_size:d}")
+    filed = texts.select(*_SUMMARY, F.explode("buckets").alias("bucket"))
+    sizes = filed.where("is_left").groupBy("bucket").count()
+    crowded = materialize(sizes.where(F.col("count") > bucket_size), "crowded-bands")
     if not crowded.isEmpty():
-        subdivided = _subdivide(splittable_join(bands, crowded, "bucket", "left_semi"), threshold)
-        bands = splittable_join(bands, crowded, "bucket", "left_anti").unionByName(subdivided)
-
-    candidates = (
-        bands.where("is_left")
-        .alias("l")
-        .join(bands.where("NOT is_left").alias("r"), "bucket")
-        .where(_may_reach(threshold))
-        .selectExpr("l.text AS left_text", "r.text AS right_text", "l.size + r.size AS sizes")
-        .distinct()
-    )
-    shared = F.size(F.array_intersect(trigrams("left_text"), trigrams("right_text")))
-    return (
-        candidates.withColumn("shared", computed_once(shared))
-        .selectExpr("left_text", "right_text", "shared / (sizes - shared) AS similarity")
-        .where(F.col("similarity") >= threshold)
-    )
+        members = materialize(filed.join(crowded, "bucket", "left_semi"), "crowded-texts")
+        refiled = materialize(_subdivide(members, texts, threshold), "refiled-texts")
+        filed = filed.join(crowded, "bucket", "left_anti").unionByName(refiled)
+
+    return _measured(_candidates(filed, threshold), texts).where(F.col("similarity") >= threshold)
 
 
-def _grams(texts: DataFrame) -> DataFrame:
-    exploded = texts.select("is_left", "text", F.explode(trigrams("text")).alias("gram"))
-    return exploded.withColumn("gram", F.xxhash64("gram"))
+def _with_grams(texts: DataFrame) -> DataFrame:
+    """The texts that have any trigram, with their hashed ``grams`` and a 128-bit sketch of them."""
 
+    def sketch(half: str) -> Column:
+        bit = f"if({half}, shiftleft(1L, int(gram & 63)), 0L)"
+        return F.expr(f"aggregate(grams, 0L, (bits, gram) -> bits | {bit})")
 
-def _band_buckets(grams: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
-    """Each text's bucket in every band, with its number of grams and a 128-bit sketch of them."""
-    length = max(1, int(math.log(_BAND_AGREEMENT) / math.log(threshold)))
-    count = math.ceil(math.log(miss_rate) / math.log(1 - threshold**length))
-    minima = ", ".join(f"min(xxhash64(gram, band * {length} + {row}))" for row in range(length))
-    bit = "shiftleft(1L, int(gram & 63))"
+    grams = F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
     return (
-        grams.selectExpr("*", f"explode(sequence(1, {count})) AS band")
-        .groupBy("text", "is_left", "band")
-        .agg(
-            F.expr(f"xxhash64({minima}) AS bucket"),
-            F.expr("count(*) AS size"),
-            F.expr(f"bit_or(if(gram < 0, {bit}, 0)) AS low_bits"),
-            F.expr(f"bit_or(if(gram < 0, 0, {bit})) AS high_bits"),
-        )
-        .drop("band")
+        texts.where("length(text) >= 3")
+        .withColumn("grams", computed_once(grams))
+        .withColumn("size", F.size("grams"))
+        .withColumns({"low_bits": sketch("gram < 0"), "high_bits": sketch("gram >= 0")})
     )
 
 
-def _may_reach(threshold: float) -> Column:
-    """Rules out pairs whose sizes or sketches prove that too many grams are in only one text."""
+def _candidates(filed: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that share a bucket, unless sizes or sketches prove that too many grams differ."""
     differing = F.expr(
         "greatest(abs(l.size - r.size),"
         " bit_count(l.low_bits ^ r.low_bits) + bit_count(l.high_bits ^ r.high_bits))"
     )
-    return differing <= F.expr("l.size + r.size") * ((1 - threshold) / (1 + threshold) + _ROUNDING)
+    allowed = F.expr("l.size + r.size") * ((1 - threshold) / (1 + threshold) + _ROUNDING)
+    left, right = filed.where("is_left").alias("l"), filed.where("NOT is_left").alias("r")
+    return (
+        left.join(right.hint("merge"), "bucket")
+        .where(differing <= allowed)
+        .selectExpr("l.id AS left_id", "r.id AS right_id")
+        .distinct()
+    )
 
 
-def _subdivide(bands: DataFrame, threshold: float) -> DataFrame:
+def _measured(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    for side, members in {"left": "is_left", "right": "NOT is_left"}.items():
+        described = (f"{name} AS {side}_{name}" for name in ("id", "text", "grams"))
+        pairs = pairs.join(texts.where(members).selectExpr(*described), f"{side}_id")
+    shared = F.size(F.array_intersect("left_grams", "right_grams"))
+    return pairs.withColumn("shared", computed_once(shared)).selectExpr(
+        "left_text",
+        "right_text",
+        "shared / (size(left_grams) + size(right_grams) - shared) AS similarity",
+    )
+
+
+def _subdivide(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Refile texts under their bucket together with each of their rarest grams.
 
     The rarest gram that a similar pair shares lies within a long prefix of the larger set and a
     short prefix of the smaller. Either side may be the smaller, so there are two lanes: short on
     the left meets long on the right, and the rest on the left meets short on the right.
     """
-    grams = _grams(bands.select("is_left", "text").distinct())
+    crowded_texts = texts.join(members.select("id").distinct(), "id")
+    grams = crowded_texts.selectExpr("is_left", "id", "size", "explode(grams) AS gram")
     counted = splittable_join(grams, grams.groupBy("gram").count(), "gram")
-    own_text = Window.partitionBy("is_left", "text")
-    ranked = counted.select(
-        "is_left",
-        "text",
-        "gram",
-        F.row_number().over(own_text.orderBy("count", "gram")).alias("rarity"),
-        F.count("*").over(own_text).alias("grams"),
-    )
+    rarity = F.row_number().over(Window.partitionBy("id").orderBy("count", "gram"))
 
     def within_prefix(overlap: float) -> Column:
-        return F.expr("grams - rarity + 1") >= F.col("grams") * (overlap - _ROUNDING)
+        return F.expr("size - rarity + 1") >= F.col("size") * (overlap - _ROUNDING)
 
     in_short = within_prefix(2 * threshold / (1 + threshold))
     lanes = (
@@ -121,6 +117,6 @@ def _subdivide(bands: DataFrame, threshold: float) -> DataFrame:
         .when(in_short, F.lit([0, 1]))
         .otherwise(F.lit([0]))
     )
-    prefixes = ranked.where(within_prefix(threshold)).withColumn("lane", F.explode(lanes))
-    refiled = bands.join(prefixes, ["is_left", "text"])
-    return refiled.withColumn("bucket", F.xxhash64("bucket", "gram", "lane")).select(*bands.columns)
+    rarest = counted.withColumn("rarity", rarity).where(within_prefix(threshold))
+    refiled = members.join(rarest.select("id", "gram", F.explode(lanes).alias("lane")), "id")
+    return refiled.select(*_SUMMARY, F.xxhash64("bucket", "gram", "lane").alias("bucket"))

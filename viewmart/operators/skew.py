@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 SALTS = 1024
 
+_TASKS_PER_CORE = 4
+
 
 def salt(*columns: str, count: int | Column = SALTS) -> Column:
     """A number below ``count`` that depends only on the row, so a retried task repeats it."""
@@ -12,12 +14,14 @@ def salt(*columns: str, count: int | Column = SALTS) -> Column:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use every shuffle partition for few rows that are about to be multiplied or computed on.
+    """Give every core a share of few rows that are about to be multiplied or computed on.
 
     Adaptive execution sizes tasks by their input and would give all such rows to one.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    useful = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return rows.repartition(min(configured, useful), *keys)
 
 
 def splittable_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

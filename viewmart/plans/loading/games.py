@@ -9,9 +9,10 @@ from viewmart.functions.dates import parse_date
 from viewmart.operators.merge import upsert
 from viewmart.plans.staging.screening import WHOLE_STAGING
 from viewmart.plans.titles.catalog import current_entries
-from viewmart.plans.titles.searches import latest_answers, main_titles, staged_titles, with_answers
+from viewmart.plans.titles.searches import answered_titles, latest_answers, main_titles
 from viewmart.schemas import CATALOG, GAMES, SEARCHES, STAGING
 from viewmart.session import run_together
+from viewmart.sources.scratch import temporary_table
 from viewmart.sources.tables import Source, read_table, read_tables, working_copy
 from viewmart.sources.warehouse import Draft
 
@@ -27,8 +28,13 @@ def merge_games(draft: Draft, incoming: DataFrame) -> None:
 
 
 def enrich_games(draft: Draft, snapshots: DataFrame, answers: DataFrame, load: str) -> None:
-    """Merge each game found for a staged title, and list the titles for which none was."""
-    answered = with_answers(staged_titles(snapshots), answers)
+    """Look up the staged titles among the answers and merge the games found."""
+    with temporary_table(answered_titles(snapshots, answers)) as answered:
+        merge_answered_games(draft, answered, load)
+
+
+def merge_answered_games(draft: Draft, answered: DataFrame, load: str) -> None:
+    """Merge each game under its main title, and list the titles that found no game."""
     skipped = answered.where("reason IS NOT NULL")
     skipped = skipped.select("game_title", "search_key", "reason", "snapshots")
     run_together(

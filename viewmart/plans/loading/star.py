@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from viewmart.operators.constraints import ConstraintError, audit
 from viewmart.plans.loading.broadcasters import broadcaster_rows, merge_broadcasters
 from viewmart.plans.loading.games import enrich_games
-from viewmart.plans.loading.streams import fact_rows, merge_streams
+from viewmart.plans.loading.streams import changed_streams, fact_rows, merge_streams
 from viewmart.plans.loading.times import add_times
 from viewmart.plans.staging.deliveries import stage_deliveries
 from viewmart.plans.staging.files import delivery_name, stage_files
@@ -26,7 +26,7 @@ from viewmart.schemas import (
     TIME,
 )
 from viewmart.session import run_together
-from viewmart.sources.scratch import materialize
+from viewmart.sources.scratch import temporary_table
 from viewmart.sources.search_service import Search
 from viewmart.sources.tables import Source, read_table, read_tables, working_copy
 from viewmart.sources.warehouse import Draft, Release, Warehouse
@@ -94,29 +94,28 @@ def load_backlog(warehouse: Warehouse, until: str | None = None) -> list[str]:
     staged = warehouse.current()
     due = [name for name in backlog(staged) if until is None or name <= str(until)]
     if due:
-        answers = materialize(latest_answers(staged.read(SEARCHES)), "answers")
-        for delivery in due:
-            load_batch(warehouse, staged.read(SNAPSHOTS, [delivery]), answers, delivery)
+        with temporary_table(latest_answers(staged.read(SEARCHES))) as answers:
+            for delivery in due:
+                load_batch(warehouse, staged.read(SNAPSHOTS, [delivery]), answers, delivery)
     return due
 
 
 def check_constraints(draft: Draft) -> None:
-    """Raise unless the dimensions and the rewritten parts of the fact keep their constraints.
+    """Raise unless the dimensions and the streams that the draft changes keep their constraints.
 
     A dangling key in a stream that was stored before is not this load's doing and passes.
     """
     before = draft.base()
-    parts = draft.parts_changed_since(before, STREAMS)
-    rewritten = draft.read(STREAMS, parts)
+    changed = changed_streams(before, draft)
     dimensions = {table: draft.read(table) for table in DIMENSIONS}
 
     def broken_rules(streams: DataFrame) -> list[Row]:
         findings = audit({**dimensions, STREAMS: streams}).collect()
         return [finding for finding in findings if not finding["passed"]]
 
-    broken = broken_rules(rewritten)
+    broken = broken_rules(changed)
     if broken and all(finding["rule"] == "foreign_key" for finding in broken):
-        broken = broken_rules(rewritten.join(before.read(STREAMS, parts), "stream_id", "left_anti"))
+        broken = broken_rules(changed.join(before.read(STREAMS), "stream_id", "left_anti"))
     if broken:
         template = "{violations} rows break {rule} on {table_name}.{column_name}"
         raise ConstraintError("; ".join(template.format(**row.asDict()) for row in broken))

@@ -5,19 +5,27 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmart.functions.snapshots import has_title, is_complete, start_time
-from viewmart.operators.merge import upsert
+from viewmart.functions.snapshots import REQUIRED_FIELDS, has_title, is_complete, start_time
+from viewmart.operators.merge import VERSION, upsert
 from viewmart.operators.ranking import Order, first_per_key
 from viewmart.operators.skew import splittable_join
-from viewmart.plans.loading.games import enrich_games
+from viewmart.plans.loading.games import merge_answered_games
 from viewmart.plans.staging.screening import WHOLE_STAGING, quarantine_invalid_times
 from viewmart.plans.titles.catalog import nearest_games
-from viewmart.plans.titles.searches import latest_answers, staged_titles, with_answers
-from viewmart.schemas import CATALOG, DATED_STREAMS, GAMES, SEARCHES, SNAPSHOTS, STAGING, STREAMS
+from viewmart.plans.titles.searches import answered_titles, latest_answers
+from viewmart.schemas import (
+    CATALOG,
+    GAMES,
+    SEARCHES,
+    SNAPSHOTS,
+    STAGING,
+    STREAMS,
+    VERSIONED_STREAMS,
+)
 from viewmart.session import run_together
-from viewmart.sources.scratch import materialize
+from viewmart.sources.scratch import temporary_table
 from viewmart.sources.tables import Source, read_table, read_tables, target_warehouse, working_copy
-from viewmart.sources.warehouse import Draft
+from viewmart.sources.warehouse import Draft, Release
 
 STREAM_UPDATES = ("views",)
 
@@ -27,6 +35,12 @@ CATALOG_STREAMS = "catalog_streams"
 
 _VIDEO = ("delay_setting", "playback_bitrate", "source_resolution")
 
+# The snapshot fields that decide what goes into the fact.
+FACT_FIELDS = (*REQUIRED_FIELDS, "views", *_VIDEO)
+
+# The note that counts the merges into the fact.
+_FACT_VERSION = "streams_version"
+
 
 def best_first(start: str = "stream_time") -> Order:
     """Most views first, a missing count highest. The rest makes the winner the same on every run.
@@ -62,7 +76,17 @@ def fact_rows(snapshots: DataFrame, games: DataFrame, *apart_by: str) -> DataFra
 
 
 def merge_streams(draft: Draft, incoming: DataFrame) -> None:
-    draft.merge(DATED_STREAMS, incoming, partial(upsert, key="stream_id", updates=STREAM_UPDATES))
+    """Merge rows into the fact. Those that are inserted or updated take the merge's number."""
+    version = draft.notes[_FACT_VERSION] = draft.notes.get(_FACT_VERSION, 0) + 1
+    rule = partial(upsert, key="stream_id", updates=STREAM_UPDATES)
+    draft.merge(VERSIONED_STREAMS, incoming.withColumn(VERSION, F.lit(version)), rule)
+
+
+def changed_streams(old: Release, new: Release) -> DataFrame:
+    """The streams inserted or updated between two releases: a filter on the rewritten parts."""
+    rewritten = new.read(VERSIONED_STREAMS, new.parts_changed_since(old, STREAMS))
+    is_newer = F.col(VERSION) > old.notes.get(_FACT_VERSION, 0)
+    return rewritten.where(is_newer).select(*STREAMS.columns)
 
 
 def best_stream_snapshot(spark: SparkSession, source: Source) -> DataFrame:
@@ -90,14 +114,14 @@ def upsert_streams_with_aliases(
     A game is stored under one title, so the plain load drops the streams that spell it otherwise.
     """
     snapshots, searches = read_tables(spark, source, STAGING, SEARCHES)
-    answers = materialize(latest_answers(searches), "answers")
-    spellings = with_answers(staged_titles(snapshots), answers).where("outcome = 'hit'")
     draft = working_copy(spark, source, target, GAMES, STREAMS).draft()
-    run_together(
-        spark,
-        lambda: enrich_games(draft, snapshots, answers, WHOLE_STAGING),
-        lambda: merge_streams(draft, fact_rows(snapshots, spellings)),
-    )
+    with temporary_table(answered_titles(snapshots, latest_answers(searches))) as answered:
+        spellings = answered.where("outcome = 'hit'")
+        run_together(
+            spark,
+            lambda: merge_answered_games(draft, answered, WHOLE_STAGING),
+            lambda: merge_streams(draft, fact_rows(snapshots, spellings)),
+        )
     return draft.publish().read(STREAMS)
 
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.operators.merge import compare_versions
 from viewmart.plans.loading.backfills import publish_pending
+from viewmart.plans.loading.streams import changed_streams
 from viewmart.plans.reports.measures import dated, measures
 from viewmart.schemas import PENDING, STAR, STREAMS, TIME, Table
-from viewmart.sources.scratch import materialize
+from viewmart.sources.scratch import temporary_table
 from viewmart.sources.tables import Source, read_table, working_copy
-from viewmart.sources.warehouse import Release, Warehouse
+from viewmart.sources.warehouse import Draft, Release, Warehouse
 
 GAME_TOTALS = Table(
     "game_month_totals",
@@ -25,36 +26,31 @@ GAME_TOTALS = Table(
 )
 
 _GROUP = list(GAME_TOTALS.key)
+
+# The note that names the release which the mart was last computed from.
 _BUILT_AT = "game_month_totals_release"
 
 
-def refresh_game_totals(warehouse: Warehouse) -> Release:
+def refresh_game_totals(warehouse: Warehouse, rebuild: bool = False) -> Release:
     """Build the mart, or catch it up with all loads published since its last refresh.
 
-    Touched groups are recomputed rather than adjusted, since a correction can lower the peak.
+    Touched groups are recomputed rather than adjusted, since a correction can lower the peak. Ask
+    for a ``rebuild`` if the fact was replaced rather than loaded.
     """
     draft = warehouse.draft()
-    if _BUILT_AT in draft.notes:
-        touched = touched_groups(warehouse.release(draft.notes[_BUILT_AT]), draft)
-        recomputed = _totals(_streams_of(draft, materialize(touched, "touched-groups")))
-        draft.merge(GAME_TOTALS, recomputed, _replace_groups)
-    else:
+    if rebuild or _BUILT_AT not in draft.notes:
         draft.replace(GAME_TOTALS, _totals(dated(draft.read(STREAMS), draft.read(TIME))))
-    draft.notes[_BUILT_AT] = draft.number
+    else:
+        built_from = warehouse.release(draft.notes[_BUILT_AT])
+        with temporary_table(touched_groups(built_from, draft)) as touched:
+            _recompute(draft, touched)
+    draft.notes[_BUILT_AT] = draft.number - 1
     return draft.publish()
 
 
 def touched_groups(old: Release, new: Release) -> DataFrame:
-    """The game months with a stream that is new, has other views, or has only now found its time.
-
-    Parts of the fact that both releases share are not compared.
-    """
-    parts = new.parts_changed_since(old, STREAMS)
-    relevant = ("stream_id", "game_id", "time_id", "views")
-    before, after = (release.read(STREAMS, parts).select(*relevant) for release in (old, new))
-    changed = compare_versions(before, after, STREAMS.key).where("row_state <> 'same'")
-    groups = dated(changed, new.read(TIME)).select(*_GROUP)
-
+    """The game months with a stream that is new, has other views or only now finds its time."""
+    groups = dated(changed_streams(old, new), new.read(TIME)).select(*_GROUP)
     if new.parts_changed_since(old, TIME):
         new_times = new.read(TIME).join(old.read(TIME), "time_id", "left_anti")
         nearby = new.read(STREAMS, new.parts_holding(STREAMS, new_times))
@@ -73,18 +69,18 @@ def refresh_mart_incremental(
     return compare_versions(before.read(GAME_TOTALS), after.read(GAME_TOTALS), _GROUP)
 
 
-def _streams_of(release: Release, groups: DataFrame) -> DataFrame:
-    """The dated streams of some groups, read from only the parts of the fact that can hold any."""
+def _recompute(draft: Draft, groups: DataFrame) -> None:
+    """Replace some groups of the mart, reading only the parts of the fact that can hold any."""
+
+    def replace_groups(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+        return stored.join(groups, _GROUP, "left_anti").unionByName(recomputed)
+
     months = groups.select("year", "month").distinct()
-    time = release.read(TIME).join(months, ["year", "month"], "left_semi")
-    streams = release.read(STREAMS, release.parts_holding(STREAMS, time))
-    return dated(streams, time).join(groups, _GROUP, "left_semi")
+    time = draft.read(TIME).join(months, ["year", "month"], "left_semi")
+    streams = dated(draft.read(STREAMS, draft.parts_holding(STREAMS, time)), time)
+    draft.merge(GAME_TOTALS, _totals(streams).join(groups, _GROUP, "left_semi"), replace_groups)
 
 
 def _totals(dated_streams: DataFrame) -> DataFrame:
     groups = dated_streams.where("game_id IS NOT NULL").groupBy(*_GROUP)
     return groups.agg(*measures("streams", "total_views", "peak_views"))
-
-
-def _replace_groups(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
-    return stored.join(recomputed, _GROUP, "left_anti").unionByName(recomputed)

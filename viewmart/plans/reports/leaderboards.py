@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from viewmart.operators.ranking import top_overall
 from viewmart.plans.reports.measures import dated, measures
 from viewmart.schemas import BROADCASTERS, GAMES, STREAMS, TIME, Table
-from viewmart.sources.tables import Source, read_tables
+from viewmart.sources.tables import Source, read_near, read_table, read_tables
 
 _MONTH = ("year", "month")
 
@@ -58,10 +58,18 @@ def _totals(
     **within: int,
 ) -> DataFrame:
     """Streams and views per name and period, over the times with the given calendar fields."""
-    streams, named, time = read_tables(spark, source, STREAMS, dimension, TIME)
+    named, time = read_tables(spark, source, dimension, TIME)
     for field, value in within.items():
         time = time.where(F.col(field) == value)
+    streams = _streams_during(spark, source, time) if within else read_table(spark, source, STREAMS)
     (key,) = dimension.key
     per_id = dated(streams, time).groupBy(key, *period).agg(*measures("streams", "total_views"))
     per_name = per_id.join(named, key).groupBy(name, *period)
     return per_name.agg(F.sum("streams").alias("streams"), F.sum("total_views").alias("views"))
+
+
+def _streams_during(spark: SparkSession, source: Source, time: DataFrame) -> DataFrame:
+    """The streams from the first to the last of some times. The rest never reach a shuffle."""
+    span = time.selectExpr("struct(min(time_id) AS earliest, max(time_id) AS latest)").scalar()
+    is_during = F.col("time_id").between(span["earliest"], span["latest"])
+    return read_near(spark, source, STREAMS, time).where(is_during)

@@ -1,13 +1,15 @@
 """The building blocks that reports and marts share.
 
 Where they can, reports aggregate the fact by its ids first and join names afterwards, so a game or
-broadcaster with a large share of all streams is a few rows by the time it meets its dimension. No
-dimension is broadcast by hint: Spark does that when it measures one as small.
+broadcaster with a large share of all streams is a few rows by the time it meets its dimension.
+Those two dimensions grow with the data, so they are broadcast only if Spark measures them as small.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewmart.operators.moments import join_moments
+
 # Aggregates over fact rows. Null views are left out, except that "views" counts them as 0.
 _MEASURES = {
     "streams": "count(*)",
@@ -27,4 +29,4 @@ def measures(*names: str) -> list[Column]:
 
 def dated(streams: DataFrame, time: DataFrame) -> DataFrame:
     """The streams that find their start time, with its calendar fields."""
-    return streams.join(time, "time_id")
+    return join_moments(streams, time, "time_id")

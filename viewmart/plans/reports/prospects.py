@@ -43,16 +43,22 @@ def broadcaster_features(broadcasters: DataFrame, streams: DataFrame) -> DataFra
 
 
 def partner_prospect_scores(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, retrain: bool = True
 ) -> DataFrame:
-    """Train and save the model, note its held-out quality and score every broadcaster."""
+    """Train and save the model, note its held-out quality and score every broadcaster.
+
+    Without ``retrain``, the model saved at the target does the scoring and nothing is written.
+    """
+    warehouse = target_warehouse(spark, target)
     examples = broadcaster_features(*read_tables(spark, source, BROADCASTERS, STREAMS))
-    examples = materialize(examples, "prospects")
     examples = examples.withColumn("held_out", is_held_out("broadcaster_id"))
+    if not retrain:
+        return Classifier.load(warehouse.current(), PROSPECTS).scored(examples)
+
+    examples = materialize(examples, "prospects")
     model = Classifier.fit(examples.where("NOT held_out"), "partner_status", _PENALTY)
     scored = model.scored(examples)
-
-    draft = target_warehouse(spark, target).draft()
+    draft = warehouse.draft()
     run_together(
         spark,
         lambda: model.save(draft, PROSPECTS),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewmart.functions.snapshots import delivery_date
 from viewmart.schemas import SNAPSHOTS
 from viewmart.sources.warehouse import Release, Warehouse
 
@@ -14,8 +15,7 @@ def stage_deliveries(warehouse: Warehouse, snapshots: DataFrame) -> Release:
     doubles rows, while rows repeated in the input all stay.
     """
     draft = warehouse.draft()
-    delivery = F.coalesce("batch_date", F.raise_error("a delivered snapshot has no batch_date"))
-    draft.put(SNAPSHOTS, snapshots, delivery)
+    draft.put(SNAPSHOTS, snapshots, delivery_date())
     return draft.publish()
 
 

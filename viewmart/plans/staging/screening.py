@@ -1,6 +1,7 @@
 """Setting aside the staged rows that the fact load cannot use."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewmart.functions.snapshots import (
     has_invalid_time,
@@ -8,14 +9,14 @@ from viewmart.functions.snapshots import (
     rejection_reasons,
     start_time,
 )
-from viewmart.schemas import SNAPSHOTS
+from viewmart.schemas import SNAPSHOTS, STAGED_LINES, Table
 from viewmart.session import run_together
 from viewmart.sources.tables import Source, read_table, target_warehouse
 from viewmart.sources.warehouse import Draft
 
 COMPLETE = "complete_snapshots"
 REJECTED = "rejected_snapshots"
-INVALID_TIMES = "invalid_times"
+INVALID_TIMES = Table("invalid_times", SNAPSHOTS.columns | STAGED_LINES.columns)
 
 # The name of the load that takes a source's whole staging table as one batch.
 WHOLE_STAGING = "whole-staging"
@@ -46,4 +47,5 @@ def rejected_snapshots(spark: SparkSession, source: Source, target: str | None =
 
 def quarantine_invalid_times(draft: Draft, snapshots: DataFrame, load: str) -> None:
     """Keep a load's rows whose start time cannot be parsed, so that none vanishes unseen."""
-    draft.put(INVALID_TIMES, snapshots.where(has_invalid_time()), load)
+    absent = {name: F.lit(None) for name in INVALID_TIMES.columns if name not in snapshots.columns}
+    draft.put(INVALID_TIMES, snapshots.where(has_invalid_time()).withColumns(absent), load)

@@ -40,7 +40,7 @@ def nearest_games(snapshots: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each title with the game whose search key is nearest within two edits, or with nulls."""
     titles, games = titles_and_games(snapshots, catalog)
     nearest = nearest_entries(
-        titles.selectExpr("search_key AS query").distinct(),
+        titles.selectExpr("search_key AS query"),
         games.selectExpr("search_key AS entry", "game_id AS id"),
     ).toDF("search_key", "game_id", "distance")
     named = splittable_join(nearest, games.select("game_id", "game_name"), "game_id")

@@ -35,8 +35,8 @@ def fetch_missing_answers(
     first_id = (recorded.agg(F.max("search_id")).first()[0] or 0) + 1
     responses = ask_service(unanswered.select("search_key").distinct(), search, connections)
     search_id = F.monotonically_increasing_id() + first_id
-    draft.append(SEARCHES, responses.withColumn("search_id", search_id))
+    fetched = draft.append(SEARCHES, responses.withColumn("search_id", search_id))
+    draft.publish()
 
-    fetched = draft.publish().read(SEARCHES).where(F.col("search_id") >= first_id)
     asked = splittable_join(unanswered, first_hits(fetched), "search_key")
     return asked.select("game_title", "search_key", "outcome", "game_id", "game_slug")

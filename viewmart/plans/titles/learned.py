@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmart.functions.evaluation import computed_once
-from viewmart.functions.text import trigrams, words
+from viewmart.functions.text import words
 from viewmart.operators.classifier import Classifier, is_held_out, record_quality, with_features
 from viewmart.operators.ranking import first_per_key
 from viewmart.operators.similarity import similar_pairs
@@ -29,8 +29,8 @@ _NUMERAL = "^([0-9]+|i{2,3}|iv|vi{0,3}|ix|x)$"
 
 # Measures of a pair, over the columns that ``pair_features`` prepares.
 _MEASURES = {
-    "name_covered": "shared_grams / greatest(size(name_grams), 1)",
-    "title_covered": "shared_grams / greatest(size(title_grams), 1)",
+    "name_covered": "shared_grams / greatest(length(name_text) - 2, 1)",
+    "title_covered": "least(shared_grams / greatest(length(title_text) - 2, 1), 1)",
     "edit_likeness": "1 - edits / greatest(length(title_text), length(name_text), 1)",
     "edit_closeness": "1 / (1 + edits)",
     "same_words": "double(sort_array(title_words) = sort_array(name_words))",
@@ -63,22 +63,30 @@ def train_title_matcher(
 
 
 def learned_title_match(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, retrain: bool = True
 ) -> DataFrame:
-    """Store the most likely game of each staged title, where its chance is at least one half."""
+    """Store the most likely game of each staged title, where its chance is at least one half.
+
+    Without ``retrain``, the matcher that ``train_title_matcher`` saved at the target is used.
+    """
+    warehouse = target_warehouse(spark, target)
     snapshots, catalog, verdicts = read_tables(spark, source, STAGING, CATALOG, VERDICTS)
     verdicts = verdicts.where(~is_held_out("review_id"))
     titles, games = titles_and_games(snapshots, catalog)
     titles, games = titles.select("game_title"), games.select("game_id", "game_name")
+
+    def prepare_matcher() -> Classifier:
+        if retrain:
+            return Classifier.fit(_examples(verdicts, games), "is_match", _PENALTY)
+        return Classifier.load(warehouse.current(), MATCHER)
+
     matcher, candidates = run_together(
-        spark,
-        lambda: Classifier.fit(_examples(verdicts, games), "is_match", _PENALTY),
-        lambda: candidate_games(titles, _one_per_name(games, verdicts)),
+        spark, prepare_matcher, lambda: candidate_games(titles, _one_per_name(games, verdicts))
     )
     scored = matcher.scored(pair_features(candidates))
     best = first_per_key(scored, ["game_title"], [F.desc("score"), "game_id"]).where("score >= 0.5")
     mapping = titles.join(best, "game_title", "left").select("game_title", "game_id", "score")
-    return target_warehouse(spark, target).publish_table(MAPPING, mapping)
+    return warehouse.publish_table(MAPPING, mapping)
 
 
 def pair_features(pairs: DataFrame) -> DataFrame:
@@ -99,11 +107,12 @@ def pair_features(pairs: DataFrame) -> DataFrame:
             "concat_ws('', title_words) AS title_text",
             "concat_ws('', name_words) AS name_text",
         )
-        .withColumns({"title_grams": trigrams("title_text"), "name_grams": trigrams("name_text")})
         .selectExpr(
             "*",
             "levenshtein(title_text, name_text) AS edits",
-            "size(array_intersect(title_grams, name_grams)) AS shared_grams",
+            "size(filter(sequence(1, greatest(length(name_text) - 2, 1)),"
+            " start -> name_text <> '' AND contains(title_text, substr(name_text, start, 3))))"
+            " AS shared_grams",
             f"filter(title_words, word -> word RLIKE '{_NUMERAL}') AS title_numerals",
             f"filter(name_words, word -> word RLIKE '{_NUMERAL}') AS name_numerals",
             f"{only_in('title', 'name')} AS extra",
@@ -126,15 +135,17 @@ def candidate_games(titles: DataFrame, games: DataFrame) -> DataFrame:
     through tags and shuffled words. Titles that are not wholly such a name may be misspelt, and
     also get the games with similar letters.
     """
-    longest = games.agg(F.max(F.size("words"))).first()[0] or 1
+    spans = games.selectExpr("collect_set(nullif(size(words), 0))").scalar()
     titles = titles.withColumn("words", computed_once(words("game_title"))).where("size(words) > 0")
     stretches = (
-        titles.selectExpr("*", "explode(sequence(1, size(words))) AS start")
-        .selectExpr("*", f"explode(sequence(1, least(size(words) - start + 1, {longest}))) AS span")
+        titles.withColumn("span", F.explode(spans))
+        .where("span <= size(words)")
+        .selectExpr("*", "explode(sequence(1, size(words) - span + 1)) AS start")
         .selectExpr("game_title", "concat_ws(' ', sort_array(slice(words, start, span))) AS bag")
     )
     bags = games.selectExpr("*", "concat_ws(' ', sort_array(words)) AS bag")
-    by_words = splittable_join(stretches, bags, "bag")
+    # Spark takes the stretches to be as few as the titles, and might broadcast them.
+    by_words = splittable_join(stretches, bags.hint("merge"), "bag")
 
     whole = titles.selectExpr("*", "concat_ws(' ', sort_array(words)) AS bag")
     unclear = splittable_join(whole, bags.select("bag").distinct(), "bag", "left_anti")
@@ -146,7 +157,8 @@ def candidate_games(titles: DataFrame, games: DataFrame) -> DataFrame:
         .join(names.withColumnRenamed("text", "right_text"), "right_text")
     )
     pair = ("game_title", "game_id", "game_name")
-    return spread(by_words.select(*pair).union(by_letters.select(*pair)), *pair).distinct()
+    pairs = by_words.select(*pair).union(by_letters.select(*pair))
+    return materialize(spread(pairs, *pair).distinct(), "candidate-games")
 
 
 def _examples(verdicts: DataFrame, games: DataFrame) -> DataFrame:

@@ -54,32 +54,30 @@ def first_hits(searches: DataFrame) -> DataFrame:
         "rating": "rating",
         "rating_count": "ratings_count",
     }
+    findings = [F.expr(f"if(outcome = 'hit', {game[name]}, NULL) AS {name}") for name in game]
     return (
         searches.withColumn("parsed", F.when(succeeded, responses.parse_body(F.col("body"))))
         .withColumn("result", responses.first_result(F.col("parsed")))
         .withColumns(narrowed)
         .withColumn("outcome", outcome)
-        .selectExpr(
-            "search_id",
-            "search_key",
-            "outcome",
-            *(f"if(outcome = 'hit', {value}, NULL) AS {name}" for name, value in game.items()),
-        )
+        .withColumn("answer", computed_once(F.struct("outcome", *findings)))
+        .select("search_id", "search_key", "answer.*")
     )
 
 
 def latest_answers(searches: DataFrame) -> DataFrame:
-    """The newest parsed response per search key. An older one never stands in for a failure."""
-    return first_per_key(first_hits(searches), ["search_key"], [F.desc("search_id")])
+    """The newest response per search key, parsed. An older one never stands in for a failure."""
+    return first_hits(first_per_key(searches, ["search_key"], [F.desc("search_id")]))
 
 
-def with_answers(titles: DataFrame, answers: DataFrame) -> DataFrame:
-    """Titles with their answer's game, or with the ``reason`` why they have none."""
+def answered_titles(snapshots: DataFrame, answers: DataFrame, *measures: Column) -> DataFrame:
+    """The ``staged_titles`` with their answer's game, or with the ``reason`` why they have none."""
     reason = (
         F.when(F.isnull("outcome"), "not_searched")
         .when(F.col("outcome") == "http_error", "request_failed")
         .when(F.col("outcome") != "hit", "no_hit")
     )
+    titles = staged_titles(snapshots, *measures)
     return splittable_join(titles, answers, "search_key", "left").withColumn("reason", reason)
 
 
@@ -91,8 +89,7 @@ def main_titles(answered: DataFrame) -> DataFrame:
 
 def title_bridge(snapshots: DataFrame, answers: DataFrame) -> DataFrame:
     """Every spelling that leads to a game; ``is_main`` marks the one the dimension keeps."""
-    hits = with_answers(staged_titles(snapshots), answers).where("outcome = 'hit'")
-    hits = materialize(hits, "title-hits")
+    hits = materialize(answered_titles(snapshots, answers).where("outcome = 'hit'"), "title-hits")
     main = main_titles(hits).selectExpr("game_title", "true AS is_main")
     return hits.join(main, "game_title", "left").selectExpr(
         "game_title", "game_id", "game_slug", "snapshots", "is_main IS TRUE AS is_main"
@@ -122,6 +119,7 @@ def game_title_bridge(spark: SparkSession, source: Source, target: str | None =
 def unmatched_titles(spark: SparkSession, source: Source) -> DataFrame:
     """The staged titles that enrichment skips, with the cause and the volume affected."""
     snapshots, searches = read_tables(spark, source, STAGING, SEARCHES)
-    titles = staged_titles(snapshots, F.count_distinct("stream_id").alias("streams"))
-    skipped = with_answers(titles, latest_answers(searches)).where("reason IS NOT NULL")
+    streams = F.count_distinct("stream_id").alias("streams")
+    answered = answered_titles(snapshots, latest_answers(searches), streams)
+    skipped = answered.where("reason IS NOT NULL")
     return skipped.select("game_title", "search_key", "reason", "snapshots", "streams")

@@ -125,6 +125,7 @@ SNAPSHOTS = STAGING.with_columns(captured_at="timestamp_ntz", batch_date="date")
 STAGED_LINES = STAGING.with_columns(file_name="string")
 DATED_BROADCASTERS = BROADCASTERS.with_columns(last_load_date="date")
 DATED_STREAMS = STREAMS.with_columns(last_load_date="date")
+VERSIONED_STREAMS = DATED_STREAMS.with_columns(version="int")
 
 PENDING = Table(
     "pending_streams",

@@ -1,6 +1,9 @@
 """Listing, renaming and small text files on any file system the session can reach."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -58,6 +61,16 @@ class Folder:
     def make(self, relative: str = "") -> None:
         self._fs.mkdirs(self._at(relative))
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a folder under a new random name, and remove that folder when the block ends."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        self.make(name)
+        try:
+            yield self.path(name)
+        finally:
+            self._fs.delete(self._at(name), True)
+
     def rename(self, old: str, new: str) -> None:
         if not self._fs.rename(self._at(old), self._at(new)):
             raise OSError(f"cannot rename {self.path(old)} to {self.path(new)}")

@@ -3,32 +3,54 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewmart.sources.filesystem import Folder, escape_glob
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path below the cluster's checkpoint folder, grouped by application."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = _single_machine_root()
-    application = spark.sparkContext.applicationId
-    return f"{root.rstrip('/')}/viewmart-{application}/{label}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to scratch and read them back, so that several steps share one computation.
 
-    This also cuts the lineage and tells the planner how large the rows really are.
+    This also cuts the lineage and tells the planner how large the rows really are. The files stay,
+    since the caller may read the result at any later time.
+    """
+    return _write_and_read(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that are needed only inside a ``with`` block.
+
+    The files are removed afterwards, so a job that runs for months does not fill the folder.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    with Folder(spark, _application_folder(spark)).temporary_subfolder() as path:
+        yield _write_and_read(rows, f"{path}/rows")
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+def _application_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        root = _single_machine_root()
+    return f"{root.rstrip('/')}/viewmart-{context.applicationId}"
 
 
 @functools.cache

@@ -27,6 +27,13 @@ def read_tables(spark: SparkSession, source: Source, *tables: Table) -> list[Dat
     return [read_table(spark, source, table) for table in tables]
 
 
+def read_near(spark: SparkSession, source: Source, table: Table, rows: DataFrame) -> DataFrame:
+    """Read a table without those of its parts that cannot hold rows like the given ones."""
+    if isinstance(source, Release):
+        return source.read(table, source.parts_holding(table, rows))
+    return read_table(spark, source, table)
+
+
 def target_warehouse(spark: SparkSession, target: str | None) -> Warehouse:
     """The warehouse at ``target``, or a new one in the scratch folder."""
     return Warehouse(spark, target or scratch_path(spark, "warehouse"))

@@ -12,23 +12,32 @@ import json
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmart.schemas import Table
+from viewmart.session import run_together
 from viewmart.sources.filesystem import Folder, escape_glob
-from viewmart.sources.scratch import materialize
+from viewmart.sources.scratch import temporary_table
 
 UNSPLIT = "all"
 SPLIT_BYTES = 1 << 30
 
+# Appending to a part of this many folders rewrites them as one, which keeps reads quick to plan.
+MAX_FOLDERS = 32
+
 _DATA = "data/"
 _PART = "stored_part"
 
+# The folders of each part of a table.
+Parts = dict[str, list[str]]
+
 
 class PublishConflict(RuntimeError):
-    """Another job published first. Running the job again builds on that job's release."""
+    """Another job changed the same table first. Running the job again builds on that change."""
 
 
 class Warehouse:
@@ -64,7 +73,9 @@ class Warehouse:
         return self.release(latest)
 
     def release(self, number: int) -> Release:
-        return Release(self, number, **self._contents(_release_folder(number)))
+        """A release by its number. Number 0 is the empty state before the first."""
+        contents = self._contents(_release_folder(number)) if number else {}
+        return Release(self, number, **contents)
 
     def draft(self, empty: bool = False) -> Draft:
         """Start the next release, from the current one or from nothing."""
@@ -84,6 +95,17 @@ class Warehouse:
         draft.replace(name, rows)
         return draft.publish().read(name)
 
+    def expired_folders(self, keep: int) -> list[str]:
+        """The folders that only releases before the last ``keep`` use, for an operator to delete.
+
+        Folders of drafts in progress and files kept elsewhere are never among them.
+        """
+        if keep < 1:
+            raise ValueError("the current release must be kept")
+        used = [self.release(number).own_folders() for number in range(1, self.latest() + 1)]
+        expired = set().union(*used[:-keep]).difference(*used[-keep:])
+        return sorted(map(self.folder.path, expired))
+
     def _contents(self, folder: str) -> dict:
         return json.loads(self.folder.read_text(f"{folder}/contents.json"))
 
@@ -101,7 +123,7 @@ class Release:
 
     warehouse: Warehouse
     number: int
-    parts: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+    parts: dict[str, Parts] = field(default_factory=dict)
     schemas: dict[str, dict[str, str]] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
     generation: str = field(default_factory=lambda: uuid.uuid4().hex)
@@ -114,26 +136,30 @@ class Release:
         """A table, or some of its parts. A declared table that was never written is empty."""
         if isinstance(table, str):
             table = Table(table, self.schemas[table])
-        paths = self.paths(table, parts)
-        if paths:
-            return self.spark.read.schema(table.ddl).parquet(*map(escape_glob, paths))
-        nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
-        return self.spark.range(1).selectExpr(*nulls).limit(0)
+        return self._read_paths(table, self.paths(table, parts))
 
     def paths(self, table: Table, parts: Iterable[str] | None = None) -> list[str]:
         stored = self.parts_of(table)
         return [
-            self.warehouse.folder.path(folder) if folder.startswith(_DATA) else folder
+            self.warehouse.folder.path(folder) if _is_own(folder) else folder
             for part in (stored if parts is None else sorted(set(parts)))
             for folder in stored.get(part, [])
         ]
 
-    def parts_of(self, table: Table) -> dict[str, list[str]]:
+    def own_folders(self) -> set[str]:
+        """The folders in use that lie inside the warehouse."""
+        listed = (folder for parts in self.parts.values() for folder in chain(*parts.values()))
+        return set(filter(_is_own, listed))
+
+    def parts_of(self, table: Table) -> Parts:
         return self.parts.get(table.name, {})
 
+    def is_split(self, table: Table) -> bool:
+        return any(part != UNSPLIT for part in self.parts_of(table))
+
     def parts_holding(self, table: Table, rows: DataFrame) -> set[str]:
-        """The parts of a table that rows like these are stored in."""
-        if set(self.parts_of(table)) <= {UNSPLIT}:
+        """The parts of a table that rows like these are stored in. Parts follow the calendar."""
+        if not self.is_split(table):
             return {UNSPLIT}
         labels = rows.select(F.expr(table.split_by).cast("string")).distinct().collect()
         return {UNSPLIT, *(label for (label,) in labels)}
@@ -142,14 +168,19 @@ class Release:
         old, new = earlier.parts_of(table), self.parts_of(table)
         return {part for part in old.keys() | new.keys() if old.get(part) != new.get(part)}
 
+    def _read_paths(self, table: Table, paths: list[str]) -> DataFrame:
+        if paths:
+            return self.spark.read.schema(table.ddl).parquet(*map(escape_glob, paths))
+        nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
+        return self.spark.range(1).selectExpr(*nulls).limit(0)
+
 
 class Draft(Release):
     """The next release, which only its job can see. Different tables may be written at once."""
 
     def base(self) -> Release:
-        """The release that readers see until this draft is published."""
-        previous = self.number - 1
-        return self.warehouse.release(previous) if previous else Release(self.warehouse, 0)
+        """The release that this draft builds on."""
+        return self.warehouse.release(self.number - 1)
 
     def borrow(self, table: Table, paths: list[str]) -> None:
         """Start a table from files kept elsewhere. Its first change copies them in."""
@@ -158,27 +189,34 @@ class Draft(Release):
 
     def replace(self, table: Table | str, rows: DataFrame) -> None:
         table = _declared(table, rows)
-        self.parts[table.name] = self._write(table, rows, self._split_of(table))
+        self.parts[table.name] = self._write_as_declared(table, rows)
 
     def put(self, table: Table | str, rows: DataFrame, part: str | Column) -> None:
-        """Replace one named part, or all parts that an expression assigns the rows to."""
+        """Replace one named part, or all parts that an expression assigns the rows to.
+
+        The rows are not shuffled, so they should fall into few parts or come grouped by part.
+        """
         table = _declared(table, rows)
-        self.parts[table.name] = self.parts_of(table) | self._write(table, rows, part)
+        if isinstance(part, str):
+            written = {part: [self._write(table, rows)]}
+        else:
+            written = self._write_parts(table, rows.withColumn(_PART, part))
+        self.parts[table.name] = self.parts_of(table) | written
 
     def drop_parts(self, table: Table, parts: Iterable[str]) -> None:
         """Leave parts out of this release. Their files stay for the readers of earlier ones."""
         for part in parts:
             self.parts_of(table).pop(part, None)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows to a table and return just these, as stored."""
+        write = partial(self._write_as_declared, table, rows)
+        added, _ = run_together(self.spark, write, partial(self._consolidate, table))
         stored = self.parts_of(table)
-        if any(not folder.startswith(_DATA) for folder in stored.get(UNSPLIT, [])):
-            self.replace(table, self.read(table).unionByName(rows.select(*table.columns)))
-            return
-        written = self._write(table, rows, self._split_of(table))
-        self.parts[table.name] = stored | {
-            part: stored.get(part, []) + folders for part, folders in written.items()
-        }
+        grown = {part: stored.get(part, []) + folders for part, folders in added.items()}
+        self.parts[table.name] = stored | grown
+        paths = [self.warehouse.folder.path(folder) for folder in chain(*added.values())]
+        return self._read_paths(table, paths)
 
     def merge(
         self,
@@ -188,26 +226,36 @@ class Draft(Release):
     ) -> None:
         """Store ``combine(stored, incoming)``, which must treat each primary key on its own.
 
-        Of a split table, only the parts that hold or receive an incoming key are rewritten.
+        Of a split table, only the parts that hold or receive an incoming key are rewritten. The
+        search for them skips the row groups that lie outside the range of the incoming keys.
         """
-        split = self._split_of(table)
-        touched = {UNSPLIT}
-        if set(self.parts_of(table)) - touched:
-            incoming = materialize(incoming, f"incoming-{table.name}")
-            matched = self.read(table).join(incoming, list(table.key), "left_semi")
-            affected = matched.unionByName(incoming, allowMissingColumns=True)
+        if not self.is_split(table):
+            self.replace(table, combine(self.read(table), incoming))
+            return
+        with temporary_table(incoming) as arrived:
+            leading = F.col(table.key[0])
+            in_range = leading.between(*arrived.agg(F.min(leading), F.max(leading)).first())
+            matched = self.read(table).where(in_range).join(arrived, list(table.key), "left_semi")
+            affected = matched.unionByName(arrived, allowMissingColumns=True)
             touched = self.parts_holding(table, affected)
-        kept = {part: at for part, at in self.parts_of(table).items() if part not in touched}
-        merged = combine(self.read(table, touched), incoming)
-        self.parts[table.name] = kept | self._write(table, merged, split)
+            written = self._write_as_declared(table, combine(self.read(table, touched), arrived))
+        self.drop_parts(table, touched)
+        self.parts[table.name] |= written
 
     def save(self, name: str) -> None:
         """Keep the work done so far, for ``Warehouse.saved_draft`` to find after a failure."""
         self._store_as(_draft_folder(self.number, name))
 
     def publish(self) -> Release:
-        if not self._store_as(_release_folder(self.number)):
-            raise PublishConflict(f"release {self.number} was published by another job")
+        """Make this the current release, keeping what other jobs have done to other tables."""
+        while not self._store_as(_release_folder(self.number)):
+            base, rival = self.base(), self.warehouse.release(self.number)
+            if rival.generation != self.generation:
+                raise PublishConflict("the warehouse was created or reset while this job ran")
+            self.parts = _combine_changes(base.parts, self.parts, rival.parts)
+            self.schemas = _combine_changes(base.schemas, self.schemas, rival.schemas)
+            self.notes = _combine_changes(base.notes, self.notes, rival.notes)
+            self.number += 1
         return self.warehouse.release(self.number)
 
     def _store_as(self, target: str) -> bool:
@@ -216,46 +264,65 @@ class Draft(Release):
         It travels inside a folder because renaming a folder never replaces an occupied one.
         """
         folder = self.warehouse.folder
+        if folder.exists(target):
+            return False
         listed = ("parts", "schemas", "notes", "generation")
         contents = json.dumps({name: getattr(self, name) for name in listed}, indent=1)
         pending = f"{target.partition('/')[0]}/pending-{uuid.uuid4().hex}"
         folder.write_text(f"{pending}/contents.json", contents)
-        if not folder.exists(target):
-            folder.rename(pending, target)
+        folder.rename(pending, target)
         return folder.read_text(f"{target}/contents.json") == contents
 
-    def _split_of(self, table: Table) -> str | Column:
+    def _consolidate(self, table: Table) -> None:
+        """Rewrite as one folder each part that is scattered over many, or kept elsewhere."""
+        for part, folders in self.parts_of(table).items():
+            if len(folders) >= MAX_FOLDERS or not all(map(_is_own, folders)):
+                self.put(table, self.read(table, [part]), part)
+
+    def _should_split(self, table: Table) -> bool:
         if table.split_by is None:
-            return UNSPLIT
-        already_split = bool(set(self.parts_of(table)) - {UNSPLIT})
+            return False
         sizes = (Folder(self.spark, path).size() for path in self.paths(table))
-        if already_split or sum(sizes) >= self.warehouse.split_bytes:
-            return F.expr(table.split_by)
-        return UNSPLIT
+        return self.is_split(table) or sum(sizes) >= self.warehouse.split_bytes
 
-    def _write(self, table: Table, rows: DataFrame, part: str | Column) -> dict[str, list[str]]:
-        folder = self.warehouse.folder
+    def _write_as_declared(self, table: Table, rows: DataFrame) -> Parts:
+        if not self._should_split(table):
+            return {UNSPLIT: [self._write(table, rows)]}
+        # Rebalancing gathers each part into few files, yet spreads a huge one over many tasks.
+        by_part = rows.withColumn(_PART, F.expr(table.split_by)).hint("rebalance", _PART)
+        return self._write_parts(table, by_part)
+
+    def _write_parts(self, table: Table, rows: DataFrame) -> Parts:
+        target = self._write(table, rows, _PART)
+        names = self.warehouse.folder.names(f"{target}/{_PART}=*")
+        return {name.partition("=")[2]: [f"{target}/{name}"] for name in names}
+
+    def _write(self, table: Table, rows: DataFrame, *partition_by: str) -> str:
         target = f"{_DATA}{table.name}/{uuid.uuid4().hex}"
-        rows = rows.selectExpr(
-            *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items())
-        )
-        if isinstance(part, str):
-            rows.write.parquet(folder.path(target))
-            written = {part: [target]}
-        else:
-            # Rebalancing gathers each part into few files, yet spreads a huge one over many tasks.
-            by_part = rows.withColumn(_PART, part).hint("rebalance", _PART)
-            by_part.write.partitionBy(_PART).parquet(folder.path(target))
-            names = folder.names(f"{target}/{_PART}=*")
-            written = {name.partition("=")[2]: [f"{target}/{name}"] for name in names}
+        typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items())
+        writer = rows.selectExpr(*typed, *partition_by).write.partitionBy(*partition_by)
+        writer.parquet(self.warehouse.folder.path(target))
         self.schemas[table.name] = table.columns
-        return written
+        return target
+
+
+def _combine_changes(base: dict, ours: dict, theirs: dict) -> dict:
+    """Their entries together with those we changed, provided that nobody changed the same one."""
+    changed = {name: ours[name] for name in ours if name not in base or ours[name] != base[name]}
+    clashes = sorted(name for name in changed if theirs.get(name) != base.get(name))
+    if clashes:
+        raise PublishConflict(f"another job changed {', '.join(clashes)} first")
+    return theirs | changed
 
 
 def _declared(table: Table | str, rows: DataFrame) -> Table:
     return Table(table, dict(rows.dtypes)) if isinstance(table, str) else table
 
 
+def _is_own(folder: str) -> bool:
+    return folder.startswith(_DATA)
+
+
 def _release_folder(number: int) -> str:
     return f"releases/{number:010d}"
 

@@ -28,9 +28,11 @@ def start_catalog_refresh(
     return start_job(entries, warehouse, CURRENT_CATALOG.name, merge, every)
 
 
-def streaming_catalog_refresh(spark: SparkSession, source: Source) -> DataFrame:
+def streaming_catalog_refresh(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Replay the source's catalogue feed in no particular order; return the current entries."""
     entries = read_table(spark, source, CATALOG)
     portion = salt("entry_id", count=RUNS)
-    warehouse = target_warehouse(spark, None)
-    return replay(entries, CATALOG, portion, start_catalog_refresh, warehouse).read(CURRENT_CATALOG)
+    warehouse = target_warehouse(spark, target)
+    return replay(start_catalog_refresh, warehouse, entries, portion).read(CURRENT_CATALOG)

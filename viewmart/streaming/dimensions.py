@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from viewmart.functions.snapshots import delivery_date
 from viewmart.operators.merge import fold_loads
 from viewmart.plans.loading.broadcasters import (
     BROADCASTER_UPDATES,
@@ -11,7 +12,7 @@ from viewmart.plans.loading.broadcasters import (
 )
 from viewmart.plans.loading.times import add_times
 from viewmart.schemas import BROADCASTERS, TIME
-from viewmart.sources.tables import Source, read_table
+from viewmart.sources.tables import Source, working_copy
 from viewmart.sources.warehouse import Draft, Warehouse
 from viewmart.streaming.replay import replay_deliveries
 from viewmart.streaming.runner import start_job
@@ -32,7 +33,8 @@ def start_broadcaster_upserts(
             draft, fold_loads(winners, "broadcaster_id", "batch_date", BROADCASTER_UPDATES)
         )
 
-    return start_job(snapshots, warehouse, "broadcaster_upserts", merge, every)
+    dated = snapshots.withColumn("batch_date", delivery_date())
+    return start_job(dated, warehouse, "broadcaster_upserts", merge, every)
 
 
 def start_time_appends(
@@ -42,13 +44,21 @@ def start_time_appends(
     return start_job(snapshots, warehouse, "time_appends", add_times, every)
 
 
-def streaming_upsert_broadcasters(spark: SparkSession, source: Source) -> DataFrame:
+def streaming_upsert_broadcasters(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Replay the source's deliveries into its broadcaster dimension and return the result."""
-    release = replay_deliveries(spark, source, start_broadcaster_upserts, BROADCASTERS)
+    warehouse = working_copy(spark, source, target, BROADCASTERS)
+    release = replay_deliveries(start_broadcaster_upserts, warehouse, source, BROADCASTERS.columns)
     return release.read(BROADCASTERS)
 
 
-def streaming_time_dimension(spark: SparkSession, source: Source) -> DataFrame:
+def streaming_time_dimension(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Replay the source's deliveries into its time dimension and return the appended rows."""
-    release = replay_deliveries(spark, source, start_time_appends, TIME)
-    return release.read(TIME).join(read_table(spark, source, TIME), "time_id", "left_anti")
+    warehouse = working_copy(spark, source, target, TIME)
+    stored = warehouse.current().read(TIME)
+    fields = ("stream_id", "stream_time", "captured_at")
+    release = replay_deliveries(start_time_appends, warehouse, source, fields)
+    return release.read(TIME).join(stored, "time_id", "left_anti")

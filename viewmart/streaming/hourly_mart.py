@@ -12,9 +12,7 @@ from viewmart.functions.dates import hour_start
 from viewmart.operators.skew import splittable_join
 from viewmart.plans.loading.streams import games_by_title
 from viewmart.schemas import GAMES, SNAPSHOTS, Table
-from viewmart.session import run_together
-from viewmart.sources.scratch import materialize
-from viewmart.sources.tables import Source
+from viewmart.sources.tables import Source, working_copy
 from viewmart.sources.warehouse import Draft, Release, Warehouse
 from viewmart.streaming.replay import replay_deliveries
 from viewmart.streaming.runner import start_job
@@ -23,7 +21,7 @@ _IDENTITY = ("stream_id", "captured_at", "game_title", "views")
 
 COUNTED_SNAPSHOTS = Table(
     "counted_snapshots",
-    {name: SNAPSHOTS.columns[name] for name in _IDENTITY},
+    {name: SNAPSHOTS.columns[name] for name in _IDENTITY} | {"game_id": "string"},
     split_by="date(captured_at) || '-' || hour(captured_at)",
 )
 GAME_HOURS = Table(
@@ -58,17 +56,30 @@ def game_hour_audience(release: Release) -> DataFrame:
     )
 
 
-def streaming_game_hour_mart(spark: SparkSession, source: Source) -> DataFrame:
+def streaming_game_hour_mart(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Replay the source's deliveries into the hourly mart and return it."""
-    return game_hour_audience(replay_deliveries(spark, source, start_game_hour_mart, GAMES))
+    warehouse = working_copy(spark, source, target, GAMES)
+    return game_hour_audience(replay_deliveries(start_game_hour_mart, warehouse, source, _IDENTITY))
+
+
+def _unseen(arrived: DataFrame, counted: DataFrame) -> DataFrame:
+    """The distinct arrivals that the ledger lacks, in one shuffle where ``subtract`` takes two."""
+    return (
+        arrived.selectExpr(*_IDENTITY, "false AS is_counted")
+        .union(counted.selectExpr(*_IDENTITY, "true"))
+        .groupBy(*_IDENTITY)
+        .agg(F.bool_or("is_counted").alias("is_counted"))
+        .where("NOT is_counted")
+    )
 
 
 def _count_new_snapshots(draft: Draft, arrived: DataFrame, _batch: str) -> None:
     counted = draft.read(COUNTED_SNAPSHOTS, draft.parts_holding(COUNTED_SNAPSHOTS, arrived))
-    is_repeat = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in _IDENTITY))
-    unseen = arrived.distinct().alias("new").join(counted.alias("old"), is_repeat, "left_anti")
-    new = splittable_join(unseen, games_by_title(draft.read(GAMES)), "game_title")
-    new = materialize(new, "new-snapshots")
+    games = games_by_title(draft.read(GAMES))
+    unseen = splittable_join(_unseen(arrived, counted), games, "game_title")
+    new = draft.append(COUNTED_SNAPSHOTS, unseen)
 
     hours = new.groupBy("game_id", hour_start(F.col("captured_at")).alias("hour_start"))
     additions = hours.agg(
@@ -77,11 +88,7 @@ def _count_new_snapshots(draft: Draft, arrived: DataFrame, _batch: str) -> None:
         F.expr("sum(CAST(views AS decimal(28,0))) AS total_views"),
         F.max("views").alias("peak_views"),
     )
-    run_together(
-        draft.spark,
-        lambda: draft.append(COUNTED_SNAPSHOTS, new),
-        lambda: draft.merge(GAME_HOURS, additions, _add_up),
-    )
+    draft.merge(GAME_HOURS, additions, _add_up)
 
 
 def _add_up(stored: DataFrame, additions: DataFrame) -> DataFrame:

@@ -1,16 +1,16 @@
 """Feeding stored history to a streaming job, to backfill its tables."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from viewmart.functions.snapshots import delivery_date
 from viewmart.schemas import SNAPSHOTS, Table
 from viewmart.sources.filesystem import Folder, escape_glob
 from viewmart.sources.scratch import scratch_path
-from viewmart.sources.tables import Source, read_table, working_copy
+from viewmart.sources.tables import Source, read_table
 from viewmart.sources.text_files import ANY_FILE_AGE
 from viewmart.sources.warehouse import Release, Warehouse
 
@@ -28,14 +28,13 @@ def arrivals(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return reader.schema(table.ddl).parquet(escape_glob(folder))
 
 
-def replay(
-    rows: DataFrame, table: Table, portion: Column, start: StartJob, warehouse: Warehouse
-) -> Release:
+def replay(start: StartJob, warehouse: Warehouse, rows: DataFrame, portion: Column) -> Release:
     """Deliver rows portion by portion, in ascending order, over several runs of a job.
 
     Each run stops once it has caught up, and the next starts from the progress it saved.
     """
     spark = warehouse.spark
+    table = Table("replayed", dict(rows.dtypes))
     landing = Folder(spark, scratch_path(spark, "replay"))
     portioned = rows.withColumn("portion", portion)
     portioned.write.partitionBy("portion").parquet(landing.path("waiting"))
@@ -51,9 +50,8 @@ def replay(
 
 
 def replay_deliveries(
-    spark: SparkSession, source: Source, start: StartJob, *stored: Table
+    start: StartJob, warehouse: Warehouse, source: Source, fields: Iterable[str]
 ) -> Release:
-    """Replay the source's daily deliveries into a scratch copy of its stored tables."""
-    warehouse = working_copy(spark, source, None, *stored)
-    snapshots = read_table(spark, source, SNAPSHOTS)
-    return replay(snapshots, SNAPSHOTS, F.col("batch_date"), start, warehouse)
+    """Replay the source's daily deliveries, with just the fields that the job reads."""
+    snapshots = read_table(warehouse.spark, source, SNAPSHOTS).select(*fields, "batch_date")
+    return replay(start, warehouse, snapshots, delivery_date())

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from viewmart.functions.snapshots import delivery_date
 from viewmart.operators.merge import fold_loads
 from viewmart.operators.ranking import first_per_key
 from viewmart.plans.loading.streams import (
+    FACT_FIELDS,
     STREAM_UPDATES,
     best_first,
     best_snapshots,
@@ -13,7 +15,7 @@ from viewmart.plans.loading.streams import (
     merge_streams,
 )
 from viewmart.schemas import GAMES, START_MONTH, STREAMS, Table
-from viewmart.sources.tables import Source
+from viewmart.sources.tables import Source, target_warehouse, working_copy
 from viewmart.sources.warehouse import Draft, Warehouse
 from viewmart.streaming.replay import replay_deliveries
 from viewmart.streaming.runner import start_job
@@ -48,7 +50,8 @@ def start_stream_upserts(
         winners = fact_rows(deliveries, draft.read(GAMES), "batch_date")
         merge_streams(draft, fold_loads(winners, "stream_id", "batch_date", STREAM_UPDATES))
 
-    return start_job(snapshots, warehouse, "stream_upserts", merge, every)
+    dated = snapshots.withColumn("batch_date", delivery_date())
+    return start_job(dated, warehouse, "stream_upserts", merge, every)
 
 
 def start_best_snapshots(
@@ -65,11 +68,18 @@ def start_best_snapshots(
     return start_job(snapshots, warehouse, BEST_SNAPSHOTS.name, merge, every)
 
 
-def streaming_upsert_streams(spark: SparkSession, source: Source) -> DataFrame:
+def streaming_upsert_streams(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Replay the source's deliveries into its fact and return the result."""
-    return replay_deliveries(spark, source, start_stream_upserts, GAMES, STREAMS).read(STREAMS)
+    warehouse = working_copy(spark, source, target, GAMES, STREAMS)
+    return replay_deliveries(start_stream_upserts, warehouse, source, FACT_FIELDS).read(STREAMS)
 
 
-def streaming_best_snapshot(spark: SparkSession, source: Source) -> DataFrame:
+def streaming_best_snapshot(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Replay the source's deliveries and return each stream's final best snapshot."""
-    return replay_deliveries(spark, source, start_best_snapshots).read(BEST_SNAPSHOTS)
+    warehouse = target_warehouse(spark, target)
+    release = replay_deliveries(start_best_snapshots, warehouse, source, FACT_FIELDS)
+    return release.read(BEST_SNAPSHOTS)
