@@ -50,7 +50,8 @@ DELIVERIES = [date(2021, 3, 13), date(2021, 3, 14), date(2021, 3, 20)]
 
 RELEASE_TEXTS = ["2020-12-27", "2019-01-01", "1500-01-01", "2021-02-30", "2020-1-1", "TBA", None]
 ODD_MEMBERS = [
-    *({"id": "5"}, {"id": 5.5}, {"id": None}, {"id": -4}, {"slug": 5}, {"slug": None}, {"slug": ""}),
+    *({"id": value} for value in ("5", 5.5, None, -4)),
+    *({"slug": value} for value in (5, None, "")),
     *({"released": text} for text in RELEASE_TEXTS),
     *({"released": 20200101}, {"rating": "4"}, {"rating": None}, {"rating": 4}, {"rating": 1e-3}),
     *({"ratings_count": 2**31}, {"ratings_count": 3.5}, {"ratings_count": True}, {"rating": [1]}),
@@ -244,5 +245,7 @@ def _pending(draw: random.Random) -> list[dict]:
     loads[2] += [loads[2][0], loads[2][1], _stream(draw, loads[2][1]["stream_id"])]
     loads[4] += [_stream(draw, key, dangling=True) for key in range(400, 440)]
     return [
-        row | {"load_date": date(2021, 1, 1 + day)} for day, load in enumerate(loads) for row in load
+        row | {"load_date": date(2021, 1, day)}
+        for day, load in enumerate(loads, start=1)
+        for row in load
     ]

@@ -1,15 +1,28 @@
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.rows import line, search
-from tests.support import sorted_rows
-from viewmart.cli import batch_jobs, main
+from tests.rows import line, search, snapshot
+from tests.support import arrow_table, sorted_rows
+from viewmart.cli import all_jobs, main
+from viewmart.schemas import SEARCHES, SNAPSHOTS
 
 
-def test_a_warehouse_is_created_loaded_and_queried(spark, tmp_path, inbox, capsys):
+@pytest.fixture
+def run(warehouse, tmp_path, capsys):
+    """Runs a command on the test's warehouse, named in a file of arguments; returns its output."""
     settings = tmp_path / "settings"
-    settings.write_text(f"--warehouse\n{tmp_path / 'warehouse'}\n")
+    settings.write_text(f"--warehouse\n{warehouse.folder.location}\n")
+
+    def command(*arguments) -> str:
+        main([f"@{settings}", *map(str, arguments)])
+        return capsys.readouterr().out
+
+    return command
+
+
+def test_a_warehouse_is_created_loaded_and_queried(spark, tmp_path, inbox, run):
     answers = tmp_path / "answers.json"
     answers.write_text(json.dumps(search(fetched_at="2021-01-02T00:00:00")))
     (inbox / "poll.txt").write_text(f"names\n{line(1, ',', views=40)}\n{line(2, ',', views=2)}")
@@ -18,10 +31,6 @@ def test_a_warehouse_is_created_loaded_and_queried(spark, tmp_path, inbox, capsy
     later.mkdir()
     (later / "poll.txt").write_text(line(2, views=60))
 
-    def run(*arguments) -> str:
-        main([f"@{settings}", *map(str, arguments)])
-        return capsys.readouterr().out
-
     run("init")
     run("import", "game_searches", answers, "--format", "json")
     assert "cut.txt" in run("load", inbox, "--delimiter", ",", "--header")
@@ -38,7 +47,22 @@ def test_a_warehouse_is_created_loaded_and_queried(spark, tmp_path, inbox, capsy
         run("init")
 
 
+def test_typed_deliveries_are_loaded_streamed_and_summed_up(store, inbox, run):
+    store({SEARCHES: [search()]})
+    pq.write_table(arrow_table(SNAPSHOTS, [snapshot(1, 31), snapshot(2, 40)]), inbox / "a.parquet")
+
+    run("refresh")
+    run("stage", inbox)
+    run("catch-up")
+    run("refresh")
+    assert "|71" in run("sql", "SELECT total_views FROM game_month_totals")
+
+    run("stream", "game_hours", inbox)
+    assert "|40" in run("sql", "SELECT peak_views FROM game_hours")
+    assert "/data/game_month_totals/" in run("expired", "--keep", 1)
+
+
 def test_every_job_says_what_it_does():
-    jobs = batch_jobs()
+    jobs = all_jobs()
     assert {"top_games", "upsert_streams", "fuzzy_title_match"} <= jobs.keys()
     assert all(job.__doc__ for job in jobs.values())

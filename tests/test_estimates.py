@@ -35,7 +35,8 @@ def area_under_roc(judged: list[tuple[bool, float]]) -> float:
 
 
 def held_out(rows, label: str) -> list[tuple[bool, float]]:
-    return [(row[label], row["score"]) for row in rows if row["held_out"] and row[label] is not None]
+    judged = (row for row in rows if row["held_out"] and row[label] is not None)
+    return [(row[label], row["score"]) for row in judged]
 
 
 def test_reach_is_close_to_the_exact_count(spark, folder):
@@ -82,7 +83,10 @@ def test_the_saved_matcher_is_accurate_on_held_out_verdicts(spark, warehouse, fr
 
 def test_held_out_verdicts_influence_no_score(spark, tmp_path):
     source = sample_folder("sf0.001")
-    tables = {t: pq.read_table(f"{source}/{t.name}.parquet").to_pylist() for t in (CATALOG, VERDICTS)}
+    tables = {
+        table: pq.read_table(f"{source}/{table.name}.parquet").to_pylist()
+        for table in (CATALOG, VERDICTS)
+    }
     for verdict in tables[VERDICTS]:
         if verdict["review_id"] % 5 == 0:
             verdict["is_match"] = not verdict["is_match"]
@@ -116,13 +120,25 @@ def test_prospect_scores_rank_and_are_calibrated_on_held_out_broadcasters(spark,
     assert warehouse.current().notes[f"{PROSPECTS}_quality"]["held_out_rows"] == len(judged)
 
 
+def test_saved_models_give_the_same_scores_as_fresh_ones(spark, warehouse):
+    source, target = sample_folder("sf0.001"), warehouse.folder.location
+    train_title_matcher(spark, source, target)
+    for job in (partner_prospect_scores, learned_title_match):
+        fresh, saved = (
+            {row[0]: row["score"] for row in job(spark, source, target, retrain).collect()}
+            for retrain in (True, False)
+        )
+        assert saved == pytest.approx(fresh, abs=1e-4)
+
+
 @pytest.mark.parametrize("folder", ["awkward", "empty"], indirect=True)
 def test_models_score_every_row_of_awkward_tables(spark, folder):
     def keys(query: str) -> list:
         return sorted(row[0] for row in run_duckdb(folder, query).fetchall())
 
     named = f"FROM title_reviews JOIN ({CURRENT_ENTRIES}) USING (game_id) WHERE game_name NOT NULL"
-    for job, rows in [(partner_prospect_scores, "FROM dim_broadcasters"), (train_title_matcher, named)]:
+    inputs = {partner_prospect_scores: "FROM dim_broadcasters", train_title_matcher: named}
+    for job, rows in inputs.items():
         scored = job(spark, folder).collect()
         assert sorted(row[0] for row in scored) == keys(rows)
         assert all(0 <= row["score"] <= 1 for row in scored)

@@ -12,10 +12,15 @@ from viewmart.operators.constraints import ConstraintError
 from viewmart.plans.loading import expected_sql
 from viewmart.plans.loading.backfills import HELD_STREAMS, LOAD_VERDICTS, publish_pending
 from viewmart.plans.loading.broadcasters import broadcaster_rows
-from viewmart.plans.loading.games import REJECTED_ENTRIES, SKIPPED_TITLES, refresh_games_from_catalog
+from viewmart.plans.loading.games import (
+    REJECTED_ENTRIES,
+    SKIPPED_TITLES,
+    refresh_games_from_catalog,
+)
 from viewmart.plans.loading.star import backlog, load_backlog, load_batch, load_files, wide_streams
-from viewmart.plans.loading.streams import fact_rows
+from viewmart.plans.loading.streams import changed_streams, fact_rows
 from viewmart.plans.marts.refresh import GAME_TOTALS, refresh_game_totals, touched_groups
+from viewmart.plans.reports.leaderboards import top_games_on_day
 from viewmart.plans.staging.deliveries import stage_deliveries
 from viewmart.plans.staging.screening import INVALID_TIMES
 from viewmart.plans.titles.searches import latest_answers
@@ -82,6 +87,24 @@ def test_each_table_follows_its_own_update_rule(store, load):
     assert sorted_rows(release.read(BROADCASTERS)) == [(7, "ann", None, "en", False)]
 
 
+def test_only_new_streams_and_those_with_other_views_count_as_changed(store, load):
+    stored = store({**DIMENSION_ROWS, STREAMS: [stream(1, 8), stream(2, 8), stream(3, 8)]})
+    batch = (snapshot(1, 8), snapshot(2, None), snapshot(4, None))
+    loaded, loaded_again = load(*batch), load(*batch)
+    assert sorted_rows(changed_streams(stored, loaded).select("stream_id")) == [(2,), (4,)]
+    assert changed_streams(stored, loaded_again).count() == 2
+    assert changed_streams(loaded, loaded_again).count() == 0
+
+
+def test_a_report_on_one_day_reads_only_that_month_of_a_split_fact(spark, warehouse, load):
+    warehouse.split_bytes = 0
+    release = load(snapshot(1, 8), snapshot(2, 3, stream_time="2020-05-01T00:00:00Z"))
+    top = top_games_on_day(spark, release, year=2020, month=5, day=1)
+    assert sorted_rows(top) == [(1, "Red Kiln", 1, 3)]
+    fact_files = [path for path in top.inputFiles() if "/streams/" in path]
+    assert fact_files and all("202005" in path for path in fact_files)
+
+
 def test_loading_files_twice_changes_nothing_and_reports_what_was_left_out(warehouse, store, inbox):
     store({SEARCHES: [search()]})
     lines = [line(1), line(2, game_title="Unheard Of"), line(3, stream_time="25 o'clock")]

@@ -16,6 +16,7 @@ from viewmart.operators.cooccurrence import top_companions
 from viewmart.operators.cover import greedy_cover
 from viewmart.operators.edit_distance import nearest_entries
 from viewmart.operators.merge import fold_loads, upsert
+from viewmart.operators.moments import join_moments
 from viewmart.operators.ordered import state_changes, with_positions
 from viewmart.operators.ranking import top_with_total
 from viewmart.operators.similarity import similar_pairs
@@ -43,7 +44,8 @@ def random_links(seed: int, hubs: int) -> list[tuple]:
     draw = random.Random(seed)
     items = [str(number) for number in range(70)]
     links = [(draw.choice(items), draw.randrange(100, 160)) for _ in range(150)]
-    links += [(item, hub) for hub in range(hubs) for item in draw.sample(items, 60 // (1 + hub % 9))]
+    for hub in range(hubs):
+        links += [(item, hub) for item in draw.sample(items, 60 // (1 + hub % 9))]
     return links + links[:20] + [(None, 1), ("1", None)]
 
 
@@ -135,6 +137,13 @@ def test_greedy_cover_equals_picking_one_at_a_time(frame, shortlist, limit):
     assert sorted_rows(found) == expected
 
 
+def test_greedy_cover_settles_ties_across_the_edge_of_its_shortlist(frame):
+    reach = {"a": [1, 2], "b": [3, 4], "y": [5, 6, 7, 8], "z": [8, 9, 10]}
+    links = [(item, member) for item, members in reach.items() for member in members]
+    found = greedy_cover(frame(links, item="string", member="bigint"), limit=4, shortlist=2)
+    assert [item for _, item, *_ in sorted_rows(found)] == ["y", "a", "b", "z"]
+
+
 def test_components_span_long_chains_and_hubs(frame):
     chain, star, pair = list(range(600)), list(range(1000, 1400)), [2000, 2001]
     edges = [*pairwise(chain), *((1200, leaf) for leaf in star), pair, pair[::-1], (3000, 3000)]
@@ -172,12 +181,29 @@ def test_state_changes_are_found_within_and_across_days(frame):
         for moment in sorted(draw.sample(hours, 1 + 3 * key))
     ]
     expected = [
-        (*now, before[1:]) for before, now in pairwise(seen) if now[::2] == (before[0], not before[2])
+        (key, moment, state, (last_moment, last_state))
+        for (last_key, last_moment, last_state), (key, moment, state) in pairwise(seen)
+        if key == last_key and state != last_state
     ]
     rows = frame(seen, key="int", moment="timestamp_ntz", state="boolean")
     assert sorted_rows(state_changes(rows, "key", "moment", "state")) == expected
 
 
+@pytest.mark.parametrize("max_minutes", [1000, 3], ids=["packed", "too many to broadcast"])
+def test_joining_packed_moments_equals_a_plain_join(frame, max_minutes):
+    draw = random.Random(8)
+    starts = map(datetime.fromisoformat, ("2021-03-14T01:59", "2021-03-14T03", "1969-12-31T23:59"))
+    offsets = [timedelta(seconds=half / 2) for half in range(240)]
+    moments = [start + offset for start in starts for offset in offsets]
+    stored = [(moment, draw.choice(["a", "b", None])) for moment in draw.sample(moments, 400)]
+    dimension = frame(stored, moment="timestamp_ntz", label="string")
+    rows = frame(enumerate([*moments, *moments[:50], None]), number="int", moment="timestamp_ntz")
+
+    joined = join_moments(rows, dimension, "moment", pack_bytes=0, max_minutes=max_minutes)
+    assert joined.columns == ["moment", "number", "label"]
+    assert sorted_rows(joined) == sorted_rows(rows.join(dimension, "moment"))
+
+
 def test_top_with_total_sums_all_members_of_a_large_group(frame):
     rows = [("big", member, member % 5000) for member in range(20_000)] + [("small", 1, 3)]
     total = sum(views for group, _, views in rows if group == "big")

@@ -16,6 +16,7 @@ from viewmart.streaming.dimensions import start_broadcaster_upserts, start_time_
 from viewmart.streaming.files import ingest_new_files, watch_folder
 from viewmart.streaming.hourly_mart import game_hour_audience, start_game_hour_mart
 from viewmart.streaming.replay import arrivals
+from viewmart.streaming.runner import start_job
 from viewmart.streaming.streams import BEST_SNAPSHOTS, start_best_snapshots, start_stream_upserts
 
 
@@ -89,6 +90,36 @@ def test_a_batch_cut_short_takes_effect_once(warehouse, deliver, monkeypatch, pu
     assert sorted_rows(release.read(INVALID_TIMES).select("stream_time")) == [("noon",)]
 
 
+def test_several_jobs_feed_one_warehouse_at_once(spark, warehouse, store, inbox):
+    store({GAMES: [game()]})
+    pq.write_table(arrow_table(SNAPSHOTS, [snapshot()]), inbox / "delivery.parquet")
+    starts = (start_broadcaster_upserts, start_time_appends, start_stream_upserts)
+    for job in [start(arrivals(spark, str(inbox), SNAPSHOTS), warehouse) for start in starts]:
+        job.awaitTermination()
+    release = warehouse.current()
+    assert [release.read(table).count() for table in (BROADCASTERS, TIME, STREAMS)] == [1, 1, 1]
+
+
+def test_a_batch_is_computed_again_if_another_job_changed_its_table(warehouse, store, deliver):
+    rivals = [{SNAPSHOTS: [snapshot(2)]}]
+
+    def append(draft, arrived, _batch):
+        draft.append(SNAPSHOTS, arrived)
+        if rivals:
+            store(rivals.pop())
+
+    release = deliver(lambda rows, _: start_job(rows, warehouse, "copy", append), snapshot(1))
+    assert sorted_rows(release.read(SNAPSHOTS).select("stream_id")) == [(1,), (2,)]
+
+
+def test_a_job_whose_progress_is_lost_fails_rather_than_skip_batches(warehouse, deliver):
+    draft = warehouse.draft()
+    draft.notes["time_appends_last_batch"] = 4
+    draft.publish()
+    with pytest.raises(FileNotFoundError, match="has run before"):
+        deliver(start_time_appends, snapshot())
+
+
 def test_an_old_delivery_sent_again_does_not_roll_the_fact_back(store, deliver):
     store({GAMES: [game()]})
     old, new = snapshot(1, 9, batch_date=day(2)), snapshot(1, None, batch_date=day(3))

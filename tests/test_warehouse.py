@@ -1,6 +1,8 @@
 import shutil
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,7 +15,7 @@ from viewmart.operators.merge import upsert
 from viewmart.plans.loading.setup import CONSTRAINTS, initialise
 from viewmart.plans.reports.adhoc import run_sql
 from viewmart.schemas import GAMES, Table
-from viewmart.sources.scratch import CHECKPOINT_SETTING, scratch_path
+from viewmart.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, temporary_table
 from viewmart.sources.warehouse import PublishConflict
 
 SCORES = Table("scores", {"id": "int", "month": "int", "views": "int"}, ("id",), split_by="month")
@@ -49,6 +51,62 @@ def test_of_two_jobs_changing_one_table_only_the_first_publishes(warehouse, fram
     assert sorted_rows(warehouse.current().read("notes")) == [("first",)]
 
 
+def test_jobs_that_change_different_tables_both_publish(warehouse, frame):
+    rows = warehouse.publish_table("left", frame([("old",)], text="string"))
+    first, second, third = (warehouse.draft() for _ in range(3))
+    first.replace("left", frame([("new",)], text="string"))
+    second.replace("right", rows)
+    second.notes["right_written"] = True
+    third.replace("left", rows)
+
+    first.publish()
+    release = second.publish()
+    assert (release.number, release.notes) == (3, {"right_written": True})
+    assert sorted_rows(release.read("left").union(release.read("right"))) == [("new",), ("old",)]
+    with pytest.raises(PublishConflict, match="changed left first"):
+        third.publish()
+
+
+def test_a_job_begun_before_a_reset_cannot_publish(warehouse):
+    warehouse.draft().publish()
+    late = warehouse.draft()
+    warehouse.draft(empty=True).publish()
+    with pytest.raises(PublishConflict, match="reset"):
+        late.publish()
+
+
+def test_appends_return_their_own_rows_and_keep_a_part_in_few_folders(
+    warehouse, frame, monkeypatch
+):
+    monkeypatch.setattr("viewmart.sources.warehouse.MAX_FOLDERS", 3)
+    draft = warehouse.draft()
+    rows = [(number, 1, 0) for number in range(5)]
+    for row in rows:
+        assert sorted_rows(draft.append(SCORES, frame([row], **SCORES.columns))) == [row]
+        assert len(draft.paths(SCORES)) <= 3
+    assert sorted_rows(draft.read(SCORES)) == rows
+
+
+def test_only_folders_that_no_kept_release_uses_expire(warehouse, store):
+    rows = store({GAMES: [game()]}).read(GAMES)
+    for name in ("untouched", "games", "games"):
+        warehouse.publish_table(name, rows)
+    warehouse.draft().replace("unfinished", rows)
+    assert warehouse.expired_folders(keep=2) == []
+    assert warehouse.expired_folders(keep=1) == warehouse.release(3).paths(GAMES)
+
+
+def test_a_temporary_table_is_removed_even_after_a_failure_and_nothing_else_is(frame):
+    rows = frame([("text",)], text="string")
+    lasting = materialize(rows, "lasting")
+    with pytest.raises(OSError, match="outage"), temporary_table(rows) as temporary:
+        files = [Path(urlparse(uri).path) for uri in temporary.inputFiles()]
+        assert files and all(file.exists() for file in files)
+        raise OSError("made-up outage")
+    assert not any(file.exists() for file in files)
+    assert lasting.count() == rows.count() == 1
+
+
 def test_the_newest_release_is_found_at_every_length_of_history(warehouse):
     with pytest.raises(FileNotFoundError):
         warehouse.current()

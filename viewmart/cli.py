@@ -10,19 +10,36 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from viewmart import plans
+from viewmart import plans, streaming
 from viewmart.plans.loading.setup import create_warehouse, import_feed
 from viewmart.plans.loading.star import load_backlog, load_files
+from viewmart.plans.marts.refresh import refresh_game_totals
 from viewmart.plans.reports.adhoc import run_sql
+from viewmart.plans.staging.deliveries import stage_deliveries
 from viewmart.plans.staging.files import FILE_REPORT, delivery_name
-from viewmart.schemas import CATALOG, LINES, PENDING, SEARCHES, VERDICTS
+from viewmart.schemas import CATALOG, LINES, PENDING, SEARCHES, SNAPSHOTS, VERDICTS
 from viewmart.session import build_session
 from viewmart.sources.search_service import http_search
 from viewmart.sources.warehouse import Warehouse
-from viewmart.streaming.files import ingest_new_files
+from viewmart.streaming.catalog import start_catalog_refresh
+from viewmart.streaming.dimensions import start_broadcaster_upserts, start_time_appends
+from viewmart.streaming.files import ingest_new_files, watch_folder
+from viewmart.streaming.hourly_mart import start_game_hour_mart
+from viewmart.streaming.replay import arrivals
+from viewmart.streaming.streams import start_best_snapshots, start_stream_upserts
 
 FEEDS = {table.name: table for table in (SEARCHES, CATALOG, VERDICTS, PENDING, LINES)}
 
+# What each streaming job reads from its landing folder, and the function that starts it.
+STREAMING_JOBS = {
+    "broadcasters": (SNAPSHOTS, start_broadcaster_upserts),
+    "time": (SNAPSHOTS, start_time_appends),
+    "streams": (SNAPSHOTS, start_stream_upserts),
+    "best_snapshots": (SNAPSHOTS, start_best_snapshots),
+    "game_hours": (SNAPSHOTS, start_game_hour_mart),
+    "current_catalog": (CATALOG, start_catalog_refresh),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
@@ -31,16 +48,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     options.command(Warehouse(build_session(), options.warehouse), options)
 
 
-def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``viewmart.plans`` that start with ``(spark, source)``."""
-    jobs = {}
-    for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_job = list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
-            if is_job and function.__module__ == found.name and not name.startswith("_"):
-                jobs[name] = function
-    return jobs
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of ``plans`` and ``streaming`` that start with ``(spark, source)``."""
+    modules = [
+        importlib.import_module(found.name)
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+    }
 
 
 def _init(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -63,9 +85,17 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _emit(release.read(FILE_REPORT, [delivery]).where("status = 'rejected'"), options)
 
 
+def _stage(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Stage Parquet snapshots, one delivery per batch_date."""
+    stage_deliveries(warehouse, warehouse.spark.read.schema(SNAPSHOTS.ddl).parquet(options.path))
+
+
 def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Stage the files of a folder that no earlier run has seen."""
-    ingest_new_files(warehouse, options.folder, options.delimiter, options.header)
+    arguments = (warehouse, options.folder, options.delimiter, options.header)
+    ingest_new_files(*arguments)
+    if options.every:
+        watch_folder(*arguments, options.every).awaitTermination()
 
 
 def _catch_up(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -73,9 +103,21 @@ def _catch_up(warehouse: Warehouse, options: argparse.Namespace) -> None:
     load_backlog(warehouse, options.until)
 
 
+def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Keep a table current from the Parquet files that arrive in a landing folder."""
+    feed, start = STREAMING_JOBS[options.table]
+    rows = arrivals(warehouse.spark, options.folder, feed)
+    start(rows, warehouse, options.every).awaitTermination()
+
+
+def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Bring the monthly game totals up to date with the loads published since."""
+    refresh_game_totals(warehouse, options.rebuild)
+
+
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Run a report, check or mart on the current release."""
-    job = batch_jobs()[options.job]
+    """Run a report, check, mart or single load step on the current release."""
+    job = all_jobs()[options.job]
     arguments = dict(options.parameters)
     if "target" in inspect.signature(job).parameters:
         arguments.setdefault("target", options.warehouse)
@@ -88,6 +130,12 @@ def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _emit(run_sql(release, options.query, dict(options.parameters)), options)
 
 
+def _expired(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """List the folders that only older releases use. Nothing is deleted."""
+    for folder in warehouse.expired_folders(options.keep):
+        print(folder)
+
+
 def _emit(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -125,6 +173,8 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("folder")
     files.add_argument("--delimiter", default="\t")
     files.add_argument("--header", action="store_true", help="skip each file's first line")
+    repeated = argparse.ArgumentParser(add_help=False)
+    repeated.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     result.add_argument("--output", help="write all rows to this new Parquet folder instead")
@@ -142,15 +192,25 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--delivery", help="name of the delivery; the folder by default")
     load.add_argument("--search-url", help="search service to ask, with {key} for the title")
 
-    command("ingest", _ingest, files)
+    command("stage", _stage).add_argument("path")
+    command("ingest", _ingest, files, repeated)
     command("catch-up", _catch_up).add_argument("--until", metavar="DATE")
 
+    stream = command("stream", _stream, repeated)
+    stream.add_argument("table", choices=STREAMING_JOBS)
+    stream.add_argument("folder")
+
+    command("refresh", _refresh).add_argument("--rebuild", action="store_true")
+
     run = command("run", _run, result)
-    run.add_argument("job", choices=sorted(batch_jobs()), metavar="job", help="%(choices)s")
+    run.add_argument("job", choices=sorted(all_jobs()), metavar="job", help="%(choices)s")
     run.add_argument("parameters", nargs="*", type=_parameter, metavar="name=value")
 
     sql = command("sql", _sql, result)
     sql.add_argument("query")
     sql.add_argument("parameters", nargs="*", type=_parameter, metavar="name=value")
     sql.add_argument("--release", type=int, metavar="NUMBER")
+
+    expired = command("expired", _expired)
+    expired.add_argument("--keep", type=int, required=True, help="releases that stay readable")
     return parser

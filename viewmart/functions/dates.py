@@ -24,6 +24,11 @@ def parse_moment(text: Column) -> Column:
     return F.when(well_shaped, text.substr(1, 19).try_cast("timestamp_ntz"))
 
 
+def looks_like_moment(text: Column) -> Column:
+    """Whether text has the format of a moment, whether or not there is such a moment."""
+    return text.rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z")
+
+
 def parse_date(text: Column) -> Column:
     """A real date written exactly like ``2021-01-02``; null for anything else."""
     return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))

@@ -8,6 +8,9 @@ from viewmart.functions.dates import parse_moment
 # What the feed writes for an unknown title or language, and for "not a partner".
 UNKNOWN = "-1"
 
+# The feed polls all live streams this often, starting at midnight.
+POLL_MINUTES = 15
+
 # The fields without which a snapshot cannot become a fact row.
 REQUIRED_FIELDS = ("stream_id", "stream_time", "game_title", "broadcaster_id", "broadcaster_name")
 

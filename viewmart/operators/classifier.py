@@ -43,7 +43,8 @@ class Classifier:
     @classmethod
     def fit(cls, examples: DataFrame, label: str, penalty: float) -> "Classifier":
         """Learn a boolean column from the rows where it is not null."""
-        labelled = examples.where(F.isnotnull(label)).selectExpr("features", f"double({label}) label")
+        labelled = examples.selectExpr("features", f"double({label}) AS label")
+        labelled = labelled.where("label IS NOT NULL")
         if labelled.isEmpty():
             return cls(None)
         return cls(LogisticRegression(regParam=penalty, maxIter=40, tol=1e-4).fit(labelled))

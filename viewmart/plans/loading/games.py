@@ -52,35 +52,37 @@ def upsert_games(spark: SparkSession, source: Source, target: str | None = None)
     return draft.publish().read(GAMES)
 
 
-def refresh_games_from_catalog(
-    spark: SparkSession, source: Source, target: str | None = None
-) -> DataFrame:
-    """Merge the catalogue's current entries into the game dimension and return it.
-
-    A faulty current entry is quarantined; the game's older versions do not stand in for it.
-    """
-    catalog = read_table(spark, source, CATALOG)
-    release_date = parse_date(F.col("released"))
+def screened_entries(catalog: DataFrame) -> DataFrame:
+    """The current entries and those without an id, with a ``reason`` if they cannot be loaded."""
     reason = (
         F.when(F.isnull("game_id"), "no_game_id")
         .when(F.isnull("slug"), "no_slug")
         .when(F.isnull("game_name"), "no_name")
-        .when(F.isnotnull("released") & release_date.isNull(), "bad_release_date")
+        .when(F.isnotnull("released") & parse_date(F.col("released")).isNull(), "bad_release_date")
     )
     entries = current_entries(catalog).unionByName(catalog.where("game_id IS NULL"))
-    entries = entries.withColumn("reason", reason)
-    accepted = (
-        entries.where("reason IS NULL")
-        .withColumn("release_date", release_date)
-        .withColumnsRenamed(
-            {"slug": "game_slug", "game_name": "game_title", "ratings_count": "rating_count"}
-        )
-    )
+    return entries.withColumn("reason", reason)
+
 
+def catalog_games(screened: DataFrame) -> DataFrame:
+    """The sound ones of the ``screened_entries`` as rows of the game dimension."""
+    names = {"slug": "game_slug", "game_name": "game_title", "ratings_count": "rating_count"}
+    sound = screened.where("reason IS NULL").withColumnsRenamed(names)
+    return sound.withColumn("release_date", parse_date(F.col("released"))).select(*GAMES.columns)
+
+
+def refresh_games_from_catalog(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Merge the catalogue's current entries into the game dimension and return it.
+
+    A faulty current entry is quarantined; the game's older versions do not stand in for it.
+    """
+    entries = screened_entries(read_table(spark, source, CATALOG))
     draft = working_copy(spark, source, target, GAMES).draft()
     run_together(
         spark,
-        lambda: merge_games(draft, accepted),
+        lambda: merge_games(draft, catalog_games(entries)),
         lambda: draft.replace(REJECTED_ENTRIES, entries.where("reason IS NOT NULL")),
     )
     return draft.publish().read(GAMES)

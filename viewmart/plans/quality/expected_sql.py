@@ -1,6 +1,6 @@
 """What the quality checks return, stated in DuckDB SQL for the tests to compare with."""
 
-from viewmart.plans.loading.expected_sql import BEST_SNAPSHOTS, FLAGGED_PENDING
+from viewmart.plans.loading.expected_sql import BEST_SNAPSHOTS, CATALOG_GAMES, FLAGGED_PENDING
 from viewmart.plans.staging.expected_sql import IS_COMPLETE, START_TIME
 from viewmart.plans.titles.expected_sql import TITLE_BRIDGE
 from viewmart.schemas import PENDING, SNAPSHOT_FIELDS, STAR, Table
@@ -131,3 +131,37 @@ JOIN (SELECT game_id, game_title AS main_title FROM bridge WHERE is_main) USING
 GROUP BY game_id, main_title
 HAVING lost_streams > 0
 """
+
+INVALID_TIME_TEXTS = rf"""
+SELECT stream_time,
+    if(stream_time SIMILAR TO '\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\dZ', 'impossible', 'bad_format')
+        AS fault,
+    count(*) AS snapshots, min(batch_date) AS first_delivery, max(batch_date) AS last_delivery
+FROM stream_snapshots
+WHERE stream_time IS NOT NULL AND {START_TIME} IS NULL
+GROUP BY stream_time
+"""
+
+SCHEDULED_POLLS = """
+SELECT poll_time, count(captured_at) AS snapshots, count(DISTINCT stream_id) AS streams,
+    count(*) FILTER (captured_at::DATE < batch_date) AS late_snapshots
+FROM (
+    SELECT unnest(range(midnight, midnight + INTERVAL 1 DAY, INTERVAL 15 MINUTES)) AS poll_time
+    FROM (SELECT DISTINCT captured_at::DATE::TIMESTAMP AS midnight FROM stream_snapshots)
+)
+LEFT JOIN stream_snapshots ON time_bucket(INTERVAL 15 MINUTES, captured_at) = poll_time
+GROUP BY poll_time
+"""
+
+CATALOG_CHANGES = f"""
+SELECT game_id, kept.game_title AS stored_title, fresh.game_title AS catalog_title,
+    concat_ws(',',
+        if(kept.game_slug IS DISTINCT FROM fresh.game_slug, 'game_slug', NULL),
+        if(kept.game_title IS DISTINCT FROM fresh.game_title, 'game_title', NULL),
+        if(kept.release_date IS DISTINCT FROM fresh.release_date, 'release_date', NULL),
+        if(kept.rating IS DISTINCT FROM fresh.rating, 'rating', NULL),
+        if(kept.rating_count IS DISTINCT FROM fresh.rating_count, 'rating_count', NULL)
+    ) AS changed_columns
+FROM dim_games kept JOIN ({CATALOG_GAMES}) fresh USING (game_id)
+WHERE changed_columns <> ''
+"""

@@ -1,4 +1,4 @@
-"""What a load does to each staged stream, and what it drops."""
+"""What a load would do to each stream or game, and what it would drop."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from viewmart.functions.snapshots import is_complete
 from viewmart.operators.ranking import first_per_key
 from viewmart.operators.skew import splittable_join
+from viewmart.plans.loading.games import GAME_UPDATES, catalog_games, screened_entries
 from viewmart.plans.loading.streams import best_first, best_snapshots, games_by_title
 from viewmart.plans.titles.searches import latest_answers, title_bridge
-from viewmart.schemas import GAMES, SEARCHES, STAGING, STREAMS
+from viewmart.schemas import CATALOG, GAMES, SEARCHES, STAGING, STREAMS
 from viewmart.sources.tables import Source, read_tables
 
 
@@ -52,3 +53,23 @@ def streams_lost_to_aliases(spark: SparkSession, source: Source) -> DataFrame:
         )
         .where("lost_titles > 0")
     )
+
+
+def catalog_refresh_preview(spark: SparkSession, source: Source) -> DataFrame:
+    """The stored games that a catalogue refresh would change, and in which columns.
+
+    Look at it first: a game that takes another title stops matching streams under its old one.
+    """
+    games, catalog = read_tables(spark, source, GAMES, CATALOG)
+    changed = (F.expr(f"if(old.{name} <=> new.{name}, NULL, '{name}')") for name in GAME_UPDATES)
+    return (
+        games.alias("old")
+        .join(catalog_games(screened_entries(catalog)).alias("new"), "game_id")
+        .select(
+            "game_id",
+            F.col("old.game_title").alias("stored_title"),
+            F.col("new.game_title").alias("catalog_title"),
+            F.concat_ws(",", *changed).alias("changed_columns"),
+        )
+        .where("changed_columns <> ''")
+    )

@@ -300,3 +300,45 @@ FROM {BY_GAME} JOIN dim_broadcasters USING (broadcaster_id)
 WHERE year = 2020 AND partner_status
 GROUP BY ALL
 """
+
+WATCH_TIME = """
+SELECT game_id, captured_at::DATE AS seen_date, game_title, count(*) / 4 AS hours_broadcast,
+    sum(views) / 4 AS hours_watched
+FROM (
+    SELECT game_title, captured_at, stream_id, max(views) AS views
+    FROM stream_snapshots
+    WHERE game_title <> '-1' AND stream_id IS NOT NULL AND views IS NOT NULL
+    GROUP BY ALL
+)
+JOIN (SELECT game_title, min(game_id) AS game_id FROM dim_games GROUP BY ALL) USING (game_title)
+GROUP BY ALL
+"""
+
+RETENTION = f"""
+WITH months AS (
+    SELECT DISTINCT broadcaster_id, make_date(year, month, 1) AS active_in FROM {DATED}
+), debuts AS (
+    SELECT broadcaster_id, min(active_in) AS debut,
+        count(*) OVER (PARTITION BY min(active_in)) AS newcomers
+    FROM months
+    WHERE broadcaster_id IS NOT NULL
+    GROUP BY broadcaster_id
+)
+SELECT year(debut)::INT AS debut_year, month(debut)::INT AS debut_month,
+    date_diff('month', debut, active_in)::INT AS months_later, newcomers, count(*) AS active,
+    count(*) / newcomers AS retention
+FROM months JOIN debuts USING (broadcaster_id)
+GROUP BY debut, active_in, newcomers
+"""
+
+RENAMES = """
+SELECT broadcaster_id, captured_at AS changed_at,
+    lag(new_name) OVER (PARTITION BY broadcaster_id ORDER BY captured_at) AS old_name, new_name
+FROM (
+    SELECT broadcaster_id, captured_at, min(broadcaster_name) AS new_name
+    FROM stream_snapshots
+    WHERE broadcaster_id IS NOT NULL AND broadcaster_name IS NOT NULL
+    GROUP BY ALL
+)
+QUALIFY old_name <> new_name
+"""

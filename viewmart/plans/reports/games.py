@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewmart.functions.dates import month_number
-from viewmart.functions.snapshots import has_title
+from viewmart.functions.snapshots import POLL_MINUTES, has_title
 from viewmart.operators.ranking import first_per_key, top_per_group, top_with_total
 from viewmart.operators.skew import splittable_join
+from viewmart.plans.loading.streams import games_by_title
 from viewmart.plans.reports.measures import dated, measures
 from viewmart.schemas import BROADCASTERS, GAMES, SNAPSHOTS, STAGING, STREAMS, TIME
 from viewmart.sources.tables import Source, read_table, read_tables
@@ -75,19 +76,45 @@ def game_launch_curve(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def game_peak_audience(spark: SparkSession, source: Source) -> DataFrame:
-    """Each title's daily peak of simultaneous viewers, and when it was first reached."""
-    seen_date = F.col("peak_at").cast("date").alias("seen_date")
-    polls = (
-        read_table(spark, source, SNAPSHOTS)
-        .where(has_title() & F.expr("stream_id IS NOT NULL AND views IS NOT NULL"))
+def poll_audiences(snapshots: DataFrame) -> DataFrame:
+    """Each title's ``viewers`` and ``live_streams`` per poll. A stream counts once, at its most."""
+    return (
+        snapshots.where(has_title())
+        .where("stream_id IS NOT NULL AND views IS NOT NULL AND captured_at IS NOT NULL")
         .groupBy("game_title", "captured_at", "stream_id")
         .agg(F.max("views").alias("views"))
-        .groupBy("game_title", F.col("captured_at").alias("peak_at"))
-        .agg(F.sum("views").alias("peak_views"), F.count("*").alias("live_streams"))
-        .select("game_title", seen_date, "peak_views", "peak_at", "live_streams")
+        .groupBy("game_title", "captured_at")
+        .agg(F.sum("views").alias("viewers"), F.count("*").alias("live_streams"))
+        .withColumn("seen_date", F.col("captured_at").cast("date"))
+    )
+
+
+def game_peak_audience(spark: SparkSession, source: Source) -> DataFrame:
+    """Each title's daily peak of simultaneous viewers, and when it was first reached."""
+    polls = poll_audiences(read_table(spark, source, SNAPSHOTS))
+    peaks = first_per_key(polls, ["game_title", "seen_date"], [F.desc("viewers"), "captured_at"])
+    return peaks.selectExpr(
+        "game_title", "seen_date", "viewers AS peak_views", "captured_at AS peak_at", "live_streams"
+    )
+
+
+def game_watch_time(spark: SparkSession, source: Source) -> DataFrame:
+    """Hours broadcast and hours watched per stored game and day; a poll stands for its interval.
+
+    The fact keeps only a stream's peak, which weighs a short stream like one that ran all day.
+    """
+    snapshots, games = read_tables(spark, source, SNAPSHOTS, GAMES)
+    hours_per_poll = POLL_MINUTES / 60
+    return (
+        poll_audiences(snapshots)
+        .groupBy("game_title", "seen_date")
+        .agg(
+            (F.sum("live_streams") * hours_per_poll).alias("hours_broadcast"),
+            (F.sum("viewers") * hours_per_poll).alias("hours_watched"),
+        )
+        .join(games_by_title(games), "game_title")
+        .select("game_id", "seen_date", "game_title", "hours_broadcast", "hours_watched")
     )
-    return first_per_key(polls, ["game_title", "seen_date"], [F.desc("peak_views"), "peak_at"])
 
 
 def approx_view_quantiles(spark: SparkSession, source: Source) -> DataFrame:

@@ -61,14 +61,33 @@ def partner_monitor(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def broadcaster_retention(spark: SparkSession, source: Source) -> DataFrame:
+    """Of the broadcasters who first streamed in a month, the share active in each later month."""
+    streams, time = read_tables(spark, source, STREAMS, TIME)
+    months = dated(streams.where("broadcaster_id IS NOT NULL"), time)
+    months = months.select("broadcaster_id", month_number().alias("month_no"), "year", "month")
+    debut = F.min(F.struct("month_no", "year", "month")).over(Window.partitionBy("broadcaster_id"))
+    return (
+        months.distinct()
+        .withColumn("debut", debut)
+        .groupBy("debut", "month_no")
+        .agg(F.count("*").alias("active"))
+        .withColumn("newcomers", F.max("active").over(Window.partitionBy("debut")))
+        .selectExpr(
+            "debut.year AS debut_year",
+            "debut.month AS debut_month",
+            "int(month_no - debut.month_no) AS months_later",
+            "newcomers",
+            "active",
+            "active / newcomers AS retention",
+        )
+    )
+
+
 def partner_status_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The polls at which a broadcaster is first seen to have gained or lost partner status."""
-    observations = (
-        read_table(spark, source, SNAPSHOTS)
-        .where("broadcaster_id IS NOT NULL AND partner_status IS NOT NULL")
-        .groupBy("broadcaster_id", "captured_at")
-        .agg(F.bool_or(is_partner()).alias("is_partner"))
-    )
+    polls = _sightings(spark, source, "partner_status").groupBy("broadcaster_id", "captured_at")
+    observations = polls.agg(F.bool_or(is_partner()).alias("is_partner"))
     return state_changes(observations, "broadcaster_id", "captured_at", "is_partner").selectExpr(
         "broadcaster_id",
         "captured_at AS changed_at",
@@ -77,17 +96,28 @@ def partner_status_changes(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def broadcaster_renames(spark: SparkSession, source: Source) -> DataFrame:
+    """The polls at which a broadcaster shows a new name, which the dimension never takes on.
+
+    Of several names at one poll, the smallest counts.
+    """
+    polls = _sightings(spark, source, "broadcaster_name").groupBy("broadcaster_id", "captured_at")
+    observations = polls.agg(F.min("broadcaster_name").alias("name"))
+    return state_changes(observations, "broadcaster_id", "captured_at", "name").selectExpr(
+        "broadcaster_id",
+        "captured_at AS changed_at",
+        "previous.name AS old_name",
+        "name AS new_name",
+    )
+
+
 def broadcaster_follower_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Each broadcaster's followers at the end of every day seen, and the change since the last."""
-    counts = (
-        read_table(spark, source, SNAPSHOTS)
-        .where("broadcaster_id IS NOT NULL AND broadcaster_followers IS NOT NULL")
-        .selectExpr(
-            "broadcaster_id",
-            "captured_at",
-            "date(captured_at) AS seen_date",
-            "broadcaster_followers AS followers",
-        )
+    counts = _sightings(spark, source, "broadcaster_followers").selectExpr(
+        "broadcaster_id",
+        "captured_at",
+        "date(captured_at) AS seen_date",
+        "broadcaster_followers AS followers",
     )
     latest = [F.desc("captured_at"), F.desc("followers")]
     daily = first_per_key(counts, ["broadcaster_id", "seen_date"], latest)
@@ -101,3 +131,9 @@ def broadcaster_follower_growth(spark: SparkSession, source: Source) -> DataFram
         "datediff(seen_date, previous.seen_date) AS days_between",
         "try_divide(followers - previous.followers, previous.followers) AS growth_rate",
     )
+
+
+def _sightings(spark: SparkSession, source: Source, field: str) -> DataFrame:
+    """The snapshots that say what one field of a known broadcaster was at a known poll."""
+    known = f"broadcaster_id IS NOT NULL AND captured_at IS NOT NULL AND {field} IS NOT NULL"
+    return read_table(spark, source, SNAPSHOTS).where(known)
