@@ -16,7 +16,8 @@ QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSiz
 def spark():
     """Its time zone skips an hour each March, which shows up any result that depends on it."""
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": QUICK_JVM,
         "spark.log.level": "OFF",
         "spark.sql.session.timeZone": "America/New_York",

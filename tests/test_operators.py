@@ -144,7 +144,9 @@ def test_greedy_cover_settles_ties_across_the_edge_of_its_shortlist(frame):
     assert [item for _, item, *_ in sorted_rows(found)] == ["y", "a", "b", "z"]
 
 
-def test_components_span_long_chains_and_hubs(frame):
+@pytest.mark.parametrize("batch_size", [1, 50, 10_000])
+def test_components_span_long_chains_and_hubs(frame, configure, batch_size):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_size)})
     chain, star, pair = list(range(600)), list(range(1000, 1400)), [2000, 2001]
     edges = [*pairwise(chain), *((1200, leaf) for leaf in star), pair, pair[::-1], (3000, 3000)]
     groups = defaultdict(list)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tests.rows import game
 from tests.support import sorted_rows
 from viewmart import Warehouse
+from viewmart.operators.constraints import ConstraintError
 from viewmart.operators.merge import upsert
-from viewmart.plans.loading.setup import CONSTRAINTS, initialise
+from viewmart.plans.loading.setup import CONSTRAINTS, drop_table, initialise
 from viewmart.plans.reports.adhoc import run_sql
-from viewmart.schemas import GAMES, Table
+from viewmart.schemas import GAMES, STREAMS, Table
 from viewmart.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, temporary_table
 from viewmart.sources.warehouse import PublishConflict
 
@@ -162,6 +163,16 @@ def test_only_a_reset_empties_a_warehouse_and_it_deletes_nothing(warehouse, stor
     }
 
 
+def test_a_dimension_is_dropped_only_after_the_fact(warehouse, store):
+    store({GAMES: [game()], STREAMS: []})
+    with pytest.raises(ConstraintError, match="streams depends on games"):
+        drop_table(warehouse, "games")
+    slow_job = warehouse.draft()
+    for name in ("streams", "games", "never_created"):
+        drop_table(warehouse, name)
+    assert slow_job.publish().parts == {}
+
+
 def test_sql_binds_parameters_and_sees_one_release(spark, store):
     held = store({GAMES: [game("1", "it's {x}"), game("2", "other"), game("3", "it's {x}")]})
     store({GAMES: []})

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from viewmart import plans, streaming
-from viewmart.plans.loading.setup import create_warehouse, import_feed
+from viewmart.plans.loading.setup import create_warehouse, drop_table, import_feed
 from viewmart.plans.loading.star import load_backlog, load_files
 from viewmart.plans.marts.refresh import refresh_game_totals
 from viewmart.plans.reports.adhoc import run_sql
@@ -130,6 +130,11 @@ def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _emit(run_sql(release, options.query, dict(options.parameters)), options)
 
 
+def _drop(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Publish a release without a table."""
+    drop_table(warehouse, options.table)
+
+
 def _expired(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """List the folders that only older releases use. Nothing is deleted."""
     for folder in warehouse.expired_folders(options.keep):
@@ -211,6 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("parameters", nargs="*", type=_parameter, metavar="name=value")
     sql.add_argument("--release", type=int, metavar="NUMBER")
 
+    command("drop", _drop).add_argument("table")
     expired = command("expired", _expired)
     expired.add_argument("--keep", type=int, required=True, help="releases that stay readable")
     return parser

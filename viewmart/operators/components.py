@@ -1,5 +1,10 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,15 +15,15 @@ from viewmart.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has a ``neighbour`` with a ``component``, one of its nodes.
 
-    In each step every node joins the neighbour with the lowest hash, under a new seed. The graph
-    shrinks by a constant factor in expectation, so even a long chain takes logarithmically many
-    steps, and no task ever gathers a component or a hub's neighbours.
+    In each step every node joins the lowest-hashed node that it can see, under a new seed. The
+    graph shrinks by a constant factor in expectation, so even a long chain takes logarithmically
+    many steps, and no task ever gathers a component or a hub's neighbours.
     """
     edges = _proper_edges(edges)
     labels = edges.selectExpr("node", "neighbour AS component").limit(0)
     steps = []
     while not edges.isEmpty():
-        steps.append(_leaders(edges, seed=len(steps)))
+        steps.append(materialize(_leaders(edges, seed=len(steps)), "leaders"))
         edges = _proper_edges(_contract(edges, steps[-1]))
 
     for leaders in reversed(steps):
@@ -34,14 +39,38 @@ def _proper_edges(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"if(xxhash64({seed}, node) < xxhash64({seed}, neighbour), node, neighbour)"
-    offers = edges.selectExpr("explode(array(node, neighbour)) AS member", f"{lower_end} AS offer")
-    leader = F.expr(f"min_by(offer, struct(xxhash64({seed}, offer), offer))")
-    return offers.groupBy("member").agg(leader).toDF("node", "leader")
+    """Each node's ``leader``. A node sees its neighbours, and onwards within one batch of edges.
+
+    Looking past the neighbours saves the many steps that the last few thousand edges would take.
+    """
+
+    def lowest_linked(one: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:
+        """For each number below ``count``, the lowest that pairs of ends link it to."""
+        root = np.arange(count)
+        while (root[one] != root[other]).any():
+            low, high = np.sort([root[one], root[other]], axis=0)
+            np.minimum.at(root, high, low)
+            while (root != root[root]).any():
+                root = root[root]
+        return root
+
+    def offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = [batch["node"], batch["neighbour"]]
+            by_hash = np.argsort(np.concatenate([batch["node_hash"], batch["neighbour_hash"]]))
+            nodes = pa.concat_arrays(ends).take(by_hash).unique()
+            one, other = (pc.index_in(end, nodes).to_numpy() for end in ends)
+            lowest = lowest_linked(one, other, len(nodes))
+            yield pa.record_batch({"node": nodes, "neighbour": nodes.take(lowest)})
+
+    hashes = (f"xxhash64({seed}, {end}) AS {end}_hash" for end in edges.columns)
+    offers = edges.selectExpr("*", *hashes).mapInArrow(offer_leaders, edges.schema)
+    leader = F.expr(f"min_by(neighbour, struct(xxhash64({seed}, neighbour), neighbour)) AS leader")
+    return offers.groupBy("node").agg(leader)
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for _ in ("one end", "the other end"):
-        led = splittable_join(edges, leaders, "node")
-        edges = led.selectExpr("neighbour AS node", "leader AS neighbour")
-    return edges
+    """The edges with both ends replaced by their leaders."""
+    half_done = splittable_join(edges, leaders, "node").select("neighbour", "leader")
+    done = splittable_join(half_done.toDF("node", "neighbour"), leaders, "node")
+    return done.selectExpr("leader AS node", "neighbour")

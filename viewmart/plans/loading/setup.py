@@ -4,7 +4,8 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmart.schemas import STAGING, STAR, Table
+from viewmart.operators.constraints import ConstraintError
+from viewmart.schemas import STAGING, STAR, STREAMS, Table
 from viewmart.session import run_together
 from viewmart.sources.tables import Source, table_paths, target_warehouse
 from viewmart.sources.warehouse import Draft, Release, Warehouse
@@ -52,6 +53,15 @@ def take_over(warehouse: Warehouse, source: Source, *tables: Table) -> Release:
     return _write_and_publish(draft, tables)
 
 
+def drop_table(warehouse: Warehouse, name: str) -> Release:
+    """Publish a release without a table. A dimension can go only after the fact."""
+    draft = warehouse.draft()
+    if STREAMS.name in draft.parts and any(name == parent.name for parent in STREAMS.parents):
+        raise ConstraintError(f"{STREAMS.name} depends on {name}")
+    draft.drop(name)
+    return draft.publish()
+
+
 def import_feed(
     warehouse: Warehouse, table: Table, path: str, file_format: str = "parquet"
 ) -> Release:

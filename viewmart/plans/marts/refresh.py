@@ -38,7 +38,7 @@ def refresh_game_totals(warehouse: Warehouse, rebuild: bool = False) -> Release:
     for a ``rebuild`` if the fact was replaced rather than loaded.
     """
     draft = warehouse.draft()
-    if rebuild or _BUILT_AT not in draft.notes:
+    if rebuild or GAME_TOTALS.name not in draft.parts:
         draft.replace(GAME_TOTALS, _totals(dated(draft.read(STREAMS), draft.read(TIME))))
     else:
         built_from = warehouse.release(draft.notes[_BUILT_AT])

@@ -27,6 +27,19 @@ def measures(*names: str) -> list[Column]:
     return [F.expr(f"{_MEASURES[name]} AS {name}") for name in names]
 
 
+def partial_audience() -> list[Column]:
+    """Figures over fact rows that ``combined_audience`` can add up to larger groups."""
+    return [*measures("streams", "total_views"), F.count("views").alias("with_views")]
+
+
+def combined_audience() -> list[Column]:
+    return [
+        F.sum("streams").alias("streams"),
+        F.sum("total_views").alias("total_views"),
+        F.expr("try_divide(sum(total_views), sum(with_views)) AS avg_views"),
+    ]
+
+
 def dated(streams: DataFrame, time: DataFrame) -> DataFrame:
     """The streams that find their start time, with its calendar fields."""
     return join_moments(streams, time, "time_id")

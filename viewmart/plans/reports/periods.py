@@ -1,12 +1,16 @@
-"""Views and followers by game or broadcaster, for every kind of period at once."""
+"""Views and followers by game or broadcaster, for every kind of period at once.
+
+A stream counts under six periods. It is reduced to its calendar hour and shuffled before it is
+multiplied by six, so even the busiest game or broadcaster brings one row per hour to its task.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmart.functions.dates import each_period
 from viewmart.operators.ordered import with_positions
-from viewmart.plans.reports.measures import dated, measures
-from viewmart.schemas import BROADCASTERS, GAMES, STREAMS, TIME, Table
+from viewmart.plans.reports.measures import combined_audience, dated, partial_audience
+from viewmart.schemas import BROADCASTERS, CALENDAR_FIELDS, GAMES, STREAMS, TIME, Table
 from viewmart.sources.scratch import materialize
 from viewmart.sources.tables import Source, read_tables
 
@@ -27,10 +31,13 @@ def followers_by_game_period(spark: SparkSession, source: Source) -> DataFrame:
     Followers belong to a broadcaster, not to a stream, so each counts once per game and period.
     """
     streams, broadcasters, time = read_tables(spark, source, STREAMS, BROADCASTERS, TIME)
-    followed = streams.where("game_id IS NOT NULL").join(broadcasters, "broadcaster_id")
+    pair = ("game_id", "broadcaster_id")
+    hours = dated(streams.where("game_id IS NOT NULL"), time).select(*pair, *CALENDAR_FIELDS)
     return (
-        dated(followed, time)
-        .select("game_id", "broadcaster_id", "broadcaster_followers", each_period())
+        hours.distinct()
+        .join(broadcasters, "broadcaster_id")
+        .repartition(*pair)
+        .select(*pair, "broadcaster_followers", each_period())
         .distinct()
         .groupBy("game_id", "grain", "period")
         .agg(
@@ -72,12 +79,14 @@ def followers_by_broadcaster_month(spark: SparkSession, source: Source) -> DataF
 def _views_by_period(spark: SparkSession, source: Source, dimension: Table, name: str) -> DataFrame:
     streams, named, time = read_tables(spark, source, STREAMS, dimension, TIME)
     (key,) = dimension.key
-    figures = ("streams", "total_views", "avg_views")
     return (
         dated(streams, time)
-        .select(key, "views", each_period())
+        .groupBy(key, *CALENDAR_FIELDS)
+        .agg(*partial_audience())
+        .repartition(key)
+        .select("*", each_period())
         .groupBy(key, "grain", "period")
-        .agg(*measures(*figures))
+        .agg(*combined_audience())
         .join(named, key)
-        .select(key, "grain", "period", name, *figures)
+        .select(key, "grain", "period", name, "streams", "total_views", "avg_views")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewmart.operators.ordered import with_positions
 from viewmart.operators.skew import splittable_join
-from viewmart.plans.reports.measures import dated, measures
+from viewmart.plans.reports.measures import combined_audience, dated, measures, partial_audience
 from viewmart.plans.titles.catalog import current_entries
 from viewmart.schemas import BROADCASTERS, CATALOG, GAMES, STREAMS, TIME
 from viewmart.sources.scratch import materialize
@@ -19,15 +19,10 @@ def views_by_release_and_rating(spark: SparkSession, source: Source) -> DataFram
     rating_band = F.floor("rating").cast("int").alias("rating_band")
     return (
         streams.groupBy("game_id")
-        .agg(*measures("streams", "total_views"), F.count("views").alias("counted"))
+        .agg(*partial_audience())
         .join(games, "game_id")
         .groupBy(release_year, rating_band)
-        .agg(
-            F.count("*").alias("games"),
-            F.sum("streams").alias("streams"),
-            F.sum("total_views").alias("total_views"),
-            F.expr("try_divide(sum(total_views), sum(counted)) AS avg_views"),
-        )
+        .agg(F.count("*").alias("games"), *combined_audience())
     )
 
 

@@ -203,6 +203,11 @@ class Draft(Release):
             written = self._write_parts(table, rows.withColumn(_PART, part))
         self.parts[table.name] = self.parts_of(table) | written
 
+    def drop(self, name: str) -> None:
+        """Leave a table out of this release, if it has one of that name."""
+        self.parts.pop(name, None)
+        self.schemas.pop(name, None)
+
     def drop_parts(self, table: Table, parts: Iterable[str]) -> None:
         """Leave parts out of this release. Their files stay for the readers of earlier ones."""
         for part in parts:
@@ -307,12 +312,17 @@ class Draft(Release):
 
 
 def _combine_changes(base: dict, ours: dict, theirs: dict) -> dict:
-    """Their entries together with those we changed, provided that nobody changed the same one."""
-    changed = {name: ours[name] for name in ours if name not in base or ours[name] != base[name]}
-    clashes = sorted(name for name in changed if theirs.get(name) != base.get(name))
-    if clashes:
+    """Their entries with our changes applied, provided that no entry was changed by both."""
+
+    def changed_in(entries: dict) -> set[str]:
+        differing = {name for name in entries.keys() & base.keys() if entries[name] != base[name]}
+        return differing | (entries.keys() ^ base.keys())
+
+    our_changes = changed_in(ours)
+    if clashes := sorted(our_changes & changed_in(theirs)):
         raise PublishConflict(f"another job changed {', '.join(clashes)} first")
-    return theirs | changed
+    kept = {name: entry for name, entry in theirs.items() if name not in our_changes}
+    return kept | {name: entry for name, entry in ours.items() if name in our_changes}
 
 
 def _declared(table: Table | str, rows: DataFrame) -> Table:
