@@ -6,7 +6,8 @@ import pytest
 from tests.rows import line, search, snapshot
 from tests.support import arrow_table, sorted_rows
 from viewmart.cli import all_jobs, main
-from viewmart.schemas import SEARCHES, SNAPSHOTS
+from viewmart.operators.constraints import ConstraintError
+from viewmart.schemas import SEARCHES, SNAPSHOTS, STREAMS
 
 
 @pytest.fixture
@@ -53,7 +54,9 @@ def test_typed_deliveries_are_loaded_streamed_and_summed_up(store, inbox, run):
 
     run("refresh")
     run("stage", inbox)
+    assert json.loads(run("status"))["backlog"] == ["2021-01-02"]
     run("catch-up")
+    run("check")
     run("refresh")
     assert "|71" in run("sql", "SELECT total_views FROM game_month_totals")
 
@@ -62,6 +65,12 @@ def test_typed_deliveries_are_loaded_streamed_and_summed_up(store, inbox, run):
     assert "/data/game_month_totals/" in run("expired", "--keep", 1)
 
 
+def test_the_check_fails_on_a_dangling_key(store, run):
+    store({STREAMS: [{"stream_id": 1, "game_id": "gone"}]})
+    with pytest.raises(ConstraintError, match="1 rows break foreign_key on fact_streams.game_id"):
+        run("check")
+
+
 def test_every_job_says_what_it_does():
     jobs = all_jobs()
     assert {"top_games", "upsert_streams", "fuzzy_title_match"} <= jobs.keys()

@@ -1,5 +1,7 @@
 """Staging real files. The malformed lines are made up for the tests."""
 
+from datetime import datetime
+
 import pytest
 
 from tests.rows import day, line, snapshot
@@ -40,6 +42,25 @@ def test_every_file_counts_but_dot_files_and_subfolders(warehouse, inbox):
     assert sorted(row["file_name"] for row in staged.collect()) == sorted(names)
 
 
+def test_rows_are_dated_by_their_file_name_and_their_delivery(warehouse, inbox):
+    names = ["poll-20210102T1715-c00.txt", "all-2021-01-03-00-05-00.txt", "20211341T0000", "plain"]
+    for stream_id, name in enumerate(names):
+        write(inbox, name, line(stream_id))
+
+    def dates(delivery):
+        stage_files(warehouse, str(inbox), delivery=delivery)
+        staged = warehouse.current().read(SNAPSHOTS, [delivery])
+        return sorted_rows(staged.select("stream_id", "captured_at", "batch_date"))
+
+    assert dates("backfill") == [
+        (0, datetime(2021, 1, 2, 17, 15), day(2)),
+        (1, datetime(2021, 1, 3, 0, 5), day(3)),
+        (2, None, None),
+        (3, None, None),
+    ]
+    assert [batch_date for *_, batch_date in dates("2021-01-04")] == [day(4)] * 4
+
+
 def test_one_bad_line_rejects_its_file_and_no_other(warehouse, inbox):
     write(inbox, "good", line(1), line(1))
     write(inbox, "blank", line(2), "", line(2))

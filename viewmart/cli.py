@@ -11,13 +11,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from viewmart import plans, streaming
+from viewmart.operators.constraints import ConstraintError, broken_rules
 from viewmart.plans.loading.setup import create_warehouse, drop_table, import_feed
-from viewmart.plans.loading.star import load_backlog, load_files
+from viewmart.plans.loading.star import backlog, load_backlog, load_files
 from viewmart.plans.marts.refresh import refresh_game_totals
 from viewmart.plans.reports.adhoc import run_sql
 from viewmart.plans.staging.deliveries import stage_deliveries
 from viewmart.plans.staging.files import FILE_REPORT, delivery_name
-from viewmart.schemas import CATALOG, LINES, PENDING, SEARCHES, SNAPSHOTS, VERDICTS
+from viewmart.schemas import CATALOG, LINES, PENDING, SEARCHES, SNAPSHOTS, STAR, VERDICTS
 from viewmart.session import build_session
 from viewmart.sources.search_service import http_search
 from viewmart.sources.warehouse import Warehouse
@@ -130,6 +131,20 @@ def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _emit(run_sql(release, options.query, dict(options.parameters)), options)
 
 
+def _status(warehouse: Warehouse, _options: argparse.Namespace) -> None:
+    """Print the current release, its tables and the deliveries waiting to be loaded, as JSON."""
+    release = warehouse.current()
+    state = {"release": release.number, "tables": sorted(release.parts)}
+    print(json.dumps(state | {"backlog": backlog(release)}, indent=2))
+
+
+def _check(warehouse: Warehouse, _options: argparse.Namespace) -> None:
+    """Fail unless all keys and required columns of the four tables hold."""
+    release = warehouse.current()
+    if broken := broken_rules({table: release.read(table) for table in STAR}):
+        raise ConstraintError.about(broken)
+
+
 def _drop(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Publish a release without a table."""
     drop_table(warehouse, options.table)
@@ -216,6 +231,8 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("parameters", nargs="*", type=_parameter, metavar="name=value")
     sql.add_argument("--release", type=int, metavar="NUMBER")
 
+    command("status", _status)
+    command("check", _check)
     command("drop", _drop).add_argument("table")
     expired = command("expired", _expired)
     expired.add_argument("--keep", type=int, required=True, help="releases that stay readable")

@@ -34,6 +34,13 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
 
 
+def moment_in_name(name: Column) -> Column:
+    """The minute that a name spells like ``20210102T1715`` or ``2021-01-02-17-15``, else null."""
+    stamp = F.regexp_extract(name, r"(?<!\d)\d{4}-?\d\d-?\d\d[T_-]\d\d-?\d\d", 0)
+    digits = F.regexp_replace(stamp, r"\D", "")
+    return parse_moment(F.regexp_replace(digits, "(....)(..)(..)(..)(..)", "$1-$2-$3T$4:$5:00Z"))
+
+
 def calendar_fields(moment: str) -> dict[str, Column]:
     """The time dimension's attributes. Weeks are ISO weeks; weekdays count from Sunday as 0."""
     return {

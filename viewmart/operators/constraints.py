@@ -3,14 +3,19 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from viewmart.schemas import Table
 
 
 class ConstraintError(ValueError):
-    """Data breaks a declared constraint and was not published."""
+    """Data breaks a declared constraint, or would after a change."""
+
+    @classmethod
+    def about(cls, findings: list[Row]) -> "ConstraintError":
+        template = "{violations} rows break {rule} on {table_name}.{column_name}"
+        return cls("; ".join(template.format(**finding.asDict()) for finding in findings))
 
 
 def audit(tables: Mapping[Table, DataFrame]) -> DataFrame:
@@ -23,6 +28,11 @@ def audit(tables: Mapping[Table, DataFrame]) -> DataFrame:
     return findings.selectExpr("*", "violations = 0 AS passed")
 
 
+def broken_rules(tables: Mapping[Table, DataFrame]) -> list[Row]:
+    """The rows of the ``audit`` that did not pass; at most one per declared rule."""
+    return [finding for finding in audit(tables).collect() if not finding["passed"]]
+
+
 def flag_missing_parents(rows: DataFrame, parents: Mapping[Table, DataFrame]) -> DataFrame:
     """Add ``missing_<key>`` for each parent: whether the row names a key that the parent lacks."""
     for parent, parent_rows in parents.items():

@@ -3,9 +3,9 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from viewmart.operators.constraints import ConstraintError, audit
+from viewmart.operators.constraints import ConstraintError, broken_rules
 from viewmart.plans.loading.broadcasters import broadcaster_rows, merge_broadcasters
 from viewmart.plans.loading.games import enrich_games
 from viewmart.plans.loading.streams import changed_streams, fact_rows, merge_streams
@@ -21,6 +21,7 @@ from viewmart.schemas import (
     GAMES,
     SEARCHES,
     SNAPSHOTS,
+    STAGED_LINES,
     STAR,
     STREAMS,
     TIME,
@@ -45,8 +46,9 @@ def load_batch(
 ) -> Release:
     """Merge one batch into all four tables, with the ``latest_answers`` of the search service.
 
-    Prepared dimensions are saved under the load's name, so a load that is started again after a
-    failure goes straight on to the fact. ``before_fact`` may inspect them and raise to stop there.
+    Prepared dimensions are saved under ``load``, a name that must stand for these very rows. A load
+    that is started again after a failure then goes straight on to the fact. ``before_fact`` may
+    inspect the dimensions and raise to stop there.
     """
     draft = warehouse.saved_draft(load) or _prepare_dimensions(warehouse, snapshots, answers, load)
     if before_fact:
@@ -73,7 +75,8 @@ def load_files(
     tables ``file_report``, ``bad_lines``, ``invalid_times`` and ``skipped_titles``.
     """
     delivery = delivery or delivery_name(warehouse.spark, folder)
-    staged = stage_files(warehouse, folder, delimiter, header, delivery)
+    stage_files(warehouse, folder, delimiter, header, delivery)
+    staged = warehouse.current().read(STAGED_LINES, [delivery])
     if search:
         fetch_missing_answers(warehouse, staged, search)
     answers = latest_answers(warehouse.current().read(SEARCHES))
@@ -96,7 +99,7 @@ def load_backlog(warehouse: Warehouse, until: str | None = None) -> list[str]:
     if due:
         with temporary_table(latest_answers(staged.read(SEARCHES))) as answers:
             for delivery in due:
-                load_batch(warehouse, staged.read(SNAPSHOTS, [delivery]), answers, delivery)
+                load_batch(warehouse, staged.read(STAGED_LINES, [delivery]), answers, delivery)
     return due
 
 
@@ -109,16 +112,12 @@ def check_constraints(draft: Draft) -> None:
     changed = changed_streams(before, draft)
     dimensions = {table: draft.read(table) for table in DIMENSIONS}
 
-    def broken_rules(streams: DataFrame) -> list[Row]:
-        findings = audit({**dimensions, STREAMS: streams}).collect()
-        return [finding for finding in findings if not finding["passed"]]
-
-    broken = broken_rules(changed)
+    broken = broken_rules({**dimensions, STREAMS: changed})
     if broken and all(finding["rule"] == "foreign_key" for finding in broken):
-        broken = broken_rules(changed.join(before.read(STREAMS), "stream_id", "left_anti"))
+        inserted = changed.join(before.read(STREAMS), "stream_id", "left_anti")
+        broken = broken_rules({**dimensions, STREAMS: inserted})
     if broken:
-        template = "{violations} rows break {rule} on {table_name}.{column_name}"
-        raise ConstraintError("; ".join(template.format(**row.asDict()) for row in broken))
+        raise ConstraintError.about(broken)
 
 
 def wide_streams(release: Release) -> DataFrame:
@@ -167,4 +166,5 @@ def _prepare_dimensions(
         lambda: add_times(draft, snapshots, load),
     )
     draft.save(load)
+    log.info("load %s has its dimensions prepared", load)
     return draft

@@ -1,6 +1,6 @@
 """Per-delivery figures to look at before a load."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,9 +58,9 @@ def load_metrics(spark: SparkSession, source: Source) -> DataFrame:
         _count_keys(times, time, "time_id", "times"),
         _count_keys(complete, streams, "stream_id", "streams", *row_counts),
     )
-    metrics = reduce(lambda left, right: left.join(right, "batch_date"), figures)
-    leading = ["batch_date", "staged_rows", "complete_rows"]
-    return metrics.select(*dict.fromkeys(leading + metrics.columns))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), figures)
+    names = dict.fromkeys(["staged_rows", "complete_rows", *stacked.drop("batch_date").columns])
+    return stacked.groupBy("batch_date").agg(*(F.sum(name).alias(name) for name in names))
 
 
 def _count_keys(

@@ -16,7 +16,7 @@ from viewmart.sources.warehouse import Draft
 
 COMPLETE = "complete_snapshots"
 REJECTED = "rejected_snapshots"
-INVALID_TIMES = Table("invalid_times", SNAPSHOTS.columns | STAGED_LINES.columns)
+INVALID_TIMES = Table("invalid_times", STAGED_LINES.columns)
 
 # The name of the load that takes a source's whole staging table as one batch.
 WHOLE_STAGING = "whole-staging"

@@ -122,7 +122,7 @@ STAR = (*DIMENSIONS, STREAMS)
 
 # The same tables with the columns that say where a row came from.
 SNAPSHOTS = STAGING.with_columns(captured_at="timestamp_ntz", batch_date="date")
-STAGED_LINES = STAGING.with_columns(file_name="string")
+STAGED_LINES = SNAPSHOTS.with_columns(file_name="string")
 DATED_BROADCASTERS = BROADCASTERS.with_columns(last_load_date="date")
 DATED_STREAMS = STREAMS.with_columns(last_load_date="date")
 VERSIONED_STREAMS = DATED_STREAMS.with_columns(version="int")

@@ -11,6 +11,10 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A task that writes rows of a few deliveries need not sort them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # One load compiles more plans than the default 100, and a backlog repeats them every day.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column quadruples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
