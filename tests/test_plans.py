@@ -63,7 +63,7 @@ def test_a_top_list_does_not_sort_all_groups(plan):
 
 @by_name(unmatched_titles)
 def test_a_response_is_parsed_once_although_its_outcome_is_filtered_on(plan):
-    assert plan.count("from_json(") == 1
+    assert plan.count("from_json(ArrayType") == plan.count("from_json(StructField") == 1
 
 
 def test_a_report_reads_only_the_columns_it_needs(spark, explain):

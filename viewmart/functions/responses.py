@@ -1,21 +1,18 @@
-"""Strict reading of the search service's JSON bodies.
+"""Strict reading of the search service's JSON bodies, in two steps.
 
-Members are declared as variants and narrowed afterwards. Declaring their final types would let
-Spark turn a number into a slug, and let a mistyped later result spoil the first.
+The body is checked as a whole, and then its first result is read on its own. Reading all results
+against one schema would let a mistyped later result spoil the first.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BODY_SCHEMA = "count: variant, results: variant"
-RESULT_SCHEMA = (
-    "struct<id: variant, slug: variant, released: variant, rating: variant, ratings_count: variant>"
-)
+from viewmart.functions.dates import parse_date
 
-# The variant types that each kind of JSON value is read as.
-JSON_TEXT = "STRING"
-JSON_INTEGER = r"BIGINT|DECIMAL\((19|[23]\d),0\)"
-JSON_NUMBER = "BIGINT|DOUBLE|DECIMAL.*"
+BODY_SCHEMA = "count: bigint"
+
+# The slug is declared as a variant because Spark would turn any JSON value into a string.
+RESULT_SCHEMA = "id: bigint, slug: variant, released: string, rating: double, ratings_count: int"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -28,25 +25,39 @@ def parse_body(body: Column) -> Column:
     """
     seal = F.xxhash64(body)
     listed = F.concat(F.lit("["), body, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
-    items = F.from_json(listed, f"array<struct<{BODY_SCHEMA}, seal: variant>>", _STANDARD_JSON)
+    items = F.from_json(listed, f"array<struct<{BODY_SCHEMA}, seal: bigint>>", _STANDARD_JSON)
 
     def sealed_body(parsed: Column) -> Column:
-        intact = (F.size(parsed) == 2) & (F.get(parsed, 1)["seal"].try_cast("bigint") == seal)
-        return F.when(intact, F.get(parsed, 0))
+        return F.when((F.size(parsed) == 2) & (F.get(parsed, 1)["seal"] == seal), F.get(parsed, 0))
 
     return F.transform(F.array(items), sealed_body)[0]
 
 
-def first_result(parsed_body: Column) -> Column:
-    """The first search result, provided that the service counted any."""
-    found = narrow(parsed_body["count"], JSON_INTEGER, "decimal(38,0)") > 0
-    return F.when(found, F.try_variant_get(parsed_body["results"], "$[0]", RESULT_SCHEMA))
-
-
-def narrow(member: Column, json_kind: str, sql_type: str) -> Column:
-    """A member as ``sql_type``; null if it is another kind of JSON value or does not fit."""
-    return F.when(F.schema_of_variant(member).rlike(f"^({json_kind})$"), member.try_cast(sql_type))
+def first_result(body: Column) -> Column:
+    """The first search result, if it is an object with an id.
 
-
-def is_absent(member: Column) -> Column:
-    return member.isNull() | F.is_variant_null(member)
+    ``mistyped`` is not null if any member has another type than declared, or does not fit it.
+    """
+    has_id = F.get_json_object(body, "$.results[0].id").isNotNull()
+    text = F.when(has_id, F.get_json_object(body, "$.results[0]"))
+    options = _STANDARD_JSON | {"columnNameOfCorruptRecord": "mistyped"}
+    return F.from_json(text, f"struct<{RESULT_SCHEMA}, mistyped: string>", options)
+
+
+def usable_game(result: Column) -> Column:
+    """The game that a result describes. It needs an id and a slug; the rest may be absent."""
+    release_date = parse_date(result["released"])
+    is_usable = (
+        result["mistyped"].isNull()
+        & result["id"].isNotNull()
+        & (F.schema_of_variant(result["slug"]) == "STRING")
+        & (result["released"].isNull() | release_date.isNotNull())
+    )
+    game = F.struct(
+        result["id"].cast("string").alias("game_id"),
+        result["slug"].cast("string").alias("game_slug"),
+        release_date.alias("release_date"),
+        result["rating"].try_cast("decimal(38,10)").alias("rating"),
+        result["ratings_count"].alias("rating_count"),
+    )
+    return F.when(is_usable, game)

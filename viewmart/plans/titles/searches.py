@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmart.functions import responses
-from viewmart.functions.dates import parse_date
 from viewmart.functions.evaluation import computed_once
+from viewmart.functions.responses import first_result, parse_body, usable_game
 from viewmart.functions.snapshots import has_title
 from viewmart.functions.text import search_key
 from viewmart.operators.ranking import first_per_key
@@ -25,43 +24,19 @@ def staged_titles(snapshots: DataFrame, *measures: Column) -> DataFrame:
 
 
 def first_hits(searches: DataFrame) -> DataFrame:
-    """Each response's ``outcome`` and, for a hit, the game that its first result describes.
-
-    A hit needs an id and a slug. Other members may be absent, but not of the wrong type.
-    """
-    result = F.col("result")
-    narrowed = {
-        "id": responses.narrow(result["id"], responses.JSON_INTEGER, "decimal(38,0)"),
-        "slug": responses.narrow(result["slug"], responses.JSON_TEXT, "string"),
-        "released": parse_date(responses.narrow(result["released"], responses.JSON_TEXT, "string")),
-        "rating": responses.narrow(result["rating"], responses.JSON_NUMBER, "decimal(38,10)"),
-        "ratings_count": responses.narrow(result["ratings_count"], responses.JSON_INTEGER, "int"),
-    }
-    usable = F.expr("id IS NOT NULL AND slug IS NOT NULL")
-    for optional in ("released", "rating", "ratings_count"):
-        usable &= F.isnotnull(optional) | responses.is_absent(result[optional])
-    succeeded = F.expr("status_code <=> 200")
+    """Each response's ``outcome`` and, for a hit, the game that its first result describes."""
+    succeeded, body = F.expr("status_code <=> 200"), F.col("body")
     outcome = (
         F.when(~succeeded, "http_error")
         .when(F.isnull("parsed"), "bad_body")
-        .when(usable, "hit")
-        .otherwise("no_hit")
+        .when(F.isnull("game"), "no_hit")
+        .otherwise("hit")
     )
-    game = {
-        "game_id": "string(id)",
-        "game_slug": "slug",
-        "release_date": "released",
-        "rating": "rating",
-        "rating_count": "ratings_count",
-    }
-    findings = [F.expr(f"if(outcome = 'hit', {game[name]}, NULL) AS {name}") for name in game]
     return (
-        searches.withColumn("parsed", F.when(succeeded, responses.parse_body(F.col("body"))))
-        .withColumn("result", responses.first_result(F.col("parsed")))
-        .withColumns(narrowed)
-        .withColumn("outcome", outcome)
-        .withColumn("answer", computed_once(F.struct("outcome", *findings)))
-        .select("search_id", "search_key", "answer.*")
+        searches.withColumn("parsed", computed_once(F.when(succeeded, parse_body(body))))
+        .withColumn("result", computed_once(F.when(F.expr("parsed.count > 0"), first_result(body))))
+        .withColumn("game", usable_game(F.col("result")))
+        .select("search_id", "search_key", outcome.alias("outcome"), "game.*")
     )
 
 
