@@ -14,12 +14,8 @@ from viewmart.plans.reports.games import approx_view_quantiles
 from viewmart.plans.reports.prospects import PROSPECTS, partner_prospect_scores
 from viewmart.plans.titles.catalog import similar_title_candidates
 from viewmart.plans.titles.expected_sql import ALL_SIMILAR_PAIRS, CURRENT_ENTRIES, STAGED_TITLES
-from viewmart.plans.titles.learned import (
-    MATCHER,
-    learned_title_match,
-    pair_features,
-    train_title_matcher,
-)
+from viewmart.plans.titles.features import pair_features
+from viewmart.plans.titles.learned import MATCHER, learned_title_match, train_title_matcher
 from viewmart.schemas import CATALOG, VERDICTS
 
 

@@ -26,6 +26,7 @@ def delivery_date() -> Column:
 
 
 def has_invalid_time() -> Column:
+    """Whether a start time is given but cannot be parsed."""
     return F.isnotnull("stream_time") & start_time().isNull()
 
 

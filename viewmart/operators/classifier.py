@@ -12,7 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.sources.warehouse import Draft, Release
+from viewmart.session import run_together
+from viewmart.sources.warehouse import Draft, Release, Warehouse
 
 HOLD_OUT_EVERY = 5
 
@@ -51,10 +52,12 @@ class Classifier:
 
     @classmethod
     def load(cls, release: Release, name: str) -> "Classifier":
+        """The model that a release holds under a name."""
         folder = release.notes[f"{name}_model"]
         return cls(folder and LogisticRegressionModel.load(release.warehouse.folder.path(folder)))
 
     def save(self, draft: Draft, name: str) -> None:
+        """Write the model to a new folder, so that earlier releases keep theirs."""
         folder = None
         if self.model is not None:
             folder = f"models/{name}/{uuid.uuid4().hex}"
@@ -69,18 +72,32 @@ class Classifier:
         return self.model.transform(rows).select(*rows.columns, chance).drop("features")
 
 
-def record_quality(draft: Draft, name: str, scored: DataFrame, label: str) -> None:
-    """Log how well the scores fit the held-out labels, and note it as ``<name>_quality``."""
+def held_out_quality(scored: DataFrame, label: str) -> dict[str, float | None]:
+    """How well the scores fit the labels of the rows marked ``held_out``."""
     judged = scored.where(f"held_out AND {label} IS NOT NULL")
     judged = judged.selectExpr("score", f"double({label}) AS label")
-    quality = judged.selectExpr(
+    figures = judged.selectExpr(
         "count(*) AS held_out_rows",
         "avg(label) AS positive_share",
         "avg(score) AS mean_score",
         "avg(int((score >= 0.5) = (label = 1))) AS accuracy",
-    ).first().asDict()
-    has_both_labels = 0 < (quality["positive_share"] or 0) < 1
+    ).first()
+    has_both_labels = 0 < (figures["positive_share"] or 0) < 1
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
-    quality["area_under_roc"] = evaluator.evaluate(judged) if has_both_labels else None
+    area = evaluator.evaluate(judged) if has_both_labels else None
+    return figures.asDict() | {"area_under_roc": area}
+
+
+def publish_model(
+    warehouse: Warehouse, name: str, classifier: Classifier, scored: DataFrame, label: str
+) -> Release:
+    """Save a model, log its ``held_out_quality`` and keep that in the note ``<name>_quality``."""
+    draft = warehouse.draft()
+    quality, _ = run_together(
+        warehouse.spark,
+        lambda: held_out_quality(scored, label),
+        lambda: classifier.save(draft, name),
+    )
     draft.notes[f"{name}_quality"] = quality
     log.info("%s on held-out rows: %s", name, quality)
+    return draft.publish()

@@ -4,8 +4,12 @@ Cut an entry into five segments: two edits touch at most two of them. So each en
 every way of masking two segments, and a query looks in the buckets it would share with an entry
 of any nearby length. The number of buckets per text does not depend on its length.
 
-A query is compared with the entries of a bucket only if these are few. Where there are more, as in
-a long series of almost equal names, they differ only in the masked text, and the same search is
+    entry   br|as|s+|ki|ln
+    query   br|s |s+|ki|lm
+    bucket  br|**|s+|ki|**    for entries of length 10
+
+The queries and entries of a bucket are compared only if one side has few. Where both have many, as
+in a long series of almost equal names, they differ only in the masked text, and the same search is
 repeated on that text alone. Once it is down to two characters, each masked character is one that an
 edit replaces or removes. All entries of the bucket are then equally near, and the first one wins.
 """
@@ -16,6 +20,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewmart.functions.evaluation import computed_once
 from viewmart.operators.ranking import first_per_key
 from viewmart.operators.skew import spread
 from viewmart.sources.scratch import materialize
@@ -41,7 +46,7 @@ def nearest_entries(queries: DataFrame, entries: DataFrame, bucket_size: int = 6
     texts = materialize(spread(texts, "text", "id"), "texts")
     equal = texts.where("is_asked AND id IS NOT NULL").select("text", "id", F.lit(0))
 
-    distance = F.levenshtein("query", "entry", MAX_EDITS).alias("distance")
+    distance = computed_once(F.levenshtein("query", "entry", MAX_EDITS)).alias("distance")
     near = _candidates(texts, bucket_size).select("query", "id", distance).where("distance >= 0")
     return first_per_key(near, ["query"], ["distance", "id"]).union(equal)
 
@@ -52,31 +57,38 @@ def _candidates(texts: DataFrame, bucket_size: int) -> DataFrame:
     A search lists texts with the ``bucket`` they have reached and the ``rest`` left to compare.
     """
     searches = [texts.selectExpr("text", "id", "0L AS bucket", "text AS rest")]
-    crowded = [_crowded_buckets(searches[-1], bucket_size)]
-    while not crowded[-1].isEmpty():
-        searches.append(_search_within(searches[-1], crowded[-1]))
-        crowded.append(_crowded_buckets(searches[-1], bucket_size))
+    while (narrower := _crowded_part(searches[-1], bucket_size)) is not None:
+        searches.append(narrower)
 
     search = reduce(DataFrame.unionByName, searches)
-    filed = _filed(search.where(_IS_DIVISIBLE))
-    few = filed.join(reduce(DataFrame.union, crowded), "bucket", "left_anti")
+    compared = _filed(search.where(_IS_DIVISIBLE))
+    if len(searches) > 1:
+        searched_again = reduce(DataFrame.union, searches[1:]).select("bucket").distinct()
+        compared = compared.join(searched_again, "bucket", "left_anti")
     winners = first_per_key(_filed(search.where(f"NOT {_IS_DIVISIBLE}")), ["bucket"], ["id"])
-    offered = few.unionByName(winners).selectExpr("bucket", "text AS entry", "id")
+    offered = compared.unionByName(winners).selectExpr("bucket", "text AS entry", "id")
     probes = _probes(search).selectExpr("bucket", "text AS query")
     # Spark does not foresee how masking multiplies rows, and might broadcast either side.
     return probes.join(offered.hint("merge"), "bucket")
 
 
-def _crowded_buckets(search: DataFrame, bucket_size: int) -> DataFrame:
-    sizes = _filed(search.where(_IS_DIVISIBLE)).groupBy("bucket").count()
-    return materialize(sizes.where(F.col("count") > bucket_size), "crowded-buckets")
+def _crowded_part(search: DataFrame, bucket_size: int) -> DataFrame | None:
+    """The texts in the buckets that hold many entries and many queries, if there are any."""
 
+    def crowded_with(rows: DataFrame) -> DataFrame:
+        sizes = rows.groupBy("bucket").count()
+        return materialize(sizes.where(F.col("count") > bucket_size), "crowded-buckets")
 
-def _search_within(search: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The queries that reach the given buckets, with the entries they find there."""
-    queries = materialize(_probes(search).join(buckets, "bucket", "left_semi"), "crowded-queries")
-    entries = _filed(search).join(queries.select("bucket").distinct(), "bucket", "left_semi")
-    return queries.unionByName(materialize(entries, "crowded-entries"))
+    entries = _filed(search.where(_IS_DIVISIBLE))
+    many_entries = crowded_with(entries)
+    if many_entries.isEmpty():
+        return None
+    queries = _probes(search).join(many_entries, "bucket", "left_semi")
+    many_of_both = crowded_with(queries)
+    if many_of_both.isEmpty():
+        return None
+    crowded = queries.unionByName(entries).join(many_of_both, "bucket", "left_semi")
+    return materialize(crowded, "crowded-texts")
 
 
 def _filed(search: DataFrame) -> DataFrame:

@@ -34,6 +34,7 @@ def broadcaster_rows(snapshots: DataFrame, *apart_by: str) -> DataFrame:
 
 
 def merge_broadcasters(draft: Draft, incoming: DataFrame) -> None:
+    """Merge one row per broadcaster into the dimension."""
     rule = partial(upsert, key="broadcaster_id", updates=BROADCASTER_UPDATES)
     draft.merge(DATED_BROADCASTERS, incoming, rule)
 

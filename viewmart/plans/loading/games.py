@@ -23,6 +23,7 @@ GAME_UPDATES = tuple(name for name in GAMES.columns if name not in GAMES.key)
 
 
 def merge_games(draft: Draft, incoming: DataFrame) -> None:
+    """Merge one row per game into the dimension."""
     rule = partial(upsert, key="game_id", updates=GAME_UPDATES)
     draft.merge(GAMES, incoming.select(*GAMES.columns), rule)
 

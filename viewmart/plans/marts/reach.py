@@ -15,6 +15,7 @@ _LOG2_REGISTERS = 13
 
 
 def monthly_sketches(streams: DataFrame, time: DataFrame) -> DataFrame:
+    """Per game and month, the number of streams and a sketch of their broadcasters."""
     known = streams.where("game_id IS NOT NULL AND broadcaster_id IS NOT NULL")
     sketch = F.hll_sketch_agg("broadcaster_id", _LOG2_REGISTERS).alias("sketch")
     return dated(known, time).groupBy("game_id", "year", "month").agg(*measures("streams"), sketch)

@@ -24,6 +24,7 @@ _MEASURES = {
 
 
 def measures(*names: str) -> list[Column]:
+    """The named aggregates, so that every report means the same by each name."""
     return [F.expr(f"{_MEASURES[name]} AS {name}") for name in names]
 
 
@@ -33,6 +34,7 @@ def partial_audience() -> list[Column]:
 
 
 def combined_audience() -> list[Column]:
+    """Streams with their total and mean views, from rows of ``partial_audience``."""
     return [
         F.sum("streams").alias("streams"),
         F.sum("total_views").alias("total_views"),

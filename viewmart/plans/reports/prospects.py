@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmart.operators.classifier import Classifier, is_held_out, record_quality, with_features
+from viewmart.operators.classifier import Classifier, is_held_out, publish_model, with_features
 from viewmart.plans.reports.measures import measures
 from viewmart.schemas import BROADCASTERS, STREAMS
-from viewmart.session import run_together
 from viewmart.sources.scratch import materialize
 from viewmart.sources.tables import Source, read_tables, target_warehouse
 
@@ -58,11 +57,5 @@ def partner_prospect_scores(
     examples = materialize(examples, "prospects")
     model = Classifier.fit(examples.where("NOT held_out"), "partner_status", _PENALTY)
     scored = model.scored(examples)
-    draft = warehouse.draft()
-    run_together(
-        spark,
-        lambda: model.save(draft, PROSPECTS),
-        lambda: record_quality(draft, PROSPECTS, scored, "partner_status"),
-    )
-    draft.publish()
+    publish_model(warehouse, PROSPECTS, model, scored, "partner_status")
     return scored

@@ -1,19 +1,14 @@
-"""A title matcher learned from people's verdicts on title and game pairs.
-
-Besides measures of likeness, the model sees the words that only one side has. From these it learns
-that "speedrun" is a tag on the same game while "remastered" or "2" names another.
-"""
+"""A title matcher learned from people's verdicts on title and game pairs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmart.functions.evaluation import computed_once
-from viewmart.functions.text import words
-from viewmart.operators.classifier import Classifier, is_held_out, record_quality, with_features
+from viewmart.operators.classifier import Classifier, is_held_out, publish_model
 from viewmart.operators.ranking import first_per_key
-from viewmart.operators.similarity import similar_pairs
 from viewmart.operators.skew import splittable_join, spread
+from viewmart.plans.titles.candidates import candidate_games
 from viewmart.plans.titles.catalog import named_games, titles_and_games
+from viewmart.plans.titles.features import pair_features
 from viewmart.schemas import CATALOG, STAGING, VERDICTS
 from viewmart.session import run_together
 from viewmart.sources.scratch import materialize
@@ -23,23 +18,6 @@ MATCHER = "title_matcher"
 MAPPING = "learned_title_games"
 
 _PENALTY = 0.01
-_WORD_SLOTS = 1 << 12
-_CANDIDATE_SIMILARITY = 0.45
-_NUMERAL = "^([0-9]+|i{2,3}|iv|vi{0,3}|ix|x)$"
-
-# Measures of a pair, over the columns that ``pair_features`` prepares.
-_MEASURES = {
-    "name_covered": "shared_grams / greatest(length(name_text) - 2, 1)",
-    "title_covered": "least(shared_grams / greatest(length(title_text) - 2, 1), 1)",
-    "edit_likeness": "1 - edits / greatest(length(title_text), length(name_text), 1)",
-    "edit_closeness": "1 / (1 + edits)",
-    "same_words": "double(sort_array(title_words) = sort_array(name_words))",
-    "same_numerals": "double(sort_array(title_numerals) = sort_array(name_numerals))",
-    "has_extra": "double(size(extra) > 0)",
-    "has_missing": "double(size(missing) > 0)",
-    "extra_share": "size(extra) / greatest(size(title_words), 1)",
-    "missing_share": "size(missing) / greatest(size(name_words), 1)",
-}
 
 
 def train_title_matcher(
@@ -51,14 +29,7 @@ def train_title_matcher(
     examples = examples.withColumn("held_out", is_held_out("review_id"))
     matcher = Classifier.fit(examples.where("NOT held_out"), "is_match", _PENALTY)
     scored = matcher.scored(examples).select("review_id", "held_out", "is_match", "score")
-
-    draft = target_warehouse(spark, target).draft()
-    run_together(
-        spark,
-        lambda: matcher.save(draft, MATCHER),
-        lambda: record_quality(draft, MATCHER, scored, "is_match"),
-    )
-    draft.publish()
+    publish_model(target_warehouse(spark, target), MATCHER, matcher, scored, "is_match")
     return scored.withColumn("predicted", F.col("score") >= 0.5)
 
 
@@ -73,7 +44,6 @@ def learned_title_match(
     snapshots, catalog, verdicts = read_tables(spark, source, STAGING, CATALOG, VERDICTS)
     verdicts = verdicts.where(~is_held_out("review_id"))
     titles, games = titles_and_games(snapshots, catalog)
-    titles, games = titles.select("game_title"), games.select("game_id", "game_name")
 
     def prepare_matcher() -> Classifier:
         if retrain:
@@ -81,7 +51,7 @@ def learned_title_match(
         return Classifier.load(warehouse.current(), MATCHER)
 
     matcher, candidates = run_together(
-        spark, prepare_matcher, lambda: candidate_games(titles, _one_per_name(games, verdicts))
+        spark, prepare_matcher, lambda: candidate_games(titles, games, verdicts)
     )
     scored = matcher.scored(pair_features(candidates))
     best = first_per_key(scored, ["game_title"], [F.desc("score"), "game_id"]).where("score >= 0.5")
@@ -89,90 +59,6 @@ def learned_title_match(
     return warehouse.publish_table(MAPPING, mapping)
 
 
-def pair_features(pairs: DataFrame) -> DataFrame:
-    """Add ``features`` that depend on nothing but ``game_title`` and ``game_name``."""
-
-    def only_in(side: str, other: str) -> str:
-        """The words of one side that the other lacks, even misspelt or run together."""
-        misspelt = "levenshtein(word, near) <= greatest(length(word), length(near)) div 3"
-        return (
-            f"filter({side}_words, word -> NOT (length(word) > 3 AND contains({other}_text, word)"
-            f" OR exists({other}_words, near -> {misspelt})))"
-        )
-
-    prepared = (
-        pairs.withColumns({"title_words": words("game_title"), "name_words": words("game_name")})
-        .selectExpr(
-            "*",
-            "concat_ws('', title_words) AS title_text",
-            "concat_ws('', name_words) AS name_text",
-        )
-        .selectExpr(
-            "*",
-            "levenshtein(title_text, name_text) AS edits",
-            "size(filter(sequence(1, greatest(length(name_text) - 2, 1)),"
-            " start -> name_text <> '' AND contains(title_text, substr(name_text, start, 3))))"
-            " AS shared_grams",
-            f"filter(title_words, word -> word RLIKE '{_NUMERAL}') AS title_numerals",
-            f"filter(name_words, word -> word RLIKE '{_NUMERAL}') AS name_numerals",
-            f"{only_in('title', 'name')} AS extra",
-            f"{only_in('name', 'title')} AS missing",
-        )
-        .selectExpr(
-            *pairs.columns,
-            *(f"{measure} AS {name}" for name, measure in _MEASURES.items()),
-            "extra || transform(missing, word -> '-' || word) AS odd_words",
-        )
-    )
-    featured = with_features(prepared, list(_MEASURES), "odd_words", _WORD_SLOTS)
-    return featured.select(*pairs.columns, "features")
-
-
-def candidate_games(titles: DataFrame, games: DataFrame) -> DataFrame:
-    """The title and game pairs worth scoring.
-
-    A game is a candidate if its words, in any order, form a stretch of the title, which sees
-    through tags and shuffled words. Titles that are not wholly such a name may be misspelt, and
-    also get the games with similar letters.
-    """
-    spans = games.selectExpr("collect_set(nullif(size(words), 0))").scalar()
-    titles = titles.withColumn("words", computed_once(words("game_title"))).where("size(words) > 0")
-    stretches = (
-        titles.withColumn("span", F.explode(spans))
-        .where("span <= size(words)")
-        .selectExpr("*", "explode(sequence(1, size(words) - span + 1)) AS start")
-        .selectExpr("game_title", "concat_ws(' ', sort_array(slice(words, start, span))) AS bag")
-    )
-    bags = games.selectExpr("*", "concat_ws(' ', sort_array(words)) AS bag")
-    # Spark takes the stretches to be as few as the titles, and might broadcast them.
-    by_words = splittable_join(stretches, bags.hint("merge"), "bag")
-
-    whole = titles.selectExpr("*", "concat_ws(' ', sort_array(words)) AS bag")
-    unclear = splittable_join(whole, bags.select("bag").distinct(), "bag", "left_anti")
-    unclear = unclear.selectExpr("game_title", "concat_ws('', words) AS text")
-    names = games.selectExpr("game_id", "game_name", "concat_ws('', words) AS text")
-    by_letters = (
-        similar_pairs(unclear, names, _CANDIDATE_SIMILARITY)
-        .join(unclear.withColumnRenamed("text", "left_text"), "left_text")
-        .join(names.withColumnRenamed("text", "right_text"), "right_text")
-    )
-    pair = ("game_title", "game_id", "game_name")
-    pairs = by_words.select(*pair).union(by_letters.select(*pair))
-    return materialize(spread(pairs, *pair).distinct(), "candidate-games")
-
-
 def _examples(verdicts: DataFrame, games: DataFrame) -> DataFrame:
-    judged = spread(splittable_join(verdicts, games, "game_id"), "review_id")
-    return materialize(pair_features(judged), "title-examples")
-
-
-def _one_per_name(games: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Games with their ``words``, bracketed remarks aside.
-
-    No text tells a remake from its namesake, so the one confirmed most often stands for all.
-    """
-    confirmed = verdicts.where("is_match").groupBy("game_id").agg(F.count("*").alias("confirmed"))
-    plain_name = F.regexp_replace("game_name", r"(?<=\S)\s*\([^()]*\)", " ")
-    worded = games.join(confirmed, "game_id", "left").withColumn("words", words(plain_name))
-    chosen = first_per_key(worded, ["words"], [F.desc_nulls_last("confirmed"), "game_id"])
-    return materialize(chosen.drop("confirmed"), "distinct-names")
+    judged = splittable_join(verdicts, games.select("game_id", "game_name"), "game_id")
+    return materialize(pair_features(spread(judged, "review_id")), "title-examples")

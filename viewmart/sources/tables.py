@@ -11,6 +11,7 @@ Source = str | Release
 
 
 def table_paths(source: Source, table: Table) -> list[str]:
+    """The files or folders that hold the source's version of a table."""
     if isinstance(source, Release):
         return source.paths(table)
     return [f"{source}/{table.export_name or table.name}.parquet"]

@@ -67,6 +67,7 @@ class Warehouse:
         return bisect.bisect_left(range(1, bound), True, lo=bound // 2, key=is_unpublished)
 
     def current(self) -> Release:
+        """The newest release. Later ones do not change what it reads."""
         latest = self.latest()
         if not latest:
             raise FileNotFoundError(f"no warehouse at {self.folder.location}")
@@ -139,6 +140,7 @@ class Release:
         return self._read_paths(table, self.paths(table, parts))
 
     def paths(self, table: Table, parts: Iterable[str] | None = None) -> list[str]:
+        """The locations of a table, or of some of its parts."""
         stored = self.parts_of(table)
         return [
             self.warehouse.folder.path(folder) if _is_own(folder) else folder
@@ -165,6 +167,7 @@ class Release:
         return {UNSPLIT, *(label for (label,) in labels)}
 
     def parts_changed_since(self, earlier: Release, table: Table) -> set[str]:
+        """The parts that were written or dropped after an earlier release."""
         old, new = earlier.parts_of(table), self.parts_of(table)
         return {part for part in old.keys() | new.keys() if old.get(part) != new.get(part)}
 
@@ -188,6 +191,7 @@ class Draft(Release):
         self.parts[table.name] = {UNSPLIT: [Folder(self.spark, path).location for path in paths]}
 
     def replace(self, table: Table | str, rows: DataFrame) -> None:
+        """Replace a whole table. One given only by name takes the columns of the rows."""
         table = _declared(table, rows)
         self.parts[table.name] = self._write_as_declared(table, rows)
 

@@ -48,6 +48,7 @@ def start_game_hour_mart(
 
 
 def game_hour_audience(release: Release) -> DataFrame:
+    """The mart as dashboards read it, with means in place of the stored sums."""
     return release.read(GAME_HOURS).selectExpr(
         *GAME_HOURS.key,
         "snapshots",
