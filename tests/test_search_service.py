@@ -11,6 +11,7 @@ from tests.support import sorted_rows
 from viewmart.plans.titles.fetching import fetch_missing_answers
 from viewmart.schemas import SEARCHES, SNAPSHOTS
 from viewmart.sources.search_service import http_search
+from viewmart.sources.warehouse import Draft
 
 URL = "https://games.invalid/find?q={key}"
 
@@ -71,3 +72,25 @@ def test_only_unanswered_keys_are_asked_and_failures_skip_their_title(warehouse,
 
     ids = sorted(row["search_id"] for row in warehouse.current().read(SEARCHES).collect())
     assert ids[0] == 40 and len(set(ids)) == len(ids) == 4
+
+
+def test_a_restarted_fetch_keeps_the_responses_already_published(warehouse, frame, monkeypatch):
+    snapshots = frame([snapshot(game_title=f"Game {number}") for number in range(20)], SNAPSHOTS)
+    publish = Draft.publish
+
+    def publish_then_crash(draft):
+        publish(draft)
+        raise OSError("made-up outage")
+
+    def fetch():
+        limits = {"connections": 2, "requests_per_task": 5}
+        return fetch_missing_answers(warehouse, snapshots, lambda key: (404, None), **limits)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
+        patch.setattr(Draft, "publish", publish_then_crash)
+        fetch()
+    kept = warehouse.current().read(SEARCHES).count()
+    assert 0 < kept < 20 and fetch().count() == 20 - kept
+
+    recorded = warehouse.current().read(SEARCHES).select("search_id", "search_key").collect()
+    assert [len(set(column)) for column in zip(*recorded)] == [len(recorded)] * 2 == [20, 20]

@@ -1,14 +1,18 @@
 """Whom to sign as a partner, and how the signed ones are doing."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewmart.functions.dates import month_number
 from viewmart.functions.snapshots import is_partner
 from viewmart.operators.ordered import state_changes
 from viewmart.operators.ranking import first_per_key, top_per_group
+from viewmart.operators.skew import splittable_join
 from viewmart.plans.reports.measures import dated, measures
 from viewmart.schemas import BROADCASTERS, SNAPSHOTS, STREAMS, TIME
+from viewmart.sources.scratch import materialize
 from viewmart.sources.tables import Source, read_table, read_tables
 
 
@@ -86,13 +90,12 @@ def broadcaster_retention(spark: SparkSession, source: Source) -> DataFrame:
 
 def partner_status_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The polls at which a broadcaster is first seen to have gained or lost partner status."""
-    polls = _sightings(spark, source, "partner_status").groupBy("broadcaster_id", "captured_at")
-    observations = polls.agg(F.bool_or(is_partner()).alias("is_partner"))
-    return state_changes(observations, "broadcaster_id", "captured_at", "is_partner").selectExpr(
+    sightings = _sightings(spark, source, "partner_status")
+    return _changes(sightings, is_partner(), per_poll=F.bool_or).selectExpr(
         "broadcaster_id",
         "captured_at AS changed_at",
         "previous.captured_at AS previous_seen_at",
-        "is_partner",
+        "state AS is_partner",
     )
 
 
@@ -101,13 +104,12 @@ def broadcaster_renames(spark: SparkSession, source: Source) -> DataFrame:
 
     Of several names at one poll, the smallest counts.
     """
-    polls = _sightings(spark, source, "broadcaster_name").groupBy("broadcaster_id", "captured_at")
-    observations = polls.agg(F.min("broadcaster_name").alias("name"))
-    return state_changes(observations, "broadcaster_id", "captured_at", "name").selectExpr(
+    sightings = _sightings(spark, source, "broadcaster_name")
+    return _changes(sightings, F.col("broadcaster_name"), per_poll=F.min).selectExpr(
         "broadcaster_id",
         "captured_at AS changed_at",
-        "previous.name AS old_name",
-        "name AS new_name",
+        "previous.state AS old_name",
+        "state AS new_name",
     )
 
 
@@ -137,3 +139,16 @@ def _sightings(spark: SparkSession, source: Source, field: str) -> DataFrame:
     """The snapshots that say what one field of a known broadcaster was at a known poll."""
     known = f"broadcaster_id IS NOT NULL AND captured_at IS NOT NULL AND {field} IS NOT NULL"
     return read_table(spark, source, SNAPSHOTS).where(known)
+
+
+def _changes(sightings: DataFrame, state: Column, per_poll: Callable[[str], Column]) -> DataFrame:
+    """The ``state_changes`` of broadcasters. Most show a single state and are set aside first."""
+    states = sightings.select("broadcaster_id", "captured_at", state.alias("state"))
+    variety = states.groupBy("broadcaster_id").agg(F.count_distinct("state").alias("states"))
+    changing = materialize(variety.where("states > 1"), "changing-broadcasters")
+    observations = (
+        splittable_join(states, changing, "broadcaster_id", "left_semi")
+        .groupBy("broadcaster_id", "captured_at")
+        .agg(per_poll("state").alias("state"))
+    )
+    return state_changes(observations, "broadcaster_id", "captured_at", "state")

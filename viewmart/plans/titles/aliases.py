@@ -7,6 +7,7 @@ from viewmart.functions.snapshots import has_title
 from viewmart.functions.text import search_key
 from viewmart.operators.components import connected_components
 from viewmart.operators.skew import splittable_join
+from viewmart.plans.titles.searches import staged_titles
 from viewmart.schemas import GAMES, STAGING, VERDICTS
 from viewmart.sources.scratch import materialize
 from viewmart.sources.tables import Source, read_tables
@@ -15,32 +16,34 @@ from viewmart.sources.tables import Source, read_tables
 def title_alias_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Every known spelling with its cluster. One with several games points to a wrong link."""
     snapshots, games, verdicts = read_tables(spark, source, STAGING, GAMES, VERDICTS)
-    ties = games.select("game_title", "game_id").union(
-        verdicts.where("is_match").select("game_title", "game_id")
-    )
-    return cluster_titles(ties.union(snapshots.selectExpr("game_title", "string(NULL)")))
+    tie = ("game_title", "game_id")
+    ties = games.select(*tie).union(verdicts.where("is_match").select(*tie))
+    return cluster_titles(snapshots.select("game_title"), ties)
 
 
-def cluster_titles(ties: DataFrame) -> DataFrame:
-    """Cluster the ``game_title``s that a chain of shared search keys and ``game_id``s connects.
+def cluster_titles(titles: DataFrame, ties: DataFrame) -> DataFrame:
+    """Cluster the titles that a chain of shared search keys and of ``ties`` to games connects.
 
     The graph searched holds only games: each key is represented by its smallest game, and a key
     tied to several games links them. A key without any game is a cluster by itself.
     """
-    known = ties.where(has_title()).distinct().withColumn("search_key", search_key("game_title"))
-    known = materialize(known, "title-ties")
-    anchors = known.groupBy("search_key").agg(F.min("game_id").alias("node"))
-    anchored = splittable_join(known, anchors, "search_key")
-
-    components = connected_components(anchored.selectExpr("node", "game_id AS neighbour"))
-    cluster = "coalesce('game ' || coalesce(component, node), 'key ' || search_key) AS cluster"
+    links = ties.where(has_title()).select(search_key("game_title").alias("search_key"), "game_id")
+    links = materialize(links.distinct(), "key-games")
+    anchors = links.groupBy("search_key").agg(F.min("game_id").alias("node"))
+    edges = splittable_join(links, anchors, "search_key").selectExpr("node", "game_id AS neighbour")
+    components = connected_components(edges)
+
+    known = staged_titles(titles.union(ties.select("game_title")))
+    anchored = splittable_join(known, anchors, "search_key", "left")
+    cluster = "struct(coalesce(component, node) AS game, if(node IS NULL, search_key, NULL) AS key)"
     members = splittable_join(anchored, components, "node", "left")
-    members = materialize(members.selectExpr("game_title", "game_id", cluster), "title-clusters")
-
-    clusters = members.groupBy("cluster").agg(
-        F.min("game_title").alias("cluster_title"),
-        F.count_distinct("game_title").alias("cluster_size"),
-        F.count_distinct("game_id").alias("games"),
+    members = materialize(members.selectExpr("game_title", f"{cluster} AS cluster"), "members")
+
+    linked_games = components.groupBy("component").agg(F.count("*").alias("games"))
+    clusters = (
+        members.groupBy("cluster")
+        .agg(F.min("game_title").alias("cluster_title"), F.count("*").alias("cluster_size"))
+        .join(linked_games, F.expr("cluster.game = component"), "left")
+        .withColumn("games", F.expr("coalesce(games, if(cluster.game IS NULL, 0, 1))"))
     )
-    titles = members.select("game_title", "cluster").distinct()
-    return splittable_join(titles, clusters, "cluster").drop("cluster")
+    return splittable_join(members, clusters, "cluster").drop("cluster", "component")

@@ -1,14 +1,16 @@
 """Filling the gaps in the recorded answers by asking the search service."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.operators.skew import splittable_join
+from viewmart.operators.skew import salt, splittable_join
 from viewmart.plans.titles.searches import first_hits, latest_answers, staged_titles
 from viewmart.schemas import SEARCHES
 from viewmart.sources.scratch import materialize
 from viewmart.sources.search_service import Search, ask_service
-from viewmart.sources.warehouse import Warehouse
+from viewmart.sources.warehouse import Release, Warehouse
 
 
 def fetch_missing_answers(
@@ -17,26 +19,40 @@ def fetch_missing_answers(
     search: Search,
     connections: int = 4,
     retry_failed: bool = False,
+    requests_per_task: int = 5000,
 ) -> DataFrame:
     """Ask about each staged title without a recorded answer and store the responses.
 
     Spellings that share a search key cost one request. A failed request is recorded like any other
-    and only skips its title; ``retry_failed`` asks about such keys again. Returns the titles asked
-    about, with the outcome and the game found.
+    and only skips its title; ``retry_failed`` asks about such keys again. Responses are published
+    about every ``requests_per_task`` per connection, so a lost executor or a restart repeats no
+    more than those. Returns the titles asked about, with the outcome and the game found.
     """
-    draft = warehouse.draft()
-    settled = recorded = draft.read(SEARCHES)
+    before = warehouse.release(warehouse.latest())
+    settled = before.read(SEARCHES)
     if retry_failed:
-        settled = latest_answers(recorded).where("outcome IN ('hit', 'no_hit')")
+        settled = latest_answers(settled).where("outcome IN ('hit', 'no_hit')")
     settled_keys = settled.select("search_key").distinct()
     unanswered = splittable_join(staged_titles(snapshots), settled_keys, "search_key", "left_anti")
     unanswered = materialize(unanswered, "unanswered-titles")
 
-    first_id = (recorded.agg(F.max("search_id")).first()[0] or 0) + 1
-    responses = ask_service(unanswered.select("search_key").distinct(), search, connections)
-    search_id = F.monotonically_increasing_id() + first_id
-    fetched = draft.append(SEARCHES, responses.withColumn("search_id", search_id))
-    draft.publish()
+    portions = math.ceil(unanswered.count() / (connections * requests_per_task))
+    for portion in range(portions):
+        due = unanswered.where(salt("search_key", count=portions) == portion)
+        _record(warehouse, ask_service(due.select("search_key").distinct(), search, connections))
 
+    recorded = warehouse.release(warehouse.latest()).read(SEARCHES)
+    fetched = recorded.where(F.col("search_id") > _newest_id(before))
     asked = splittable_join(unanswered, first_hits(fetched), "search_key")
     return asked.select("game_title", "search_key", "outcome", "game_id", "game_slug")
+
+
+def _record(warehouse: Warehouse, responses: DataFrame) -> None:
+    draft = warehouse.draft()
+    search_id = F.monotonically_increasing_id() + _newest_id(draft) + 1
+    draft.append(SEARCHES, responses.withColumn("search_id", search_id))
+    draft.publish()
+
+
+def _newest_id(release: Release) -> int:
+    return release.read(SEARCHES).agg(F.max("search_id")).first()[0] or 0
