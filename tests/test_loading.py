@@ -17,11 +17,19 @@ from viewmart.plans.loading.games import (
     SKIPPED_TITLES,
     refresh_games_from_catalog,
 )
-from viewmart.plans.loading.star import backlog, load_backlog, load_batch, load_files, wide_streams
+from viewmart.plans.loading.star import (
+    backlog,
+    load_backlog,
+    load_batch,
+    load_daily_batches,
+    load_files,
+    wide_streams,
+)
 from viewmart.plans.loading.streams import changed_streams, fact_rows
 from viewmart.plans.marts.refresh import GAME_TOTALS, refresh_game_totals, touched_groups
 from viewmart.plans.reports.leaderboards import top_games_on_day
 from viewmart.plans.staging.deliveries import stage_deliveries
+from viewmart.plans.staging.files import stage_files
 from viewmart.plans.staging.screening import INVALID_TIMES
 from viewmart.plans.titles.searches import latest_answers
 from viewmart.schemas import (
@@ -167,6 +175,14 @@ def test_a_backlog_loads_each_delivery_once_and_in_order(warehouse, store, frame
     assert sorted_rows(finished.read(STREAMS).select("views")) == [(3,)]
 
 
+def test_daily_loads_within_one_warehouse_do_not_stage_rows_again(spark, warehouse, store, inbox):
+    store({SEARCHES: [search()]})
+    (inbox / "poll-20210102T1715.txt").write_text(line(1))
+    stage_files(warehouse, str(inbox))
+    assert load_daily_batches(spark, warehouse.current(), warehouse.folder.location).count() == 1
+    assert warehouse.current().read(SNAPSHOTS).count() == 1
+
+
 def test_daily_loads_give_the_same_rows_when_the_fact_is_split(spark, awkward_folder, tmp_path):
     working_copy(spark, awkward_folder, str(tmp_path), *STAR, SEARCHES)
     warehouse = Warehouse(spark, str(tmp_path), split_bytes=0)

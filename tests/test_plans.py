@@ -86,3 +86,10 @@ def test_a_hot_key_is_split_even_when_its_lookup_was_just_aggregated(spark, expl
     totals = joined.agg(F.count("*"), F.max("payload"), F.max("count"))
     assert totals.collect()[0][::2] == (90_000, 30_000)
     assert "skew=true" in explain(totals)
+
+
+def test_a_report_that_joins_its_own_result_scans_the_fact_once(spark, explain):
+    trending = trending_games(spark, sample_folder("sf0.001"))
+    trending.collect()
+    executed = explain(trending).partition("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[\S*views#", executed)) == 1

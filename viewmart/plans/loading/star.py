@@ -29,7 +29,7 @@ from viewmart.schemas import (
 from viewmart.session import run_together
 from viewmart.sources.scratch import temporary_table
 from viewmart.sources.search_service import Search
-from viewmart.sources.tables import Source, read_table, read_tables, working_copy
+from viewmart.sources.tables import Source, is_release_of, read_table, read_tables, working_copy
 from viewmart.sources.warehouse import Draft, Release, Warehouse
 
 FINISHED_LOADS = "finished_loads"
@@ -146,8 +146,9 @@ def load_daily_batches(spark: SparkSession, source: Source, target: str | None =
     It stops halfway and carries on from the warehouse's own record, as a scheduled catch-up does.
     """
     warehouse = working_copy(spark, source, target, *STAR, SEARCHES)
-    waiting = backlog(stage_deliveries(warehouse, read_table(spark, source, SNAPSHOTS)))
-    if waiting:
+    if not is_release_of(source, warehouse):
+        stage_deliveries(warehouse, read_table(spark, source, SNAPSHOTS))
+    if waiting := backlog(warehouse.current()):
         load_backlog(warehouse, until=waiting[(len(waiting) - 1) // 2])
 
     reopened = Warehouse(spark, warehouse.folder.location)

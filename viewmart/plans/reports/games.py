@@ -32,14 +32,13 @@ def trending_games(spark: SparkSession, source: Source, limit: int = 10) -> Data
         .withColumn("previous_views", F.coalesce(F.sum("views").over(month_before), F.lit(0)))
         .withColumn("gain", F.expr("views - previous_views"))
     )
-    # Games that lost views stay in for now, so each month with a stream can vouch for the next.
+    # Games that lost views stay in for now, so that every month with a stream has a leader.
     top = top_per_group(monthly, ["month_no"], [F.desc("gain"), "game_id"], limit)
-    vouched = F.bool_or("is_voucher").over(Window.partitionBy(F.expr("month_no + int(is_voucher)")))
+    comparable = top.selectExpr("month_no + 1 AS month_no")
     figures = ("views", "previous_views", "gain")
     return (
-        top.selectExpr("*", "explode(array(false, true)) AS is_voucher")
-        .withColumn("has_month_before", vouched)
-        .where("has_month_before AND NOT is_voucher AND gain > 0")
+        top.where("gain > 0")
+        .join(comparable, "month_no", "left_semi")
         .select("year", "month", "place", "game_id", "game_title", *figures)
     )
 

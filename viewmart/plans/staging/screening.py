@@ -48,4 +48,6 @@ def rejected_snapshots(spark: SparkSession, source: Source, target: str | None =
 def quarantine_invalid_times(draft: Draft, snapshots: DataFrame, load: str) -> None:
     """Keep a load's rows whose start time cannot be parsed, so that none vanishes unseen."""
     absent = {name: F.lit(None) for name in INVALID_TIMES.columns if name not in snapshots.columns}
-    draft.put(INVALID_TIMES, snapshots.where(has_invalid_time()).withColumns(absent), load)
+    invalid = snapshots.where(has_invalid_time()).withColumns(absent)
+    # Every task finds a few such rows; rebalancing keeps each from writing a file of its own.
+    draft.put(INVALID_TIMES, invalid.hint("rebalance"), load)

@@ -10,6 +10,12 @@ from viewmart.sources.warehouse import Release, Warehouse
 Source = str | Release
 
 
+def is_release_of(source: Source, warehouse: Warehouse) -> bool:
+    """Whether a job reads from the very warehouse that it writes to."""
+    location = warehouse.folder.location
+    return isinstance(source, Release) and source.warehouse.folder.location == location
+
+
 def table_paths(source: Source, table: Table) -> list[str]:
     """The files or folders that hold the source's version of a table."""
     if isinstance(source, Release):
