@@ -34,14 +34,15 @@ def broadcaster_name_conflicts(spark: SparkSession, source: Source) -> DataFrame
 def game_title_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """The stored games that share a title, which one the load takes, and the streams at stake."""
     games, snapshots = read_tables(spark, source, GAMES, STAGING)
-    staged = snapshots.groupBy("game_title").agg(F.count_distinct("stream_id").alias("streams"))
-    shared = (
-        games.groupBy("game_title")
-        .agg(F.count("*").alias("games"), F.min("game_id").alias("chosen_id"))
-        .where("games > 1")
-        .join(staged, "game_title", "left")
+    holders = (F.count("*").alias("games"), F.min("game_id").alias("chosen_id"))
+    shared = materialize(games.groupBy("game_title").agg(*holders).where("games > 1"), "shared")
+    staged = (
+        splittable_join(snapshots, shared, "game_title", "left_semi")
+        .groupBy("game_title")
+        .agg(F.count_distinct("stream_id").alias("streams"))
     )
-    return splittable_join(games, shared, "game_title").selectExpr(
+    conflicts = shared.join(staged, "game_title", "left")
+    return splittable_join(games, conflicts, "game_title").selectExpr(
         "game_id",
         "game_title",
         "games",

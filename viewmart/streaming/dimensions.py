@@ -33,7 +33,7 @@ def start_broadcaster_upserts(
             draft, fold_loads(winners, "broadcaster_id", "batch_date", BROADCASTER_UPDATES)
         )
 
-    dated = snapshots.withColumn("batch_date", delivery_date())
+    dated = snapshots.select(*BROADCASTERS.columns, delivery_date().alias("batch_date"))
     return start_job(dated, warehouse, "broadcaster_upserts", merge, every)
 
 

@@ -50,7 +50,7 @@ def start_stream_upserts(
         winners = fact_rows(deliveries, draft.read(GAMES), "batch_date")
         merge_streams(draft, fold_loads(winners, "stream_id", "batch_date", STREAM_UPDATES))
 
-    dated = snapshots.withColumn("batch_date", delivery_date())
+    dated = snapshots.select(*FACT_FIELDS, delivery_date().alias("batch_date"))
     return start_job(dated, warehouse, "stream_upserts", merge, every)
 
 
@@ -65,7 +65,7 @@ def start_best_snapshots(
     def merge(draft: Draft, arrived: DataFrame, _batch: str) -> None:
         draft.merge(BEST_SNAPSHOTS, best_snapshots(arrived), keep_better)
 
-    return start_job(snapshots, warehouse, BEST_SNAPSHOTS.name, merge, every)
+    return start_job(snapshots.select(*FACT_FIELDS), warehouse, BEST_SNAPSHOTS.name, merge, every)
 
 
 def streaming_upsert_streams(
