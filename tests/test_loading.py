@@ -95,6 +95,16 @@ def test_each_table_follows_its_own_update_rule(store, load):
     assert sorted_rows(release.read(BROADCASTERS)) == [(7, "ann", None, "en", False)]
 
 
+@pytest.mark.parametrize("keep_aliases", [False, True])
+def test_other_spellings_load_only_on_request_and_stored_titles_always(store, load, keep_aliases):
+    store({GAMES: [game("5", "Never Searched"), game("6", "red: kiln")]})
+    titles = ["Red Kiln", "Red Kiln", "Never Searched", "red: kiln", "RED KILN", "Unheard Of"]
+    batch = [snapshot(number, game_title=title) for number, title in enumerate(titles)]
+    fact = load(*batch, keep_aliases=keep_aliases).read(STREAMS)
+    always, aliases = [(0, "1"), (1, "1"), (2, "5"), (3, "6")], [(4, "1")] if keep_aliases else []
+    assert sorted_rows(fact.select("stream_id", "game_id")) == always + aliases
+
+
 def test_only_new_streams_and_those_with_other_views_count_as_changed(store, load):
     stored = store({**DIMENSION_ROWS, STREAMS: [stream(1, 8), stream(2, 8), stream(3, 8)]})
     batch = (snapshot(1, 8), snapshot(2, None), snapshot(4, None))

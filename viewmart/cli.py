@@ -80,9 +80,8 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Stage a folder of snapshot files, load it and list the rejected files."""
     delivery = options.delivery or delivery_name(warehouse.spark, options.folder)
     search = http_search(options.search_url) if options.search_url else None
-    release = load_files(
-        warehouse, options.folder, options.delimiter, options.header, delivery, search
-    )
+    files = (options.folder, options.delimiter, options.header)
+    release = load_files(warehouse, *files, delivery, search, options.keep_aliases)
     _emit(release.read(FILE_REPORT, [delivery]).where("status = 'rejected'"), options)
 
 
@@ -101,7 +100,7 @@ def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _catch_up(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load the staged deliveries that have not been loaded."""
-    load_backlog(warehouse, options.until)
+    load_backlog(warehouse, options.until, options.keep_aliases)
 
 
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -193,6 +192,8 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("folder")
     files.add_argument("--delimiter", default="\t")
     files.add_argument("--header", action="store_true", help="skip each file's first line")
+    loading = argparse.ArgumentParser(add_help=False)
+    loading.add_argument("--keep-aliases", action="store_true", help="accept any known spelling")
     repeated = argparse.ArgumentParser(add_help=False)
     repeated.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
     result = argparse.ArgumentParser(add_help=False)
@@ -208,13 +209,13 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("path")
     feed.add_argument("--format", choices=("parquet", "json"), default="parquet")
 
-    load = command("load", _load, files, result)
+    load = command("load", _load, files, loading, result)
     load.add_argument("--delivery", help="name of the delivery; the folder by default")
     load.add_argument("--search-url", help="search service to ask, with {key} for the title")
 
     command("stage", _stage).add_argument("path")
     command("ingest", _ingest, files, repeated)
-    command("catch-up", _catch_up).add_argument("--until", metavar="DATE")
+    command("catch-up", _catch_up, loading).add_argument("--until", metavar="DATE")
 
     stream = command("stream", _stream, repeated)
     stream.add_argument("table", choices=STREAMING_JOBS)

@@ -125,9 +125,17 @@ STREAMS_AFTER_BATCHES = _fact_after(f"""
 
 MERGED_STREAMS = f"WITH {ONE_BATCH} {STREAMS_AFTER_BATCHES}"
 
-MERGED_STREAMS_WITH_ALIASES = f"WITH {ONE_BATCH} " + _fact_after(
-    f"FROM ({_BEST_OF_BATCHES}) JOIN ({ANSWERED_TITLES}) USING (game_title) WHERE outcome = 'hit'"
-)
+MERGED_STREAMS_WITH_ALIASES = f"WITH {ONE_BATCH} " + _fact_after(f"""
+    FROM ({_BEST_OF_BATCHES})
+    JOIN (
+        SELECT DISTINCT ON (game_title) game_title, game_id
+        FROM (
+            SELECT game_title, game_id, 1 AS choice FROM ({_GAMES_AFTER_BATCHES})
+            UNION ALL SELECT game_title, game_id, 2 FROM ({ANSWERED_TITLES}) WHERE outcome = 'hit'
+        )
+        ORDER BY choice, game_id
+    ) USING (game_title)
+""")
 
 CATALOG_STREAMS = f"""
 SELECT stream_id, broadcaster_id, game_id, time_id, views, delay_setting, playback_bitrate,

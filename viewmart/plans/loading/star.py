@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from viewmart.operators.constraints import ConstraintError, broken_rules
 from viewmart.plans.loading.broadcasters import broadcaster_rows, merge_broadcasters
 from viewmart.plans.loading.games import enrich_games
-from viewmart.plans.loading.streams import changed_streams, fact_rows, merge_streams
+from viewmart.plans.loading.streams import changed_streams, fact_rows, merge_streams, with_aliases
 from viewmart.plans.loading.times import add_times
 from viewmart.plans.staging.deliveries import stage_deliveries
 from viewmart.plans.staging.files import delivery_name, stage_files
 from viewmart.plans.staging.screening import WHOLE_STAGING
 from viewmart.plans.titles.fetching import fetch_missing_answers
-from viewmart.plans.titles.searches import latest_answers
+from viewmart.plans.titles.searches import answered_titles, latest_answers
 from viewmart.schemas import (
     BROADCASTERS,
     DIMENSIONS,
@@ -42,10 +42,14 @@ def load_batch(
     snapshots: DataFrame,
     answers: DataFrame,
     load: str,
+    keep_aliases: bool = False,
     before_fact: Callable[[Draft], None] | None = None,
 ) -> Release:
     """Merge one batch into all four tables, with the ``latest_answers`` of the search service.
 
+    A stream is loaded only under its game's stored title, or with ``keep_aliases`` under any title
+    whose answer names a game.
+
     Prepared dimensions are saved under ``load``, a name that must stand for these very rows. A load
     that is started again after a failure then goes straight on to the fact. ``before_fact`` may
     inspect the dimensions and raise to stop there.
@@ -53,7 +57,10 @@ def load_batch(
     draft = warehouse.saved_draft(load) or _prepare_dimensions(warehouse, snapshots, answers, load)
     if before_fact:
         before_fact(draft)
-    merge_streams(draft, fact_rows(snapshots, draft.read(GAMES)))
+    games = draft.read(GAMES)
+    if keep_aliases:
+        games = with_aliases(games, answered_titles(snapshots, answers))
+    merge_streams(draft, fact_rows(snapshots, games))
     check_constraints(draft)
     draft.notes[FINISHED_LOADS] = sorted({*draft.notes.get(FINISHED_LOADS, []), load})
     release = draft.publish()
@@ -68,6 +75,7 @@ def load_files(
     header: bool = False,
     delivery: str | None = None,
     search: Search | None = None,
+    keep_aliases: bool = False,
 ) -> Release:
     """Stage a folder of snapshot files and load it, with the warehouse's recorded search answers.
 
@@ -80,7 +88,7 @@ def load_files(
     if search:
         fetch_missing_answers(warehouse, staged, search)
     answers = latest_answers(warehouse.current().read(SEARCHES))
-    return load_batch(warehouse, staged, answers, delivery)
+    return load_batch(warehouse, staged, answers, delivery, keep_aliases)
 
 
 def backlog(release: Release) -> list[str]:
@@ -88,18 +96,21 @@ def backlog(release: Release) -> list[str]:
     return sorted(release.parts_of(SNAPSHOTS).keys() - set(release.notes.get(FINISHED_LOADS, [])))
 
 
-def load_backlog(warehouse: Warehouse, until: str | None = None) -> list[str]:
+def load_backlog(
+    warehouse: Warehouse, until: str | None = None, keep_aliases: bool = False
+) -> list[str]:
     """Load the backlog delivery by delivery, up to a date like ``2021-01-03``; list those loaded.
 
     A delivery is marked as finished in the very release that holds its rows, so no stop, planned
-    or not, can lose one or load one twice.
+    or not, can lose one or load one twice. Staging a finished delivery again does not reload it.
     """
     staged = warehouse.current()
     due = [name for name in backlog(staged) if until is None or name <= str(until)]
     if due:
         with temporary_table(latest_answers(staged.read(SEARCHES))) as answers:
             for delivery in due:
-                load_batch(warehouse, staged.read(STAGED_LINES, [delivery]), answers, delivery)
+                snapshots = staged.read(STAGED_LINES, [delivery])
+                load_batch(warehouse, snapshots, answers, delivery, keep_aliases)
     return due
 
 

@@ -65,6 +65,14 @@ def games_by_title(games: DataFrame) -> DataFrame:
     return games.where(has_title()).groupBy("game_title").agg(F.min("game_id").alias("game_id"))
 
 
+def with_aliases(games: DataFrame, answered: DataFrame) -> DataFrame:
+    """The games under their stored title, and under each other title whose answer names them."""
+    stored = games.select("game_title", "game_id")
+    hits = answered.where("outcome = 'hit'").select(*stored.columns)
+    aliases = hits.join(stored.select("game_title").distinct(), "game_title", "left_anti")
+    return stored.union(aliases)
+
+
 def fact_rows(snapshots: DataFrame, games: DataFrame, *apart_by: str) -> DataFrame:
     """Best snapshots with their game.
 
@@ -116,12 +124,8 @@ def upsert_streams_with_aliases(
     snapshots, searches = read_tables(spark, source, STAGING, SEARCHES)
     draft = working_copy(spark, source, target, GAMES, STREAMS).draft()
     with temporary_table(answered_titles(snapshots, latest_answers(searches))) as answered:
-        spellings = answered.where("outcome = 'hit'")
-        run_together(
-            spark,
-            lambda: merge_answered_games(draft, answered, WHOLE_STAGING),
-            lambda: merge_streams(draft, fact_rows(snapshots, spellings)),
-        )
+        merge_answered_games(draft, answered, WHOLE_STAGING)
+        merge_streams(draft, fact_rows(snapshots, with_aliases(draft.read(GAMES), answered)))
     return draft.publish().read(STREAMS)
 
 
