@@ -93,12 +93,16 @@ def compile_merges(merges: Sequence[tuple[bytes, bytes]]) -> tuple[Automaton, li
     labels, extents, lost = _number_arcs(merges)
     target = dict.fromkeys(labels, 0)
     rows = np.zeros((len(merges) + 1, len(labels) // _PAGE_BITS + 1), np.int32)
-    pages, page_numbers = [0], {0: 0}
+    pages, page_numbers, never_made = [0], {0: 0}, set()
     for state, (left, right) in enumerate(merges, start=1):
+        first, last = extents[right][0], lost[state - 1]
+        is_barred = pages[rows[target[left], first // _PAGE_BITS]] >> first % _PAGE_BITS & 1
+        if is_barred or left in never_made or right in never_made:
+            never_made.add(left + right)
+            continue
         target[left + right] = target[right]
         rows[state] = rows[target[left]]
         target[left] = state
-        first, last = extents[right][0], lost[state - 1]
         lacking = (1 << last) - (1 << first)
         for column in range(first // _PAGE_BITS, (last - 1) // _PAGE_BITS + 1):
             own_bits = lacking >> column * _PAGE_BITS & (1 << _PAGE_BITS) - 1
@@ -113,7 +117,7 @@ def compile_merges(merges: Sequence[tuple[bytes, bytes]]) -> tuple[Automaton, li
         rows,
         np.frombuffer(packed, np.uint8).reshape(len(pages), -1),
         np.array([len(label) for label in labels], np.int32),
-        *_label_trie(labels),
+        *_label_trie({label: arc for arc, label in enumerate(labels) if label not in never_made}),
     )
     return automaton, labels
 
@@ -154,10 +158,10 @@ def _number_arcs(
     return labels, extents, ends
 
 
-def _label_trie(labels: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _label_trie(arcs: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     """A trie over half bytes, which takes a tenth of the memory of one over bytes."""
     nodes = {"": 0}
-    for label in labels:
+    for label in arcs:
         digits = label.hex()
         while digits not in nodes:
             nodes[digits] = len(nodes)
@@ -167,5 +171,5 @@ def _label_trie(labels: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     trie = np.zeros((len(nodes), 16), np.int32)
     trie[parents, [int(digits[-1], 16) for digits in prefixes]] = np.arange(1, len(nodes))
     spelled = np.full(len(nodes), -1, np.int32)
-    spelled[[nodes[label.hex()] for label in labels]] = np.arange(len(labels))
+    spelled[[nodes[label.hex()] for label in arcs]] = list(arcs.values())
     return trie, spelled

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from typing import NamedTuple
 
-# Every known sentence holds one of these, so a text without any needs no further look.
+# Only sentences with one of these are looked up, so a text without any needs no further look.
 KEYWORDS = (
     "licen",
     "copyright",
@@ -16,6 +16,9 @@ KEYWORDS = (
     "advertising",
     "commons",
     "domain",
+    "released under",
+    "distributed under",
+    "gpl",
     "cc-by",
     "cc by",
     "cc0",

@@ -70,10 +70,12 @@ def _set_aside(rows: DataFrame) -> DataFrame:
 
 def _repeated_runs(originals: DataFrame, length: int, hot_runs: int) -> DataFrame:
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (find_runs(block, length).select(["anchor"]) for block in blocks(batches))
+        for block in blocks(batches):
+            runs = find_runs(block, length)
+            yield pa.concat_batches([runs, runs.filter(runs["periodic"])]).select(["anchor"])
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (find_runs(block, length) for block in blocks(batches))
+        return (find_runs(block, length).drop_columns("periodic") for block in blocks(batches))
 
     def list_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (found for block in blocks(batches) for found in cut_segments(block, length))
@@ -89,7 +91,7 @@ def _repeated_runs(originals: DataFrame, length: int, hot_runs: int) -> DataFram
     wanted = (
         runs.join(shared, same_anchor)
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct(runs["*"], "hot")).alias("runs"))
+        .agg(F.collect_set(F.struct(runs["*"], "hot")).alias("runs"))
     )
     segments = originals.join(wanted, "doc_id").mapInArrow(list_segments, SEGMENTS)
     by_anchor = segments.repartition("anchor").sortWithinPartitions("anchor")

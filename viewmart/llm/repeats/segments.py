@@ -36,22 +36,27 @@ _HASHED_BYTES = 1 << 15
 
 
 def find_runs(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """Divide all windows of the block's documents into runs."""
+    """Divide all windows of the block's documents into runs.
+
+    Only a run that is ``periodic`` can hold the same window twice.
+    """
     texts = Texts.of(block["text"])
-    cuts, anchors = _anchor_changes(texts.data, length)
+    cuts, anchors, recurrences = _anchor_changes(texts.data, length)
     limits = np.maximum(texts.offsets[1:] - length + 1, texts.offsets[:-1])
     bounds = np.sort(np.concatenate([cuts, texts.offsets, limits]))
     bounds = bounds[changes(bounds)]
     row = owners(texts.offsets, bounds[:-1])
     pieces = np.where(bounds[:-1] < limits[row], -(-np.diff(bounds) // _LONGEST_RUN), 0)
     starts = np.repeat(bounds[:-1], pieces) + ranges(0, pieces) * _LONGEST_RUN
+    ends = np.minimum(np.repeat(bounds[1:], pieces), starts + _LONGEST_RUN)
     row = np.repeat(row, pieces)
     return pa.record_batch(
         {
             "anchor": anchors[owners(cuts, starts)].view(np.int64),
             "doc_id": block["doc_id"].take(row),
             "start": starts - texts.offsets[row],
-            "windows": np.minimum(np.repeat(bounds[1:], pieces) - starts, _LONGEST_RUN),
+            "windows": ends - starts,
+            "periodic": np.searchsorted(recurrences, starts) < np.searchsorted(recurrences, ends),
         }
     )
 
@@ -93,24 +98,27 @@ def find_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
         held = [segments.filter(unfinished & ~np.logical_and.reduceat(repeated, firsts))]
 
 
-def _anchor_changes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions whose window has another anchor than the one before, and those anchors."""
+def _anchor_changes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the anchor changes and to what, and where it stays although its gram drops out."""
     gram_words = max(length // 24, 1)
-    cuts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for start in range(0, len(data), _HASHED_BYTES):
-        words = mix(eight_bytes(data[start : start + _HASHED_BYTES + length - 1]))
+    found = []
+    for start in range(0, len(data) + 1, _HASHED_BYTES):
+        words = mix(eight_bytes(data[start : start + _HASHED_BYTES + length]))
         grams = hash_grams(words, gram_words, stride=8)
-        lowest = sliding_min(grams, length - 8 * gram_words + 1)[:_HASHED_BYTES]
-        changed = np.flatnonzero(changes(lowest))
-        cuts.append(start + changed)
-        anchors.append(lowest[changed])
-    cuts, anchors = np.concatenate(cuts), np.concatenate(anchors)
-    return cuts[changes(anchors)], anchors[changes(anchors)]
+        lowest = sliding_min(grams, length - 8 * gram_words + 1)[: _HASHED_BYTES + 1]
+        is_new = changes(lowest)
+        changed = np.flatnonzero(is_new[:_HASHED_BYTES])
+        recurs = (grams[: len(lowest)] == lowest)[:-1] & ~is_new[1:]
+        found.append((start + changed, lowest[changed], start + np.flatnonzero(recurs)))
+    cuts, anchors, recurrences = map(np.concatenate, zip(*found))
+    return cuts[changes(anchors)], anchors[changes(anchors)], recurrences
 
 
 def _sort_windows(segments: pa.RecordBatch, length: int) -> tuple[pa.RecordBatch, np.ndarray]:
-    """The segments in corpus order, and for each of their windows whether it is a repeat."""
+    """Each segment once in corpus order, and for each of their windows whether it is a repeat."""
     segments = segments.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    ids, starts = segments["doc_id"].to_numpy(), segments["start"].to_numpy()
+    segments = segments.filter(changes(ids) | changes(starts))
     return segments, seen_before(Texts.of(segments["bytes"]), length)
 
 

@@ -21,13 +21,15 @@ def _ends_with_cue(cues: str, words_between: int) -> re.Pattern:
     return re.compile(rf"\b(?:{'|'.join(cues.split())}){gap}(?:\w+{gap}){{0,{words_between}}}\Z")
 
 
-# What each cue before a term multiplies its weight by.
+# What each cue before a term, and quoting it, multiplies its score by.
 _CUES = (
     (_ends_with_cue(_REPORTING, 4), 0.3),
-    (_ends_with_cue(_DENYING, 2), 0.5),
+    (_ends_with_cue(_DENYING, 2), 0.4),
     (_ends_with_cue(_ADDRESSING, 3), 1.5),
 )
 _QUOTED = 0.2
+# A term that scores less is only mentioned.
+_LEAST_ABUSIVE = 0.5
 
 _OPEN_QUOTE = re.compile(
     r"""(?:[“„«‘]|(?<!\w)["'](?=\w|\Z))(?:[^"'”“»’\n]|(?<=\w)['’](?=\w))*\Z"""
@@ -37,10 +39,10 @@ _QUOTED_LINE = re.compile(r"(?:\A|\n) *>[^\n]*\Z")
 
 
 def abuse_factor(before: str, after: str) -> float:
-    """1 for a bare term, less if it is quoted, reported or denied, more if aimed at the reader."""
+    """1 for a bare term, more if it is aimed at the reader, and 0 if it is only mentioned."""
     in_marks = _OPEN_QUOTE.search(before) and _CLOSING_QUOTE.match(after)
     factor = _QUOTED if in_marks or _QUOTED_LINE.search(before) else 1.0
     for cue, multiplier in _CUES:
         if cue.search(before):
             factor *= multiplier
-    return factor
+    return factor if factor >= _LEAST_ABUSIVE else 0.0
