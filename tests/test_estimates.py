@@ -6,6 +6,7 @@ from statistics import mean
 import pyarrow.parquet as pq
 import pytest
 
+from tests.rows import START, snapshot
 from tests.support import run_duckdb, sample_folder, sorted_rows, write_tables
 from viewmart.operators.classifier import Classifier
 from viewmart.plans.marts.expected_sql import EXACT_REACH
@@ -16,7 +17,7 @@ from viewmart.plans.titles.catalog import similar_title_candidates
 from viewmart.plans.titles.expected_sql import ALL_SIMILAR_PAIRS, CURRENT_ENTRIES, STAGED_TITLES
 from viewmart.plans.titles.features import pair_features
 from viewmart.plans.titles.learned import MATCHER, learned_title_match, train_title_matcher
-from viewmart.schemas import CATALOG, VERDICTS
+from viewmart.schemas import CATALOG, SNAPSHOTS, VERDICTS
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
@@ -62,6 +63,27 @@ def test_similar_titles_are_true_pairs_and_few_are_missed(spark, folder):
     assert len(found) == len(set(found)) >= 0.95 * len(exact)
 
 
+def test_a_game_is_told_from_its_working_title_and_from_its_remake(spark, warehouse, tmp_path):
+    names = ["Vorund Kiln (working title)", "Vorund Kiln", "Blue Reef", "Blue Reef"]
+    titles = [*names[:3], "blue reef"]
+    confirmed = {"Blue Reef": "2", "blue reef": "3", "Vorund": "0"}
+    tables = {
+        CATALOG: [
+            {"entry_id": number, "game_id": str(number), "game_name": name, "updated_at": START}
+            for number, name in enumerate(names)
+        ],
+        SNAPSHOTS: [snapshot(game_title=title) for title in titles],
+        VERDICTS: [
+            {"review_id": number, "game_title": title, "game_id": game, "is_match": True}
+            for number, (title, game) in enumerate(confirmed.items(), start=1)
+        ],
+    }
+    source, target = write_tables(tmp_path / "in", tables), warehouse.folder.location
+    train_title_matcher(spark, sample_folder("sf0.01"), target)
+    mapping = learned_title_match(spark, source, target, retrain=False)
+    assert dict(mapping.select("game_title", "game_id").collect()) == dict(zip(titles, "0123"))
+
+
 def test_the_saved_matcher_is_accurate_on_held_out_verdicts(spark, warehouse, frame):
     rows = train_title_matcher(spark, sample_folder("sf0.01"), warehouse.folder.location).collect()
     judged = held_out(rows, "is_match")
@@ -81,7 +103,7 @@ def test_held_out_verdicts_influence_no_score(spark, tmp_path):
     source = sample_folder("sf0.001")
     tables = {
         table: pq.read_table(f"{source}/{table.name}.parquet").to_pylist()
-        for table in (CATALOG, VERDICTS)
+        for table in (CATALOG, SNAPSHOTS, VERDICTS)
     }
     for verdict in tables[VERDICTS]:
         if verdict["review_id"] % 5 == 0:

@@ -1,8 +1,8 @@
-"""The title and game pairs that are worth showing to the title matcher.
+"""The pairs of a title and a catalogue name that are worth showing to the title matcher.
 
-A game is a candidate if its words, in any order, form a stretch of the title, which sees through
-tags and shuffled words. Titles that are not wholly such a name may be misspelt, and also get the
-games with similar letters.
+A name is a candidate if its words, in any order, form a stretch of the title, which sees through
+tags and shuffled words, or if its letters are similar, which sees through misspellings. A name with
+a bracketed remark is looked for both with and without it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,37 +10,26 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.evaluation import computed_once
 from viewmart.functions.text import words
-from viewmart.operators.ranking import first_per_key
 from viewmart.operators.similarity import similar_pairs
 from viewmart.operators.skew import splittable_join, spread
 from viewmart.sources.scratch import materialize
 
 _SIMILARITY = 0.45
-_PAIR = ("game_title", "game_id", "game_name")
+_PAIR = ("game_title", "game_name")
 
 
-def candidate_games(titles: DataFrame, games: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Distinct rows of ``game_title``, ``game_id`` and ``game_name``."""
+def candidate_names(titles: DataFrame, games: DataFrame) -> DataFrame:
+    """Distinct rows of ``game_title`` and ``game_name``."""
     titles = titles.select("game_title", computed_once(words("game_title")).alias("words"))
-    games = _one_per_name(games, verdicts)
-    pairs = _by_words(titles, games).union(_by_letters(titles, games))
-    return materialize(spread(pairs, *_PAIR).distinct(), "candidate-games")
-
-
-def _one_per_name(games: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Games with their ``words``, bracketed remarks aside.
-
-    No text tells a remake from its namesake, so the one confirmed most often stands for all.
-    """
-    confirmed = verdicts.where("is_match").groupBy("game_id").agg(F.count("*").alias("confirmed"))
     plain_name = F.regexp_replace("game_name", r"(?<=\S)\s*\([^()]*\)", " ")
-    worded = games.join(confirmed, "game_id", "left").withColumn("words", words(plain_name))
-    chosen = first_per_key(worded, ["words"], [F.desc_nulls_last("confirmed"), "game_id"])
-    return materialize(chosen.select("game_id", "game_name", "words"), "distinct-names")
+    readings = F.explode(F.array_distinct(F.array(words("game_name"), words(plain_name))))
+    names = materialize(games.select("game_name").distinct().withColumn("words", readings), "names")
+    pairs = _by_words(titles, names).union(_by_letters(titles, names))
+    return materialize(spread(pairs, *_PAIR).distinct(), "candidate-names")
 
 
-def _by_words(titles: DataFrame, games: DataFrame) -> DataFrame:
-    name_lengths = games.selectExpr("collect_set(size(words))").scalar()
+def _by_words(titles: DataFrame, names: DataFrame) -> DataFrame:
+    name_lengths = names.selectExpr("collect_set(size(words))").scalar()
     stretches = (
         titles.withColumn("span", F.explode(name_lengths))
         .where("span BETWEEN 1 AND size(words)")
@@ -48,19 +37,16 @@ def _by_words(titles: DataFrame, games: DataFrame) -> DataFrame:
         .select("game_title", _bag(F.slice("words", "start", "span")))
     )
     # Spark takes the stretches to be as few as the titles, and might broadcast them.
-    names = games.select("*", _bag("words")).hint("merge")
-    return splittable_join(stretches, names, "bag").select(*_PAIR)
+    bags = names.select("game_name", _bag("words")).hint("merge")
+    return splittable_join(stretches, bags, "bag").select(*_PAIR)
 
 
-def _by_letters(titles: DataFrame, games: DataFrame) -> DataFrame:
-    bags = games.select(_bag("words")).distinct()
-    unclear = splittable_join(titles.select("*", _bag("words")), bags, "bag", "left_anti")
+def _by_letters(titles: DataFrame, names: DataFrame) -> DataFrame:
     letters = F.concat_ws("", "words").alias("text")
-    unclear = unclear.select("game_title", letters)
-    names = games.select("game_id", "game_name", letters)
+    titles, names = titles.select("game_title", letters), names.select("game_name", letters)
     return (
-        similar_pairs(unclear, names, _SIMILARITY)
-        .join(unclear.withColumnRenamed("text", "left_text"), "left_text")
+        similar_pairs(titles, names, _SIMILARITY)
+        .join(titles.withColumnRenamed("text", "left_text"), "left_text")
         .join(names.withColumnRenamed("text", "right_text"), "right_text")
         .select(*_PAIR)
     )

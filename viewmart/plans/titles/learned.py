@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewmart.operators.classifier import Classifier, is_held_out, publish_model
 from viewmart.operators.ranking import first_per_key
 from viewmart.operators.skew import splittable_join, spread
-from viewmart.plans.titles.candidates import candidate_games
+from viewmart.plans.titles.candidates import candidate_names
 from viewmart.plans.titles.catalog import named_games, titles_and_games
 from viewmart.plans.titles.features import pair_features
 from viewmart.schemas import CATALOG, STAGING, VERDICTS
@@ -50,15 +50,29 @@ def learned_title_match(
             return Classifier.fit(_examples(verdicts, games), "is_match", _PENALTY)
         return Classifier.load(warehouse.current(), MATCHER)
 
-    matcher, candidates = run_together(
-        spark, prepare_matcher, lambda: candidate_games(titles, games, verdicts)
-    )
-    scored = matcher.scored(pair_features(candidates))
-    best = first_per_key(scored, ["game_title"], [F.desc("score"), "game_id"]).where("score >= 0.5")
+    matcher, pairs = run_together(spark, prepare_matcher, lambda: candidate_names(titles, games))
+    best = _best_games(matcher.scored(pair_features(pairs)), games, verdicts).where("score >= 0.5")
     mapping = titles.join(best, "game_title", "left").select("game_title", "game_id", "score")
     return warehouse.publish_table(MAPPING, mapping)
 
 
+def _best_games(scored: DataFrame, games: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each title's game with the highest score.
+
+    No text tells a remake from its namesake, so ties go to the game that was confirmed most often
+    for this very title, then to the exact spelling, then to the game confirmed most often at all.
+    """
+    confirmed = verdicts.where("is_match")
+    for_title = confirmed.groupBy("game_title", "game_id").agg(F.count("*").alias("for_title"))
+    in_all = confirmed.groupBy("game_id").agg(F.count("*").alias("in_all"))
+    named = games.select("game_id", "game_name").join(in_all, "game_id", "left")
+    offers = splittable_join(scored, named, "game_name")
+    is_exact = F.col("game_title") == F.col("game_name")
+    order = [F.desc("score"), F.desc("for_title"), is_exact.desc(), F.desc("in_all"), "game_id"]
+    known = offers.join(for_title, ["game_title", "game_id"], "left")
+    return first_per_key(known, ["game_title"], order)
+
+
 def _examples(verdicts: DataFrame, games: DataFrame) -> DataFrame:
     judged = splittable_join(verdicts, games.select("game_id", "game_name"), "game_id")
     return materialize(pair_features(spread(judged, "review_id")), "title-examples")
