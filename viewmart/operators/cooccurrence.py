@@ -1,20 +1,20 @@
 """For each item, the items that share most members with it: exact, also with huge members.
 
 Pairing up a member's items is cheap for an ordinary member and hopeless for a hub that is linked
-to most items. So hubs are never paired up. Each item carries its hubs as bits of one number, and
-hubs count towards a pair through a bitwise AND. A top pair either shares an ordinary member, and
-is found through it, or is among the item's best pairs by hubs alone; see ``_pairs_through_hubs``.
+to most items. So each item carries its hubs as the bits of an array of words, and hubs count
+towards a pair through a bitwise AND. A top pair either shares an ordinary member, and is found
+through it, or is among the item's best pairs by hubs alone; see ``pairs_through_hubs``.
 """
 
-from pyspark.sql import Column, DataFrame, Row
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmart.operators.ranking import top_per_group
 from viewmart.operators.skew import salt, splittable_join, spread
 from viewmart.sources.scratch import materialize
 
-_HUB_BITS = 62
-
 
 def top_companions(links: DataFrame, limit: int, tile: int = 128) -> DataFrame:
     """Each item's first ``limit`` companions, by shared members and then by the smaller item.
@@ -22,27 +22,25 @@ def top_companions(links: DataFrame, limit: int, tile: int = 128) -> DataFrame:
     ``links`` has ``item`` and ``member``; repeats and nulls are ignored. Returns ``item``,
     ``place``, ``other``, ``shared`` and ``overlap`` (shared members over members of either).
 
-    The largest members with more than ``tile`` items are hubs. Should there be more of them than
-    bits, the pairs of the rest are counted in tiles that are spread over the cluster.
+    A member is a hub if it has more items than ``tile`` and than an eighth of the square root of
+    all links, which bounds the hubs by eight times that root. Other members are paired up in tiles.
     """
     links = materialize(links.select("item", "member").dropna().distinct(), "companion-links")
     degrees = links.groupBy("member").agg(F.count("*").alias("degree"))
-    large = degrees.where(F.col("degree") > tile)
-    hubs = large.orderBy(F.desc("degree"), "member").limit(_HUB_BITS).collect()
-
-    if hubs:
-        is_hub = F.col("member").isin([hub["member"] for hub in hubs])
-        hub_sets = _hub_sets(links.where(is_hub), hubs)
-        ordinary = splittable_join(links.where(~is_hub), hub_sets, "item", "left").fillna(0, "hubs")
-        ordinary = ordinary.join(large, "member", "left").fillna(1, "degree")
-        pairs = (
-            _pairs_through_members(ordinary, F.ceil(F.col("degree") / tile))
-            .unionByName(_pairs_through_hubs(hub_sets, hubs, limit, tile))
-            .groupBy("item", "other")
-            .agg(F.max("shared").alias("shared"))
-        )
+    large = degrees.withColumn("tiles", F.ceil(F.col("degree") / tile)).where("tiles > 1")
+    hubs = large.where(F.col("degree") > math.isqrt(links.count()) // 8)
+    ordinary = splittable_join(links, hubs, "member", "left_anti")
+    ordinary = ordinary.join(large, "member", "left").fillna(1, "tiles")
+
+    if hub_count := hubs.count():
+        memberships = hub_memberships(links, hubs, hub_count)
+        hub_sets = memberships.where("class = hubs").select("item", "hubs")
+        ordinary = splittable_join(ordinary, hub_sets, "item", "left")
+        counted = _pairs_through_members(ordinary, _common("hubs", "other_hubs"))
+        known = materialize(_highest(counted, likely_pairs(memberships, limit)), "known-pairs")
+        pairs = _highest(known, pairs_through_hubs(memberships, known, limit))
     else:
-        pairs = _pairs_through_members(links.withColumn("hubs", F.lit(0)), F.lit(1))
+        pairs = _pairs_through_members(ordinary.withColumn("hubs", F.lit(None)), F.lit(0))
 
     top = top_per_group(pairs, ["item"], [F.desc("shared"), "other"], limit)
     sizes = links.groupBy("item").count()
@@ -52,59 +50,97 @@ def top_companions(links: DataFrame, limit: int, tile: int = 128) -> DataFrame:
     )
 
 
-def _hub_sets(hub_links: DataFrame, hubs: list[Row]) -> DataFrame:
-    """Each item's hubs as a bit set, the largest hub in the lowest bit."""
-    position = F.array_position(F.lit([hub["member"] for hub in hubs]), F.col("member"))
-    numbered = hub_links.withColumn("bit", position.cast("int") - 1)
-    sets = numbered.groupBy("item").agg(F.expr("bit_or(shiftleft(1L, bit)) AS hubs"))
-    return materialize(sets, "hub-sets")
+def hub_memberships(links: DataFrame, hubs: DataFrame, hub_count: int) -> DataFrame:
+    """One row per item and hub, which is named by its ``bit``; larger hubs have lower bits.
 
+    ``hubs`` holds all the item's hubs, ``class`` this one and the larger ones, and ``reach`` counts
+    the latter.
+    """
+    bit = F.row_number().over(Window.orderBy(F.desc("degree"), "member")) - 1
+    numbered = splittable_join(links, hubs.withColumn("bit", bit), "member")
+    hub_sets = (
+        numbered.groupBy("item", F.expr("int(bit div 64) AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, bit)) AS bits"))
+        .groupBy("item")
+        .agg(F.expr("map_from_entries(collect_list((word, bits))) AS words"))
+        .selectExpr(
+            "item",
+            f"transform(sequence(0, {hub_count // 64}), word -> ifnull(words[word], 0L)) AS hubs",
+        )
+    )
+    mask = "if(word < bit div 64, -1L, if(word = bit div 64, ~shiftleft(-2L, bit), 0L))"
+    classed = numbered.join(hub_sets, "item").selectExpr(
+        "item", "bit", "tiles", "hubs", f"transform(hubs, (bits, word) -> bits & {mask}) AS class"
+    )
+    return materialize(classed.withColumn("reach", _common("class", "class")), "hub-memberships")
 
-def _pairs_through_members(links: DataFrame, tiles: Column) -> DataFrame:
+
+def likely_pairs(memberships: DataFrame, limit: int) -> DataFrame:
+    """Each item with the few items of each of its hubs that have most hubs, and the hubs shared."""
+    most_hubs = [_common("hubs", "hubs").desc(), "item"]
+    busiest = top_per_group(memberships, ["bit"], most_hubs, limit + 1)
+    others = busiest.selectExpr("bit", "item AS other", "hubs AS other_hubs")
+    return _with_shared_hubs(splittable_join(memberships, others, "bit"))
+
+
+def hub_offers(memberships: DataFrame, known: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The memberships under which a top pair can still hide, and the items to try for each class.
+
+    A pair is looked for under the smallest hub it shares, where only that hub and the larger ones
+    matter. Items that agree on those form a class: they ask as one, and only their smallest few can
+    be an answer. An item's last top count among the ``known`` pairs is a floor, which rules out
+    every class, on either side, that has fewer hubs than that.
+    """
+    last = top_per_group(known, ["item"], [F.desc("shared")], limit).where(F.col("place") == limit)
+    floors = last.selectExpr("item", "shared AS floor")
+    hopeful = memberships.join(floors, "item", "left").fillna(1, "floor").where("reach >= floor")
+    asking = hopeful.groupBy("bit", "tiles", "class").agg(F.min("floor").alias("floor"))
+    answers = top_per_group(memberships, ["class"], ["item"], limit + 1).selectExpr(
+        "bit", "tiles", "reach", "item AS other", "hubs AS other_hubs"
+    )
+    sufficient = splittable_join(answers, asking.select("bit", "floor").distinct(), "bit")
+    offers = _tiled_join(asking, sufficient.where("reach >= floor"), ["bit", "floor"], "class")
+    return hopeful, offers
+
+
+def pairs_through_hubs(memberships: DataFrame, known: DataFrame, limit: int) -> DataFrame:
+    """Pairs that, with the ``known`` ones, include each item's best pairs by shared hubs."""
+    hopeful, offers = hub_offers(memberships, known, limit)
+    by_shared_hubs = [_common("class", "other_hubs").desc(), "other"]
+    best = top_per_group(offers, ["class"], by_shared_hubs, limit + 1)
+    others = best.select("class", "other", "other_hubs")
+    return _with_shared_hubs(splittable_join(hopeful, others, "class"))
+
+
+def _pairs_through_members(links: DataFrame, shared_hubs: Column) -> DataFrame:
     """Full counts of the pairs that share an ordinary member; counted once, then mirrored."""
-    links = links.withColumn("tiles", tiles)
     others = links.selectExpr("member", "tiles", "item AS other", "hubs AS other_hubs")
     counted = (
-        _tiled_join(links, others, "member", cut_by="item")
+        _tiled_join(links, others, ["member"], cut_by="item")
         .where("item < other")
         .groupBy("item", "other")
-        .agg(F.expr("count(*) + max(bit_count(hubs & other_hubs)) AS shared"))
+        .agg((F.count("*") + F.coalesce(F.max(shared_hubs), F.lit(0))).alias("shared"))
     )
     return counted.selectExpr("stack(2, item, other, other, item) AS (item, other)", "shared")
 
 
-def _pairs_through_hubs(hub_sets: DataFrame, hubs: list[Row], limit: int, tile: int) -> DataFrame:
-    """Pairs that include each item's best ones by shared hubs, with that count.
+def _with_shared_hubs(pairs: DataFrame) -> DataFrame:
+    shared = _common("hubs", "other_hubs").alias("shared")
+    return pairs.where("item <> other").select("item", "other", shared)
 
-    A pair is looked for under the smallest hub it shares, where only that hub and the larger ones
-    matter. Items that agree on those are interchangeable there: they form one class, ask as one,
-    and only their smallest few can be an answer. The largest hub thus has one class, the next at
-    most two, and so on.
-    """
-    memberships = (
-        hub_sets.selectExpr("*", f"explode(sequence(0, {len(hubs) - 1})) AS bit")
-        .where("getbit(hubs, bit) = 1")
-        .withColumn("class", F.expr("hubs & (shiftleft(2L, bit) - 1)"))
-    )
-    tiles = [-(-min(2**bit, hub["degree"]) // tile) for bit, hub in enumerate(hubs)]
-    with_self = limit + 1
-    leaders = top_per_group(memberships, ["class"], ["item"], with_self)
-    leaders = leaders.withColumn("tiles", F.get(F.lit(tiles), "bit"))
-
-    asking = leaders.where("place = 1").select("bit", "tiles", "class")
-    answers = leaders.selectExpr("bit", "tiles", "item AS other", "hubs AS other_hubs")
-    by_shared_hubs = [F.expr("bit_count(class & other_hubs)").desc(), "other"]
-    offers = _tiled_join(asking, answers, "bit", cut_by="class")
-    best = top_per_group(offers, ["class"], by_shared_hubs, with_self)
-    return (
-        splittable_join(memberships, best.select("class", "other", "other_hubs"), "class")
-        .where("item <> other")
-        .selectExpr("item", "other", "bigint(bit_count(hubs & other_hubs)) AS shared")
-    )
+
+def _highest(some: DataFrame, more: DataFrame) -> DataFrame:
+    """Each pair once. Counts by hubs alone are too low exactly where a full count exists too."""
+    return some.unionByName(more).groupBy("item", "other").agg(F.max("shared").alias("shared"))
+
+
+def _common(one: str, other: str) -> Column:
+    counts = f"zip_with({one}, {other}, (ours, theirs) -> bit_count(ours & theirs))"
+    return F.expr(f"aggregate({counts}, 0L, (total, more) -> total + more)")
 
 
-def _tiled_join(left: DataFrame, right: DataFrame, key: str, cut_by: str) -> DataFrame:
+def _tiled_join(left: DataFrame, right: DataFrame, keys: list[str], cut_by: str) -> DataFrame:
     """Join with each key's left rows cut into its number of ``tiles``, each a key of its own."""
     cut = left.withColumn("tile", salt(cut_by, count=F.col("tiles")))
     copied = right.withColumn("tile", F.expr("explode(sequence(0L, tiles - 1L))")).drop("tiles")
-    return spread(cut, key, "tile").join(copied.hint("merge"), [key, "tile"])
+    return spread(cut, *keys, "tile").join(copied.hint("merge"), [*keys, "tile"])

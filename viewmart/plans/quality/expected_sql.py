@@ -146,8 +146,9 @@ SCHEDULED_POLLS = """
 SELECT poll_time, count(captured_at) AS snapshots, count(DISTINCT stream_id) AS streams,
     count(*) FILTER (captured_at::DATE < batch_date) AS late_snapshots
 FROM (
-    SELECT unnest(range(midnight, midnight + INTERVAL 1 DAY, INTERVAL 15 MINUTES)) AS poll_time
-    FROM (SELECT DISTINCT captured_at::DATE::TIMESTAMP AS midnight FROM stream_snapshots)
+    SELECT unnest(range(first_day::TIMESTAMP, last_day + 1, INTERVAL 15 MINUTES)) AS poll_time
+    FROM (SELECT min(captured_at)::DATE first_day, max(captured_at)::DATE last_day
+        FROM stream_snapshots)
 )
 LEFT JOIN stream_snapshots ON time_bucket(INTERVAL 15 MINUTES, captured_at) = poll_time
 GROUP BY poll_time

@@ -1,6 +1,6 @@
 """Faults of the snapshot feed itself, in a form that can be sent back to its owner."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewmart.functions.dates import looks_like_moment
@@ -34,7 +34,7 @@ def invalid_start_times(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def poll_coverage(spark: SparkSession, source: Source) -> DataFrame:
-    """Every scheduled poll of each day seen, with what has arrived of it and how much came late.
+    """Every poll from the first to the last day seen, with what has arrived and what came late.
 
     A poll that was missed shows as zeros; one that broke off shows as a dip in ``streams``.
     """
@@ -53,7 +53,14 @@ def poll_coverage(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("day")
         .agg(F.expr("map_from_entries(collect_list((poll_no, seen))) AS polls"))
     )
-    scheduled = days.selectExpr("*", f"explode(sequence(0L, {_POLLS_PER_DAY - 1})) AS poll_no")
+    # There is one row per day seen, and it also stands for the silent days up to the next.
+    until = F.coalesce(F.lead("day").over(Window.orderBy("day")) - 1, "day")
+    every_day = (
+        days.withColumn("until", until)
+        .selectExpr("polls", "posexplode(sequence(day, until)) AS (days_silent, day)")
+        .selectExpr("day", "if(days_silent = 0, polls, NULL) AS polls")
+    )
+    scheduled = every_day.selectExpr("*", f"explode(sequence(0L, {_POLLS_PER_DAY - 1})) AS poll_no")
     return scheduled.selectExpr(
         f"CAST(day AS timestamp_ntz) + poll_no * INTERVAL {POLL_MINUTES} MINUTES AS poll_time",
         *(f"coalesce(try_element_at(polls, poll_no).{name}, 0) AS {name}" for name in figures),

@@ -1,6 +1,6 @@
 """What the reports return, stated in DuckDB SQL for the tests to compare with."""
 
-from viewmart.plans.titles.expected_sql import CURRENT_ENTRIES
+from viewmart.plans.titles.expected_sql import CURRENT_ENTRIES, TITLE_BRIDGE
 
 DATED = "fact_streams JOIN dim_time USING (time_id)"
 BY_GAME = f"{DATED} JOIN dim_games USING (game_id)"
@@ -301,16 +301,21 @@ WHERE year = 2020 AND partner_status
 GROUP BY ALL
 """
 
-WATCH_TIME = """
+WATCH_TIME = f"""
 SELECT game_id, captured_at::DATE AS seen_date, game_title, count(*) / 4 AS hours_broadcast,
     sum(views) / 4 AS hours_watched
 FROM (
-    SELECT game_title, captured_at, stream_id, max(views) AS views
+    SELECT coalesce(stored_id, bridge.game_id) AS game_id, captured_at, stream_id,
+        max(views) AS views
     FROM stream_snapshots
-    WHERE game_title <> '-1' AND stream_id IS NOT NULL AND views IS NOT NULL
+    LEFT JOIN (SELECT game_title, min(game_id) AS stored_id FROM dim_games GROUP BY ALL)
+        USING (game_title)
+    LEFT JOIN ({TITLE_BRIDGE}) bridge USING (game_title)
+    WHERE game_title <> '-1' AND stream_id IS NOT NULL
     GROUP BY ALL
 )
-JOIN (SELECT game_title, min(game_id) AS game_id FROM dim_games GROUP BY ALL) USING (game_title)
+LEFT JOIN dim_games USING (game_id)
+WHERE game_id IS NOT NULL
 GROUP BY ALL
 """
 

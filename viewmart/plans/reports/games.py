@@ -7,9 +7,10 @@ from viewmart.functions.dates import month_number
 from viewmart.functions.snapshots import POLL_MINUTES, has_title
 from viewmart.operators.ranking import first_per_key, top_per_group, top_with_total
 from viewmart.operators.skew import splittable_join
-from viewmart.plans.loading.streams import games_by_title
+from viewmart.plans.loading.streams import games_by_title, with_aliases
 from viewmart.plans.reports.measures import dated, measures
-from viewmart.schemas import BROADCASTERS, GAMES, SNAPSHOTS, STAGING, STREAMS, TIME
+from viewmart.plans.titles.searches import answered_titles, latest_answers
+from viewmart.schemas import BROADCASTERS, GAMES, SEARCHES, SNAPSHOTS, STAGING, STREAMS, TIME
 from viewmart.sources.tables import Source, read_table, read_tables
 
 # Quantiles are off by at most one part in this many, in rank.
@@ -98,20 +99,26 @@ def game_peak_audience(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def game_watch_time(spark: SparkSession, source: Source) -> DataFrame:
-    """Hours broadcast and hours watched per stored game and day; a poll stands for its interval.
+    """Hours broadcast and hours watched per game and day; a poll stands for its interval.
 
     The fact keeps only a stream's peak, which weighs a short stream like one that ran all day.
+    Every spelling that is stored or answered counts towards its game, and a stream with unknown
+    views was still broadcast. ``game_title`` is null for a game that is not stored yet.
     """
-    snapshots, games = read_tables(spark, source, SNAPSHOTS, GAMES)
+    snapshots, games, searches = read_tables(spark, source, SNAPSHOTS, GAMES, SEARCHES)
+    spellings = with_aliases(games, answered_titles(snapshots, latest_answers(searches)))
+    polled = snapshots.where("stream_id IS NOT NULL AND captured_at IS NOT NULL")
     hours_per_poll = POLL_MINUTES / 60
     return (
-        poll_audiences(snapshots)
-        .groupBy("game_title", "seen_date")
+        splittable_join(polled, games_by_title(spellings), "game_title")
+        .groupBy("game_id", "captured_at", "stream_id")
+        .agg(F.max("views").alias("views"))
+        .groupBy("game_id", F.col("captured_at").cast("date").alias("seen_date"))
         .agg(
-            (F.sum("live_streams") * hours_per_poll).alias("hours_broadcast"),
-            (F.sum("viewers") * hours_per_poll).alias("hours_watched"),
+            (F.count("*") * hours_per_poll).alias("hours_broadcast"),
+            (F.sum("views") * hours_per_poll).alias("hours_watched"),
         )
-        .join(games_by_title(games), "game_title")
+        .join(games, "game_id", "left")
         .select("game_id", "seen_date", "game_title", "hours_broadcast", "hours_watched")
     )
 

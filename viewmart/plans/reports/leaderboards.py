@@ -69,7 +69,10 @@ def _totals(
 
 
 def _streams_during(spark: SparkSession, source: Source, time: DataFrame) -> DataFrame:
-    """The streams from the first to the last of some times. The rest never reach a shuffle."""
-    span = time.selectExpr("struct(min(time_id) AS earliest, max(time_id) AS latest)").scalar()
-    is_during = F.col("time_id").between(span["earliest"], span["latest"])
+    """The streams from the first to the last of some times.
+
+    The two bounds are fetched first, since Parquet skips row groups only for constants.
+    """
+    bounds = time.selectExpr("string(min(time_id))", "string(max(time_id))").first()
+    is_during = F.col("time_id").between(*(F.lit(text).cast("timestamp_ntz") for text in bounds))
     return read_near(spark, source, STREAMS, time).where(is_during)

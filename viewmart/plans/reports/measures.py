@@ -8,14 +8,12 @@ Those two dimensions grow with the data, so they are broadcast only if Spark mea
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.operators.moments import join_moments
-
 # Aggregates over fact rows. Null views are left out, except that "views" counts them as 0.
 _MEASURES = {
     "streams": "count(*)",
     "broadcasters": "count(DISTINCT broadcaster_id)",
     "games": "count(DISTINCT game_id)",
-    "active_days": "count(DISTINCT day)",
+    "active_days": "bigint(bit_count(bit_or(shiftleft(1L, day))))",
     "views": "coalesce(sum(views), 0)",
     "total_views": "sum(views)",
     "avg_views": "avg(views)",
@@ -44,4 +42,4 @@ def combined_audience() -> list[Column]:
 
 def dated(streams: DataFrame, time: DataFrame) -> DataFrame:
     """The streams that find their start time, with its calendar fields."""
-    return join_moments(streams, time, "time_id")
+    return streams.join(time, "time_id")

@@ -32,10 +32,12 @@ def views_by_genre_month(spark: SparkSession, source: Source) -> DataFrame:
     genres = current_entries(catalog).selectExpr(
         "game_id", "explode_outer(array_distinct(array_compact(genres))) AS genre"
     )
+    pairs = dated(streams, time).groupBy("game_id", "broadcaster_id", "year", "month")
     return (
-        splittable_join(dated(streams, time), genres, "game_id")
+        splittable_join(pairs.agg(*partial_audience()), genres, "game_id")
         .groupBy("genre", "year", "month")
-        .agg(*measures("streams", "games", "broadcasters", "total_views"))
+        .agg(*combined_audience(), *measures("games", "broadcasters"))
+        .select("genre", "year", "month", "streams", "games", "broadcasters", "total_views")
     )
 
 
