@@ -3,7 +3,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from tests.rows import line, search, snapshot
+from tests.rows import hit_body, line, search, snapshot
 from tests.support import arrow_table, sorted_rows
 from viewmart.cli import all_jobs, main
 from viewmart.operators.constraints import ConstraintError
@@ -65,6 +65,20 @@ def test_typed_deliveries_are_loaded_streamed_and_summed_up(store, inbox, run):
     assert "/data/game_month_totals/" in run("expired", "--keep", 1)
 
 
+def test_a_later_load_asks_again_after_an_outage(inbox, run, monkeypatch):
+    # The service and its address are made up for the test; no connection is opened.
+    (inbox / "poll.txt").write_text(line(1, views=44))
+    for response in [(503, None), (200, hit_body(1))]:
+        monkeypatch.setattr("viewmart.cli.http_search", lambda url: lambda key: response)
+        run("load", inbox, "--search-url", "https://games.invalid/{key}")
+    assert "|44" in run("sql", "SELECT views FROM streams")
+
+    (inbox / "later.txt").write_text(line(2, views=55))
+    run("ingest", inbox)
+    run("accumulate", "https://games.invalid/{key}")
+    assert "|99" in run("sql", "SELECT sum(views) FROM streams")
+
+
 def test_the_check_fails_on_a_dangling_key(store, run):
     store({STREAMS: [{"stream_id": 1, "game_id": "gone"}]})
     with pytest.raises(ConstraintError, match="1 rows break foreign_key on fact_streams.game_id"):

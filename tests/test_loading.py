@@ -5,13 +5,14 @@ from datetime import datetime
 import pytest
 
 from tests.awkward_tables import time_row
-from tests.rows import START, broadcaster, day, game, line, search, snapshot, stream
+from tests.rows import START, broadcaster, day, game, hit_body, line, search, snapshot, stream
 from tests.support import assert_matches_sql, sorted_rows
-from viewmart import Warehouse
 from viewmart.operators.constraints import ConstraintError
 from viewmart.plans.loading import expected_sql
 from viewmart.plans.loading.backfills import HELD_STREAMS, LOAD_VERDICTS, publish_pending
 from viewmart.plans.loading.broadcasters import broadcaster_rows
+from viewmart.plans.loading.cumulative import REQUESTS, load_with_lookup_retries
+from viewmart.plans.loading.drills import load_daily_batches
 from viewmart.plans.loading.games import (
     REJECTED_ENTRIES,
     SKIPPED_TITLES,
@@ -21,11 +22,11 @@ from viewmart.plans.loading.star import (
     backlog,
     load_backlog,
     load_batch,
-    load_daily_batches,
     load_files,
     wide_streams,
 )
 from viewmart.plans.loading.streams import changed_streams, fact_rows
+from viewmart.plans.marts.monthly import GAME_MONTH
 from viewmart.plans.marts.refresh import GAME_TOTALS, refresh_game_totals, touched_groups
 from viewmart.plans.reports.leaderboards import top_games_on_day
 from viewmart.plans.staging.deliveries import stage_deliveries
@@ -114,8 +115,7 @@ def test_only_new_streams_and_those_with_other_views_count_as_changed(store, loa
     assert changed_streams(loaded, loaded_again).count() == 0
 
 
-def test_a_report_on_one_day_reads_only_that_month_of_a_split_fact(spark, warehouse, load):
-    warehouse.split_bytes = 0
+def test_a_report_on_one_day_reads_only_that_month_of_a_split_fact(spark, load):
     release = load(snapshot(1, 8), snapshot(2, 3, stream_time="2020-05-01T00:00:00Z"))
     top = top_games_on_day(spark, release, year=2020, month=5, day=1)
     assert sorted_rows(top) == [(1, "Red Kiln", 1, 3)]
@@ -154,11 +154,81 @@ def test_a_failed_load_shows_nothing_and_its_restart_reuses_the_dimensions(wareh
     assert [len(rows) for rows in contents(after)] == [1, 1, 1, 1]
 
 
+def test_a_restart_on_changed_input_equals_a_clean_run(warehouse, frame, load):
+    def crash(_draft):
+        raise OSError("made-up outage")
+
+    batch = [snapshot(1, broadcaster_followers=99), snapshot(2, game_title="Blue Reef")]
+    no_answers = latest_answers(frame([], SEARCHES))
+    with pytest.raises(OSError, match="outage"):
+        load(snapshot(1, broadcaster_followers=1), before_fact=crash)
+    with pytest.raises(OSError, match="outage"):
+        load_batch(warehouse, frame(batch, SNAPSHOTS), no_answers, "batch", before_fact=crash)
+    wide = wide_streams(load(*batch)).select("stream_id", "game_id", "broadcaster_followers")
+    assert sorted_rows(wide) == [(1, "1", 99), (2, "2", 99)]
+
+
+def test_a_first_load_writes_months_and_a_second_leaves_the_others_alone(load):
+    first = load(snapshot(1), snapshot(2, stream_time="2020-05-01T00:00:00Z"))
+    assert set(first.parts_of(STREAMS)) == {"202005", "202101"}
+    assert load(snapshot(1, 6), snapshot(3)).parts_changed_since(first, STREAMS) == {"202101"}
+
+
+def test_streams_dropped_in_an_outage_load_with_the_next_files(warehouse, inbox):
+    found = (200, hit_body(1))
+    (inbox / "monday.txt").write_text(f"{line(1)}\n{line(2, views=9)}")
+    assert load_files(warehouse, str(inbox), search=lambda key: (503, None)).read(STREAMS).isEmpty()
+
+    (inbox / "tuesday.txt").write_text(line(2, views=3))
+    release = load_files(warehouse, str(inbox), search=lambda key: found)
+    assert sorted_rows(release.read(STREAMS).select("stream_id", "views")) == [(1, 5), (2, 3)]
+    assert release.read(SKIPPED_TITLES).isEmpty()
+
+
+def test_marts_are_published_with_the_load_or_not_at_all(warehouse, store, inbox, monkeypatch):
+    store({SEARCHES: [search()]})
+    (inbox / "may.txt").write_text(line(1, stream_time="2020-05-01T00:00:00Z"))
+    before = load_files(warehouse, str(inbox), marts=True)
+    (inbox / "january.txt").write_text(line(2, game_title="RED KILN", views=8))
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("viewmart.plans.loading.star.refresh_monthly_marts", lambda draft: 1 / 0)
+        load_files(warehouse, str(inbox), marts=True)
+    assert contents(warehouse.current()) == contents(before)
+
+    mart = load_files(warehouse, str(inbox), marts=True).read(GAME_MONTH)
+    assert sorted_rows(mart.select("year", "game_title", "total_views")) == [
+        (2020, "RED KILN", 5),
+        (2021, "RED KILN", 8),
+    ]
+
+
+def test_cumulative_loads_ask_until_a_hit_and_keep_the_most_views(spark, warehouse, store, frame):
+    reef = {"game_title": "Blue Reef"}
+    snapshots = [snapshot(1, 5), snapshot(2, 9, **reef), snapshot(3, game_title="Unheard Of")]
+    snapshots += [snapshot(2, 1, batch_date=day(number), **reef) for number in (3, 4)]
+    about_the_kiln = [search(1, status_code=503), search(2), search(3, game_id=8)]
+    source = store({SEARCHES: [*about_the_kiln, search(4, "blue+reef", 2)]})
+    stage_deliveries(warehouse, frame(snapshots, SNAPSHOTS))
+
+    fact = load_with_lookup_retries(spark, source, warehouse.folder.location)
+    assert sorted_rows(fact.select("stream_id", "game_id", "views", "inserted_on")) == [
+        (1, "1", 5, day(3)),
+        (2, "2", 9, day(2)),
+    ]
+    requests = warehouse.current().read(REQUESTS).groupBy("search_key").count()
+    assert sorted_rows(requests) == [("blue+reef", 1), ("red+kiln", 2), ("unheard+of", 3)]
+    assert sorted_rows(warehouse.current().read(SKIPPED_TITLES)) == [
+        ("Unheard Of", "unheard+of", "request_failed", 1)
+    ]
+
+
 def test_a_load_that_breaks_a_key_is_not_published(warehouse, store, load):
     before = store({GAMES: [game("5", "Twin"), game("5", "Twin")]})
     with pytest.raises(ConstraintError, match="2 rows break primary_key"):
-        load(snapshot())
+        load(snapshot(game_title="Twin"))
     assert warehouse.current() == before
+    assert load(snapshot()).read(STREAMS).count() == 1
 
 
 def test_only_new_streams_must_find_their_dimensions(store, load):
@@ -194,8 +264,7 @@ def test_daily_loads_within_one_warehouse_do_not_stage_rows_again(spark, warehou
 
 
 def test_daily_loads_give_the_same_rows_when_the_fact_is_split(spark, awkward_folder, tmp_path):
-    working_copy(spark, awkward_folder, str(tmp_path), *STAR, SEARCHES)
-    warehouse = Warehouse(spark, str(tmp_path), split_bytes=0)
+    warehouse = working_copy(spark, awkward_folder, str(tmp_path), *STAR, SEARCHES)
     stage_deliveries(warehouse, read_table(spark, awkward_folder, SNAPSHOTS))
     load_backlog(warehouse)
     release = warehouse.current()
@@ -223,9 +292,7 @@ def test_a_held_load_is_published_later_without_undoing_a_newer_one(warehouse, s
     assert contents(publish_pending(warehouse, pending)) == contents(caught_up)
 
 
-@pytest.mark.parametrize("split_bytes", [0, 1 << 30], ids=["split", "whole"])
-def test_a_refresh_recomputes_only_touched_groups(warehouse, store, frame, split_bytes):
-    warehouse.split_bytes = split_bytes
+def test_a_refresh_recomputes_only_touched_groups(warehouse, store, frame):
     may, june = datetime(2020, 5, 1), datetime(2020, 6, 1)
     streams = [stream(1, 50), stream(2, 7), stream(3, 4, time_id=may), stream(4, 2, time_id=june)]
     store({**DIMENSION_ROWS, TIME: [time_row(START), time_row(may)], STREAMS: streams})

@@ -6,17 +6,28 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.rows import snapshot, stream
 from tests.support import sample_folder
+from viewmart.operators.merge import upsert
 from viewmart.operators.skew import splittable_join
 from viewmart.plans.loading.broadcasters import latest_broadcasters
+from viewmart.plans.loading.star import rows_to_check
 from viewmart.plans.loading.streams import best_stream_snapshot
+from viewmart.plans.marts.refresh import recomputed_groups
 from viewmart.plans.quality.constraints import fk_violations, warehouse_constraint_audit
 from viewmart.plans.quality.feed import poll_coverage
 from viewmart.plans.quality.outcomes import stream_load_outcomes
 from viewmart.plans.reports.games import game_peak_audience, trending_games
-from viewmart.plans.reports.leaderboards import top_broadcasters, top_games, top_games_on_day
+from viewmart.plans.reports.leaderboards import (
+    top_broadcasters,
+    top_broadcasters_in_month,
+    top_games,
+    top_games_on_day,
+)
 from viewmart.plans.reports.partners import partner_monitor, top_non_partners
 from viewmart.plans.titles.searches import unmatched_titles
+from viewmart.schemas import DIMENSIONS, GAMES, SNAPSHOTS, STAR, STREAMS
+from viewmart.sources.tables import working_copy
 
 
 def by_name(*jobs):
@@ -66,6 +77,39 @@ def test_a_response_is_parsed_once_although_its_outcome_is_filtered_on(plan):
     assert plan.count("from_json(ArrayType") == plan.count("from_json(StructField") == 1
 
 
+@by_name(top_broadcasters_in_month, top_games_on_day)
+def test_both_bounds_of_a_period_reach_the_scan_of_the_fact(spark, explain, job):
+    plan = explain(job(spark, sample_folder("sf0.001")), "formatted")
+    pushed = re.search(r"fact_streams.parquet\]\nPushedFilters: (.*)", plan)[1]
+    assert all(f"{side}ThanOrEqual(time_id,2020-12" in pushed for side in ("Greater", "Less"))
+
+
+@pytest.fixture
+def stored(spark):
+    return working_copy(spark, sample_folder("sf0.001"), None, *STAR).current()
+
+
+def test_a_refresh_filters_streams_before_it_aggregates_them(stored, frame, explain, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    groups = frame([("1", 2020, 12)], game_id="string", year="int", month="int")
+    above, _, below = explain(recomputed_groups(stored, groups)).partition("partial_sum(views")
+    assert "Join" not in above and re.search(r"Join \[group#.*LeftSemi", below)
+
+
+def test_a_load_checks_only_the_keys_it_brings(stored, frame, explain, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    batch = frame([stream()], STREAMS), frame([snapshot()], SNAPSHOTS), frame([], GAMES)
+    checked = rows_to_check(stored, *batch)
+    for table in DIMENSIONS:
+        assert "LeftSemi" in explain(checked[table])
+        assert checked[table].count() <= 1 < stored.read(table).count()
+
+
+def test_merging_few_rows_does_not_shuffle_the_stored_ones(stored, frame, explain):
+    merged = upsert(stored.read(STREAMS), frame([stream()], STREAMS), "stream_id", ["views"])
+    assert "hashpartitioning" not in explain(merged)
+
+
 def test_a_report_reads_only_the_columns_it_needs(spark, explain):
     plan = explain(top_games(spark, sample_folder("sf0.001")), "formatted")
     assert "ReadSchema: struct<game_id:string,time_id:timestamp_ntz>" in plan

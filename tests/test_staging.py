@@ -4,12 +4,20 @@ from datetime import datetime
 
 import pytest
 
+from tests.awkward_files import lay_out_awkward_files
 from tests.rows import day, line, snapshot
 from tests.support import sorted_rows
 from viewmart.plans.staging.deliveries import delivery_summary, stage_deliveries
-from viewmart.plans.staging.files import BAD_LINES, FILE_REPORT, file_summary, stage_files
+from viewmart.plans.staging.files import (
+    BAD_LINES,
+    FILE_REPORT,
+    file_load_report,
+    file_summary,
+    run_history,
+    stage_files,
+)
 from viewmart.plans.staging.screening import COMPLETE, REJECTED, rejected_snapshots
-from viewmart.schemas import SNAPSHOT_FIELDS, SNAPSHOTS, STAGING
+from viewmart.schemas import LINES, SNAPSHOT_FIELDS, SNAPSHOTS, STAGING
 
 
 def write(folder, name, *lines, end="\n"):
@@ -42,6 +50,42 @@ def test_every_file_counts_but_dot_files_and_subfolders(warehouse, inbox):
     assert sorted(row["file_name"] for row in staged.collect()) == sorted(names)
 
 
+def test_awkward_files_are_all_accounted_for_and_stop_no_other(spark, warehouse, store, inbox):
+    statuses = lay_out_awkward_files(inbox)
+    staged = stage_files(warehouse, str(inbox))
+    assert dict(report(warehouse, "status")) == statuses
+
+    archive = [
+        {"file_name": file.name, "line_no": 1, "line_text": file.read_text()}
+        for file in inbox.iterdir()
+        if file.is_file() and file.stat().st_size
+    ]
+    predicted = file_load_report(spark, store({LINES: archive})).where("status = 'loaded'")
+    assert sorted_rows(staged.select("file_name")) == sorted_rows(predicted.select("file_name"))
+
+
+def test_a_reused_folder_appends_what_is_new_by_name_or_content(warehouse, inbox):
+    write(inbox, "same", line(1), line(1))
+    write(inbox, "changed", line(2), line(3))
+    write(inbox, "mended", "cut")
+    write(inbox, "gone", line(4))
+    stage_files(warehouse, str(inbox))
+    (inbox / "gone").rename(inbox / "renamed")
+    write(inbox, "changed", line(3), line(2))
+    write(inbox, "mended", line(5, views=""))
+    stage_files(warehouse, str(inbox))
+    assert sorted_rows(run_history(warehouse.current(), str(inbox))) == [
+        (1, "changed", "loaded", 2, 2, 10),
+        (1, "gone", "loaded", 1, 1, 5),
+        (1, "mended", "rejected", 0, 0, None),
+        (1, "same", "loaded", 2, 1, 10),
+        (2, "changed", "loaded", 2, 2, 10),
+        (2, "mended", "loaded", 1, 1, None),
+        (2, "renamed", "loaded", 1, 1, 5),
+        (2, "same", "known", 0, 0, None),
+    ]
+
+
 def test_rows_are_dated_by_their_file_name_and_their_delivery(warehouse, inbox):
     names = ["poll-20210102T1715-c00.txt", "all-2021-01-03-00-05-00.txt", "20211341T0000", "plain"]
     for stream_id, name in enumerate(names):
@@ -100,8 +144,9 @@ def test_only_the_first_line_is_a_header_whatever_it_holds(warehouse, inbox):
     )
 
 
-def test_files_read_in_many_blocks_keep_their_line_numbers(warehouse, inbox, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"})
+@pytest.mark.parametrize("size", [17, 3000])
+def test_files_read_in_many_blocks_keep_their_line_numbers(warehouse, inbox, monkeypatch, size):
+    monkeypatch.setattr("viewmart.sources.text_files.BLOCK_BYTES", size)
     write(inbox, "good", *map(line, range(1, 301)))
     write(inbox, "bad", *(line("x" if number % 97 == 0 else number) for number in range(1, 301)))
 

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.awkward_files import lay_out_awkward_files
 from tests.rows import START, day, game, line, snapshot
 from tests.support import arrow_table, sorted_rows
 from viewmart.plans.loading.setup import initialise
@@ -57,6 +58,18 @@ def test_each_file_is_staged_once_across_runs(warehouse, inbox):
     assert sorted_rows(rejected.select("file_name")) == [("cut.txt",)]
 
 
+def test_awkward_files_arrive_like_any_other_and_are_remembered_in_a_table(warehouse, inbox):
+    statuses = lay_out_awkward_files(inbox)
+    first = ingest_new_files(warehouse, str(inbox))
+    assert dict(first.read(FILE_REPORT).select("file_name", "status").collect()) == statuses
+
+    (inbox / "a.txt").write_text(line(77))
+    os.utime(inbox / "b.gz", (10**9, 10**9))
+    second = ingest_new_files(warehouse, str(inbox))
+    assert staged_ids(second) == [1, 1, 1, 1, 77]
+    assert all(isinstance(note, int) for note in second.notes.values())
+
+
 def test_a_watcher_keeps_staging_and_starts_over_after_a_reset(warehouse, inbox):
     (inbox / "a.txt").write_text(line(1))
     watcher = watch_folder(warehouse, str(inbox), every="100 milliseconds")
@@ -136,16 +149,14 @@ def test_an_old_delivery_sent_again_does_not_roll_a_broadcaster_back(deliver):
     assert sorted_rows(release.read(BROADCASTERS)) == [(7, "ann", 3, "en", False)]
 
 
-def test_a_new_winner_moves_its_stream_to_another_part(warehouse, deliver):
-    warehouse.split_bytes = 0
+def test_a_new_winner_moves_its_stream_to_another_part(deliver):
     deliver(start_best_snapshots, snapshot(1, 5))
     release = deliver(start_best_snapshots, snapshot(1, 6, stream_time="2020-07-01T00:00:00Z"))
     assert set(release.parts_of(BEST_SNAPSHOTS)) == {"202007"}
     assert sorted_rows(release.read(BEST_SNAPSHOTS).select("stream_id", "views")) == [(1, 6)]
 
 
-def test_late_rows_correct_their_hour_and_repeats_count_once(warehouse, store, deliver):
-    warehouse.split_bytes = 0
+def test_late_rows_correct_their_hour_and_repeats_count_once(store, deliver):
     store({GAMES: [game()]})
     hour, next_year = START.replace(minute=0, second=0), START.replace(2022, minute=0, second=0)
     deliver(start_game_hour_mart, snapshot(1, 4), snapshot(2, None), snapshot(2, None))

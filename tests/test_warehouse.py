@@ -117,7 +117,7 @@ def test_the_newest_release_is_found_at_every_length_of_history(warehouse):
 
 
 def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path, frame):
-    draft = Warehouse(spark, str(tmp_path / "split"), split_bytes=0).draft()
+    draft = Warehouse(spark, str(tmp_path / "split")).draft()
     draft.replace(SCORES, frame([(1, 1, 10), (2, 2, 20), (3, 3, 30)], **SCORES.columns))
     before = draft.publish()
 
@@ -128,12 +128,12 @@ def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path, frame):
     assert after.parts_changed_since(before, SCORES) == {"1", "5"}
 
 
-def test_a_table_is_split_once_it_is_large(spark, tmp_path, frame):
-    draft = Warehouse(spark, str(tmp_path / "split"), split_bytes=100).draft()
-    draft.append(SCORES, frame([(1, 1, 10)], **SCORES.columns))
-    assert set(draft.parts_of(SCORES)) == {"all"}
-    draft.append(SCORES, frame([(2, 2, 20)], **SCORES.columns))
-    draft.merge(SCORES, frame([(3, 3, 30)], **SCORES.columns), take_views)
+def test_a_table_is_split_from_its_first_write(warehouse, store, frame):
+    store({SCORES: [{"id": 1, "month": 1, "views": 10}]})
+    draft = warehouse.draft()
+    draft.merge(SCORES, frame([(2, 2, 20)], **SCORES.columns), take_views)
+    assert set(draft.parts_of(SCORES)) == {"1", "2"}
+    draft.append(SCORES, frame([(3, 3, 30)], **SCORES.columns))
     assert set(draft.parts_of(SCORES)) == {"1", "2", "3"}
     assert sorted_rows(draft.read(SCORES)) == [(1, 1, 10), (2, 2, 20), (3, 3, 30)]
 

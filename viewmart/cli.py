@@ -7,24 +7,26 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from viewmart import plans, streaming
 from viewmart.operators.constraints import ConstraintError, broken_rules
+from viewmart.plans.loading.cumulative import load_backlog_cumulatively
 from viewmart.plans.loading.setup import create_warehouse, drop_table, import_feed
 from viewmart.plans.loading.star import backlog, load_backlog, load_files
 from viewmart.plans.marts.refresh import refresh_game_totals
 from viewmart.plans.reports.adhoc import run_sql
 from viewmart.plans.staging.deliveries import stage_deliveries
-from viewmart.plans.staging.files import FILE_REPORT, delivery_name
+from viewmart.plans.staging.files import FILE_REPORT, folder_runs
 from viewmart.schemas import CATALOG, LINES, PENDING, SEARCHES, SNAPSHOTS, STAR, VERDICTS
 from viewmart.session import build_session
-from viewmart.sources.search_service import http_search
+from viewmart.sources.search_service import ask_service, http_search
 from viewmart.sources.warehouse import Warehouse
 from viewmart.streaming.catalog import start_catalog_refresh
 from viewmart.streaming.dimensions import start_broadcaster_upserts, start_time_appends
-from viewmart.streaming.files import ingest_new_files, watch_folder
+from viewmart.streaming.files import watch_folder
 from viewmart.streaming.hourly_mart import start_game_hour_mart
 from viewmart.streaming.replay import arrivals
 from viewmart.streaming.streams import start_best_snapshots, start_stream_upserts
@@ -77,11 +79,11 @@ def _import(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Stage a folder of snapshot files, load it and list the rejected files."""
-    delivery = options.delivery or delivery_name(warehouse.spark, options.folder)
+    """Stage a folder's new snapshot files, load them and list the rejected ones."""
     search = http_search(options.search_url) if options.search_url else None
-    files = (options.folder, options.delimiter, options.header)
-    release = load_files(warehouse, *files, delivery, search, options.keep_aliases)
+    files = (options.folder, options.delimiter, options.header, options.delivery)
+    release = load_files(warehouse, *files, search, options.keep_aliases, options.marts)
+    delivery = options.delivery or folder_runs(release, options.folder)[-1]
     _emit(release.read(FILE_REPORT, [delivery]).where("status = 'rejected'"), options)
 
 
@@ -93,9 +95,7 @@ def _stage(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Stage the files of a folder that no earlier run has seen."""
     arguments = (warehouse, options.folder, options.delimiter, options.header)
-    ingest_new_files(*arguments)
-    if options.every:
-        watch_folder(*arguments, options.every).awaitTermination()
+    watch_folder(*arguments, options.every).awaitTermination()
 
 
 def _catch_up(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -103,6 +103,12 @@ def _catch_up(warehouse: Warehouse, options: argparse.Namespace) -> None:
     load_backlog(warehouse, options.until, options.keep_aliases)
 
 
+def _accumulate(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Load the waiting deliveries, each with all before it, asking again about unmatched titles."""
+    service = partial(ask_service, search=http_search(options.search_url), connections=4)
+    load_backlog_cumulatively(warehouse, service, options.until)
+
+
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Keep a table current from the Parquet files that arrive in a landing folder."""
     feed, start = STREAMING_JOBS[options.table]
@@ -210,13 +216,18 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--format", choices=("parquet", "json"), default="parquet")
 
     load = command("load", _load, files, loading, result)
-    load.add_argument("--delivery", help="name of the delivery; the folder by default")
+    load.add_argument("--delivery", help="name under which the folder replaces an earlier run")
+    load.add_argument("--marts", action="store_true", help="publish the monthly marts with it")
     load.add_argument("--search-url", help="search service to ask, with {key} for the title")
 
     command("stage", _stage).add_argument("path")
     command("ingest", _ingest, files, repeated)
     command("catch-up", _catch_up, loading).add_argument("--until", metavar="DATE")
 
+    accumulate = command("accumulate", _accumulate)
+    accumulate.add_argument("search_url", help="search service to ask, with {key} for the title")
+    accumulate.add_argument("--until", metavar="DATE")
+
     stream = command("stream", _stream, repeated)
     stream.add_argument("table", choices=STREAMING_JOBS)
     stream.add_argument("folder")

@@ -17,22 +17,27 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str, updates: Sequence[s
     - ``last_load_date``: a row older than the stored one changes nothing, which makes replaying a
       load harmless.
     - ``version``: taken only by rows that are new or really change, so it marks the changes.
+
+    Unlike a full outer join, these joins leave the stored rows unshuffled whenever Spark measures
+    the incoming ones as small enough to broadcast.
     """
-    is_new, applies = f"old.{key} IS NULL", f"new.{key} IS NOT NULL"
+    applies = f"new.{key} IS NOT NULL"
     if LOAD_DATE in incoming.columns:
         applies += f" AND (new.{LOAD_DATE} < old.{LOAD_DATE}) IS NOT TRUE"
     differs = " OR ".join(f"new.{name} IS DISTINCT FROM old.{name}" for name in updates)
     taken_if = dict.fromkeys((*updates, LOAD_DATE), applies)
-    taken_if[VERSION] = f"{is_new} OR ({applies} AND ({differs or 'false'}))"
+    taken_if[VERSION] = f"{applies} AND ({differs or 'false'})"
 
     def merged(name: str) -> str:
-        if name not in incoming.columns:
-            return f"old.{name}"
-        return f"if({taken_if.get(name, is_new)}, new.{name}, old.{name}) AS {name}"
+        if name in taken_if and name in incoming.columns:
+            return f"if({taken_if[name]}, new.{name}, old.{name}) AS {name}"
+        return f"old.{name}"
 
     same_key = F.expr(f"old.{key} = new.{key}")
-    paired = stored.alias("old").join(incoming.alias("new"), same_key, "full")
-    return paired.selectExpr(*map(merged, stored.columns))
+    paired = stored.alias("old").join(incoming.alias("new"), same_key, "left")
+    kept = paired.selectExpr(*map(merged, stored.columns))
+    added = incoming.join(stored.select(key).join(incoming, key, "left_semi"), key, "left_anti")
+    return kept.unionByName(added, allowMissingColumns=True).select(stored.columns)
 
 
 def fold_loads(loads: DataFrame, key: str, date: str, updates: Sequence[str]) -> DataFrame:
@@ -49,6 +54,12 @@ def fold_loads(loads: DataFrame, key: str, date: str, updates: Sequence[str]) ->
     return loads.groupBy(key).agg(*columns, F.max(date).alias(LOAD_DATE))
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A text that changes with the rows, but not with their order or where they are stored."""
+    hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28,0)")
+    return rows.agg(F.concat_ws("/", F.count("*"), F.sum(hashed))).collect()[0][0]
+
+
 def compare_versions(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``new`` with ``row_state``: 'new', 'changed' or 'same'. Null equals null."""
     content = F.struct(*new.columns)

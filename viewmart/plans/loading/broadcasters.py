@@ -15,8 +15,8 @@ from viewmart.sources.warehouse import Draft
 BROADCASTER_UPDATES = ("broadcaster_followers", "broadcaster_language", "partner_status")
 
 
-def broadcaster_rows(snapshots: DataFrame, *apart_by: str) -> DataFrame:
-    """One cleaned row per broadcaster, and per value of any further columns.
+def best_broadcaster_snapshots(snapshots: DataFrame, *apart_by: str) -> DataFrame:
+    """One row as delivered per broadcaster, and per value of any further columns.
 
     The row with most followers wins, then that with the greatest status text; a missing value
     ranks highest in both.
@@ -29,7 +29,12 @@ def broadcaster_rows(snapshots: DataFrame, *apart_by: str) -> DataFrame:
     ]
     columns = dict.fromkeys([*BROADCASTERS.columns, *apart_by])
     named = snapshots.where(has_broadcaster()).select(*columns)
-    winners = first_per_key(named, ["broadcaster_id", *apart_by], order)
+    return first_per_key(named, ["broadcaster_id", *apart_by], order)
+
+
+def broadcaster_rows(snapshots: DataFrame, *apart_by: str) -> DataFrame:
+    """The ``best_broadcaster_snapshots`` with their language and status cleaned."""
+    winners = best_broadcaster_snapshots(snapshots, *apart_by)
     return winners.withColumns({"broadcaster_language": language(), "partner_status": is_partner()})
 
 

@@ -1,4 +1,4 @@
-"""A recovery drill: proof on real data that a failed load neither shows nor loses anything."""
+"""Loads that are stopped on purpose, to prove on real data that a restart loses nothing."""
 
 import logging
 from functools import reduce
@@ -6,12 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.operators.merge import compare_versions
-from viewmart.plans.loading.star import load_batch
+from viewmart.plans.loading.star import backlog, load_backlog, load_batch, wide_streams
+from viewmart.plans.staging.deliveries import stage_deliveries
 from viewmart.plans.staging.screening import WHOLE_STAGING
 from viewmart.plans.titles.searches import latest_answers
 from viewmart.schemas import SEARCHES, SNAPSHOTS, STAR
 from viewmart.session import run_together
-from viewmart.sources.tables import Source, read_tables, working_copy
+from viewmart.sources.tables import Source, is_release_of, read_table, read_tables, working_copy
 from viewmart.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
@@ -21,6 +22,22 @@ class DrillFailure(RuntimeError):
     """The failure that the drill causes on purpose."""
 
 
+def load_daily_batches(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Stage and load the source's deliveries day by day; return the wide fact.
+
+    It stops halfway and carries on from the warehouse's own record, as a scheduled catch-up does.
+    """
+    warehouse = working_copy(spark, source, target, *STAR, SEARCHES)
+    if not is_release_of(source, warehouse):
+        stage_deliveries(warehouse, read_table(spark, source, SNAPSHOTS))
+    if waiting := backlog(warehouse.current()):
+        load_backlog(warehouse, until=waiting[(len(waiting) - 1) // 2])
+
+    reopened = Warehouse(spark, warehouse.folder.location)
+    load_backlog(reopened)
+    return wide_streams(reopened.current())
+
+
 def resume_interrupted_load(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:

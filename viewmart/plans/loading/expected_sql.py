@@ -4,7 +4,13 @@ Most are built over a relation ``batches``: snapshots with the ``batch`` they ar
 """
 
 from viewmart.plans.staging.expected_sql import IS_COMPLETE, START_TIME
-from viewmart.plans.titles.expected_sql import ANSWERED_TITLES, CURRENT_ENTRIES, NEAREST_GAMES
+from viewmart.plans.titles.expected_sql import (
+    ANSWERED_TITLES,
+    CURRENT_ENTRIES,
+    FIRST_HITS,
+    NEAREST_GAMES,
+    STAGED_TITLES,
+)
 from viewmart.schemas import STAGING, STAR
 
 ONE_BATCH = "batches AS (SELECT *, 0 AS batch FROM stream_snapshots)"
@@ -62,16 +68,21 @@ WHERE time_id IS NOT NULL
 
 MERGED_TIME = f"SELECT * FROM dim_time UNION ALL {NEW_TIMES}"
 
-_GAME_VERSIONS = f"""
-(
-    SELECT DISTINCT ON (batch, game_id)
-        batch, game_id, game_slug, game_title, release_date, rating, rating_count
-    FROM (SELECT batch, game_title, count(*) AS batch_rows FROM batches GROUP BY ALL)
-    JOIN ({ANSWERED_TITLES}) USING (game_title)
-    WHERE outcome = 'hit'
-    ORDER BY batch_rows DESC, game_title DESC
-) UNION ALL BY NAME FROM dim_games
-"""
+
+def _game_versions(hits: str, known_when: str = "true") -> str:
+    return f"""
+    (
+        SELECT DISTINCT ON (batch, game_id)
+            batch, game_id, game_slug, game_title, release_date, rating, rating_count
+        FROM (SELECT batch, game_title, count(*) AS batch_rows FROM batches GROUP BY ALL)
+        JOIN ({hits}) USING (game_title)
+        WHERE outcome = 'hit' AND {known_when}
+        ORDER BY batch_rows DESC, game_title DESC
+    ) UNION ALL BY NAME FROM dim_games
+    """
+
+
+_GAME_VERSIONS = _game_versions(ANSWERED_TITLES)
 
 _GAMES_AFTER_BATCHES = f"""
 SELECT DISTINCT ON (game_id) * EXCLUDE (batch) FROM ({_GAME_VERSIONS}) ORDER BY batch DESC
@@ -144,25 +155,28 @@ FROM ({BEST_SNAPSHOTS}) JOIN ({NEAREST_GAMES}) USING (game_title)
 WHERE game_id IS NOT NULL
 """
 
-_WINNERS_WITH_MERGED_GAMES = f"""
-FROM ({_BEST_OF_BATCHES})
-JOIN (
-    SELECT batch, game_title, min(game_id) AS game_id
-    FROM (
-        SELECT DISTINCT ON (due.batch, game_id) due.batch, game_id, game_title
-        FROM (SELECT DISTINCT batch FROM batches) due
-        JOIN ({_GAME_VERSIONS}) versions ON coalesce(versions.batch <= due.batch, true)
-        ORDER BY versions.batch DESC
-    )
-    GROUP BY ALL
-) USING (batch, game_title)
-"""
 
-_LOADED_TABLES = f"""
+def _winners_with_games(versions: str) -> str:
+    return f"""
+    FROM ({_BEST_OF_BATCHES})
+    JOIN (
+        SELECT batch, game_title, min(game_id) AS game_id
+        FROM (
+            SELECT DISTINCT ON (due.batch, game_id) due.batch, game_id, game_title
+            FROM (SELECT DISTINCT batch FROM batches) due
+            JOIN ({versions}) versions ON coalesce(versions.batch <= due.batch, true)
+            ORDER BY versions.batch DESC
+        )
+        GROUP BY ALL
+    ) USING (batch, game_title)
+    """
+
+
+LOADED_TABLES = f"""
 loaded_games AS ({_GAMES_AFTER_BATCHES}),
 loaded_broadcasters AS ({BROADCASTERS_AFTER_BATCHES}),
 loaded_time AS ({MERGED_TIME}),
-loaded_streams AS ({_fact_after(_WINNERS_WITH_MERGED_GAMES)})
+loaded_streams AS ({_fact_after(_winners_with_games(_GAME_VERSIONS))})
 """
 
 _WIDE_STREAMS = """
@@ -174,11 +188,43 @@ LEFT JOIN loaded_games USING (game_id)
 LEFT JOIN loaded_time USING (time_id)
 """
 
-STAR_AFTER_ONE_LOAD = f"WITH {ONE_BATCH}, {_LOADED_TABLES} {_WIDE_STREAMS}"
+STAR_AFTER_ONE_LOAD = f"WITH {ONE_BATCH}, {LOADED_TABLES} {_WIDE_STREAMS}"
+
+STAR_AFTER_DAILY_LOADS = f"WITH {DAILY_BATCHES}, {LOADED_TABLES} {_WIDE_STREAMS}"
 
-STAR_AFTER_DAILY_LOADS = f"WITH {DAILY_BATCHES}, {_LOADED_TABLES} {_WIDE_STREAMS}"
+_HITS_IN_TURN = f"""
+SELECT game_title, hit.*, known_from
+FROM ({STAGED_TITLES})
+JOIN (
+    SELECT DISTINCT ON (search_key) *
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY search_key ORDER BY search_id) AS attempt
+        FROM ({FIRST_HITS})
+    )
+    WHERE outcome = 'hit'
+    ORDER BY attempt
+) hit USING (search_key)
+JOIN (
+    SELECT search_key, min(run_no) AS first_run
+    FROM stream_snapshots JOIN ({STAGED_TITLES}) USING (game_title) JOIN runs ON batch = batch_date
+    GROUP BY ALL
+) USING (search_key)
+JOIN (SELECT batch AS known_from, run_no FROM runs) ON run_no = first_run + attempt - 1
+"""
+
+FACT_AFTER_CUMULATIVE_LOADS = f"""
+WITH runs AS (
+    SELECT batch, row_number() OVER (ORDER BY batch) AS run_no
+    FROM (SELECT DISTINCT batch_date AS batch FROM stream_snapshots)
+),
+batches AS (FROM stream_snapshots JOIN runs ON batch_date <= batch),
+game_versions AS ({_game_versions(_HITS_IN_TURN, "known_from <= batch")})
+SELECT loaded.* EXCLUDE (inserted_on), game_title, inserted_on
+FROM ({_fact_after(_winners_with_games("FROM game_versions"), "kept.batch AS inserted_on")}) loaded
+LEFT JOIN (SELECT DISTINCT ON (game_id) * FROM game_versions ORDER BY batch DESC) USING (game_id)
+"""
 
-RECOVERY_COUNTS = f"WITH {ONE_BATCH}, {_LOADED_TABLES} " + " UNION ALL ".join(
+RECOVERY_COUNTS = f"WITH {ONE_BATCH}, {LOADED_TABLES} " + " UNION ALL ".join(
     f"""
     SELECT '{table.name}' AS table_name, old_rows AS rows_before, old_rows AS rows_at_stop,
         new_rows AS rows_after, new_rows - old_rows AS inserted, changed

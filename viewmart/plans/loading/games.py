@@ -10,13 +10,17 @@ from viewmart.operators.merge import upsert
 from viewmart.plans.staging.screening import WHOLE_STAGING
 from viewmart.plans.titles.catalog import current_entries
 from viewmart.plans.titles.searches import answered_titles, latest_answers, main_titles
-from viewmart.schemas import CATALOG, GAMES, SEARCHES, STAGING
+from viewmart.schemas import CATALOG, GAMES, SEARCHES, STAGING, Table
 from viewmart.session import run_together
 from viewmart.sources.scratch import temporary_table
 from viewmart.sources.tables import Source, read_table, read_tables, working_copy
 from viewmart.sources.warehouse import Draft
 
-SKIPPED_TITLES = "skipped_titles"
+SKIPPED_TITLES = Table(
+    "skipped_titles",
+    {"game_title": "string", "search_key": "string", "reason": "string", "snapshots": "bigint"},
+)
+SKIPPED_BY_LOAD = SKIPPED_TITLES.with_columns(load="string")
 REJECTED_ENTRIES = "rejected_catalog_entries"
 
 GAME_UPDATES = tuple(name for name in GAMES.columns if name not in GAMES.key)
@@ -28,28 +32,26 @@ def merge_games(draft: Draft, incoming: DataFrame) -> None:
     draft.merge(GAMES, incoming.select(*GAMES.columns), rule)
 
 
-def enrich_games(draft: Draft, snapshots: DataFrame, answers: DataFrame, load: str) -> None:
-    """Look up the staged titles among the answers and merge the games found."""
-    with temporary_table(answered_titles(snapshots, answers)) as answered:
-        merge_answered_games(draft, answered, load)
-
-
 def merge_answered_games(draft: Draft, answered: DataFrame, load: str) -> None:
     """Merge each game under its main title, and list the titles that found no game."""
-    skipped = answered.where("reason IS NOT NULL")
-    skipped = skipped.select("game_title", "search_key", "reason", "snapshots")
     run_together(
         draft.spark,
         lambda: merge_games(draft, main_titles(answered)),
-        lambda: draft.put(SKIPPED_TITLES, skipped, load),
+        lambda: list_skipped_titles(draft, answered, load),
     )
 
 
+def list_skipped_titles(draft: Draft, answered: DataFrame, load: str) -> None:
+    skipped = answered.where("reason IS NOT NULL").withColumn("load", F.lit(load))
+    draft.put(SKIPPED_BY_LOAD, skipped, load)
+
+
 def upsert_games(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Merge the first search hit of each staged title into the game dimension and return it."""
     snapshots, searches = read_tables(spark, source, STAGING, SEARCHES)
     draft = working_copy(spark, source, target, GAMES).draft()
-    enrich_games(draft, snapshots, latest_answers(searches), WHOLE_STAGING)
+    with temporary_table(answered_titles(snapshots, latest_answers(searches))) as answered:
+        merge_answered_games(draft, answered, WHOLE_STAGING)
     return draft.publish().read(GAMES)
 
 

@@ -1,23 +1,29 @@
-"""The whole load: dimensions, then the fact, then checks, then one publication of all four."""
+"""The whole load: dimensions, then the fact and the checks, then one publication of all four."""
 
 import logging
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.operators.constraints import ConstraintError, broken_rules
+from viewmart.operators.merge import fingerprint
 from viewmart.plans.loading.broadcasters import broadcaster_rows, merge_broadcasters
-from viewmart.plans.loading.games import enrich_games
-from viewmart.plans.loading.streams import changed_streams, fact_rows, merge_streams, with_aliases
-from viewmart.plans.loading.times import add_times
-from viewmart.plans.staging.deliveries import stage_deliveries
-from viewmart.plans.staging.files import delivery_name, stage_files
+from viewmart.plans.loading.games import (
+    SKIPPED_BY_LOAD,
+    list_skipped_titles,
+    merge_answered_games,
+    merge_games,
+)
+from viewmart.plans.loading.streams import best_snapshots, merge_streams, with_aliases, with_games
+from viewmart.plans.loading.times import add_times, start_times
+from viewmart.plans.marts.monthly import refresh_monthly_marts
+from viewmart.plans.staging.files import folder_runs, stage_files
 from viewmart.plans.staging.screening import WHOLE_STAGING
 from viewmart.plans.titles.fetching import fetch_missing_answers
-from viewmart.plans.titles.searches import answered_titles, latest_answers
+from viewmart.plans.titles.searches import answered_titles, latest_answers, main_titles
 from viewmart.schemas import (
     BROADCASTERS,
-    DIMENSIONS,
     GAMES,
     SEARCHES,
     SNAPSHOTS,
@@ -25,11 +31,12 @@ from viewmart.schemas import (
     STAR,
     STREAMS,
     TIME,
+    Table,
 )
 from viewmart.session import run_together
 from viewmart.sources.scratch import temporary_table
 from viewmart.sources.search_service import Search
-from viewmart.sources.tables import Source, is_release_of, read_table, read_tables, working_copy
+from viewmart.sources.tables import Source, read_tables, working_copy
 from viewmart.sources.warehouse import Draft, Release, Warehouse
 
 FINISHED_LOADS = "finished_loads"
@@ -44,28 +51,35 @@ def load_batch(
     load: str,
     keep_aliases: bool = False,
     before_fact: Callable[[Draft], None] | None = None,
+    before_publishing: Callable[[Draft], None] | None = None,
 ) -> Release:
     """Merge one batch into all four tables, with the ``latest_answers`` of the search service.
 
     A stream is loaded only under its game's stored title, or with ``keep_aliases`` under any title
     whose answer names a game.
 
-    Prepared dimensions are saved under ``load``, a name that must stand for these very rows. A load
-    that is started again after a failure then goes straight on to the fact. ``before_fact`` may
-    inspect the dimensions and raise to stop there.
+    Prepared dimensions are saved under a fingerprint of the snapshots and answers. A load that is
+    started again after a failure goes straight on to the fact if neither has changed, and else
+    starts afresh. The two hooks may inspect the draft, add to it, or raise to stop the load.
     """
-    draft = warehouse.saved_draft(load) or _prepare_dimensions(warehouse, snapshots, answers, load)
-    if before_fact:
-        before_fact(draft)
-    games = draft.read(GAMES)
-    if keep_aliases:
-        games = with_aliases(games, answered_titles(snapshots, answers))
-    merge_streams(draft, fact_rows(snapshots, games))
-    check_constraints(draft)
-    draft.notes[FINISHED_LOADS] = sorted({*draft.notes.get(FINISHED_LOADS, []), load})
-    release = draft.publish()
-    log.info("load %s published as release %d", load, release.number)
-    return release
+    with ExitStack() as scratch:
+        answered, best, *fingerprints = run_together(
+            warehouse.spark,
+            lambda: scratch.enter_context(temporary_table(answered_titles(snapshots, answers))),
+            lambda: scratch.enter_context(temporary_table(best_snapshots(snapshots))),
+            lambda: fingerprint(snapshots),
+            lambda: fingerprint(answers),
+        )
+        saved_as = " ".join([load, *fingerprints])
+        if not (draft := warehouse.saved_draft(saved_as)):
+            draft = _prepare_dimensions(warehouse, snapshots, answered, load)
+            draft.save(saved_as)
+        if before_fact:
+            before_fact(draft)
+        merge_checked_streams(draft, best, snapshots, answered, keep_aliases)
+    if before_publishing:
+        before_publishing(draft)
+    return publish_load(draft, load)
 
 
 def load_files(
@@ -76,19 +90,35 @@ def load_files(
     delivery: str | None = None,
     search: Search | None = None,
     keep_aliases: bool = False,
+    marts: bool = False,
 ) -> Release:
-    """Stage a folder of snapshot files and load it, with the warehouse's recorded search answers.
+    """Stage a folder's new files and load them, after any that a failed run on it left staged.
 
-    Given a ``search``, titles without an answer are looked up first. What was left out is in the
-    tables ``file_report``, ``bad_lines``, ``invalid_times`` and ``skipped_titles``.
+    Given a ``search``, titles without an answer are looked up first, as are those whose request
+    failed in this or any earlier load. Streams that were dropped for want of an answer are loaded
+    once it is there. With ``marts``, the two monthly marts are brought up to date in the same
+    release. What was left out is in the tables ``file_report``, ``bad_lines``, ``invalid_times``
+    and ``skipped_titles``.
     """
-    delivery = delivery or delivery_name(warehouse.spark, folder)
     stage_files(warehouse, folder, delimiter, header, delivery)
-    staged = warehouse.current().read(STAGED_LINES, [delivery])
+    staged = warehouse.current()
+    due = [delivery] if delivery else sorted({*folder_runs(staged, folder)} & {*backlog(staged)})
     if search:
-        fetch_missing_answers(warehouse, staged, search)
-    answers = latest_answers(warehouse.current().read(SEARCHES))
-    return load_batch(warehouse, staged, answers, delivery, keep_aliases)
+        new, skipped = staged.read(STAGED_LINES, due), staged.read(SKIPPED_BY_LOAD)
+        titles = new.select("game_title").union(skipped.select("game_title"))
+        fetch_missing_answers(warehouse, titles, search)
+
+    with temporary_table(latest_answers(warehouse.current().read(SEARCHES))) as answers:
+
+        def finish(draft: Draft) -> None:
+            _recover_dropped_streams(draft, answers, keep_aliases)
+            if marts:
+                refresh_monthly_marts(draft)
+
+        for name in due:
+            snapshots = staged.read(STAGED_LINES, [name])
+            load_batch(warehouse, snapshots, answers, name, keep_aliases, before_publishing=finish)
+    return warehouse.current()
 
 
 def backlog(release: Release) -> list[str]:
@@ -114,23 +144,44 @@ def load_backlog(
     return due
 
 
-def check_constraints(draft: Draft) -> None:
-    """Raise unless the dimensions and the streams that the draft changes keep their constraints.
-
-    A dangling key in a stream that was stored before is not this load's doing and passes.
-    """
-    before = draft.base()
-    changed = changed_streams(before, draft)
-    dimensions = {table: draft.read(table) for table in DIMENSIONS}
-
-    broken = broken_rules({**dimensions, STREAMS: changed})
-    if broken and all(finding["rule"] == "foreign_key" for finding in broken):
-        inserted = changed.join(before.read(STREAMS), "stream_id", "left_anti")
-        broken = broken_rules({**dimensions, STREAMS: inserted})
+def merge_checked_streams(
+    draft: Draft, best: DataFrame, snapshots: DataFrame, answered: DataFrame, keep_aliases: bool
+) -> None:
+    """Merge best snapshots into the fact, and raise unless the load keeps all constraints."""
+    games = draft.read(GAMES)
+    incoming = with_games(best, with_aliases(games, answered) if keep_aliases else games)
+    _, broken = run_together(
+        draft.spark,
+        lambda: merge_streams(draft, incoming),
+        lambda: broken_rules(rows_to_check(draft, incoming, snapshots, answered)),
+    )
     if broken:
         raise ConstraintError.about(broken)
 
 
+def rows_to_check(
+    release: Release, incoming: DataFrame, snapshots: DataFrame, answered: DataFrame
+) -> dict[Table, DataFrame]:
+    """The incoming streams and the dimension rows whose keys the load brings.
+
+    Other rows are not this load's doing, so the check costs what the delivery does.
+    """
+    checked = {STREAMS: incoming}
+    brought = {GAMES: answered, BROADCASTERS: snapshots, TIME: start_times(snapshots)}
+    for table, rows in brought.items():
+        keys = rows.select(*table.key).union(incoming.select(*table.key)).distinct()
+        checked[table] = release.read(table).join(keys, list(table.key), "left_semi")
+    return checked
+
+
+def publish_load(draft: Draft, load: str) -> Release:
+    """Publish a load's tables together with the note that it is finished."""
+    draft.notes[FINISHED_LOADS] = sorted({*draft.notes.get(FINISHED_LOADS, []), load})
+    release = draft.publish()
+    log.info("load %s published as release %d", load, release.number)
+    return release
+
+
 def wide_streams(release: Release) -> DataFrame:
     """Every fact row with its broadcaster's and game's attributes, its week and its weekday."""
     return (
@@ -151,32 +202,35 @@ def load_warehouse_increment(
     return wide_streams(load_batch(warehouse, snapshots, latest_answers(searches), WHOLE_STAGING))
 
 
-def load_daily_batches(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Stage and load the source's deliveries day by day; return the wide fact.
-
-    It stops halfway and carries on from the warehouse's own record, as a scheduled catch-up does.
-    """
-    warehouse = working_copy(spark, source, target, *STAR, SEARCHES)
-    if not is_release_of(source, warehouse):
-        stage_deliveries(warehouse, read_table(spark, source, SNAPSHOTS))
-    if waiting := backlog(warehouse.current()):
-        load_backlog(warehouse, until=waiting[(len(waiting) - 1) // 2])
-
-    reopened = Warehouse(spark, warehouse.folder.location)
-    load_backlog(reopened)
-    return wide_streams(reopened.current())
-
-
 def _prepare_dimensions(
-    warehouse: Warehouse, snapshots: DataFrame, answers: DataFrame, load: str
+    warehouse: Warehouse, snapshots: DataFrame, answered: DataFrame, load: str
 ) -> Draft:
     draft = warehouse.draft()
     run_together(
         warehouse.spark,
-        lambda: enrich_games(draft, snapshots, answers, load),
+        lambda: merge_answered_games(draft, answered, load),
         lambda: merge_broadcasters(draft, broadcaster_rows(snapshots)),
         lambda: add_times(draft, snapshots, load),
     )
-    draft.save(load)
     log.info("load %s has its dimensions prepared", load)
     return draft
+
+
+def _recover_dropped_streams(draft: Draft, answers: DataFrame, keep_aliases: bool) -> None:
+    """Go over the earlier deliveries again that skipped a title which now has a game.
+
+    They only add games and streams, so an old delivery never undoes a later one.
+    """
+    earlier = draft.parts_of(STAGED_LINES).keys() & draft.notes.get(FINISHED_LOADS, [])
+    if not earlier:
+        return
+    hits = answers.where("outcome = 'hit'")
+    healed = draft.read(SKIPPED_BY_LOAD, earlier).join(hits, "search_key", "left_semi")
+    for (load,) in sorted(healed.select("load").distinct().collect(), reverse=True):
+        snapshots = draft.read(STAGED_LINES, [load])
+        with temporary_table(answered_titles(snapshots, answers)) as answered:
+            found = main_titles(answered)
+            merge_games(draft, found.join(draft.read(GAMES), "game_id", "left_anti"))
+            list_skipped_titles(draft, answered, load)
+            dropped = best_snapshots(snapshots).join(draft.read(STREAMS), "stream_id", "left_anti")
+            merge_checked_streams(draft, dropped, snapshots, answered, keep_aliases)

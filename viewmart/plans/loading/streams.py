@@ -19,8 +19,10 @@ from viewmart.schemas import (
     SEARCHES,
     SNAPSHOTS,
     STAGING,
+    START_MONTH,
     STREAMS,
     VERSIONED_STREAMS,
+    Table,
 )
 from viewmart.session import run_together
 from viewmart.sources.scratch import temporary_table
@@ -29,6 +31,22 @@ from viewmart.sources.warehouse import Draft, Release
 
 STREAM_UPDATES = ("views",)
 
+BEST_SNAPSHOTS = Table(
+    "best_snapshots",
+    {
+        "stream_id": "bigint",
+        "broadcaster_id": "bigint",
+        "game_title": "string",
+        "time_id": "timestamp_ntz",
+        "views": "bigint",
+        "delay_setting": "int",
+        "playback_bitrate": "bigint",
+        "source_resolution": "string",
+    },
+    key=("stream_id",),
+    split_by=START_MONTH,
+)
+
 CATALOG_TITLES = "catalog_title_games"
 UNCATALOGUED_TITLES = "uncatalogued_titles"
 CATALOG_STREAMS = "catalog_streams"
@@ -60,6 +78,15 @@ def best_snapshots(snapshots: DataFrame, *apart_by: str) -> DataFrame:
     )
 
 
+def merge_best_snapshots(draft: Draft, snapshots: DataFrame, table: Table = BEST_SNAPSHOTS) -> None:
+    """Keep in a table each stream's best snapshot of all it has been given."""
+
+    def keep_better(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return first_per_key(stored.unionByName(arrived), ["stream_id"], best_first("time_id"))
+
+    draft.merge(table, best_snapshots(snapshots), keep_better)
+
+
 def games_by_title(games: DataFrame) -> DataFrame:
     """One game per title, the smallest id, so that a shared title cannot double a stream."""
     return games.where(has_title()).groupBy("game_title").agg(F.min("game_id").alias("game_id"))
@@ -79,7 +106,11 @@ def fact_rows(snapshots: DataFrame, games: DataFrame, *apart_by: str) -> DataFra
     The winner is chosen first. If its title has no game the stream is left out, even though a
     lesser snapshot's title may have one.
     """
-    best = best_snapshots(snapshots, *apart_by)
+    return with_games(best_snapshots(snapshots, *apart_by), games)
+
+
+def with_games(best: DataFrame, games: DataFrame) -> DataFrame:
+    """Exchange each snapshot's title for its game, leaving out those that have none."""
     return splittable_join(best, games_by_title(games), "game_title").drop("game_title")
 
 

@@ -12,14 +12,19 @@ from viewmart.sources.tables import Source, read_table, working_copy
 from viewmart.sources.warehouse import Draft
 
 
-def missing_times(snapshots: DataFrame, stored: DataFrame) -> DataFrame:
-    """The valid start times not stored yet, with their calendar fields.
+def start_times(snapshots: DataFrame) -> DataFrame:
+    """Each valid start time once, as ``time_id``.
 
     A moment has only one valid spelling, so texts are made distinct first and parsed once each.
     """
     texts = snapshots.select("stream_time").distinct()
-    moments = texts.select(computed_once(start_time()).alias("time_id")).dropna()
-    return moments.join(stored, "time_id", "left_anti").withColumns(calendar_fields("time_id"))
+    return texts.select(computed_once(start_time()).alias("time_id")).dropna()
+
+
+def missing_times(snapshots: DataFrame, stored: DataFrame) -> DataFrame:
+    """The valid start times not stored yet, with their calendar fields."""
+    missing = start_times(snapshots).join(stored, "time_id", "left_anti")
+    return missing.withColumns(calendar_fields("time_id"))
 
 
 def add_times(draft: Draft, snapshots: DataFrame, load: str) -> None:

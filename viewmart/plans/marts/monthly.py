@@ -1,18 +1,37 @@
-"""Monthly marts, rebuilt whole. Readers keep the earlier version until the new one is published."""
+"""Monthly marts for dashboards. Readers keep the earlier version until the new one is published.
+
+A mart is its figures per id and month, joined with the dimension. Keeping the figures as a table of
+their own lets a load recompute only the groups it touched, while changed titles, followers and
+statuses still reach every month.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmart.plans.reports.measures import dated, measures
-from viewmart.schemas import BROADCASTERS, GAMES, STREAMS, TIME
+from viewmart.plans.marts.refresh import GAME_TOTALS, group_figures, refresh_groups
+from viewmart.plans.reports.measures import dated
+from viewmart.schemas import BROADCASTERS, GAMES, STREAMS, TIME, Table
+from viewmart.session import run_together
 from viewmart.sources.scratch import materialize
 from viewmart.sources.tables import Source, read_tables, target_warehouse
+from viewmart.sources.warehouse import Draft, Release
 
 BROADCASTER_MONTH = "mart_broadcaster_month"
 GAME_MONTH = "mart_game_month"
 
-_MONTH = ["year", "month"]
-_VIEWS = ("total_views", "avg_views", "peak_views")
+_MONTH = {"year": "int", "month": "int"}
+_VIEWS = {"total_views": "bigint", "avg_views": "double", "peak_views": "bigint"}
+
+
+def _figures_table(dimension: Table, *counts: str) -> Table:
+    (key,) = dimension.key
+    columns = {key: dimension.columns[key]} | _MONTH | dict.fromkeys(counts, "bigint") | _VIEWS
+    name = f"{dimension.name}_by_month"
+    return Table(name, columns, (key, *_MONTH), split_by=GAME_TOTALS.split_by)
+
+
+_BROADCASTER_FIGURES = _figures_table(BROADCASTERS, "streams", "games", "active_days")
+_GAME_FIGURES = _figures_table(GAMES, "streams", "broadcasters")
 
 
 def mart_broadcaster_month(
@@ -20,33 +39,63 @@ def mart_broadcaster_month(
 ) -> DataFrame:
     """Store each broadcaster's activity and audience per month."""
     streams, broadcasters, time = read_tables(spark, source, STREAMS, BROADCASTERS, TIME)
-    attributes = ("broadcaster_name", "broadcaster_followers", "partner_status")
-    figures = ("streams", "games", "active_days", *_VIEWS)
-    mart = (
-        dated(streams, time)
-        .groupBy("broadcaster_id", *_MONTH)
-        .agg(*measures(*figures))
-        .join(broadcasters, "broadcaster_id")
-        .select("broadcaster_id", *_MONTH, *attributes, *figures)
-    )
+    figures = group_figures(dated(streams, time), _BROADCASTER_FIGURES)
+    mart = _broadcaster_mart(figures, broadcasters)
     return target_warehouse(spark, target).publish_table(BROADCASTER_MONTH, mart)
 
 
 def mart_game_month(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store each game's audience and share of all views per month."""
     streams, games, time = read_tables(spark, source, STREAMS, GAMES, TIME)
-    figures = ("streams", "broadcasters", *_VIEWS)
-    monthly = (
-        dated(streams, time)
-        .groupBy("game_id", *_MONTH)
-        .agg(*measures(*figures))
-        .join(games, "game_id")
-        .select("game_id", *_MONTH, "game_title", *figures)
+    figures = materialize(group_figures(dated(streams, time), _GAME_FIGURES), "game-months")
+    return target_warehouse(spark, target).publish_table(GAME_MONTH, _game_mart(figures, games))
+
+
+def refresh_monthly_marts(draft: Draft) -> None:
+    """Make both marts equal a rebuild from the draft's tables, to be published with them."""
+
+    def refresh_broadcasters() -> None:
+        refresh_groups(draft, _BROADCASTER_FIGURES)
+        mart = _broadcaster_mart(draft.read(_BROADCASTER_FIGURES), draft.read(BROADCASTERS))
+        draft.replace(BROADCASTER_MONTH, mart)
+
+    def refresh_games() -> None:
+        refresh_groups(draft, _GAME_FIGURES)
+        draft.replace(GAME_MONTH, _game_mart(draft.read(_GAME_FIGURES), draft.read(GAMES)))
+
+    run_together(draft.spark, refresh_broadcasters, refresh_games)
+
+
+def dashboard_rows(release: Release) -> DataFrame:
+    """Both marts as one table, with nulls where a ``mart`` has no such column."""
+    games = release.read(GAME_MONTH).selectExpr(
+        "*", "'game' AS mart", "game_id AS entity_id", "game_title AS entity_name"
+    )
+    broadcasters = release.read(BROADCASTER_MONTH).selectExpr(
+        "*",
+        "'broadcaster' AS mart",
+        "string(broadcaster_id) AS entity_id",
+        "broadcaster_name AS entity_name",
+    )
+    attributes = ("entity_name", "broadcaster_followers", "partner_status")
+    counts = ("streams", "broadcasters", "games", "active_days")
+    return games.unionByName(broadcasters, allowMissingColumns=True).select(
+        "mart", "entity_id", *_MONTH, *attributes, *counts, *_VIEWS, "view_share"
     )
-    monthly = materialize(monthly, "game-months")
+
+
+def _broadcaster_mart(figures: DataFrame, broadcasters: DataFrame) -> DataFrame:
+    key = _BROADCASTER_FIGURES.key
+    attributes = ("broadcaster_name", "broadcaster_followers", "partner_status")
+    named = figures.join(broadcasters, "broadcaster_id")
+    return named.select(*key, *attributes, *figures.drop(*key).columns)
+
+
+def _game_mart(figures: DataFrame, games: DataFrame) -> DataFrame:
+    key = _GAME_FIGURES.key
+    named = figures.join(games, "game_id").select(*key, "game_title", *figures.drop(*key).columns)
     # One row per calendar month, whatever the size of the data.
-    totals = F.broadcast(monthly.groupBy(*_MONTH).agg(F.sum("total_views").alias("month_views")))
-    mart = monthly.join(totals, _MONTH).selectExpr(
-        *monthly.columns, "try_divide(total_views, month_views) AS view_share"
+    totals = F.broadcast(named.groupBy(*_MONTH).agg(F.sum("total_views").alias("month_views")))
+    return named.join(totals, list(_MONTH)).selectExpr(
+        *named.columns, "try_divide(total_views, month_views) AS view_share"
     )
-    return target_warehouse(spark, target).publish_table(GAME_MONTH, mart)

@@ -1,8 +1,10 @@
-"""A monthly game mart that is kept up to date by recomputing only what loads have touched."""
+"""Monthly figures that are kept up to date by recomputing only what loads have touched."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewmart.operators.merge import compare_versions
+from viewmart.operators.skew import splittable_join
 from viewmart.plans.loading.backfills import publish_pending
 from viewmart.plans.loading.streams import changed_streams
 from viewmart.plans.reports.measures import dated, measures
@@ -25,39 +27,61 @@ GAME_TOTALS = Table(
     split_by="year * 100L + month",
 )
 
-_GROUP = list(GAME_TOTALS.key)
 
-# The note that names the release which the mart was last computed from.
-_BUILT_AT = "game_month_totals_release"
+def refresh_game_totals(warehouse: Warehouse, rebuild: bool = False) -> Release:
+    """Build the mart, or catch it up with all loads published since its last refresh."""
+    draft = warehouse.draft()
+    refresh_groups(draft, GAME_TOTALS, rebuild)
+    return draft.publish()
 
 
-def refresh_game_totals(warehouse: Warehouse, rebuild: bool = False) -> Release:
-    """Build the mart, or catch it up with all loads published since its last refresh.
+def refresh_groups(draft: Draft, table: Table, rebuild: bool = False) -> None:
+    """Bring a table of ``group_figures`` up to date with the draft's fact.
 
     Touched groups are recomputed rather than adjusted, since a correction can lower the peak. Ask
     for a ``rebuild`` if the fact was replaced rather than loaded.
     """
-    draft = warehouse.draft()
-    if rebuild or GAME_TOTALS.name not in draft.parts:
-        draft.replace(GAME_TOTALS, _totals(dated(draft.read(STREAMS), draft.read(TIME))))
+    built_at = f"{table.name}_release"
+    if rebuild or table.name not in draft.parts:
+        draft.replace(table, group_figures(dated(draft.read(STREAMS), draft.read(TIME)), table))
     else:
-        built_from = warehouse.release(draft.notes[_BUILT_AT])
-        with temporary_table(touched_groups(built_from, draft)) as touched:
-            _recompute(draft, touched)
-    draft.notes[_BUILT_AT] = draft.number - 1
-    return draft.publish()
+        built_from = draft.warehouse.release(draft.notes[built_at])
+        with temporary_table(touched_groups(built_from, draft, table)) as touched:
+
+            def replace_groups(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+                return stored.join(touched, list(table.key), "left_anti").unionByName(recomputed)
+
+            draft.merge(table, recomputed_groups(draft, touched, table), replace_groups)
+    draft.notes[built_at] = draft.number - 1
+
+
+def group_figures(dated_streams: DataFrame, table: Table) -> DataFrame:
+    """The measures that a table's columns name, per value of its key: an id, a year and a month."""
+    groups = dated_streams.where(F.isnotnull(table.key[0])).groupBy(*table.key)
+    return groups.agg(*measures(*(name for name in table.columns if name not in table.key)))
 
 
-def touched_groups(old: Release, new: Release) -> DataFrame:
-    """The game months with a stream that is new, has other views or only now finds its time."""
-    groups = dated(changed_streams(old, new), new.read(TIME)).select(*_GROUP)
+def touched_groups(old: Release, new: Release, table: Table = GAME_TOTALS) -> DataFrame:
+    """The groups with a stream that is new, has other views or only now finds its time."""
+    groups = dated(changed_streams(old, new), new.read(TIME)).select(*table.key)
     if new.parts_changed_since(old, TIME):
         new_times = new.read(TIME).join(old.read(TIME), "time_id", "left_anti")
         nearby = new.read(STREAMS, new.parts_holding(STREAMS, new_times))
-        groups = groups.union(dated(nearby, new_times).select(*_GROUP))
+        groups = groups.union(dated(nearby, new_times).select(*table.key))
     return groups.distinct()
 
 
+def recomputed_groups(release: Release, groups: DataFrame, table: Table = GAME_TOTALS) -> DataFrame:
+    """The figures of some groups. Only their months are read, and only their streams aggregated."""
+    months = groups.select("year", "month").distinct()
+    time = release.read(TIME).join(months, ["year", "month"], "left_semi")
+    streams = release.read(STREAMS, release.parts_holding(STREAMS, time))
+    of_their_ids = splittable_join(streams, groups, table.key[0], "left_semi")
+    members = dated(of_their_ids, time).withColumn("group", F.struct(*table.key))
+    wanted = groups.select(F.struct(*table.key).alias("group"))
+    return group_figures(splittable_join(members, wanted, "group", "left_semi"), table)
+
+
 def refresh_mart_incremental(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
@@ -66,21 +90,4 @@ def refresh_mart_incremental(
     before = refresh_game_totals(warehouse)
     publish_pending(warehouse, read_table(spark, source, PENDING))
     after = refresh_game_totals(warehouse)
-    return compare_versions(before.read(GAME_TOTALS), after.read(GAME_TOTALS), _GROUP)
-
-
-def _recompute(draft: Draft, groups: DataFrame) -> None:
-    """Replace some groups of the mart, reading only the parts of the fact that can hold any."""
-
-    def replace_groups(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
-        return stored.join(groups, _GROUP, "left_anti").unionByName(recomputed)
-
-    months = groups.select("year", "month").distinct()
-    time = draft.read(TIME).join(months, ["year", "month"], "left_semi")
-    streams = dated(draft.read(STREAMS, draft.parts_holding(STREAMS, time)), time)
-    draft.merge(GAME_TOTALS, _totals(streams).join(groups, _GROUP, "left_semi"), replace_groups)
-
-
-def _totals(dated_streams: DataFrame) -> DataFrame:
-    groups = dated_streams.where("game_id IS NOT NULL").groupBy(*_GROUP)
-    return groups.agg(*measures("streams", "total_views", "peak_views"))
+    return compare_versions(before.read(GAME_TOTALS), after.read(GAME_TOTALS), GAME_TOTALS.key)

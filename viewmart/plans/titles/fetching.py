@@ -18,15 +18,16 @@ def fetch_missing_answers(
     snapshots: DataFrame,
     search: Search,
     connections: int = 4,
-    retry_failed: bool = False,
+    retry_failed: bool = True,
     requests_per_task: int = 5000,
 ) -> DataFrame:
     """Ask about each staged title without a recorded answer and store the responses.
 
     Spellings that share a search key cost one request. A failed request is recorded like any other
-    and only skips its title; ``retry_failed`` asks about such keys again. Responses are published
-    about every ``requests_per_task`` per connection, so a lost executor or a restart repeats no
-    more than those. Returns the titles asked about, with the outcome and the game found.
+    and only skips its title. It is no answer, so the next run asks again unless ``retry_failed`` is
+    off. Responses are published about every ``requests_per_task`` per connection, so a lost
+    executor or a restart repeats no more than those. Returns the titles asked about, with the
+    outcome and the game found.
     """
     before = warehouse.release(warehouse.latest())
     settled = before.read(SEARCHES)

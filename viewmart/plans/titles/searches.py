@@ -46,13 +46,17 @@ def latest_answers(searches: DataFrame) -> DataFrame:
 
 
 def answered_titles(snapshots: DataFrame, answers: DataFrame, *measures: Column) -> DataFrame:
-    """The ``staged_titles`` with their answer's game, or with the ``reason`` why they have none."""
+    """The ``staged_titles`` together ``with_answers``."""
+    return with_answers(staged_titles(snapshots, *measures), answers)
+
+
+def with_answers(titles: DataFrame, answers: DataFrame) -> DataFrame:
+    """Titles with their answer's game, or with the ``reason`` why they have none."""
     reason = (
         F.when(F.isnull("outcome"), "not_searched")
         .when(F.col("outcome") == "http_error", "request_failed")
         .when(F.col("outcome") != "hit", "no_hit")
     )
-    titles = staged_titles(snapshots, *measures)
     return splittable_join(titles, answers, "search_key", "left").withColumn("reason", reason)
 
 

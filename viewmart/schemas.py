@@ -15,7 +15,7 @@ class Table:
         key: the primary key.
         not_null: columns besides the key that must be filled.
         parents: tables it points to, through columns named like their keys.
-        split_by: SQL expression naming the part a row is stored in once the table is large.
+        split_by: SQL expression naming the part that a row is stored in.
         export_name: its name in a plain folder of Parquet tables.
     """
 
@@ -122,10 +122,10 @@ STAR = (*DIMENSIONS, STREAMS)
 
 # The same tables with the columns that say where a row came from.
 SNAPSHOTS = STAGING.with_columns(captured_at="timestamp_ntz", batch_date="date")
-STAGED_LINES = SNAPSHOTS.with_columns(file_name="string")
+STAGED_LINES = SNAPSHOTS.with_columns(file_name="string", delivery="string")
 DATED_BROADCASTERS = BROADCASTERS.with_columns(last_load_date="date")
 DATED_STREAMS = STREAMS.with_columns(last_load_date="date")
-VERSIONED_STREAMS = DATED_STREAMS.with_columns(version="int")
+VERSIONED_STREAMS = DATED_STREAMS.with_columns(version="int", inserted_on="date")
 
 PENDING = Table(
     "pending_streams",

@@ -33,15 +33,9 @@ class Folder:
         found = self._fs.globStatus(self._new_path(f"{escape_glob(self.location)}/{pattern}"))
         return sorted(status.getPath().getName() for status in found or [])
 
-    def is_file(self, relative: str) -> bool:
-        return self._fs.getFileStatus(self._at(relative)).isFile()
-
-    def uri(self, relative: str) -> str:
-        return self._at(relative).toUri().toString()
-
-    def size(self, relative: str = "") -> int:
-        """Bytes held by a file, or by all files below a folder."""
-        return self._fs.getContentSummary(self._at(relative)).getLength()
+    def uri(self, relative: str = "") -> str:
+        """The address under which Arrow's file systems find a path. They know S3 by one name."""
+        return re.sub("^s3[an]:", "s3:", self._at(relative).toUri().toString())
 
     def read_text(self, relative: str) -> str:
         stream = self._fs.open(self._at(relative))

@@ -38,6 +38,15 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(rows, f"{path}/rows")
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Share rows within a ``with`` block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

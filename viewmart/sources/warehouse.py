@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from viewmart.schemas import Table
 from viewmart.session import run_together
 from viewmart.sources.filesystem import Folder, escape_glob
-from viewmart.sources.scratch import temporary_table
+from viewmart.sources.scratch import cached
 
+# The one part of a table that declares no ``split_by``, or whose files are still kept elsewhere.
 UNSPLIT = "all"
-SPLIT_BYTES = 1 << 30
 
 # Appending to a part of this many folders rewrites them as one, which keeps reads quick to plan.
 MAX_FOLDERS = 32
@@ -41,16 +41,11 @@ class PublishConflict(RuntimeError):
 
 
 class Warehouse:
-    """The warehouse at a location.
+    """The warehouse at a location."""
 
-    A table that declares ``split_by`` is stored in parts once it holds ``split_bytes``. Below
-    that size it is cheaper to rewrite the table than to find the parts a merge touches.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, split_bytes: int = SPLIT_BYTES):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
-        self.split_bytes = split_bytes
 
     def latest(self) -> int:
         """The number of the newest release, 0 if there is none.
@@ -238,10 +233,10 @@ class Draft(Release):
         Of a split table, only the parts that hold or receive an incoming key are rewritten. The
         search for them skips the row groups that lie outside the range of the incoming keys.
         """
-        if not self.is_split(table):
-            self.replace(table, combine(self.read(table), incoming))
-            return
-        with temporary_table(incoming) as arrived:
+        with cached(incoming) as arrived:
+            if not self.is_split(table):
+                self.replace(table, combine(self.read(table), arrived))
+                return
             leading = F.col(table.key[0])
             in_range = leading.between(*arrived.agg(F.min(leading), F.max(leading)).first())
             matched = self.read(table).where(in_range).join(arrived, list(table.key), "left_semi")
@@ -288,14 +283,8 @@ class Draft(Release):
             if len(folders) >= MAX_FOLDERS or not all(map(_is_own, folders)):
                 self.put(table, self.read(table, [part]), part)
 
-    def _should_split(self, table: Table) -> bool:
-        if table.split_by is None:
-            return False
-        sizes = (Folder(self.spark, path).size() for path in self.paths(table))
-        return self.is_split(table) or sum(sizes) >= self.warehouse.split_bytes
-
     def _write_as_declared(self, table: Table, rows: DataFrame) -> Parts:
-        if not self._should_split(table):
+        if table.split_by is None:
             return {UNSPLIT: [self._write(table, rows)]}
         # Rebalancing gathers each part into few files, yet spreads a huge one over many tasks.
         by_part = rows.withColumn(_PART, F.expr(table.split_by)).hint("rebalance", _PART)

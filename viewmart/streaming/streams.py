@@ -5,37 +5,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewmart.functions.snapshots import delivery_date
 from viewmart.operators.merge import fold_loads
-from viewmart.operators.ranking import first_per_key
 from viewmart.plans.loading.streams import (
+    BEST_SNAPSHOTS,
     FACT_FIELDS,
     STREAM_UPDATES,
-    best_first,
-    best_snapshots,
     fact_rows,
+    merge_best_snapshots,
     merge_streams,
 )
-from viewmart.schemas import GAMES, START_MONTH, STREAMS, Table
+from viewmart.schemas import GAMES, STREAMS
 from viewmart.sources.tables import Source, target_warehouse, working_copy
 from viewmart.sources.warehouse import Draft, Warehouse
 from viewmart.streaming.replay import replay_deliveries
 from viewmart.streaming.runner import start_job
 
-BEST_SNAPSHOTS = Table(
-    "best_snapshots",
-    {
-        "stream_id": "bigint",
-        "broadcaster_id": "bigint",
-        "game_title": "string",
-        "time_id": "timestamp_ntz",
-        "views": "bigint",
-        "delay_setting": "int",
-        "playback_bitrate": "bigint",
-        "source_resolution": "string",
-    },
-    key=("stream_id",),
-    split_by=START_MONTH,
-)
-
 
 def start_stream_upserts(
     snapshots: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -59,11 +42,8 @@ def start_best_snapshots(
 ) -> StreamingQuery:
     """Keep each stream's best snapshot of all received, whatever order they come in."""
 
-    def keep_better(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return first_per_key(stored.unionByName(arrived), ["stream_id"], best_first("time_id"))
-
     def merge(draft: Draft, arrived: DataFrame, _batch: str) -> None:
-        draft.merge(BEST_SNAPSHOTS, best_snapshots(arrived), keep_better)
+        merge_best_snapshots(draft, arrived)
 
     return start_job(snapshots.select(*FACT_FIELDS), warehouse, BEST_SNAPSHOTS.name, merge, every)
 
