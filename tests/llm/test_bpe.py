@@ -85,7 +85,7 @@ def test_decoding_of_broken_characters_and_unknown_ids(table, tokenizer, library
     lists = [[*halves, 64], [64, 99_999, 50_256], None, [None, -1, 65]]
     rows = table(enumerate(lists), "id int, ids array<int>")
     decoded = [text for _, text in sorted_rows(rows.select("id", tokenizer.decode(F.col("ids"))))]
-    assert decoded == [*(library.decode(ids, skip_special_tokens=False) for ids in lists[:2]), "", "b"]
+    assert decoded == [*library.decode_batch(lists[:2], skip_special_tokens=False), "", "b"]
 
 
 def test_other_kinds_of_vocabulary_are_refused(tmp_path):

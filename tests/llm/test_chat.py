@@ -73,8 +73,8 @@ def test_windows_equal_a_greedy_scan(table):
         for turn in range(1 + conv_id * conv_id // 20)
     ]
     turns = table(rows, TURNS)
-    windows = format_windows(turns, budget, F.length)
-    parsed = windows.select("conv_id", "section", "window", "n_repeated", parse_turns(F.col("text")))
+    windows = format_windows(turns, budget, F.length).withColumn("said", parse_turns(F.col("text")))
+    parsed = windows.select("conv_id", "section", "window", "n_repeated", "said")
     found = [(conv_id, said[:n], said[n:]) for conv_id, _, _, n, said in sorted_rows(parsed)]
     assert found == [
         (conv_id, *window)
@@ -97,7 +97,7 @@ def test_control_strings_come_back_unchanged(table):
 
 def test_odd_rows(table):
     rows = [(1, 0, "system", "s"), (1, 0, "system", "s"), (1, 1, None, "no role")]
-    rows += [(1, 2, "assistant", None), (1, None, "assistant", "no turn"), (1, 2, "assistant", "tie")]
+    rows += [(1, 2, "assistant", None), (1, None, "assistant", "last"), (1, 2, "assistant", "tie")]
     rows += [(None, 0, "user", "no id"), (None, 1, "assistant", ""), (2, 255, "system", "late")]
     rows += [(2, 256, "assistant", "long " * 200_000), (2, 10**15, "assistant", "far")]
     rows += [(3, -257, "user", "a"), (3, -1, "assistant", "b"), (3, 0, "assistant", "c")]

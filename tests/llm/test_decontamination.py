@@ -85,11 +85,13 @@ def test_odd_rows(documents, table):
 
 def test_empty_tables(documents, table):
     assert findings(find_contamination(documents([]), table([(1, TEN)], ITEMS))) == []
-    assert findings(find_contamination(documents([(1, TEN)]), table([], ITEMS))) == [(1, 10, [], [])]
+    unopposed = find_contamination(documents([(1, TEN)]), table([], ITEMS))
+    assert findings(unopposed) == [(1, 10, [], [])]
 
 
 def test_report_on_the_sample_corpus(spark):
-    docs, items = sample_rows("documents", "doc_id", "text"), sample_rows("benchmark", "item_id", "text")
+    docs = sample_rows("documents", "doc_id", "text")
+    items = sample_rows("benchmark", "item_id", "text")
     expected = [
         (doc_id, words, len(hit), len(ids), sha256(",".join(sorted(map(str, ids)))), bool(hit))
         for doc_id, words, hit, ids in brute_force(docs, items)

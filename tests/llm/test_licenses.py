@@ -84,7 +84,8 @@ def test_report_on_the_sample_corpus(spark):
         "GPL-3.0-only": "licensed under the gnu general public license version 3",
         "MIT": "released under the mit license",
     }
-    report = dict(document_licenses(spark, sample_folder(SCALE)).select("doc_id", "licenses").collect())
+    scanned = document_licenses(spark, sample_folder(SCALE))
+    report = dict(scanned.select("doc_id", "licenses").collect())
     for doc_id, text in sample_rows("documents", "doc_id", "text"):
         words = re.sub(r"\W+", " ", text.lower())
         reserved = "All-Rights-Reserved" * ("all rights reserved" in words)

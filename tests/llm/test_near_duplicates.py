@@ -14,7 +14,8 @@ from viewmart.llm.reports import near_duplicate_groups
 
 def shingles(text):
     words = (text or "").encode().lower().split()
-    return {b" ".join(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
+    count = max(len(words) - 4, bool(words))
+    return {b" ".join(words[start : start + 5]) for start in range(count)}
 
 
 def brute_force(docs):
@@ -44,7 +45,7 @@ def test_groups_around_the_threshold_equal_brute_force(documents, monkeypatch):
 
     chain = [numbered(shift, shift + 60, "c") for shift in range(0, 200, 7)]
     family = [edited(numbered(0, 80, "f"), chance.randrange(2, 4)) for _ in range(120)]
-    boilerplate = [numbered(0, 50, "b") + " " + numbered(0, 5 + n % 9, f"own{n}-") for n in range(60)]
+    boilerplate = [numbered(0, 50) + numbered(0, 5 + n % 9, f" own{n}-") for n in range(60)]
     texts = chain + family + boilerplate + family[:5]
     docs = list(zip(chance.sample(range(-1000, 1000), len(texts)), texts))
     assert sorted_rows(group_near_duplicates(documents(docs))) == brute_force(docs)

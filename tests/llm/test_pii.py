@@ -51,7 +51,8 @@ def test_base_spans_equal_the_plain_patterns(documents):
     texts = ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(4_000)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "0000000000000000000001.2.3.4"]
     rows = documents(enumerate(texts))
-    found = dict(rows.select("doc_id", personal_spans(F.col("text"), SpanClassifier.fit(rows))).collect())
+    spans = personal_spans(F.col("text"), SpanClassifier.fit(rows))
+    found = dict(rows.select("doc_id", spans).collect())
     assert {kind for text in texts for kind, *_ in base_spans(text)} == set(BASE)
     for doc_id, text in enumerate(texts):
         assert [span[:3] for span in found[doc_id] if span.base] == base_spans(text), text

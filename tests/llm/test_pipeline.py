@@ -1,4 +1,5 @@
 import os
+import re
 
 import pytest
 import tokenizers
@@ -46,7 +47,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, table, corpus, tmp_p
     assert kept["near_duplicates"] == [None, 1, 3, 4, 5, 6, 40]
     assert kept["decontamination"] == kept["pii"] == kept["bpe"] == [None, 1, 4, 5, 6, 40]
 
-    library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
+    library = tokenizers.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_FILE}")
     assert library.decode(docs.where("doc_id = 6").first().token_ids) == "write to [EMAIL] today"
     assert all(row.round_trips for row in docs.collect())
 
@@ -59,10 +60,6 @@ def test_sql_only_operators_run_no_python_on_executors(spark, capsys):
     folder = sample_folder("sf0.001")
     reports.personal_data(spark, folder).explain()
     reports.document_licenses(spark, folder).explain()
-    assert not {"Python", "Arrow", "Exchange"} & words_in(capsys.readouterr().out)
+    assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)
     reports.chat_digests(read_corpus_table(spark, folder, "conversations")).explain()
-    assert not {"Python", "Arrow"} & words_in(capsys.readouterr().out)
-
-
-def words_in(plan):
-    return {word for word in ("Python", "Arrow", "Exchange") if word in plan}
+    assert not re.search("Python|Arrow", capsys.readouterr().out)

@@ -81,7 +81,7 @@ def test_a_repeat_needs_the_full_length_within_one_document(documents):
 
 
 def test_a_short_period_repeats_within_one_run(documents):
-    docs = [(period, (sha256(str(period))[:period] * 99)[: 100 + period]) for period in range(2, 65)]
+    docs = [(size, (sha256(str(size))[:size] * 99)[: 100 + size]) for size in range(2, 65)]
     assert sorted_rows(remove_repeats(documents(docs))) == list(brute_force(docs, 100))
 
 

@@ -47,7 +47,7 @@ def model(documents, table):
 def test_automaton_finds_the_nearest_term_as_brute_force_does():
     terms = ["abé", "abab", "ababa", "bbéab", "aabbaabbé", "aabbaabbéa"]
     words = ["".join(word) for size in range(7) for word in itertools.product("abéx", repeat=size)]
-    words += ["".join(word) for size in range(7, 12) for word in itertools.product("ab", repeat=size)]
+    words += ["".join(word) for n in range(7, 12) for word in itertools.product("ab", repeat=n)]
     lexicon = FuzzyLexicon(terms)
     for word, term, edits in zip(words, *lexicon.match(Texts.of(pa.array(words)))):
         distances = [(edit_distance(word, wanted), number) for number, wanted in enumerate(terms)]
@@ -104,6 +104,7 @@ def test_held_out_labels_are_predicted_but_never_seen(spark, tmp_path):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     truth = dict(sample_rows("labels", "doc_id", "toxic"))
-    judged = [(truth[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in truth]
+    held_out = [row for row in rows if row.held_out and row.doc_id in truth]
+    judged = [(truth[row.doc_id], row.predicted) for row in held_out]
     assert sum(label == guess for label, guess in judged) >= 0.93 * len(judged)
     assert judged.count((1, 1)) >= 2 * judged.count((1, 0))

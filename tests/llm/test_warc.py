@@ -79,9 +79,11 @@ def test_bad_records_become_rows_with_an_error(spark, tmp_path):
 
 def test_round_trip_of_odd_rows(spark, table, tmp_path):
     # The address and the payload that imitate WARC headers are made up for the test.
-    forged, enough, short = "\r\n\r\nWARC/1.1\r\nWARC-Type: revisit\r\n" * 60_000, "é" * 50, "x" * 99
-    pages = [(5, "http://a.test/", enough), (3, None, enough), (3, None, enough), (None, "", enough)]
-    pages += [(6, forged[:40], forged), (7, "u", short), (8, "u", short), (9, "u", None), (10, "u", "")]
+    forged = "\r\n\r\nWARC/1.1\r\nWARC-Type: revisit\r\n" * 60_000
+    enough, short = "é" * 50, "x" * 99
+    pages = [(5, "u", enough), (3, None, enough), (3, None, enough), (None, "", enough)]
+    pages += [(6, forged[:40], forged), (7, "u", short), (8, "u", short)]
+    pages += [(9, "u", None), (10, "u", "")]
     folder = str(tmp_path / "archives 1%")
     write_archives(table(pages, PAGES).selectExpr("*", "0 AS digest", "0 AS payload"), folder)
     read = resolve_revisits(read_archives(spark, folder)).drop("url")

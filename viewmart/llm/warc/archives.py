@@ -48,10 +48,11 @@ def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 1 <<
     check, or exceeds ``max_record_bytes``, gives a row with an ``error`` instead, and reading goes
     on. Both tell the ``path``, ``offset`` and compressed ``length``. An empty file has no rows.
     """
+    scheme = Folder(spark, folder).uri().partition(":")[0]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
-            store, location = FileSystem.from_uri(path)
+            store, location = FileSystem.from_uri(f"{scheme}:{path.partition(':')[2]}")
             with store.open_input_stream(location, compression=None) as stream:
                 rows, size = [], 0
                 for frame in read_frames(stream, max_record_bytes):
@@ -84,7 +85,7 @@ def write_archives(
     if target.exists():
         raise FileExistsError(target.location)
     target.make()
-    address = target.uri("")
+    address = target.uri()
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
