@@ -34,10 +34,12 @@ def remove_repeats(documents: DataFrame, length: int = 100, hot_runs: int = 8192
     """
     if length < 8:
         raise ValueError("length must be at least 8 bytes")
-    rows = documents.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS text")
+    rows = documents.selectExpr("doc_id", "binary(coalesce(text, '')) AS text")
     named = rows.where("doc_id IS NOT NULL")
-    marked = named.join(materialize(_set_aside(named), "copies"), "doc_id", "left")
-    originals = marked.where("is_copy IS NULL").select("doc_id", "text")
+    # Every later step reads this one shuffle of the texts.
+    by_id = named.repartition("doc_id")
+    marked = by_id.join(materialize(_set_aside(named), "copies"), "doc_id", "left")
+    originals = marked.where("is_copy IS NULL").selectExpr("bigint(doc_id) AS doc_id", "text")
 
     covered = span(F.col("start"), F.col("start") + F.col("windows") + (length - 1))
     repeats = _repeated_runs(originals, length, hot_runs)
