@@ -62,6 +62,7 @@ def test_typed_deliveries_are_loaded_streamed_and_summed_up(store, inbox, run):
 
     run("stream", "game_hours", inbox)
     assert "|40" in run("sql", "SELECT peak_views FROM game_hours")
+    run("refresh", "--rebuild")
     assert "/data/game_month_totals/" in run("expired", "--keep", 1)
 
 

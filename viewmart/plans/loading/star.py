@@ -106,7 +106,7 @@ def load_files(
     if search:
         new, skipped = staged.read(STAGED_LINES, due), staged.read(SKIPPED_BY_LOAD)
         titles = new.select("game_title").union(skipped.select("game_title"))
-        fetch_missing_answers(warehouse, titles, search)
+        fetch_missing_answers(warehouse, titles, search, retry_failed=True)
 
     with temporary_table(latest_answers(warehouse.current().read(SEARCHES))) as answers:
 
