@@ -75,6 +75,8 @@ def test_bad_records_become_rows_with_an_error(spark, tmp_path):
     (tmp_path / "empty.warc.zst").touch()
     rows = read_archives(spark, str(tmp_path)).select("offset", "payload", "error")
     assert sorted_rows(rows) == [(0, b"body", None), (len(good), None, "no WARC header")]
+    with pytest.raises(Exception, match="no WARC header"):
+        resolve_revisits(read_archives(spark, str(tmp_path)))
 
 
 def test_round_trip_of_odd_rows(spark, table, tmp_path):

@@ -1,7 +1,7 @@
 """From the labelers' votes to a span classifier, without any labelled span.
 
 One pass over the corpus counts the candidates by their votes and features. Both are discrete, so
-that table has a bounded size however large the corpus is, and it is all that training needs.
+that table has at most 40,960 rows however large the corpus is, and it is all that training needs.
 Expectation-maximisation (Dawid and Skene, 1979) estimates how reliable each labeler is and gives
 each row a probability. A logistic classifier is then fitted to these probabilities.
 """

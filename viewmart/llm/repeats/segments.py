@@ -31,6 +31,8 @@ SEGMENTS = f"{RUNS}, bytes binary"
 
 # Periodic text keeps one anchor for ever; such a run is cut into pieces of this many windows.
 _LONGEST_RUN = 256
+# Segments overlap, so those of a very long document are cut out a few at a time.
+_RUNS_PER_STEP = 1 << 13
 # Hashing goes over its arrays many times, and is fastest while they fit the processor's cache.
 _HASHED_BYTES = 1 << 15
 
@@ -71,14 +73,17 @@ def cut_segments(block: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]
     runs = pa.RecordBatch.from_struct_array(block["runs"].flatten())
     row = np.repeat(np.arange(len(block)), pc.list_value_length(block["runs"]))
     starts = texts.offsets[row] + runs["start"].to_numpy()
-    content = texts.cut(starts, starts + runs["windows"].to_numpy() + length - 1)
-    segments = runs.drop_columns("hot").append_column("bytes", content.to_arrow())
-    yield segments.filter(pc.invert(runs["hot"]))
-
-    hot, repeated = _sort_windows(segments.filter(runs["hot"]), length)
-    repeats = _flagged_runs(hot, repeated)
-    yield repeats.append_column("bytes", pa.nulls(len(repeats), pa.binary()))
-    yield from _single_windows(hot, ~repeated, length)
+    ends = starts + runs["windows"].to_numpy() + length - 1
+    for first in range(0, len(runs), _RUNS_PER_STEP):
+        part = slice(first, first + _RUNS_PER_STEP)
+        content, is_hot = texts.cut(starts[part], ends[part]), runs["hot"][part]
+        segments = runs[part].drop_columns("hot").append_column("bytes", content.to_arrow())
+        yield segments.filter(pc.invert(is_hot))
+
+        hot, repeated = _sort_windows(segments.filter(is_hot), length)
+        repeats = _flagged_runs(hot, repeated)
+        yield repeats.append_column("bytes", pa.nulls(len(repeats), pa.binary()))
+        yield from _single_windows(hot, ~repeated, length)
 
 
 def find_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:

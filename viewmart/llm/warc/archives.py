@@ -114,8 +114,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     Returns ``page_id``, ``url``, ``record_type``, ``payload_bytes``, ``payload_digest`` and, for a
     revisit, the page id that it ``refers_to``. If its response is missing, the last three are null.
+    A row with an ``error`` fails the job, so filter those out first if damage is to be tolerated.
     """
-    header = F.col("headers")
+    complaint = F.raise_error(F.concat_ws(" ", "path", "offset", "error"))
+    header = F.when(F.isnull("error"), F.col("headers")).otherwise(complaint)
     described = records.where(header["warc-type"].isin("response", "revisit")).select(
         header[PAGE_ID_FIELD.lower()].try_cast("long").alias("page_id"),
         header["warc-target-uri"].alias("url"),
