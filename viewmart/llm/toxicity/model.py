@@ -51,9 +51,8 @@ class ToxicityModel(NamedTuple):
             .orderBy(F.xxhash64("doc_id"))
             .limit(max_examples)
         )
-        labelled = documents.selectExpr("bigint(doc_id) AS doc_id", "text").join(
-            F.broadcast(sample), "doc_id"
-        )
+        texts = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
+        labelled = texts.join(F.broadcast(sample), "doc_id")
         once = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
         examples = materialize(once, "examples")
         lexicon = learn_lexicon(examples, max_terms, max_ordinary)
