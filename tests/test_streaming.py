@@ -70,6 +70,20 @@ def test_awkward_files_arrive_like_any_other_and_are_remembered_in_a_table(wareh
     assert all(isinstance(note, int) for note in second.notes.values())
 
 
+def test_a_run_after_a_crash_also_takes_the_files_that_came_since(warehouse, inbox, monkeypatch):
+    def publish_then_crash(draft, publish=Draft.publish):
+        publish(draft)
+        raise OSError("made-up outage")
+
+    warehouse.draft().publish()
+    (inbox / "a.txt").write_text(line(1))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Draft, "publish", publish_then_crash)
+        ingest_new_files(warehouse, str(inbox))
+    (inbox / "b.txt").write_text(line(2))
+    assert staged_ids(ingest_new_files(warehouse, str(inbox))) == [1, 2]
+
+
 def test_a_watcher_keeps_staging_and_starts_over_after_a_reset(warehouse, inbox):
     (inbox / "a.txt").write_text(line(1))
     watcher = watch_folder(warehouse, str(inbox), every="100 milliseconds")

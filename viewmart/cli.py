@@ -26,7 +26,7 @@ from viewmart.sources.search_service import ask_service, http_search
 from viewmart.sources.warehouse import Warehouse
 from viewmart.streaming.catalog import start_catalog_refresh
 from viewmart.streaming.dimensions import start_broadcaster_upserts, start_time_appends
-from viewmart.streaming.files import watch_folder
+from viewmart.streaming.files import ingest_new_files, watch_folder
 from viewmart.streaming.hourly_mart import start_game_hour_mart
 from viewmart.streaming.replay import arrivals
 from viewmart.streaming.streams import start_best_snapshots, start_stream_upserts
@@ -95,7 +95,10 @@ def _stage(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Stage the files of a folder that no earlier run has seen."""
     arguments = (warehouse, options.folder, options.delimiter, options.header)
-    watch_folder(*arguments, options.every).awaitTermination()
+    if options.every:
+        watch_folder(*arguments, options.every).awaitTermination()
+    else:
+        ingest_new_files(*arguments)
 
 
 def _catch_up(warehouse: Warehouse, options: argparse.Namespace) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.dates import parse_date
 from viewmart.operators.ordered import with_positions
+from viewmart.operators.skew import splittable_join
 from viewmart.plans.loading.broadcasters import (
     best_broadcaster_snapshots,
     broadcaster_rows,
@@ -37,7 +38,7 @@ from viewmart.schemas import (
     Table,
 )
 from viewmart.session import run_together
-from viewmart.sources.scratch import materialize, temporary_table
+from viewmart.sources.scratch import cached, materialize, temporary_table
 from viewmart.sources.tables import Source, is_release_of, read_table, working_copy
 from viewmart.sources.warehouse import Draft, Warehouse
 
@@ -111,15 +112,15 @@ def _load_delivery(draft: Draft, delivery: str, service: Service) -> None:
         lambda: add_times(draft, snapshots, delivery),
         lambda: merge_best_snapshots(draft, snapshots, _STREAMS),
     )
-    best = draft.read(_STREAMS)
     delivered = snapshots.select("stream_id").distinct()
-    new_titles = draft.read(GAMES).join(games_before, "game_title", "left_anti")
-    revived = best.join(new_titles, "game_title", "left_semi")
-    due = best.join(delivered, "stream_id", "left_semi").unionByName(
-        revived.join(delivered, "stream_id", "left_anti")
-    )
-    with temporary_table(due.withColumn("inserted_on", parse_date(F.lit(delivery)))) as dated:
-        merge_checked_streams(draft, dated, snapshots, new_titles, keep_aliases=False)
+    rewritten = draft.read(_STREAMS, draft.parts_changed_since(draft.base(), _STREAMS))
+    with temporary_table(draft.read(GAMES).join(games_before, "game_title", "left_anti")) as new:
+        revived = splittable_join(draft.read(_STREAMS), new, "game_title", "left_semi")
+        due = rewritten.join(delivered, "stream_id", "left_semi").unionByName(
+            revived.join(delivered, "stream_id", "left_anti")
+        )
+        with cached(due.withColumn("inserted_on", parse_date(F.lit(delivery)))) as dated:
+            merge_checked_streams(draft, dated, snapshots, new, keep_aliases=False)
 
 
 def _update_games(draft: Draft, snapshots: DataFrame, delivery: str, service: Service) -> None:
