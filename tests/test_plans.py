@@ -10,8 +10,8 @@ from tests.rows import snapshot, stream
 from tests.support import sample_folder
 from viewmart.operators.merge import upsert
 from viewmart.operators.skew import splittable_join
+from viewmart.plans.loading.batches import rows_to_check
 from viewmart.plans.loading.broadcasters import latest_broadcasters
-from viewmart.plans.loading.star import rows_to_check
 from viewmart.plans.loading.streams import best_stream_snapshot
 from viewmart.plans.marts.refresh import recomputed_groups
 from viewmart.plans.quality.constraints import fk_violations, warehouse_constraint_audit

@@ -1,6 +1,7 @@
 """Merging new rows into stored ones, column by column."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,10 +55,14 @@ def fold_loads(loads: DataFrame, key: str, date: str, updates: Sequence[str]) ->
     return loads.groupBy(key).agg(*columns, F.max(date).alias(LOAD_DATE))
 
 
-def fingerprint(rows: DataFrame) -> str:
+def fingerprint(*tables: DataFrame) -> str:
     """A text that changes with the rows, but not with their order or where they are stored."""
-    hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28,0)")
-    return rows.agg(F.concat_ws("/", F.count("*"), F.sum(hashed))).collect()[0][0]
+
+    def hashes(rows: DataFrame) -> DataFrame:
+        return rows.select(F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("hash"))
+
+    summary = "concat_ws('/', count(*), sum(cast(hash AS decimal(28, 0))))"
+    return reduce(DataFrame.union, map(hashes, tables)).selectExpr(summary).collect()[0][0]
 
 
 def compare_versions(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

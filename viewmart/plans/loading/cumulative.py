@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from viewmart.functions.dates import parse_date
 from viewmart.operators.ordered import with_positions
 from viewmart.operators.skew import splittable_join
+from viewmart.plans.loading.batches import merge_checked_streams
 from viewmart.plans.loading.broadcasters import (
     best_broadcaster_snapshots,
     broadcaster_rows,
     merge_broadcasters,
 )
 from viewmart.plans.loading.games import merge_answered_games
-from viewmart.plans.loading.star import backlog, merge_checked_streams, publish_load
-from viewmart.plans.loading.streams import BEST_SNAPSHOTS, merge_best_snapshots
-from viewmart.plans.loading.times import add_times
+from viewmart.plans.loading.star import backlog, publish_load
+from viewmart.plans.loading.streams import BEST_SNAPSHOTS, merge_best_snapshots, with_games
+from viewmart.plans.loading.times import add_times, start_times
 from viewmart.plans.staging.deliveries import stage_deliveries
 from viewmart.plans.titles.searches import first_hits, staged_titles, with_answers
 from viewmart.schemas import (
@@ -38,7 +39,7 @@ from viewmart.schemas import (
     Table,
 )
 from viewmart.session import run_together
-from viewmart.sources.scratch import cached, materialize, temporary_table
+from viewmart.sources.scratch import materialize, temporary_table
 from viewmart.sources.tables import Source, is_release_of, read_table, working_copy
 from viewmart.sources.warehouse import Draft, Warehouse
 
@@ -119,8 +120,9 @@ def _load_delivery(draft: Draft, delivery: str, service: Service) -> None:
         due = rewritten.join(delivered, "stream_id", "left_semi").unionByName(
             revived.join(delivered, "stream_id", "left_anti")
         )
-        with cached(due.withColumn("inserted_on", parse_date(F.lit(delivery)))) as dated:
-            merge_checked_streams(draft, dated, snapshots, new, keep_aliases=False)
+        dated = due.withColumn("inserted_on", parse_date(F.lit(delivery)))
+        brought = (new, snapshots, start_times(snapshots))
+        merge_checked_streams(draft, with_games(dated, draft.read(GAMES)), *brought)
 
 
 def _update_games(draft: Draft, snapshots: DataFrame, delivery: str, service: Service) -> None:

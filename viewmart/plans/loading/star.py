@@ -6,22 +6,21 @@ from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmart.operators.constraints import ConstraintError, broken_rules
-from viewmart.operators.merge import fingerprint
-from viewmart.plans.loading.broadcasters import broadcaster_rows, merge_broadcasters
+from viewmart.plans.loading.batches import Batch, merge_checked_streams
+from viewmart.plans.loading.broadcasters import merge_broadcasters
 from viewmart.plans.loading.games import (
     SKIPPED_BY_LOAD,
     list_skipped_titles,
     merge_answered_games,
     merge_games,
 )
-from viewmart.plans.loading.streams import best_snapshots, merge_streams, with_aliases, with_games
-from viewmart.plans.loading.times import add_times, start_times
+from viewmart.plans.loading.streams import with_aliases, with_games
+from viewmart.plans.loading.times import add_times
 from viewmart.plans.marts.monthly import refresh_monthly_marts
 from viewmart.plans.staging.files import folder_runs, stage_files
 from viewmart.plans.staging.screening import WHOLE_STAGING
 from viewmart.plans.titles.fetching import fetch_missing_answers
-from viewmart.plans.titles.searches import answered_titles, latest_answers, main_titles
+from viewmart.plans.titles.searches import latest_answers, main_titles
 from viewmart.schemas import (
     BROADCASTERS,
     GAMES,
@@ -31,9 +30,8 @@ from viewmart.schemas import (
     STAR,
     STREAMS,
     TIME,
-    Table,
 )
-from viewmart.session import run_together
+from viewmart.session import run_together, worked_ahead
 from viewmart.sources.scratch import temporary_table
 from viewmart.sources.search_service import Search
 from viewmart.sources.tables import Source, read_tables, working_copy
@@ -63,20 +61,11 @@ def load_batch(
     starts afresh. The two hooks may inspect the draft, add to it, or raise to stop the load.
     """
     with ExitStack() as scratch:
-        answered, best, *fingerprints = run_together(
-            warehouse.spark,
-            lambda: scratch.enter_context(temporary_table(answered_titles(snapshots, answers))),
-            lambda: scratch.enter_context(temporary_table(best_snapshots(snapshots))),
-            lambda: fingerprint(snapshots),
-            lambda: fingerprint(answers),
-        )
-        saved_as = " ".join([load, *fingerprints])
-        if not (draft := warehouse.saved_draft(saved_as)):
-            draft = _prepare_dimensions(warehouse, snapshots, answered, load)
-            draft.save(saved_as)
+        batch = Batch.of(snapshots, answers, scratch)
+        draft = _draft_with_dimensions(warehouse, batch, load)
         if before_fact:
             before_fact(draft)
-        merge_checked_streams(draft, best, snapshots, answered, keep_aliases)
+        _merge_fact(draft, batch, keep_aliases)
     if before_publishing:
         before_publishing(draft)
     return publish_load(draft, load)
@@ -136,42 +125,20 @@ def load_backlog(
     """
     staged = warehouse.current()
     due = [name for name in backlog(staged) if until is None or name <= str(until)]
-    if due:
-        with temporary_table(latest_answers(staged.read(SEARCHES))) as answers:
-            for delivery in due:
-                snapshots = staged.read(STAGED_LINES, [delivery])
-                load_batch(warehouse, snapshots, answers, delivery, keep_aliases)
-    return due
-
-
-def merge_checked_streams(
-    draft: Draft, best: DataFrame, snapshots: DataFrame, answered: DataFrame, keep_aliases: bool
-) -> None:
-    """Merge best snapshots into the fact, and raise unless the load keeps all constraints."""
-    games = draft.read(GAMES)
-    incoming = with_games(best, with_aliases(games, answered) if keep_aliases else games)
-    _, broken = run_together(
-        draft.spark,
-        lambda: merge_streams(draft, incoming),
-        lambda: broken_rules(rows_to_check(draft, incoming, snapshots, answered)),
-    )
-    if broken:
-        raise ConstraintError.about(broken)
-
+    if not due:
+        return []
+    with ExitStack() as scratch:
+        answers = scratch.enter_context(temporary_table(latest_answers(staged.read(SEARCHES))))
 
-def rows_to_check(
-    release: Release, incoming: DataFrame, snapshots: DataFrame, answered: DataFrame
-) -> dict[Table, DataFrame]:
-    """The incoming streams and the dimension rows whose keys the load brings.
+        def reduce(delivery: str) -> Batch:
+            return Batch.of(staged.read(STAGED_LINES, [delivery]), answers, scratch)
 
-    Other rows are not this load's doing, so the check costs what the delivery does.
-    """
-    checked = {STREAMS: incoming}
-    brought = {GAMES: answered, BROADCASTERS: snapshots, TIME: start_times(snapshots)}
-    for table, rows in brought.items():
-        keys = rows.select(*table.key).union(incoming.select(*table.key)).distinct()
-        checked[table] = release.read(table).join(keys, list(table.key), "left_semi")
-    return checked
+        with worked_ahead(warehouse.spark, reduce, due) as batches:
+            for delivery, batch in zip(due, batches):
+                draft = _draft_with_dimensions(warehouse, batch, delivery)
+                _merge_fact(draft, batch, keep_aliases)
+                publish_load(draft, delivery)
+    return due
 
 
 def publish_load(draft: Draft, load: str) -> Release:
@@ -202,20 +169,28 @@ def load_warehouse_increment(
     return wide_streams(load_batch(warehouse, snapshots, latest_answers(searches), WHOLE_STAGING))
 
 
-def _prepare_dimensions(
-    warehouse: Warehouse, snapshots: DataFrame, answered: DataFrame, load: str
-) -> Draft:
+def _draft_with_dimensions(warehouse: Warehouse, batch: Batch, load: str) -> Draft:
+    name = f"{load} {batch.fingerprint}"
+    if saved := warehouse.saved_draft(name):
+        return saved
     draft = warehouse.draft()
     run_together(
         warehouse.spark,
-        lambda: merge_answered_games(draft, answered, load),
-        lambda: merge_broadcasters(draft, broadcaster_rows(snapshots)),
-        lambda: add_times(draft, snapshots, load),
+        lambda: merge_answered_games(draft, batch.answered, load),
+        lambda: merge_broadcasters(draft, batch.broadcasters),
+        lambda: add_times(draft, batch.snapshots, load, batch.times),
     )
+    draft.save(name)
     log.info("load %s has its dimensions prepared", load)
     return draft
 
 
+def _merge_fact(draft: Draft, batch: Batch, keep_aliases: bool) -> None:
+    games = with_aliases(draft.read(GAMES), batch.answered) if keep_aliases else draft.read(GAMES)
+    incoming = with_games(batch.best, games)
+    merge_checked_streams(draft, incoming, batch.answered, batch.broadcasters, batch.times)
+
+
 def _recover_dropped_streams(draft: Draft, answers: DataFrame, keep_aliases: bool) -> None:
     """Go over the earlier deliveries again that skipped a title which now has a game.
 
@@ -227,10 +202,10 @@ def _recover_dropped_streams(draft: Draft, answers: DataFrame, keep_aliases: boo
     hits = answers.where("outcome = 'hit'")
     healed = draft.read(SKIPPED_BY_LOAD, earlier).join(hits, "search_key", "left_semi")
     for (load,) in sorted(healed.select("load").distinct().collect(), reverse=True):
-        snapshots = draft.read(STAGED_LINES, [load])
-        with temporary_table(answered_titles(snapshots, answers)) as answered:
-            found = main_titles(answered)
+        with ExitStack() as scratch:
+            batch = Batch.of(draft.read(STAGED_LINES, [load]), answers, scratch)
+            found = main_titles(batch.answered)
             merge_games(draft, found.join(draft.read(GAMES), "game_id", "left_anti"))
-            list_skipped_titles(draft, answered, load)
-            dropped = best_snapshots(snapshots).join(draft.read(STREAMS), "stream_id", "left_anti")
-            merge_checked_streams(draft, dropped, snapshots, answered, keep_aliases)
+            list_skipped_titles(draft, batch.answered, load)
+            dropped = batch.best.join(draft.read(STREAMS), "stream_id", "left_anti")
+            _merge_fact(draft, batch._replace(best=dropped), keep_aliases)

@@ -21,17 +21,18 @@ def start_times(snapshots: DataFrame) -> DataFrame:
     return texts.select(computed_once(start_time()).alias("time_id")).dropna()
 
 
-def missing_times(snapshots: DataFrame, stored: DataFrame) -> DataFrame:
-    """The valid start times not stored yet, with their calendar fields."""
-    missing = start_times(snapshots).join(stored, "time_id", "left_anti")
-    return missing.withColumns(calendar_fields("time_id"))
+def add_times(
+    draft: Draft, snapshots: DataFrame, load: str, times: DataFrame | None = None
+) -> None:
+    """Append the missing start times and quarantine the rows with invalid ones.
 
-
-def add_times(draft: Draft, snapshots: DataFrame, load: str) -> None:
-    """Append the missing start times and quarantine the rows with invalid ones."""
+    A caller that already has the snapshots' ``start_times`` passes them as ``times``.
+    """
+    times = start_times(snapshots) if times is None else times
+    missing = times.join(draft.read(TIME), "time_id", "left_anti")
     run_together(
         draft.spark,
-        lambda: draft.append(TIME, missing_times(snapshots, draft.read(TIME))),
+        lambda: draft.append(TIME, missing.withColumns(calendar_fields("time_id"))),
         lambda: quarantine_invalid_times(draft, snapshots, load),
     )
 

@@ -1,7 +1,8 @@
 """Session defaults, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -37,3 +38,11 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def worked_ahead(spark: SparkSession, step: Callable, items: Iterable) -> Iterator[Iterator]:
+    """The step's result for each item in order, computed while the caller uses the earlier ones."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        with closing(pool.map(inheritable_thread_target(spark)(step), items)) as results:
+            yield results
