@@ -59,13 +59,14 @@ def test_base_spans_equal_the_plain_patterns(documents):
 
 
 def test_reliabilities_are_recovered_from_votes_alone():
-    chance, truths = np.random.default_rng(1), np.array([0.95, 0.8, 0.6, 0.9])
-    personal = chance.random(20_000) < 0.25
-    right = chance.random((len(personal), 4)) < truths
-    votes = np.where(right == personal[:, None], 1, -1) * (chance.random(right.shape) < 0.7)
+    chance, sides = np.random.default_rng(1), np.array([1, 1, 1, -1])
+    personal = chance.random(50_000) < 0.25
+    right = personal[:, None] == (sides > 0)
+    rates = np.where(right, [0.9, 0.5, 0.12, 0.6], [0.01, 0.05, 0.09, 0.08])
+    votes = sides * (chance.random(right.shape) < rates)
     ones = np.ones((len(personal), 1))
     labelers, shares, chances = estimate_reliabilities(ones, votes, ones[:, 0])
-    assert labelers == pytest.approx(truths, abs=0.02)
+    assert labelers == pytest.approx(np.average(right, axis=0, weights=votes != 0), abs=0.02)
     assert shares == pytest.approx([0.25], abs=0.02)
     assert np.mean((chances > 0.5) == personal) > np.mean((votes.sum(axis=1) > 0) == personal)
 
@@ -76,6 +77,8 @@ def test_the_classifier_adds_spans_and_leaves_look_alikes(documents):
         "ask Dr. Zorla Quenby first": "ask Dr. [NAME] first",
         "call (555) 010-2345 now": "call [NUMBER] now",
         "call +1 (555) 010-2345 now": "call [PHONE] now",
+        "+1 (555) 010-2345 203.0.113.9": "[NUMBER] [IP]",
+        "4111111111111111 4111111111111111": "[PAYMENT_CARD] [PAYMENT_CARD]",
         "ssn: 000-12-3456": "ssn: [NUMBER]",
         "write to anna [at] mail [dot] test": "write to [SPELLED_EMAIL]",
         "she lives at 12 Madeup Street.": "she lives at [ADDRESS].",

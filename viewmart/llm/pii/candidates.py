@@ -25,21 +25,21 @@ def _has_small_parts(value: Column) -> Column:
     return value.rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$")
 
 
-def _is_card_number(value: Column) -> Column:
+def _passes_luhn(value: Column) -> Column:
     def luhn_term(character: Column, place: Column) -> Column:
         scaled = (F.ascii(character) - ord("0")) * (1 + place % 2)
         return F.when(scaled > 9, scaled - 9).otherwise(scaled)
 
     terms = F.transform(F.split(F.reverse(_digits(value)), ""), luhn_term)
-    checksum = F.aggregate(terms, F.lit(0), lambda total, term: total + term)
-    return F.length(_digits(value)).between(16, 19) & (checksum % 10 == 0)
+    return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10 == 0
 
 
-class Kind(NamedTuple):
-    """``hint`` is a cheap test that every text with a match passes.
+def _is_card_number(value: Column) -> Column:
+    return F.length(_digits(value)).between(16, 19) & _passes_luhn(value)
 
-    A kind with ``is_valid`` is a base kind: that rule alone decides about its matches.
-    """
+
+class Kind(NamedTuple):
+    """``hint`` is a cheap test that every text with a match passes."""
 
     name: str
     pattern: str
@@ -49,9 +49,12 @@ class Kind(NamedTuple):
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _AT, _DOT = r" ?[\[(]at[\])] ?", r"(?: ?[\[(]dot[\])] ?|\.)"
+_WITH_AREA_CODE = r"(?:\+\d{1,3} )?\(\d{3}\) ?\d{3}-\d{4}"
+_DIGIT_GROUPS = r"[(\d](?:[ ()./-]{0,2}+\d){6,14}+"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
 
-KINDS = (
+# Whether a match of these is personal data is decided by ``is_valid`` alone.
+BASE_KINDS = (
     Kind(
         "email",
         rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -66,12 +69,24 @@ KINDS = (
         "plus_sign",
         lambda value: F.length(_digits(value)).between(8, 15),
     ),
+)
+
+# The classifier decides about the others. Some find what a base pattern loses by running on into a
+# neighbouring number.
+KINDS = (
+    *BASE_KINDS,
+    Kind(
+        "payment_card",
+        r"\d(?<!\w.)\d{3}(?:\d{11,12}+|([ -])\d{4}\1\d{4}\1\d{4})(?!\w)",
+        "digit",
+        _passes_luhn,
+    ),
+    Kind("number", rf"(?=[+(\d])(?<![\w+.-])(?:{_WITH_AREA_CODE}|{_DIGIT_GROUPS})(?!\w)", "digit"),
     Kind(
         "spelled_email",
         rf"(?<!{_MAILBOX}){_MAILBOX}++{_AT}[A-Za-z0-9-]++(?:{_DOT}[A-Za-z0-9-]++)++",
         "spelled_at",
     ),
-    Kind("number", r"[(0-9](?<![\w+.-].)(?:[ ()./-]{0,2}+[0-9]){6,18}+(?!\w)", "digit"),
     Kind("account", r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z0-9]{4}){3,7}+(?: ?\d{1,3})?+", "digit"),
     Kind("secret", r"(?<![\w-])(?=[\w-]{16})[A-Za-z_-]*+[0-9][\w-]*+(?<![0-9]{16})", "digit"),
     Kind("address", rf"[0-9](?<![\w.].)[0-9]{{0,4}}+(?: {_CAPITALISED}){{2,4}}+", "digit"),
@@ -83,7 +98,7 @@ def candidates(text: Column) -> Column:
     """The leftmost matches of each kind that do not overlap, kind by kind.
 
     Each has its ``kind``, ``start`` and ``end`` in code points, its ``value``, the lower-case text
-    ``before`` it back to the preceding match, and for a base kind whether it is ``valid``.
+    ``before`` it back to the preceding match, and whether it is ``valid``, if a rule says.
     """
     hints = F.struct(
         text.contains("@").alias("at_sign"),

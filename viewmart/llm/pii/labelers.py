@@ -59,12 +59,12 @@ def _cue(words: str, words_between: int = 3) -> str:
     return rf"{_any_of(words)}(?:{gap}++\p{{L}}++){{0,{words_between}}}{gap}*+\z"
 
 
-_BASE = "email ip card phone"
+_CHECKED = "email ip card phone payment_card"
 _MAIL = "email spelled_email"
 
 LABELERS = (
-    Labeler("regex_valid", 1, "valid", {_BASE: "true"}),
-    Labeler("regex_invalid", -1, "valid", {_BASE: "false"}),
+    Labeler("regex_valid", 1, "valid", {_CHECKED: "true"}),
+    Labeler("regex_invalid", -1, "valid", {_CHECKED: "false"}),
     Labeler(
         "regex_usual_form",
         1,
@@ -73,7 +73,7 @@ LABELERS = (
             _MAIL: r"[. \])][a-z]{2,4}$",
             "card": r"^[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}$",
             "phone": r"^\+[0-9]{1,3}[ .-]",
-            "number": r"^(?:\([0-9]{3}\) ?[0-9]{3}-|[0-9]{3}-[0-9]{2,3}-)[0-9]{4}$",
+            "number": r"^(?:(?:\+\d+ )?\(\d{3}\) ?\d{3}-|\d{3}-\d{2,3}-)\d{4}$",
             "secret": "^(?:AKIA|gh[opsu]_|sk[-_]|xox[abp]-)",
         },
     ),
@@ -83,7 +83,7 @@ LABELERS = (
         "value",
         {
             "ip": r"^(?:0|10|127|192\.168|255)\.",
-            "card phone number secret": r"^\W*+(\w)(?:\W*+\1)*+$|123456789|(?i:xxxx)",
+            "card payment_card phone number secret": r"^\W*+(\w)(?:\W*+\1)*+$|123456789|(?i:xxxx)",
         },
     ),
     Labeler(
@@ -119,7 +119,7 @@ LABELERS = (
         {
             _MAIL: _cue("mail email contact write reach courriel correo"),
             "ip": _cue("ip client host login"),
-            "card": _cue("card visa mastercard karte carte tarjeta"),
+            "card payment_card": _cue("card visa mastercard karte carte tarjeta"),
             "phone number": _cue(
                 "phone tel call mobile fax telefon téléphone teléfono ssn passport born birth dob"
             ),
@@ -134,7 +134,9 @@ LABELERS = (
         -1,
         "before",
         {
-            "ip card number account": _cue("version release build order invoice isbn serial", 1),
+            "ip card payment_card number account": _cue(
+                "version release build order invoice isbn serial", words_between=1
+            ),
             "secret": _cue("commit checksum digest hash revision sha md", words_between=1),
         },
     ),

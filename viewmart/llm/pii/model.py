@@ -1,7 +1,7 @@
 """From the labelers' votes to a span classifier, without any labelled span.
 
 One pass over the corpus counts the candidates by their votes and features. Both are discrete, so
-that table has at most 40,960 rows however large the corpus is, and it is all that training needs.
+that table has under 50,000 rows however large the corpus is, and it is all that training needs.
 Expectation-maximisation (Dawid and Skene, 1979) estimates how reliable each labeler is and gives
 each row a probability. A logistic classifier is then fitted to these probabilities.
 """
@@ -16,14 +16,13 @@ from viewmart.llm.logistic import fit_logistic, logistic_score, sigmoid
 from viewmart.llm.pii.candidates import KINDS, candidates
 from viewmart.llm.pii.labelers import LABELERS
 
-# What is believed before any vote is seen, and how many candidates that belief is worth.
-_PRIOR_RELIABILITY = 0.85
-_PRIOR_SHARE = 0.3
+# What is believed before any vote is seen, and how many candidates that belief is worth: the share
+# of personal data, and how often a labeler votes where it would be right and where wrong.
+_PRIOR_SHARE, _PRIOR_RECALL, _PRIOR_FALSE_ALARM = 0.3, 0.5, 0.05
 _PRIOR_CANDIDATES = 20
-# No labeler is worse than a coin, and a candidate without votes is more likely harmless than not.
-# Without these bounds, swapping the two classes would explain the votes equally well.
-_RELIABILITY_BOUNDS = (0.55, 0.995)
-_SHARE_BOUNDS = (0.01, 0.4)
+# Labelers seldom vote wrongly, and most candidates are harmless until a vote says otherwise.
+# Without these bounds, any two kinds of wording could pass for the two classes.
+_SHARE_BOUNDS, _FALSE_ALARM_BOUNDS = (0.01, 0.4), (0.001, 0.1)
 _EM_STEPS = 1000
 
 
@@ -38,25 +37,35 @@ class Reliabilities(NamedTuple):
 def estimate_reliabilities(
     kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray
 ) -> Reliabilities:
-    """Expectation-maximisation over rows of one-hot kinds and votes of 1, -1 or 0."""
+    """Expectation-maximisation over rows of one-hot kinds and votes.
 
-    def log_odds(chance: np.ndarray) -> np.ndarray:
-        return np.log(chance / (1 - chance))
+    A labeler votes either always 1 or always -1, or abstains with 0. Its recall and its rate of
+    false alarms are estimated for each kind.
+    """
+    weighted_kinds, has_voted, is_against = kinds.T * counts, votes != 0, (votes < 0).any(axis=0)
+    covers = kinds @ (weighted_kinds @ has_voted > 0)
 
-    def smoothed(hits: np.ndarray, trials: np.ndarray, prior: float) -> np.ndarray:
-        return (counts @ hits + prior * _PRIOR_CANDIDATES) / (counts @ trials + _PRIOR_CANDIDATES)
+    def rate(hits: np.ndarray, trials: np.ndarray, prior: float) -> np.ndarray:
+        return (hits + prior * _PRIOR_CANDIDATES) / (trials + _PRIOR_CANDIDATES)
 
-    labelers = np.full(votes.shape[1], _PRIOR_RELIABILITY)
-    shares = np.full(kinds.shape[1], _PRIOR_SHARE)
-    chances = np.zeros(len(counts))
+    def voting_rate(among: np.ndarray, prior: float) -> np.ndarray:
+        return kinds @ rate(weighted_kinds @ (among * has_voted), weighted_kinds @ among, prior)
+
+    chances = sigmoid(_log_odds(_PRIOR_SHARE) + 2 * votes.sum(axis=1))
     for _ in range(_EM_STEPS):
-        before, chances = chances, sigmoid(kinds @ log_odds(shares) + votes @ log_odds(labelers))
+        right = np.abs(is_against - chances[:, None])
+        shares = rate(weighted_kinds @ chances, weighted_kinds.sum(axis=1), _PRIOR_SHARE)
+        shares = shares.clip(*_SHARE_BOUNDS)
+        false_alarm = voting_rate(1 - right, _PRIOR_FALSE_ALARM).clip(*_FALSE_ALARM_BOUNDS)
+        recall = np.maximum(voting_rate(right, _PRIOR_RECALL), false_alarm)
+
+        ratios = np.where(has_voted, recall / false_alarm, (1 - recall) / (1 - false_alarm))
+        evidence = (covers * np.log(ratios)) @ np.where(is_against, -1, 1)
+        before, chances = chances, sigmoid(kinds @ _log_odds(shares) + evidence)
         if np.allclose(before, chances, rtol=0, atol=1e-7):
             break
-        personal = chances[:, None]
-        right = (votes > 0) * personal + (votes < 0) * (1 - personal)
-        labelers = smoothed(right, votes != 0, _PRIOR_RELIABILITY).clip(*_RELIABILITY_BOUNDS)
-        shares = smoothed(kinds * personal, kinds, _PRIOR_SHARE).clip(*_SHARE_BOUNDS)
+    unseen = _PRIOR_RECALL / (_PRIOR_RECALL + _PRIOR_FALSE_ALARM)
+    labelers = rate(counts @ (right * has_voted), counts @ has_voted, unseen)
     return Reliabilities(labelers, shares, chances)
 
 
@@ -76,7 +85,7 @@ class SpanClassifier(NamedTuple):
 
         labelers, shares, chances = estimate_reliabilities(kinds, votes, counts[:, 0])
         believed = np.concatenate([shares, labelers, np.full(len(_SHAPES), 0.5)])
-        weights = fit_logistic(features, chances, counts[:, 0], np.log(believed / (1 - believed)))
+        weights = fit_logistic(features, chances, counts[:, 0], _log_odds(believed))
         names = [labeler.name for labeler in LABELERS]
         return cls(dict(zip(names, labelers.tolist())), tuple(weights.tolist()))
 
@@ -89,6 +98,10 @@ class SpanClassifier(NamedTuple):
 _SHAPES = (("before", r"""[:=]["' ]*\z"""), ("before", r"(?:\A|[.!?\n]) *\z"), ("value", "^.{20}"))
 
 
+def _log_odds(chance: np.ndarray | float) -> np.ndarray:
+    return np.log(chance / (1 - chance))
+
+
 def _features(candidate: Column) -> list[Column]:
     return [
         *((candidate["kind"] == kind.name).cast("int") for kind in KINDS),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.llm.columns import let, merge_spans, running
-from viewmart.llm.pii.candidates import KINDS, candidates
+from viewmart.llm.pii.candidates import BASE_KINDS, KINDS, candidates
 from viewmart.llm.pii.model import SpanClassifier
 
 # Spark finds a character by counting from the start, so a text is cut into pages of this length.
@@ -23,11 +23,17 @@ def personal_spans(text: Column, classifier: SpanClassifier) -> Column:
     """
     order = F.array(*(F.lit(kind.name) for kind in KINDS))
 
+    def is_base(found: Column) -> Column:
+        return found["kind"].isin([kind.name for kind in BASE_KINDS])
+
+    def is_personal(found: Column) -> Column:
+        return F.when(is_base(found), found["valid"]).otherwise(classifier.chance(found) >= 0.5)
+
     def longest_first(found: Column) -> Column:
         return F.struct(
             found["start"].alias("start"),
             (-found["end"]).alias("back"),
-            found["valid"].isNull().alias("added"),
+            (~is_base(found)).alias("added"),
             F.array_position(order, found["kind"]).cast("int").alias("rank"),
         )
 
@@ -45,9 +51,7 @@ def personal_spans(text: Column, classifier: SpanClassifier) -> Column:
             (~one["added"]).alias("base"),
         )
 
-    accepted = F.filter(
-        candidates(text), lambda one: F.coalesce(one["valid"], classifier.chance(one) >= 0.5)
-    )
+    accepted = F.filter(candidates(text), is_personal)
     kept = let(
         F.sort_array(F.transform(accepted, longest_first)),
         lambda spans: let(running(spans["back"], F.least), lambda reach: outermost(spans, reach)),

@@ -14,7 +14,7 @@ from viewmart.llm.chat.windows import Budget, format_windows
 from viewmart.llm.decontamination import find_contamination
 from viewmart.llm.licenses.scan import scan_licenses
 from viewmart.llm.near_duplicates.grouping import group_near_duplicates
-from viewmart.llm.pii.candidates import KINDS
+from viewmart.llm.pii.candidates import BASE_KINDS
 from viewmart.llm.pii.model import SpanClassifier
 from viewmart.llm.pii.redaction import personal_spans
 from viewmart.llm.repeats.removal import remove_repeats
@@ -39,7 +39,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     return documents.select("doc_id", computed_once(spans).alias("found")).select(
         "doc_id",
-        *(count_of(kind.name).alias(f"n_{kind.name}") for kind in KINDS if kind.is_valid),
+        *(count_of(kind.name).alias(f"n_{kind.name}") for kind in BASE_KINDS),
         _digest(listed(F.filter("found", lambda one: one["base"]))).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
     )
