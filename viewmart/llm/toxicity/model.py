@@ -39,7 +39,7 @@ class ToxicityModel(NamedTuple):
 
         At most ``max_examples`` labels are used, chosen by a hash of the id; this bounds what is
         broadcast and collected. The other two bounds limit the size of the lexicon. Null ids and
-        labels, and ids labelled both ways, teach nothing; a repeated id counts once. Without
+        labels, and ids labelled both ways, teach nothing; copies of a text count once. Without
         examples the lexicon is empty, and no text is toxic.
         """
         sample = (
@@ -53,7 +53,7 @@ class ToxicityModel(NamedTuple):
         )
         texts = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
         labelled = texts.join(F.broadcast(sample), "doc_id")
-        once = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+        once = labelled.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id"))
         examples = materialize(once, "examples")
         lexicon = learn_lexicon(examples, max_terms, max_ordinary)
 
