@@ -95,7 +95,7 @@ def _game_mart(figures: DataFrame, games: DataFrame) -> DataFrame:
     key = _GAME_FIGURES.key
     named = figures.join(games, "game_id").select(*key, "game_title", *figures.drop(*key).columns)
     # One row per calendar month, whatever the size of the data.
-    totals = F.broadcast(named.groupBy(*_MONTH).agg(F.sum("total_views").alias("month_views")))
+    totals = F.broadcast(named.groupBy(*_MONTH).agg(F.expr("sum(double(total_views)) month_views")))
     return named.join(totals, list(_MONTH)).selectExpr(
         *named.columns, "try_divide(total_views, month_views) AS view_share"
     )
