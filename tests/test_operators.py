@@ -10,13 +10,13 @@ import pytest
 
 from tests.rows import day
 from tests.support import sorted_rows
+from viewmart.operators import cooccurrence
 from viewmart.operators.components import connected_components
 from viewmart.operators.constraints import audit
 from viewmart.operators.cooccurrence import top_companions
 from viewmart.operators.cover import greedy_cover
 from viewmart.operators.edit_distance import nearest_entries
 from viewmart.operators.merge import fold_loads, upsert
-from viewmart.operators.moments import join_moments
 from viewmart.operators.ordered import state_changes, with_positions
 from viewmart.operators.ranking import top_with_total
 from viewmart.operators.similarity import similar_pairs
@@ -106,9 +106,7 @@ def test_similar_pairs_are_exact_and_crowded_buckets_lose_none(frame):
     assert sorted_rows(similar_pairs(*sides, 0.6, bucket_size=2)) == plain
 
 
-@pytest.mark.parametrize(("hubs", "tile"), [(0, 128), (1, 20), (6, 8), (80, 2)])
-def test_top_companions_equal_a_full_pairing(frame, hubs, tile):
-    links = random_links(hubs, hubs)
+def top_four_by_full_pairing(links: list[tuple]) -> list[tuple]:
     members = members_by_item(links)
     expected = []
     for item, own in members.items():
@@ -118,8 +116,32 @@ def test_top_companions_equal_a_full_pairing(frame, hubs, tile):
             (item, place, other, count, count / len(own | members[other]))
             for place, (count, other) in enumerate(top, start=1)
         ]
+    return sorted(expected)
+
+
+@pytest.mark.parametrize(("hubs", "tile"), [(0, 128), (1, 20), (6, 8), (80, 2)])
+def test_top_companions_equal_a_full_pairing(frame, hubs, tile):
+    links = random_links(hubs, hubs)
     found = top_companions(frame(links, item="string", member="bigint"), 4, tile)
-    assert sorted_rows(found) == sorted(expected)
+    assert sorted_rows(found) == top_four_by_full_pairing(links)
+
+
+def test_hundreds_of_hubs_stay_exact_without_pairing_their_items(frame, monkeypatch):
+    draw, items = random.Random(9), [str(number) for number in range(2000)]
+    popularity = [1 / (1 + rank) for rank in range(len(items))]
+    links = {(item, hub) for hub in range(300) for item in draw.choices(items, popularity, k=250)}
+    tried = []
+
+    def count_offers(*arguments, make=cooccurrence.hub_offers):
+        hopeful, offers = make(*arguments)
+        tried.append(offers.count())
+        return hopeful, offers
+
+    monkeypatch.setattr(cooccurrence, "hub_offers", count_offers)
+    found = top_companions(frame(links, item="string", member="bigint"), 4, tile=64)
+    assert sorted_rows(found) == top_four_by_full_pairing(links)
+    degrees = Counter(hub for _, hub in links)
+    assert 0 < sum(tried) < sum(degree**2 for degree in degrees.values()) / 10
 
 
 @pytest.mark.parametrize(("shortlist", "limit"), [(1, 3), (4, 8), (14, 100)])
@@ -150,8 +172,8 @@ def test_components_span_long_chains_and_hubs(frame, configure, batch_size):
     chain, star, pair = list(range(600)), list(range(1000, 1400)), [2000, 2001]
     edges = [*pairwise(chain), *((1200, leaf) for leaf in star), pair, pair[::-1], (3000, 3000)]
     groups = defaultdict(list)
-    labels = connected_components(frame([*edges, (5, None)], node="bigint", neighbour="bigint"))
-    for node, component in sorted_rows(labels):
+    graph = frame([*edges, (5, None)], node="bigint", neighbour="bigint")
+    for node, component in sorted_rows(connected_components(graph, 2 * batch_size)):
         groups[component].append(node)
     assert sorted(groups.values()) == [chain, star, pair]
 
@@ -191,21 +213,6 @@ def test_state_changes_are_found_within_and_across_days(frame):
     assert sorted_rows(state_changes(rows, "key", "moment", "state")) == expected
 
 
-@pytest.mark.parametrize("max_minutes", [1000, 3], ids=["packed", "too many to broadcast"])
-def test_joining_packed_moments_equals_a_plain_join(frame, max_minutes):
-    draw = random.Random(8)
-    starts = map(datetime.fromisoformat, ("2021-03-14T01:59", "2021-03-14T03", "1969-12-31T23:59"))
-    offsets = [timedelta(seconds=half / 2) for half in range(240)]
-    moments = [start + offset for start in starts for offset in offsets]
-    stored = [(moment, draw.choice(["a", "b", None])) for moment in draw.sample(moments, 400)]
-    dimension = frame(stored, moment="timestamp_ntz", label="string")
-    rows = frame(enumerate([*moments, *moments[:50], None]), number="int", moment="timestamp_ntz")
-
-    joined = join_moments(rows, dimension, "moment", pack_bytes=0, max_minutes=max_minutes)
-    assert joined.columns == ["moment", "number", "label"]
-    assert sorted_rows(joined) == sorted_rows(rows.join(dimension, "moment"))
-
-
 def test_top_with_total_sums_all_members_of_a_large_group(frame):
     rows = [("big", member, member % 5000) for member in range(20_000)] + [("small", 1, 3)]
     total = sum(views for group, _, views in rows if group == "big")

@@ -1,5 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,21 +12,29 @@ from pyspark.sql import functions as F
 from viewmart.operators.skew import splittable_join
 from viewmart.sources.scratch import materialize
 
+# The edges that a task contracts in memory at one time.
+BATCH_EDGES = 1 << 19
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, batch_edges: int = BATCH_EDGES) -> DataFrame:
     """Label each ``node`` that has a ``neighbour`` with a ``component``, one of its nodes.
 
     In each step every node joins the lowest-hashed node that it can see, under a new seed. The
     graph shrinks by a constant factor in expectation, so even a long chain takes logarithmically
-    many steps, and no task ever gathers a component or a hub's neighbours.
+    many steps, and no task ever gathers a component or a hub's neighbours. The last step is the one
+    whose edges fit into a single batch.
     """
-    edges = _proper_edges(edges)
-    labels = edges.selectExpr("node", "neighbour AS component").limit(0)
     steps = []
-    while not edges.isEmpty():
-        steps.append(materialize(_leaders(edges, seed=len(steps)), "leaders"))
-        edges = _proper_edges(_contract(edges, steps[-1]))
-
+    while True:
+        edges = _proper_edges(edges)
+        batches = math.ceil(edges.count() / batch_edges)
+        gathered = edges.coalesce(max(batches, 1))
+        steps.append(materialize(_leaders(gathered, len(steps), batch_edges), "leaders"))
+        if batches <= 1:
+            break
+        edges = _contract(edges, steps[-1])
+
+    labels = steps.pop().toDF("node", "component")
     for leaders in reversed(steps):
         labelled = splittable_join(leaders, labels.toDF("leader", "component"), "leader", "left")
         labels = labelled.selectExpr("node", "coalesce(component, leader) AS component")
@@ -38,7 +47,7 @@ def _proper_edges(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("node <> neighbour").selectExpr(*ends).distinct(), "edges")
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, seed: int, batch_edges: int) -> DataFrame:
     """Each node's ``leader``. A node sees its neighbours, and onwards within one batch of edges.
 
     Looking past the neighbours saves the many steps that the last few thousand edges would take.
@@ -54,8 +63,18 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
                 root = root[root]
         return root
 
-    def offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
         for batch in batches:
+            held, count = [*held, batch], count + len(batch)
+            if count >= batch_edges:
+                yield pa.concat_batches(held)
+                held, count = [], 0
+        if held:
+            yield pa.concat_batches(held)
+
+    def offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in enlarged(batches):
             ends = [batch["node"], batch["neighbour"]]
             by_hash = np.argsort(np.concatenate([batch["node_hash"], batch["neighbour_hash"]]))
             nodes = pa.concat_arrays(ends).take(by_hash).unique()
