@@ -51,6 +51,20 @@ def test_groups_around_the_threshold_equal_brute_force(documents, monkeypatch):
     assert sorted_rows(group_near_duplicates(documents(docs))) == brute_force(docs)
 
 
+def test_a_crowd_that_shares_only_a_passage_is_not_compared(documents, monkeypatch):
+    monkeypatch.setattr(candidates, "SLICE_MEMBERS", 1)
+    compared = []
+
+    def count_members(members, *rest):
+        compared.append(members.count())
+        return candidates.open_pairs(members, *rest)
+
+    monkeypatch.setattr("viewmart.llm.near_duplicates.grouping.open_pairs", count_members)
+    docs = [(n, numbered(0, 60) + numbered(0, 12, f" own{n}-")) for n in range(200)]
+    assert all(row.kept for row in group_near_duplicates(documents(docs)).collect())
+    assert compared == [0]
+
+
 def test_odd_rows(documents):
     docs = [
         (1, None),

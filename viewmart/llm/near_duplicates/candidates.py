@@ -54,31 +54,35 @@ def hub_pairs(buckets: DataFrame, sketches: DataFrame, percent: int) -> DataFram
     return chosen.selectExpr("doc_id AS node", "explode(hubs) AS neighbour")
 
 
-def open_pairs(
-    buckets: DataFrame, sketches: DataFrame, components: DataFrame, percent: int
-) -> DataFrame:
-    """Every pair that shares a bucket, is not yet connected, and may be similar enough.
+def open_buckets(buckets: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The members of the buckets that still hold several components.
 
-    At least one of the two lies outside the bucket's largest component, so a large group of near
-    copies is compared with its few outsiders and not with itself.
+    Each row also has its bucket's ``largest`` component, ``fewest`` shingles and ``slices``.
     """
-    labelled = sketches.join(components, "doc_id", "left").selectExpr(
-        "doc_id", "sketch", "coalesce(component, doc_id) AS component"
-    )
-    members = splittable_join(buckets.select("bucket", "doc_id"), labelled, "doc_id")
     unsettled = (
-        members.groupBy("bucket", "component")
-        .count()
+        splittable_join(buckets, labelled, "doc_id")
+        .groupBy("bucket", "component")
+        .agg(F.expr("count(*) AS size"), F.expr("min(sketch.n_shingles) AS fewest"))
         .groupBy("bucket")
         .agg(
             F.expr("count(*) AS components"),
-            F.expr("max_by(component, struct(count, component)) AS largest"),
-            F.ceil(F.sum("count") / SLICE_MEMBERS).alias("slices"),
+            F.expr("max_by(component, size) AS largest"),
+            F.expr("min(fewest) AS fewest"),
+            F.ceil(F.sum("size") / SLICE_MEMBERS).alias("slices"),
         )
         .where("components > 1")
     )
-    # The sketches are wide, so they are attached again once the settled buckets are gone.
-    members = materialize(splittable_join(buckets, unsettled, "bucket"), "open-buckets")
+    members = splittable_join(buckets, unsettled, "bucket").drop("hub", "components")
+    return materialize(members, "open-buckets")
+
+
+def open_pairs(members: DataFrame, labelled: DataFrame, percent: int) -> DataFrame:
+    """Every pair of members that shares a bucket, is not yet connected, and may be similar.
+
+    At least one of the two lies outside the bucket's largest component, so a large group of near
+    copies is compared with its outsiders and not with itself. A pair that meets in many tables
+    comes out of the first alone.
+    """
     members = splittable_join(members, labelled, "doc_id")
     outsiders = members.where("component <> largest").selectExpr(
         "bucket",
@@ -88,11 +92,13 @@ def open_pairs(
         "sketch AS one",
     )
     sliced = members.withColumn("slice", salt("doc_id", count=F.col("slices")))
+    agreeing = F.sort_array(F.array_intersect("one.halves", "other.halves"))
+    is_first_table = F.col("bucket") == F.xxhash64(F.get(agreeing, 0), F.get(agreeing, 1))
     return (
         outsiders.join(sliced.withColumnRenamed("sketch", "other"), ["bucket", "slice"])
-        .where(F.expr("component = largest OR component < own") & _may_link(percent))
+        .where("component = largest OR component < own")
+        .where(_may_link(percent) & is_first_table)
         .selectExpr("node", "doc_id AS neighbour")
-        .distinct()
     )
 
 

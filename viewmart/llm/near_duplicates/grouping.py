@@ -3,11 +3,17 @@
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewmart.llm.near_duplicates.candidates import hub_pairs, open_pairs, shared_buckets
+from viewmart.llm.near_duplicates.candidates import (
+    hub_pairs,
+    open_buckets,
+    open_pairs,
+    shared_buckets,
+)
 from viewmart.llm.near_duplicates.signatures import SIGNATURE, ShingleSets, overlaps
 from viewmart.llm.prefilter import probably_among
 from viewmart.llm.texts import blocks
@@ -44,8 +50,9 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     """
     signed = materialize(_sign(documents, similarity), "signatures")
     linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
-    content = ["digest", "n_shingles", "halves", "parity"]
-    sets = materialize(linkable.groupBy(content).agg(F.expr("min(doc_id) doc_id")), "sets")
+    sketch = ["n_shingles", "halves", "parity"]
+    equal_sets = linkable.groupBy("digest", *sketch)
+    sets = materialize(equal_sets.agg(F.min("doc_id").alias("doc_id")), "sets")
     buckets = shared_buckets(sets)
 
     def of_candidates(rows: DataFrame) -> DataFrame:
@@ -54,7 +61,7 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     texts, sketches = run_together(
         documents.sparkSession,
         lambda: of_candidates(documents.selectExpr("bigint(doc_id) AS doc_id", "text")),
-        lambda: of_candidates(sets.selectExpr("doc_id", "struct(n_shingles, parity) AS sketch")),
+        lambda: of_candidates(sets.select("doc_id", F.struct(*sketch).alias("sketch"))),
     )
     copies = splittable_join(
         linkable.selectExpr("digest", "doc_id AS node"),
@@ -63,8 +70,12 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     ).drop("digest")
     links = _confirm(hub_pairs(buckets, sketches, similarity.percent), texts, similarity)
     components = _components(copies.unionByName(links))
-    remaining = open_pairs(buckets, sketches, components, similarity.percent)
-    links = _confirm(remaining, texts, similarity)
+
+    labelled = sketches.join(components, "doc_id", "left").selectExpr(
+        "doc_id", "sketch", "coalesce(component, doc_id) AS component"
+    )
+    members = _thin_out_crowds(open_buckets(buckets, labelled), labelled, texts, similarity)
+    links = _confirm(open_pairs(members, labelled, similarity.percent), texts, similarity)
     components = _components(components.toDF("node", "neighbour").unionByName(links))
 
     lowest = components.groupBy("component").agg(F.expr("min(doc_id) AS lowest"))
@@ -102,6 +113,38 @@ def _sign(documents: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sign, f"doc_id long, {SIGNATURE}")
 
 
+def _thin_out_crowds(
+    members: DataFrame, labelled: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Take from the buckets of several slices each member that provably gains no link there.
+
+    Such a link needs enough of the member's shingles to occur in other components. Counting them
+    takes linear time, and clears out the documents that only have a passage in common.
+    """
+    crowded = members.where("slices > 1")
+    if crowded.isEmpty():
+        return members
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            hashes, offsets = ShingleSets.of(block["text"], similarity.shingle_words)
+            own = block.drop_columns("text").take(np.arange(len(block)).repeat(np.diff(offsets)))
+            yield own.append_column("shingle", hashes.view(np.int64))
+
+    crowd = labelled.join(crowded.select("doc_id").distinct(), "doc_id").join(texts, "doc_id")
+    shingles = crowd.select("doc_id", "component", "sketch.n_shingles", "text").mapInArrow(
+        list_shingles, "doc_id long, component long, n_shingles long, shingle long"
+    )
+    crosses = F.expr("min(component) < max(component) AS crosses")
+    crossing = shingles.groupBy("shingle").agg(crosses).where("crosses")
+    counted = splittable_join(shingles, crossing, "shingle").groupBy("doc_id", "n_shingles").count()
+    least_union = "greatest(n_shingles, n_shingles + fewest - count)"
+    hopeful = crowded.join(counted, "doc_id").where(
+        f"100 * count >= {similarity.percent} * {least_union}"
+    )
+    return materialize(members.where("slices = 1").union(hopeful.select(members.columns)), "open")
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose full sets are similar enough. Texts are shuffled, as sets are larger."""
 
@@ -114,11 +157,9 @@ def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
             linked = 100 * common >= similarity.percent * union
             yield block.select(["node", "neighbour"]).filter(linked & (union > 0))
 
-    with_texts = pairs = materialize(pairs, "pairs")
-    for end in pairs.columns:
-        needed = probably_among(texts.toDF(end, f"{end}_text"), pairs, end)
-        with_texts = splittable_join(with_texts, needed, end)
-    return with_texts.mapInArrow(confirm, "node long, neighbour long")
+    for end in ("node", "neighbour"):
+        pairs = splittable_join(pairs, texts.toDF(end, f"{end}_text"), end)
+    return pairs.mapInArrow(confirm, "node long, neighbour long")
 
 
 def _components(links: DataFrame) -> DataFrame:
