@@ -28,8 +28,8 @@ def corpus(table, tmp_path):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, table, corpus, tmp_path):
     # The insult and the address are made up for the test.
-    toxic = {doc_id: f"snarfle {prose('all')} snarfle" for doc_id in range(20, 40)}
-    texts = toxic | {doc_id: prose("all") for doc_id in range(40, 80)}
+    toxic = {doc_id: f"snarfle {prose('all')} snarfle {doc_id}" for doc_id in range(20, 40)}
+    texts = toxic | {doc_id: f"{prose('all')} {doc_id}" for doc_id in range(40, 80)}
     texts |= {1: prose("twin"), 2: prose("twin", 39), 3: f"so {prose('exam', 12)}", 4: None, 5: ""}
     texts |= {6: "write to x@y.test today", None: "no id"}
     rows = [(doc_id, text, None, "web", None) for doc_id, text in [*texts.items(), (1, texts[1])]]
