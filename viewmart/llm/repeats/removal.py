@@ -77,7 +77,8 @@ def _repeated_runs(originals: DataFrame, length: int, hot_runs: int) -> DataFram
             yield pa.concat_batches([runs, runs.filter(runs["periodic"])]).select(["anchor"])
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (find_runs(block, length).drop_columns("periodic") for block in blocks(batches))
+        for block in blocks(batches):
+            yield find_runs(block, length).select(["anchor", "doc_id", "start"])
 
     def list_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (found for block in blocks(batches) for found in cut_segments(block, length))
@@ -87,13 +88,13 @@ def _repeated_runs(originals: DataFrame, length: int, hot_runs: int) -> DataFram
 
     counts = originals.mapInArrow(list_anchors, "anchor long").groupBy("anchor").count()
     shared = counts.where("count > 1").select("anchor", (F.col("count") > hot_runs).alias("hot"))
-    runs = originals.mapInArrow(list_runs, RUNS)
+    runs = originals.mapInArrow(list_runs, "anchor long, doc_id long, start long")
     # Joining on the complement keeps the join splittable without a second key column to shuffle.
     same_anchor = F.bitwise_not(runs["anchor"]) == F.bitwise_not(shared["anchor"])
     wanted = (
         runs.join(shared, same_anchor)
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct(runs["*"], "hot")).alias("runs"))
+        .agg(F.expr("collect_set(start) shared"), F.expr("collect_set(if(hot, start, NULL)) hot"))
     )
     segments = originals.join(wanted, "doc_id").mapInArrow(list_segments, SEGMENTS)
     by_anchor = segments.repartition("anchor").sortWithinPartitions("anchor")

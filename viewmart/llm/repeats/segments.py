@@ -40,7 +40,8 @@ _HASHED_BYTES = 1 << 15
 def find_runs(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
     """Divide all windows of the block's documents into runs.
 
-    Only a run that is ``periodic`` can hold the same window twice.
+    Its ``place`` is where a run starts in the block. Only one that is ``periodic`` can hold the
+    same window twice.
     """
     texts = Texts.of(block["text"])
     cuts, anchors, recurrences = _anchor_changes(texts.data, length)
@@ -58,27 +59,32 @@ def find_runs(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
             "doc_id": block["doc_id"].take(row),
             "start": starts - texts.offsets[row],
             "windows": ends - starts,
+            "place": starts,
             "periodic": np.searchsorted(recurrences, starts) < np.searchsorted(recurrences, ends),
         }
     )
 
 
 def cut_segments(block: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
-    """Give the ``runs`` of each document their bytes.
+    """The segments of the runs whose starts each document lists as ``shared``, some as ``hot``.
 
     The runs of a hot anchor would overload the task that owns it. They are sorted here first. The
     repeats among them go on without bytes, and every other window under a hash of its own.
     """
     texts = Texts.of(block["text"])
-    runs = pa.RecordBatch.from_struct_array(block["runs"].flatten())
-    row = np.repeat(np.arange(len(block)), pc.list_value_length(block["runs"]))
-    starts = texts.offsets[row] + runs["start"].to_numpy()
-    ends = starts + runs["windows"].to_numpy() + length - 1
+
+    def listed(name: str) -> np.ndarray:
+        rows = np.repeat(np.arange(len(block)), pc.list_value_length(block[name]))
+        return texts.offsets[rows] + block[name].flatten().to_numpy()
+
+    starts, runs = listed("shared"), find_runs(block, length)
+    runs = runs.take(np.searchsorted(runs["place"], starts)).drop_columns(["place", "periodic"])
+    ends, heat = starts + runs["windows"].to_numpy() + length - 1, np.isin(starts, listed("hot"))
     for first in range(0, len(runs), _RUNS_PER_STEP):
         part = slice(first, first + _RUNS_PER_STEP)
-        content, is_hot = texts.cut(starts[part], ends[part]), runs["hot"][part]
-        segments = runs[part].drop_columns("hot").append_column("bytes", content.to_arrow())
-        yield segments.filter(pc.invert(is_hot))
+        content, is_hot = texts.cut(starts[part], ends[part]), heat[part]
+        segments = runs[part].append_column("bytes", content.to_arrow())
+        yield segments.filter(~is_hot)
 
         hot, repeated = _sort_windows(segments.filter(is_hot), length)
         repeats = _flagged_runs(hot, repeated)
