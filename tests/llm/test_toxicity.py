@@ -60,6 +60,13 @@ def test_lexicon_ignores_the_rare_words_of_a_much_copied_text(model):
     assert model.lexicon.ordinary == ("dark",)
 
 
+def test_rare_forms_of_one_stem_are_learned_together(documents, table):
+    forms = [f"snarf{ending}" for ending in "ing ed er est ish ly ness hood dom".split()]
+    texts = [f"the mild {word}" for word in forms + PLAIN]
+    labels = table([(n, int(n < len(forms))) for n in range(len(texts))], LABELS)
+    assert set(ToxicityModel.fit(documents(enumerate(texts)), labels).lexicon.weights) == set(forms)
+
+
 def test_misspellings_count_and_quotations_do_not(documents, model):
     toxic = [
         "What a SNARFLE, what a Dörk!",

@@ -21,6 +21,9 @@ LONGEST_TERM = 40
 # A suspect word is in this many toxic texts, which are this share of all texts that have it.
 _LEAST_TEXTS = 3
 _LEAST_PRECISION = 0.6
+# The forms of one stem vouch for each other, since each may be too rare to judge alone.
+_STEM_LETTERS = 5
+_LEAST_STEM_TEXTS = 8
 # A term bears on average this share of the blame for the toxic texts that have it.
 _LEAST_BLAME = 0.05
 _COUNTED_BYTES = 1 << 21
@@ -78,8 +81,18 @@ def learn_lexicon(examples: DataFrame, max_terms: int, max_ordinary: int) -> Lex
     """
     counts = materialize(_text_counts(examples), "word-counts")
     precision = F.expr("toxic / (toxic + clean + 1)")
-    suspects = counts.withColumn("weight", precision).where(
-        (F.col("toxic") >= _LEAST_TEXTS) & (precision >= _LEAST_PRECISION)
+    stemmed = counts.withColumn("stem", F.left("word", F.lit(_STEM_LETTERS)))
+    stems = (
+        stemmed.groupBy("stem")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .where(F.col("toxic") >= _LEAST_STEM_TEXTS)
+        .select("stem", precision.alias("stem_weight"))
+    )
+    own_weight = F.when(F.col("toxic") >= _LEAST_TEXTS, precision)
+    suspects = (
+        splittable_join(stemmed.where("toxic > clean"), stems, "stem", "left")
+        .withColumn("weight", F.greatest(own_weight, "stem_weight"))
+        .where(F.col("weight") >= _LEAST_PRECISION)
     )
     claim = F.col("uses") * F.col("weight") * F.log1p("toxic")
     terms = (
@@ -92,7 +105,7 @@ def learn_lexicon(examples: DataFrame, max_terms: int, max_ordinary: int) -> Lex
         .limit(max_terms)
     )
     weights = {row["word"]: row["weight"] for row in terms.collect()}
-    harmless = counts.where((F.col("clean") > 1) & (precision < _LEAST_PRECISION))
+    harmless = counts.where("clean > 1 AND clean >= toxic")
     resembling = _resembling(harmless, list(weights)).orderBy(F.desc("clean"), "word")
     return Lexicon(weights, tuple(row["word"] for row in resembling.limit(max_ordinary).collect()))
 
