@@ -4,7 +4,7 @@ Every vector is keyed by its nearest pivot and its distance to it. Sorted by tha
 are cut into shards of bounded size, so a crowded pivot or a much repeated vector just takes more
 shards. Queries are packed into blocks the same way. A block first searches the one shard nearest
 to it, which gives each query a score to beat, and then only the shards whose bound reaches that.
-Only the pivots, whose number is bounded, pass through the driver.
+Only the pivots, whose number is bounded, are ever collected.
 """
 
 from collections.abc import Iterator
@@ -16,7 +16,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewmart.llm.arrays import changes, ranges
 from viewmart.llm.search.shards import (
     LOWEST_SCORE,
     Packed,
@@ -24,13 +23,14 @@ from viewmart.llm.search.shards import (
     search_radius,
     search_shard,
 )
-from viewmart.operators.skew import splittable_join
+from viewmart.operators.skew import salt, splittable_join
 from viewmart.sources.scratch import materialize
 
 _LOCATED = "vec_id long, vector array<long>, pivot long, distance double"
 _SHARD = "pivot long, inner double, outer double, longest double, shard long, content binary"
 _SAMPLE_PER_PIVOT = 32
 _CENTRING_STEPS = 5
+_RINGS_PER_LOG_UNIT = 256
 
 
 def quantise(rows: DataFrame, scale: float = 64) -> DataFrame:
@@ -66,7 +66,7 @@ class PivotIndex:
         count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
         wanted = min(count // shard_vectors + 1, max_pivots)
         drawn = vectors.orderBy(F.xxhash64("vec_id")).limit(wanted * _SAMPLE_PER_PIVOT).toArrow()
-        sample = _matrix(drawn["vector"].combine_chunks(), max(width or 0, 1)).astype(float)
+        sample = _matrix(drawn["vector"], max(width or 0, 1)).astype(float)
         pivots = sample[:wanted].copy() if count else np.zeros((1, 1))
         for _ in range(_CENTRING_STEPS):
             nearest = _nearest(sample, pivots)
@@ -150,7 +150,11 @@ def _visits(
 
 
 def _pack(vectors: DataFrame, pivots: np.ndarray, size: int) -> DataFrame:
-    """Shards of at most ``size`` vectors of one pivot by distance, each named by its first id."""
+    """Shards of about ``size`` vectors of one pivot by distance, each named by its first id.
+
+    Counting the vectors in thin rings gives each its rank without a global sort. Within a ring
+    they are ranked by a hash, so that any number of equal vectors is spread over enough shards.
+    """
     width = pivots.shape[1]
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,29 +164,29 @@ def _pack(vectors: DataFrame, pivots: np.ndarray, size: int) -> DataFrame:
             distances = np.linalg.norm(matrix - pivots[nearest], axis=1)
             yield batch.append_column("pivot", nearest).append_column("distance", distances)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = Packed(batch["vec_id"].to_numpy(), _matrix(batch["vector"], width))
-            nearest, distances = batch["pivot"].to_numpy(), batch["distance"].to_numpy()
-            crowds = np.diff(np.flatnonzero(changes(nearest)), append=len(batch))
-            cuts = np.flatnonzero(ranges(0, crowds) % size == 0).tolist()
-            for rows in map(slice, cuts, [*cuts[1:], len(batch)]):
-                shard = packed.take(rows)
-                yield pa.record_batch(
-                    {
-                        "pivot": nearest[rows][:1],
-                        "inner": distances[rows][:1],
-                        "outer": distances[rows][-1:],
-                        "longest": [shard.distances().max()],
-                        "shard": shard.ids[:1],
-                        "content": [shard.to_bytes()],
-                    }
-                )
+    def pack(members: pa.Table) -> pa.Table:
+        members = members.sort_by([("distance", "ascending"), ("vec_id", "ascending")])
+        shard = Packed(members["vec_id"].to_numpy(), _matrix(members["vector"], width))
+        return pa.table(
+            {
+                "pivot": members["pivot"][:1],
+                "inner": members["distance"][:1],
+                "outer": members["distance"][-1:],
+                "longest": [shard.distances().max()],
+                "shard": shard.ids[:1],
+                "content": [shard.to_bytes()],
+            }
+        )
 
     typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(vector AS array<long>) AS vector")
-    located = typed.mapInArrow(locate, _LOCATED)
-    key = ["pivot", "distance", "vec_id"]
-    return located.repartitionByRange(*key).sortWithinPartitions(key).mapInArrow(pack, _SHARD)
+    ring = F.struct("pivot", F.floor(F.log1p("distance") * _RINGS_PER_LOG_UNIT).alias("number"))
+    located = typed.mapInArrow(locate, _LOCATED).withColumn("ring", ring)
+    through = F.sum("count").over(Window.partitionBy("ring.pivot").orderBy("ring.number"))
+    rings = located.groupBy("ring").count().withColumn("before", through - F.col("count"))
+    rank = F.col("before") + salt("vec_id", count=F.col("count"))
+    ranked = splittable_join(located, rings, "ring").withColumn("part", F.floor(rank / size))
+    members = ranked.select("pivot", "part", "distance", "vec_id", "vector")
+    return members.groupBy("pivot", "part").applyInArrow(pack, _SHARD)
 
 
 def _unpacked(
@@ -195,10 +199,10 @@ def _unpacked(
             yield row, Packed.from_bytes(row["queries"], width), shard
 
 
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors cut or padded to one width; what is cut off would only meet zeros."""
     fitted = pc.list_slice(vectors, 0, width, return_fixed_size_list=True)
-    return fitted.flatten().fill_null(0).to_numpy().reshape(len(vectors), width)
+    return pc.list_flatten(fitted).fill_null(0).to_numpy().reshape(len(vectors), width)
 
 
 def _nearest(matrix: np.ndarray, pivots: np.ndarray) -> np.ndarray:
