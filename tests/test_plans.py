@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job holds up on large, skewed tables."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import snapshot, stream
 from tests.support import sample_folder
-from viewmart.operators.merge import upsert
+from viewmart.operators.merge import combine_matches, upsert
 from viewmart.operators.skew import splittable_join
 from viewmart.plans.loading.batches import rows_to_check
 from viewmart.plans.loading.broadcasters import latest_broadcasters
@@ -105,9 +106,12 @@ def test_a_load_checks_only_the_keys_it_brings(stored, frame, explain, configure
         assert checked[table].count() <= 1 < stored.read(table).count()
 
 
-def test_merging_few_rows_does_not_shuffle_the_stored_ones(stored, frame, explain):
-    merged = upsert(stored.read(STREAMS), frame([stream()], STREAMS), "stream_id", ["views"])
-    assert "hashpartitioning" not in explain(merged)
+def test_merging_few_rows_shuffles_only_their_stored_matches(stored, frame, explain):
+    rule = partial(upsert, key="stream_id", updates=["views"])
+    merged = combine_matches(stored.read(STREAMS), frame([stream()], STREAMS), STREAMS.key, rule)
+    passing_by, _, combined = explain(merged).partition("FullOuter")
+    assert "hashpartitioning" not in passing_by
+    assert re.search("BroadcastHashJoin .* LeftSemi", combined)
 
 
 def test_a_report_reads_only_the_columns_it_needs(spark, explain):

@@ -1,6 +1,6 @@
 """Merging new rows into stored ones, column by column."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,27 +18,36 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str, updates: Sequence[s
     - ``last_load_date``: a row older than the stored one changes nothing, which makes replaying a
       load harmless.
     - ``version``: taken only by rows that are new or really change, so it marks the changes.
-
-    Unlike a full outer join, these joins leave the stored rows unshuffled whenever Spark measures
-    the incoming ones as small enough to broadcast.
     """
-    applies = f"new.{key} IS NOT NULL"
+    is_new, applies = f"old.{key} IS NULL", f"new.{key} IS NOT NULL"
     if LOAD_DATE in incoming.columns:
         applies += f" AND (new.{LOAD_DATE} < old.{LOAD_DATE}) IS NOT TRUE"
     differs = " OR ".join(f"new.{name} IS DISTINCT FROM old.{name}" for name in updates)
     taken_if = dict.fromkeys((*updates, LOAD_DATE), applies)
-    taken_if[VERSION] = f"{applies} AND ({differs or 'false'})"
+    taken_if[VERSION] = f"{is_new} OR ({applies} AND ({differs or 'false'}))"
 
     def merged(name: str) -> str:
-        if name in taken_if and name in incoming.columns:
-            return f"if({taken_if[name]}, new.{name}, old.{name}) AS {name}"
-        return f"old.{name}"
+        if name not in incoming.columns:
+            return f"old.{name}"
+        return f"if({taken_if.get(name, is_new)}, new.{name}, old.{name}) AS {name}"
 
     same_key = F.expr(f"old.{key} = new.{key}")
-    paired = stored.alias("old").join(incoming.alias("new"), same_key, "left")
-    kept = paired.selectExpr(*map(merged, stored.columns))
-    added = incoming.join(stored.select(key).join(incoming, key, "left_semi"), key, "left_anti")
-    return kept.unionByName(added, allowMissingColumns=True).select(stored.columns)
+    paired = stored.alias("old").join(incoming.alias("new"), same_key, "full")
+    return paired.selectExpr(*map(merged, stored.columns))
+
+
+def combine_matches(
+    stored: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """``combine(stored, incoming)``, showing it only the stored rows that have an incoming key.
+
+    The others pass by, without a shuffle if Spark measures the incoming keys as few.
+    """
+    matched, others = (stored.join(incoming, list(keys), how) for how in ("left_semi", "left_anti"))
+    return others.unionByName(combine(matched, incoming))
 
 
 def fold_loads(loads: DataFrame, key: str, date: str, updates: Sequence[str]) -> DataFrame:

@@ -18,6 +18,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewmart.operators.merge import combine_matches
 from viewmart.schemas import Table
 from viewmart.session import run_together
 from viewmart.sources.filesystem import Folder, escape_glob
@@ -233,16 +234,17 @@ class Draft(Release):
         Of a split table, only the parts that hold or receive an incoming key are rewritten. The
         search for them skips the row groups that lie outside the range of the incoming keys.
         """
+        if not self.is_split(table):
+            self.replace(table, combine(self.read(table), incoming))
+            return
         with cached(incoming) as arrived:
-            if not self.is_split(table):
-                self.replace(table, combine(self.read(table), arrived))
-                return
             leading = F.col(table.key[0])
             in_range = leading.between(*arrived.agg(F.min(leading), F.max(leading)).first())
             matched = self.read(table).where(in_range).join(arrived, list(table.key), "left_semi")
             affected = matched.unionByName(arrived, allowMissingColumns=True)
             touched = self.parts_holding(table, affected)
-            written = self._write_as_declared(table, combine(self.read(table, touched), arrived))
+            merged = combine_matches(self.read(table, touched), arrived, table.key, combine)
+            written = self._write_as_declared(table, merged)
         self.drop_parts(table, touched)
         self.parts[table.name] |= written
 
