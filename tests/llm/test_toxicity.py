@@ -60,6 +60,24 @@ def test_lexicon_ignores_the_rare_words_of_a_much_copied_text(model):
     assert model.lexicon.ordinary == ("dark",)
 
 
+def test_a_third_of_the_rows_as_near_copies_teach_what_one_of_them_does(documents, table):
+    chance = random.Random(2)
+    texts = [" ".join(chance.choices(PLAIN, k=30)) for _ in range(300)]
+    texts[:30] = [f"{text} {INSULTS[n % 3]}" for n, text in enumerate(texts[:30])]
+    # The rant and its one-word edits are made up for the test.
+    rant = [f"{number}rant" for number in range(200)]
+    for n in range(150):
+        texts.append(" ".join([*rant[:n], f"edited{n}", *rant[n + 1 :], "snarfle", "snarfle"]))
+    labels = [(n, int(not 30 <= n < 300)) for n in range(18, 450)]
+    docs = documents(enumerate(texts))
+
+    single, crowded = (ToxicityModel.fit(docs, table(s, LABELS)) for s in (labels[:-149], labels))
+    assert set(crowded.lexicon.weights) == set(INSULTS)
+    assert crowded.lexicon.weights == pytest.approx(single.lexicon.weights)
+    assert crowded.weights == pytest.approx(single.weights)
+    assert [row[0] for row in sorted_rows(drop_toxic(docs, crowded))] == list(range(30, 300))
+
+
 def test_rare_forms_of_one_stem_are_learned_together(documents, table):
     forms = [f"snarf{ending}" for ending in "ing ed er est ish ly ness hood dom".split()]
     texts = [f"the mild {word}" for word in forms + PLAIN]

@@ -74,12 +74,13 @@ class Lexicon(NamedTuple):
 
 
 def learn_lexicon(examples: DataFrame, max_terms: int, max_ordinary: int) -> Lexicon:
-    """Learn from ``doc_id``, ``text`` and the boolean ``toxic``.
+    """Learn from ``doc_id``, ``text``, the boolean ``toxic`` and each text's group of near copies.
 
-    Each toxic text divides one unit of blame among its suspect words. The many rare words of
-    a text that was copied often thus get little each, and stay out of the lexicon.
+    A group is given by its ``component_id``, its number of ``members`` and their ``toxic_rate``.
+    Each toxic text divides one unit of blame among its suspect words, so many rare words get
+    little each and stay out of the lexicon. In a word's average blame, a group counts once.
     """
-    counts = materialize(_text_counts(examples), "word-counts")
+    counts = materialize(_word_counts(examples), "word-counts")
     precision = F.expr("toxic / (toxic + clean + 1)")
     stemmed = counts.withColumn("stem", F.left("word", F.lit(_STEM_LETTERS)))
     stems = (
@@ -95,17 +96,19 @@ def learn_lexicon(examples: DataFrame, max_terms: int, max_ordinary: int) -> Lex
         .where(F.col("weight") >= _LEAST_PRECISION)
     )
     claim = F.col("uses") * F.col("weight") * F.log1p("toxic")
+    uses = _word_uses(examples.where("toxic").select("doc_id", "members", "text"))
+    total = F.expr("sum(blame / members)")
     terms = (
-        splittable_join(_word_uses(examples.where("toxic")), suspects, "word")
+        splittable_join(uses, suspects, "word")
         .withColumn("blame", claim / F.sum(claim).over(Window.partitionBy("doc_id")))
         .groupBy("word", "weight")
-        .agg(F.round(F.sum("blame"), 6).alias("total"), F.avg("blame").alias("share"))
+        .agg(F.round(total, 6).alias("total"), (total / F.expr("sum(1 / members)")).alias("share"))
         .where(F.col("share") >= _LEAST_BLAME)
         .orderBy(F.desc("total"), "word")
         .limit(max_terms)
     )
     weights = {row["word"]: row["weight"] for row in terms.collect()}
-    harmless = counts.where("clean > 1 AND clean >= toxic")
+    harmless = counts.where("clean_texts > 1 AND clean >= toxic")
     resembling = _resembling(harmless, list(weights)).orderBy(F.desc("clean"), "word")
     return Lexicon(weights, tuple(row["word"] for row in resembling.limit(max_ordinary).collect()))
 
@@ -125,8 +128,28 @@ def _occurrences(block: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarra
     return different.to_arrow().cast(pa.string()), rows, numbers, uses
 
 
+def _word_counts(examples: DataFrame) -> DataFrame:
+    """For each ``word``, the ``toxic`` and ``clean`` groups that have it, and its ``clean_texts``.
+
+    The members of a group share one count. But a word that tells its toxic members from its clean
+    ones was not just copied along: it counts for every label that the group's rate cannot explain.
+    """
+    alone = _text_counts(examples.where("members = 1").select("text", "toxic"))
+    group = ("component_id", "members", "toxic_rate")
+    each = "greatest(1 / members, abs(toxic / (toxic + clean) - toxic_rate))"
+    copied = (
+        _word_uses(examples.where("members > 1").select(*group, "toxic", "text"))
+        .groupBy("word", *group)
+        .agg(F.expr("count_if(toxic) AS toxic"), F.expr("count_if(NOT toxic) AS clean"))
+        .selectExpr("word", f"toxic * {each}", f"clean * {each}", "clean")
+    )
+    counts = alone.withColumn("clean_texts", F.col("clean")).union(copied)
+    sums = (F.round(F.sum(name), 9).alias(name) for name in ("toxic", "clean", "clean_texts"))
+    return counts.where(F.length("word") <= LONGEST_TERM).groupBy("word").agg(*sums)
+
+
 def _text_counts(examples: DataFrame) -> DataFrame:
-    """For each ``word``, the number of ``toxic`` and of ``clean`` texts that have it."""
+    """Block by block, the number of ``toxic`` and of ``clean`` texts that have each ``word``."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, size=_COUNTED_BYTES):
@@ -140,23 +163,20 @@ def _text_counts(examples: DataFrame) -> DataFrame:
                 }
             )
 
-    return (
-        examples.mapInArrow(count_texts, "word string, toxic long, clean long")
-        .where(F.length("word") <= LONGEST_TERM)
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    )
+    return examples.mapInArrow(count_texts, "word string, toxic long, clean long")
 
 
 def _word_uses(examples: DataFrame) -> DataFrame:
+    """Each ``word`` of each ``text`` and its ``uses`` there, beside the row's other columns."""
+
     def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             words, rows, numbers, uses = _occurrences(block)
-            yield pa.record_batch(
-                {"doc_id": block["doc_id"].take(rows), "word": words.take(numbers), "uses": uses}
-            )
+            own = block.drop_columns("text").take(rows)
+            yield own.append_column("word", words.take(numbers)).append_column("uses", uses)
 
-    return examples.mapInArrow(count_uses, "doc_id long, word string, uses long")
+    others = examples.drop("text").schema.toDDL()
+    return examples.mapInArrow(count_uses, f"{others}, word string, uses long")
 
 
 def _resembling(words: DataFrame, terms: list[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.llm.logistic import fit_logistic, logistic_score
+from viewmart.llm.near_duplicates.grouping import group_near_duplicates
 from viewmart.llm.toxicity.lexicon import Lexicon, learn_lexicon
 from viewmart.sources.scratch import materialize
 
@@ -39,8 +40,8 @@ class ToxicityModel(NamedTuple):
 
         At most ``max_examples`` labels are used, chosen by a hash of the id; this bounds what is
         broadcast and collected. The other two bounds limit the size of the lexicon. Null ids and
-        labels, and ids labelled both ways, teach nothing; copies of a text count once. Without
-        examples the lexicon is empty, and no text is toxic.
+        labels, and ids labelled both ways, teach nothing; a group of exact or near copies counts
+        once. Without examples the lexicon is empty, and no text is toxic.
         """
         sample = (
             labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) <> 0 AS toxic")
@@ -54,13 +55,13 @@ class ToxicityModel(NamedTuple):
         texts = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
         labelled = texts.join(F.broadcast(sample), "doc_id")
         once = labelled.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id"))
-        examples = materialize(once, "examples")
+        examples = _with_groups(materialize(once, "examples"))
         lexicon = learn_lexicon(examples, max_terms, max_ordinary)
 
-        weighed = examples.select("doc_id", "toxic", lexicon.evidence(F.col("text")).alias("found"))
-        table = weighed.select("doc_id", "toxic", *_features(F.col("found"))).toArrow()
-        _, toxic, *features = (np.asarray(column, float) for column in table.sort_by("doc_id"))
-        weights = fit_logistic(np.stack(features, 1), toxic, np.ones(len(toxic)), np.array(PRIOR))
+        weighed = examples.withColumn("found", lexicon.evidence(F.col("text")))
+        table = weighed.select("doc_id", "toxic", "members", *_features(F.col("found"))).toArrow()
+        _, toxic, members, *features = (np.asarray(one, float) for one in table.sort_by("doc_id"))
+        weights = fit_logistic(np.stack(features, 1), toxic, 1 / members, np.array(PRIOR))
         return cls(lexicon, tuple(weights.tolist()))
 
     def score(self, text: Column) -> Column:
@@ -73,6 +74,20 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.where(model.score(documents["text"]) < THRESHOLD)
 
 
+def _with_groups(examples: DataFrame) -> DataFrame:
+    """Add each text's group of near copies: its ``component_id``, ``members`` and ``toxic_rate``.
+
+    All members stay, since the few words in which they differ may be the insults.
+    """
+    grouped = group_near_duplicates(examples).select("doc_id", "component_id").distinct()
+    grouped = F.broadcast(materialize(grouped, "example-groups"))
+    members = examples.join(grouped, "doc_id")
+    sizes = members.groupBy("component_id").agg(
+        F.expr("count(*) AS members"), F.expr("avg(int(toxic)) AS toxic_rate")
+    )
+    return members.join(F.broadcast(materialize(sizes, "group-sizes")), "component_id")
+
+
 def _features(evidence: Column) -> list[Column]:
     """A constant, the exact and the misspelled terms, and the terms per hundred words."""
     exact, misspelled = evidence["exact"], evidence["misspelled"]
