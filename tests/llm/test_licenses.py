@@ -3,6 +3,7 @@ import textwrap
 
 from tests.llm.samples import SCALE, sample_rows
 from tests.support import sample_folder, sorted_rows
+from viewmart.llm.licenses import scan
 from viewmart.llm.licenses.knowledge import FALLBACK, RULES, SENTENCES
 from viewmart.llm.licenses.scan import scan_licenses
 from viewmart.llm.reports import document_licenses
@@ -58,6 +59,29 @@ def test_sequences_of_sentences_decide_the_licence(documents):
     assert dict(zip(expected, (row[2] for row in scanned))) == expected
 
 
+def test_skipping_ordinary_text_changes_no_result(documents, monkeypatch):
+    verbs = ["Released", "Distributed", "Available", "Published", "Provided", "Modify\nit"]
+    gaps = [" ", "\n", "\t ", "\r\n * ", "\n# "]
+    expected = {f"{verb}{gap}under MIT.": ["MIT"] for verb in verbs for gap in gaps} | {
+        "Available under Apache 2.0.": ["Apache-2.0"],
+        "Published under the MIT terms.": ["MIT"],
+        "Provided under BSD 3-Clause.": ["BSD-3-Clause"],
+        "Governed by the new BSD terms.": ["BSD-3-Clause"],
+        "Available under CC\nZero.": ["CC0-1.0"],
+        "This file is subject to the terms of the MPL 2.0.": ["MPL-2.0"],
+        "Released by its authors under MIT.": ["MIT"],
+        commented(*BSD).replace("permission", "consent"): ["BSD-3-Clause"],
+        commented(*BSD[:2], "Tea is available sooner or later.", BSD[2]): ["BSD-2-Clause"],
+        "Licensed under GPL v3. Sooner or later it rains.": ["GPL-3.0-only"],
+        "Published by MIT Press.": [],
+    }
+    rows = documents(enumerate(expected))
+    scanned = sorted_rows(scan_licenses(rows))
+    assert dict(zip(expected, (row[2] for row in scanned))) == expected
+    monkeypatch.setattr(scan, "_is_worth_a_look", lambda text: text.isNotNull())
+    assert sorted_rows(scan_licenses(rows)) == scanned
+
+
 def test_odd_rows(documents):
     both = "Released under the MIT License. " + "Word word. " * 100_000 + "Licensed under GPL v3"
     docs = [(None, COPYRIGHT), (1, None), (2, ""), (3, "A licence."), (3, "A licence."), (4, both)]

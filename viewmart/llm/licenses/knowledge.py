@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from typing import NamedTuple
 
-# Only sentences with one of these are looked up, so a text without any needs no further look.
+# A sentence with one of these is a legal one, known or not. A space stands for any gap in it.
 KEYWORDS = (
     "licen",
     "copyright",
@@ -24,6 +24,12 @@ KEYWORDS = (
     "cc0",
 )
 
+_VERBS = ("released", "distributed", "available", "published", "provided")
+
+# Every known sentence has a keyword or one of these, so a text without any needs no further look.
+# Ordinary prose has them too, so they do not make a sentence a legal one.
+HINTS = (*_VERBS, "modify", "governed", "subject", "endorse")
+
 # Spellings that are made alike in a lower-case sentence without punctuation, in this order.
 EQUIVALENTS = (
     (r"\blicenc", "licens"),
@@ -42,9 +48,11 @@ EQUIVALENTS = (
 
 # How a sentence puts a work under a licence, as opposed to talking about that licence.
 _UNDER = (
-    r"(?<!not )\b(?:licensed|released|distributed|available|published|provided|modify it|governed)"
+    rf"(?<!not )\b(?:licensed|{'|'.join(_VERBS)}|modify it|governed)"
     r" (?:under|by) (?:\w+ ){0,8}?"
 )
+# In "published by MIT Press", the name is that of a maker and not of a licence.
+_MADE_BY = rf"(?:{'|'.join(_VERBS)}) by (?!(?:\w+ ){{0,12}}?(?:under\b|licens|terms\b))"
 _PUBLISHED = "(?:license |as published by the free software foundation (?:either )?)?"
 
 # The versions of the GNU licences, and the variants and versions of Creative Commons.
@@ -72,7 +80,7 @@ SENTENCES = {
     "no-liability": r"\bin no event shall (?:\w+ ){1,12}?be liable\b",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": r"copyright notice and this permission notice (?:\w+ ){0,5}?shall be included",
-    "mit-named": rf"{_UNDER}mit\b",
+    "mit-named": rf"(?!{_MADE_BY}){_UNDER}mit\b",
     "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any",
     "isc-notice": "provided that the above copyright notice and this permission notice appear",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification",
@@ -98,6 +106,9 @@ SENTENCES = {
     **{f"cc-{version}": rf"\b(?:by|nc|nd|sa) {_words(version)}\b" for version in _COMMONS_VERSIONS},
 }
 
+# These only add to a legal sentence. On their own they are prose, as in "sooner or later".
+QUALIFIERS = ("or-later", *(f"cc-{version}" for version in _COMMONS_VERSIONS))
+
 
 class Rule(NamedTuple):
     """A licence, its category, and its sentences in order; ``?`` marks the optional ones."""

@@ -18,7 +18,9 @@ from viewmart.llm.licenses.knowledge import (
     CATEGORIES,
     EQUIVALENTS,
     FALLBACK,
+    HINTS,
     KEYWORDS,
+    QUALIFIERS,
     RULES,
     SENTENCES,
     Rule,
@@ -62,24 +64,43 @@ def normalise(sentence: Column) -> Column:
     return F.trim(words)
 
 
-def _is_legal(text: Column) -> Column:
-    return functools.reduce(operator.or_, map(text.contains, KEYWORDS))
+def _mentions(text: Column, phrases: tuple[str, ...]) -> Column:
+    found = (
+        text.rlike(phrase.replace(" ", r"[\W_]+")) if " " in phrase else text.contains(phrase)
+        for phrase in phrases
+    )
+    return functools.reduce(operator.or_, found)
+
+
+def _is_worth_a_look(text: Column) -> Column:
+    """False only if looking the text up would find nothing, so it saves work and no more."""
+    return _mentions(text, (*HINTS, *KEYWORDS))
 
 
 def _identify_sentences(text: Column) -> Column:
-    legal = F.filter(F.split(text, _SENTENCE_END), _is_legal)
-    identified = F.transform(legal, lambda sentence: let(normalise(sentence), _identifiers))
-    return F.when(_is_legal(text), F.flatten(identified)).otherwise(F.array())
+    hopeful = F.filter(F.split(text, _SENTENCE_END), _is_worth_a_look)
+    identified = F.flatten(F.transform(hopeful, _identifiers))
+    return F.when(_is_worth_a_look(text), identified).otherwise(F.array())
 
 
 def _identifiers(sentence: Column) -> Column:
+    """What a sentence adds to the sequence: known sentences, ``UNKNOWN``, or nothing for prose."""
+
+    def judge(known: Column) -> Column:
+        stands_alone = F.exists(known, lambda name: ~name.isin(*QUALIFIERS))
+        names = F.when(F.size(known) > 0, known).otherwise(F.lit([UNKNOWN]))
+        return F.when(stands_alone | _mentions(sentence, KEYWORDS), names).otherwise(F.array())
+
+    return let(let(normalise(sentence), _known), judge)
+
+
+def _known(sentence: Column) -> Column:
     """The known sentences that a sentence states, in order. Missing full stops can join several."""
     places = [
         F.struct(F.regexp_instr(sentence, F.lit(pattern)).alias("place"), F.lit(name).alias("name"))
         for name, pattern in SENTENCES.items()
     ]
-    names = F.sort_array(F.filter(F.array(*places), lambda one: one["place"] > 0))["name"]
-    return let(names, lambda known: F.when(F.size(known) > 0, known).otherwise(F.lit([UNKNOWN])))
+    return F.sort_array(F.filter(F.array(*places), lambda one: one["place"] > 0))["name"]
 
 
 def _apply_rules(sentences: Column) -> Column:
