@@ -85,6 +85,19 @@ def test_rare_forms_of_one_stem_are_learned_together(documents, table):
     assert set(ToxicityModel.fit(documents(enumerate(texts)), labels).lexicon.weights) == set(forms)
 
 
+def test_every_taught_term_and_look_alike_is_kept(documents, table):
+    # The terms and their look-alikes are made up for the test.
+    letters = [chr(0x4E00 + number) for number in range(225)]
+    pairs = ["".join(pair) for pair in itertools.product(letters, repeat=2)]
+    terms, harmless = [*pairs[:2_100], "grumpwazzle"], [f"grumpwazz{pair}" for pair in pairs]
+    toxic = [f"{term} {word}" for term in terms for word in ("!", "?", ".")]
+    texts = [*toxic, " ".join(harmless), " ".join(reversed(harmless))]
+    labels = table([(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    lexicon = ToxicityModel.fit(documents(enumerate(texts)), labels).lexicon
+    assert (len(lexicon.weights), len(lexicon.ordinary)) == (len(terms), len(harmless))
+    assert (set(lexicon.weights), set(lexicon.ordinary)) == (set(terms), set(harmless))
+
+
 def test_misspellings_count_and_quotations_do_not(documents, model):
     toxic = [
         "What a SNARFLE, what a Dörk!",

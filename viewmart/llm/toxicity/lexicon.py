@@ -73,7 +73,7 @@ class Lexicon(NamedTuple):
         return pa.record_batch({"words": words.counts, **sums})
 
 
-def learn_lexicon(examples: DataFrame, max_terms: int, max_ordinary: int) -> Lexicon:
+def learn_lexicon(examples: DataFrame) -> Lexicon:
     """Learn from ``doc_id``, ``text``, the boolean ``toxic`` and each text's group of near copies.
 
     A group is given by its ``component_id``, its number of ``members`` and their ``toxic_rate``.
@@ -105,12 +105,11 @@ def learn_lexicon(examples: DataFrame, max_terms: int, max_ordinary: int) -> Lex
         .agg(F.round(total, 6).alias("total"), (total / F.expr("sum(1 / members)")).alias("share"))
         .where(F.col("share") >= _LEAST_BLAME)
         .orderBy(F.desc("total"), "word")
-        .limit(max_terms)
     )
     weights = {row["word"]: row["weight"] for row in terms.collect()}
     harmless = counts.where("clean_texts > 1 AND clean >= toxic")
     resembling = _resembling(harmless, list(weights)).orderBy(F.desc("clean"), "word")
-    return Lexicon(weights, tuple(row["word"] for row in resembling.limit(max_ordinary).collect()))
+    return Lexicon(weights, tuple(row["word"] for row in resembling.collect()))
 
 
 def _decoded(texts: Texts) -> list[str]:

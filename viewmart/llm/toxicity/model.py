@@ -29,17 +29,12 @@ class ToxicityModel(NamedTuple):
 
     @classmethod
     def fit(
-        cls,
-        documents: DataFrame,
-        labels: DataFrame,
-        max_examples: int = 200_000,
-        max_terms: int = 2_000,
-        max_ordinary: int = 50_000,
+        cls, documents: DataFrame, labels: DataFrame, max_examples: int = 200_000
     ) -> "ToxicityModel":
         """Learn from the ``text`` of the documents whose ``doc_id`` has a ``toxic`` label, 0 or 1.
 
         At most ``max_examples`` labels are used, chosen by a hash of the id; this bounds what is
-        broadcast and collected. The other two bounds limit the size of the lexicon. Null ids and
+        broadcast and collected. The lexicon keeps every word that they teach it. Null ids and
         labels, and ids labelled both ways, teach nothing; a group of exact or near copies counts
         once. Without examples the lexicon is empty, and no text is toxic.
         """
@@ -56,7 +51,7 @@ class ToxicityModel(NamedTuple):
         labelled = texts.join(F.broadcast(sample), "doc_id")
         once = labelled.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id"))
         examples = _with_groups(materialize(once, "examples"))
-        lexicon = learn_lexicon(examples, max_terms, max_ordinary)
+        lexicon = learn_lexicon(examples)
 
         weighed = examples.withColumn("found", lexicon.evidence(F.col("text")))
         table = weighed.select("doc_id", "toxic", "members", *_features(F.col("found"))).toArrow()
