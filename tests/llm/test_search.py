@@ -61,8 +61,25 @@ def test_odd_rows(table):
     usable = [(1, [1.0, -0.001]), (1, [1.0, -0.001]), (2, [0.5]), (3, []), (4, [1.0, 1.0, 1.0])]
     usable += [(5, [2e7 + 1 / 64, 3.0]), (6, [2e7 + 3 / 64, -7.0])]
     unusable = [(None, [1.0]), (7, None), (8, [None]), (9, [math.nan]), (10, [-math.inf])]
-    rows = table([*usable, *unusable, (11, [1e30])], EMBEDDINGS).selectExpr("*", "0 AS vector")
+    rows = table([*usable, *unusable], EMBEDDINGS).selectExpr("*", "0 AS vector")
     assert search(rows, 20, 1) == brute_force(usable, 20, 1)
+    with pytest.raises(Exception, match="vector 11 overflows 64 bits"):
+        search(table([*usable, *unusable, (11, [1e30])], EMBEDDINGS), 20, 1)
+
+
+def test_very_long_vectors_are_queries_and_candidates(table):
+    rows = list(enumerate(np.random.default_rng(3).uniform(-1, 1, (60, 3)).tolist()))
+    rows += [(60, [4e7, 0.5, 0.0]), (61, [0.0, 1e15, 0.0]), (62, [0.25, 0.0, -1e14 - 0.5])]
+    rows += [(63, [4e7 + 1 / 64, 0.0, 0.0])]
+    assert search(table(rows, EMBEDDINGS), 5, 1, shard_vectors=8) == brute_force(rows, 5, 1)
+
+
+def test_only_an_overflowing_score_of_the_result_is_an_error(table):
+    opposed = [(0, [1e9]), (1, [-1e9]), (2, [1.0])]
+    assert search(table(opposed, EMBEDDINGS), 1, 1) == brute_force(opposed, 1, 1)
+    for rows in (opposed, [(0, [1e9]), (1, [1e9])]):
+        with pytest.raises(Exception, match="query 0 and vector 1 overflows 64 bits"):
+            search(table(rows, EMBEDDINGS), 2, 3)
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])

@@ -7,6 +7,7 @@ to it, which gives each query a score to beat, and then only the shards whose bo
 Only the pivots, whose number is bounded, are ever collected.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from viewmart.llm.search.shards import (
     LOWEST_SCORE,
+    OVERFLOW,
     Packed,
     score_bound,
     search_radius,
@@ -36,17 +38,19 @@ _RINGS_PER_LOG_UNIT = 256
 def quantise(rows: DataFrame, scale: float = 64) -> DataFrame:
     """Turn ``vec_id, embedding`` into ``vec_id, vector`` with ``floor(scale * x)`` for each x.
 
-    Rows take no part if the id, the vector or a component is null, a component is not finite, or
-    the vector is so long that a score could overflow 64 bits. A repeated id counts once, with its
+    Rows take no part if the id, the vector or a component is null, or a component is not finite.
+    A scaled component that overflows 64 bits is an error. A repeated id counts once, with its
     smallest vector. Other columns are ignored.
     """
 
     def scaled(component: Column) -> Column:
-        return component.cast("double") * scale
+        value = component.cast("double") * scale
+        message = F.format_string("a component of vector %s overflows 64 bits", "vec_id")
+        return F.when(F.abs(value) < 2.0**63, F.floor(value)).otherwise(F.raise_error(message))
 
-    square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + scaled(x) * scaled(x))
-    usable = rows.where(F.isnotnull("vec_id") & (square < 2.0**62))
-    vector = F.transform("embedding", lambda component: F.floor(scaled(component)))
+    is_finite = F.forall("embedding", lambda component: F.abs(component.cast("double")) < math.inf)
+    usable = rows.where(F.isnotnull("vec_id") & is_finite)
+    vector = F.transform("embedding", scaled)
     quantised = usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
     return quantised.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
@@ -78,7 +82,8 @@ class PivotIndex:
         """The ``k`` highest inner products of each row of ``vec_id, vector``, or all if fewer.
 
         Returns ``query_id, rank, vec_id, score``. Ties go to the smaller id, and a vector with the
-        query's own id is no candidate. Without queries or candidates, there are no rows.
+        query's own id is no candidate. Without queries or candidates, there are no rows. It is an
+        error if a score that belongs in the result overflows 64 bits.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
@@ -100,7 +105,10 @@ class PivotIndex:
         hits = paired.mapInArrow(search_shards, "query_id long, vec_id long, score long")
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         ranked = hits.withColumn("rank", F.row_number().over(best_first))
-        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        is_wanted = F.col("rank") <= k
+        error = F.raise_error(F.format_string(OVERFLOW, "query_id", "vec_id"))
+        fits = F.when(is_wanted & (F.col("score") == LOWEST_SCORE), error).otherwise(True)
+        return ranked.where(is_wanted & fits).select("query_id", "rank", "vec_id", "score")
 
     def _plan_visits(self, blocks: DataFrame, k: int) -> DataFrame:
         """For each block and pivot, the queries that may gain there, and between which radii."""

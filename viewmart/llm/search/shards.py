@@ -11,13 +11,17 @@ import numpy as np
 
 from viewmart.llm.arrays import changes, ranges
 
+# Also stands for all lower scores, which matter only if a query has too few better ones.
 LOWEST_SCORE = np.iinfo(np.int64).min
+OVERFLOW = "the score of query %s and vector %s overflows 64 bits"
 
 _ANNULUS_VECTORS = 256
 # Covers the rounding of the bounds, so that it can only cause a needless visit.
 _SLACK = 1e-6
 # Doubles multiply and add whole numbers exactly below this.
 _EXACT_IN_DOUBLES = 2.0**52
+# Vectors whose norms multiply to less have a score that fits 64 bits, with room for rounding.
+_SAFE_IN_LONGS = 2.0**62
 
 
 class Packed(NamedTuple):
@@ -91,6 +95,8 @@ def search_shard(
         if not len(active):
             continue
         scores = (asking[active] @ shard.vectors[ring].astype(number).T).astype(np.int64)
+        if norms.max() * lengths[ring].max() >= _SAFE_IN_LONGS:
+            _mend_overflows(scores, queries.take(active), shard.take(ring))
         rows, columns = np.nonzero(scores >= floors[active, None])
         found = Hits(active[rows], shard.ids[ring][columns], scores[rows, columns])
         is_other = queries.ids[found.rows] != found.ids
@@ -100,8 +106,21 @@ def search_shard(
     return best, floors
 
 
+def _mend_overflows(scores: np.ndarray, queries: Packed, candidates: Packed) -> None:
+    """Work out again, in unbounded integers, the scores that may have wrapped around."""
+    doubtful = np.outer(queries.distances(), candidates.distances()) >= _SAFE_IN_LONGS
+    doubtful &= queries.ids[:, None] != candidates.ids
+    for row in np.flatnonzero(doubtful.any(axis=1)):
+        others = candidates.take(doubtful[row])
+        exact = others.vectors.astype(object) @ queries.vectors[row].astype(object)
+        if exact.max() > np.iinfo(np.int64).max:
+            raise OverflowError(OVERFLOW % (queries.ids[row], others.ids[exact.argmax()]))
+        scores[row, doubtful[row]] = np.maximum(exact, LOWEST_SCORE)
+
+
 def _top(hits: Hits, k: int) -> tuple[Hits, np.ndarray]:
     """Each query's ``k`` highest scores, ties to the smaller id, and their ranks from 0."""
-    order = np.lexsort((hits.ids, -hits.scores, hits.rows))
+    # Inverting reverses the order as negating does, and cannot overflow.
+    order = np.lexsort((hits.ids, ~hits.scores, hits.rows))
     ranks = ranges(0, np.diff(np.flatnonzero(changes(hits.rows[order])), append=len(order)))
     return Hits(*(column[order[ranks < k]] for column in hits)), ranks[ranks < k]
