@@ -10,7 +10,7 @@ import pytest
 
 from tests.rows import day
 from tests.support import sorted_rows
-from viewmart.operators import cooccurrence
+from viewmart.operators import components, cooccurrence
 from viewmart.operators.components import connected_components
 from viewmart.operators.constraints import audit
 from viewmart.operators.cooccurrence import top_companions
@@ -178,6 +178,22 @@ def test_components_span_long_chains_and_hubs(frame, configure, batch_size):
     assert sorted(groups.values()) == [chain, star, pair]
 
 
+def test_only_the_contracted_remainder_of_a_graph_is_gathered(frame, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    leaders, steps = components._leaders, []
+
+    def watched(edges, *options):
+        steps.append((edges.rdd.getNumPartitions(), edges.count()))
+        return leaders(edges, *options)
+
+    monkeypatch.setattr(components, "_leaders", watched)
+    graph = frame(list(pairwise(range(3000))), node="bigint", neighbour="bigint")
+    labels = dict(sorted_rows(connected_components(graph)))
+    assert list(labels) == list(range(3000)) and len(set(labels.values())) == 1
+    (first_tasks, given), (last_tasks, left) = steps[0], steps[-1]
+    assert first_tasks > 1 and last_tasks == 1 and left < given
+
+
 def test_positions_hold_for_any_integers_and_null_groups(frame):
     draw = random.Random(5)
     pool = [*range(-3, 4), *range(10**6, 10**6 + 9000, 50), -(2**63), 2**63 - 2, 2**63 - 1]

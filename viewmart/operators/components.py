@@ -21,16 +21,17 @@ def connected_components(edges: DataFrame, batch_edges: int = BATCH_EDGES) -> Da
 
     In each step every node joins the lowest-hashed node that it can see, under a new seed. The
     graph shrinks by a constant factor in expectation, so even a long chain takes logarithmically
-    many steps, and no task ever gathers a component or a hub's neighbours. The last step is the one
-    whose edges fit into a single batch.
+    many steps, and no task ever gathers a component or a hub's neighbours. The first step runs on
+    the edges' own partitions. The last is the one whose contracted edges fit into a single batch.
     """
     steps = []
     while True:
         edges = _proper_edges(edges)
         batches = math.ceil(edges.count() / batch_edges)
-        gathered = edges.coalesce(max(batches, 1))
+        is_last = batches <= 1 if steps else batches == 0
+        gathered = edges.coalesce(max(batches, 1)) if steps else edges
         steps.append(materialize(_leaders(gathered, len(steps), batch_edges), "leaders"))
-        if batches <= 1:
+        if is_last:
             break
         edges = _contract(edges, steps[-1])
 
