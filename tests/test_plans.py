@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.rows import snapshot, stream
+from tests.awkward_tables import time_row
+from tests.rows import START, broadcaster, game, snapshot, stream
 from tests.support import sample_folder
 from viewmart.operators.merge import combine_matches, upsert
 from viewmart.operators.skew import splittable_join
@@ -26,8 +27,9 @@ from viewmart.plans.reports.leaderboards import (
     top_games_on_day,
 )
 from viewmart.plans.reports.partners import partner_monitor, top_non_partners
+from viewmart.plans.reports.periods import followers_by_game_period
 from viewmart.plans.titles.searches import unmatched_titles
-from viewmart.schemas import DIMENSIONS, GAMES, SNAPSHOTS, STAR, STREAMS
+from viewmart.schemas import BROADCASTERS, DIMENSIONS, GAMES, SNAPSHOTS, STAR, STREAMS, TIME
 from viewmart.sources.tables import working_copy
 
 
@@ -141,3 +143,24 @@ def test_a_report_that_joins_its_own_result_scans_the_fact_once(spark, explain):
     trending.collect()
     executed = explain(trending).partition("Initial Plan")[0]
     assert len(re.findall(r"FileScan parquet \[\S*views#", executed)) == 1
+
+
+@pytest.fixture
+def period_tasks(spark, warehouse, store, explain, tmp_path):
+    """How many tasks multiply a fact of that many streams by the kinds of period, at least."""
+    store({GAMES: [game()], BROADCASTERS: [broadcaster()], TIME: [time_row(START)]})
+
+    def count_tasks(job, streams: int) -> int:
+        path, draft = str(tmp_path / f"streams-{streams}"), warehouse.draft()
+        spark.range(streams).toDF("stream_id").write.parquet(path)
+        draft.borrow(STREAMS, [path])
+        below = explain(job(spark, draft)).partition("Generate stack")[2]
+        shuffle = re.search(r"Exchange hashpartitioning\(.*, (\d+)\), (\w+)", below)
+        return int(shuffle[1]) if shuffle[2] == "REPARTITION_BY_NUM" else 1
+
+    return count_tasks
+
+
+def test_followers_by_period_take_more_tasks_as_the_fact_grows(period_tasks):
+    for streams in (1_000_000, 4_000_000):
+        assert streams / period_tasks(followers_by_game_period, streams) < 100_000

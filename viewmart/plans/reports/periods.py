@@ -2,13 +2,15 @@
 
 A stream counts under six periods. It is reduced to its calendar hour and shuffled before it is
 multiplied by six, so even the busiest game or broadcaster brings one row per hour to its task.
+The number of those tasks grows with the fact, and the memory of each does not.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmart.functions.dates import each_period
+from viewmart.functions.dates import PERIODS, each_period
 from viewmart.operators.ordered import with_positions
+from viewmart.operators.skew import spread_groups
 from viewmart.plans.reports.measures import combined_audience, dated, partial_audience
 from viewmart.schemas import BROADCASTERS, CALENDAR_FIELDS, GAMES, STREAMS, TIME, Table
 from viewmart.sources.scratch import materialize
@@ -33,10 +35,9 @@ def followers_by_game_period(spark: SparkSession, source: Source) -> DataFrame:
     streams, broadcasters, time = read_tables(spark, source, STREAMS, BROADCASTERS, TIME)
     pair = ("game_id", "broadcaster_id")
     hours = dated(streams.where("game_id IS NOT NULL"), time).select(*pair, *CALENDAR_FIELDS)
+    followed = hours.distinct().join(broadcasters, "broadcaster_id")
     return (
-        hours.distinct()
-        .join(broadcasters, "broadcaster_id")
-        .repartition(*pair)
+        spread_groups(followed, streams.count() * len(PERIODS), *pair)
         .select(*pair, "broadcaster_followers", each_period())
         .distinct()
         .groupBy("game_id", "grain", "period")
