@@ -27,7 +27,11 @@ from viewmart.plans.reports.leaderboards import (
     top_games_on_day,
 )
 from viewmart.plans.reports.partners import partner_monitor, top_non_partners
-from viewmart.plans.reports.periods import followers_by_game_period
+from viewmart.plans.reports.periods import (
+    followers_by_game_period,
+    views_by_broadcaster_period,
+    views_by_game_period,
+)
 from viewmart.plans.titles.searches import unmatched_titles
 from viewmart.schemas import BROADCASTERS, DIMENSIONS, GAMES, SNAPSHOTS, STAR, STREAMS, TIME
 from viewmart.sources.tables import working_copy
@@ -164,3 +168,9 @@ def period_tasks(spark, warehouse, store, explain, tmp_path):
 def test_followers_by_period_take_more_tasks_as_the_fact_grows(period_tasks):
     for streams in (1_000_000, 4_000_000):
         assert streams / period_tasks(followers_by_game_period, streams) < 100_000
+
+
+@by_name(views_by_broadcaster_period, views_by_game_period)
+def test_views_by_period_take_more_tasks_as_the_fact_grows(period_tasks, job):
+    for streams in (1_000_000, 4_000_000):
+        assert streams / period_tasks(job, streams) < 100_000

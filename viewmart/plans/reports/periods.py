@@ -80,11 +80,9 @@ def followers_by_broadcaster_month(spark: SparkSession, source: Source) -> DataF
 def _views_by_period(spark: SparkSession, source: Source, dimension: Table, name: str) -> DataFrame:
     streams, named, time = read_tables(spark, source, STREAMS, dimension, TIME)
     (key,) = dimension.key
+    hours = dated(streams, time).groupBy(key, *CALENDAR_FIELDS).agg(*partial_audience())
     return (
-        dated(streams, time)
-        .groupBy(key, *CALENDAR_FIELDS)
-        .agg(*partial_audience())
-        .repartition(key)
+        spread_groups(hours, streams.count() * len(PERIODS), key)
         .select("*", each_period())
         .groupBy(key, "grain", "period")
         .agg(*combined_audience())
