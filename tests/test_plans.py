@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import time_row
-from tests.rows import START, broadcaster, game, snapshot, stream
+from tests.rows import START, broadcaster, game, search, snapshot, stream
 from tests.support import sample_folder
 from viewmart.operators.merge import combine_matches, upsert
 from viewmart.operators.skew import splittable_join
 from viewmart.plans.loading.batches import rows_to_check
 from viewmart.plans.loading.broadcasters import latest_broadcasters
-from viewmart.plans.loading.streams import best_stream_snapshot
+from viewmart.plans.loading.cumulative import load_with_lookup_retries
+from viewmart.plans.loading.streams import best_stream_snapshot, fact_rows
 from viewmart.plans.marts.refresh import recomputed_groups
 from viewmart.plans.quality.constraints import fk_violations, warehouse_constraint_audit
 from viewmart.plans.quality.feed import poll_coverage
@@ -32,9 +33,20 @@ from viewmart.plans.reports.periods import (
     views_by_broadcaster_period,
     views_by_game_period,
 )
+from viewmart.plans.staging.deliveries import stage_deliveries
 from viewmart.plans.titles.searches import unmatched_titles
-from viewmart.schemas import BROADCASTERS, DIMENSIONS, GAMES, SNAPSHOTS, STAR, STREAMS, TIME
+from viewmart.schemas import (
+    BROADCASTERS,
+    DIMENSIONS,
+    GAMES,
+    SEARCHES,
+    SNAPSHOTS,
+    STAR,
+    STREAMS,
+    TIME,
+)
 from viewmart.sources.tables import working_copy
+from viewmart.sources.warehouse import Draft
 
 
 def by_name(*jobs):
@@ -174,3 +186,22 @@ def test_followers_by_period_take_more_tasks_as_the_fact_grows(period_tasks):
 def test_views_by_period_take_more_tasks_as_the_fact_grows(period_tasks, job):
     for streams in (1_000_000, 4_000_000):
         assert streams / period_tasks(job, streams) < 100_000
+
+
+def test_a_daily_load_joins_its_dimensions_without_the_driver(
+    spark, warehouse, store, frame, explain, monkeypatch
+):
+    stored = {GAMES: [game()], BROADCASTERS: [broadcaster()], TIME: [time_row(START)]}
+    source, snapshots = store(stored | {SEARCHES: [search()]}), frame([snapshot()], SNAPSHOTS)
+    stage_deliveries(warehouse, snapshots)
+    written, write = {}, Draft._write
+
+    def record(draft, table, rows, *partition_by):
+        written[table.name] = rows
+        return write(draft, table, rows, *partition_by)
+
+    monkeypatch.setattr(Draft, "_write", record)
+    assert load_with_lookup_retries(spark, source, warehouse.folder.location).count() == 1
+    for name in ("broadcasters", "games", "time", "search_requests", "skipped_titles"):
+        assert "BroadcastExchange" not in explain(written[name]), name
+    assert "BroadcastExchange" not in explain(fact_rows(snapshots, source.read(GAMES)))

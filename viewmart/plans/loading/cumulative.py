@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.dates import parse_date
 from viewmart.operators.ordered import with_positions
-from viewmart.operators.skew import splittable_join
+from viewmart.operators.skew import shuffled, splittable_join
 from viewmart.plans.loading.batches import merge_checked_streams
 from viewmart.plans.loading.broadcasters import (
     best_broadcaster_snapshots,
@@ -84,7 +84,7 @@ def recorded_service(searches: DataFrame) -> Service:
     counted = searches.withColumn("occurrences", F.lit(1))
     numbered = with_positions(counted, ["search_key"], "search_id")
     recorded = materialize(numbered.withColumn("attempt", F.col("below") + 1), "responses")
-    return lambda requests: requests.join(recorded, ["search_key", "attempt"])
+    return lambda requests: requests.join(shuffled(recorded), ["search_key", "attempt"])
 
 
 def load_with_lookup_retries(
@@ -113,9 +113,10 @@ def _load_delivery(draft: Draft, delivery: str, service: Service) -> None:
         lambda: add_times(draft, snapshots, delivery),
         lambda: merge_best_snapshots(draft, snapshots, _STREAMS),
     )
-    delivered = snapshots.select("stream_id").distinct()
+    delivered = shuffled(snapshots.select("stream_id").distinct())
     rewritten = draft.read(_STREAMS, draft.parts_changed_since(draft.base(), _STREAMS))
-    with temporary_table(draft.read(GAMES).join(games_before, "game_title", "left_anti")) as new:
+    retitled = draft.read(GAMES).join(shuffled(games_before), "game_title", "left_anti")
+    with temporary_table(retitled) as new:
         revived = splittable_join(draft.read(_STREAMS), new, "game_title", "left_semi")
         due = rewritten.join(delivered, "stream_id", "left_semi").unionByName(
             revived.join(delivered, "stream_id", "left_anti")
@@ -138,7 +139,7 @@ def _update_games(draft: Draft, snapshots: DataFrame, delivery: str, service: Se
         .where("NOT is_hit")
         .drop("is_hit")
     )
-    responses = service(requests).select("search_key", "status_code", "body")
+    responses = shuffled(service(requests).select("search_key", "status_code", "body"))
     asked = requests.join(responses, "search_key", "left").withColumnRenamed("attempt", "search_id")
     outcomes = first_hits(asked).withColumnRenamed("search_id", "attempt")
     draft.append(REQUESTS, outcomes.withColumn("delivery", F.lit(delivery)))
@@ -151,5 +152,6 @@ def _update_broadcasters(draft: Draft, snapshots: DataFrame) -> None:
     arrived = snapshots.select(*_BROADCASTERS.columns)
     contenders = draft.read(_BROADCASTERS).union(arrived)
     draft.replace(_BROADCASTERS, best_broadcaster_snapshots(contenders))
-    seen_today = draft.read(_BROADCASTERS).join(arrived, "broadcaster_id", "left_semi")
+    ids = shuffled(arrived.select("broadcaster_id").distinct())
+    seen_today = draft.read(_BROADCASTERS).join(ids, "broadcaster_id", "left_semi")
     merge_broadcasters(draft, broadcaster_rows(seen_today))

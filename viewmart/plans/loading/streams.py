@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewmart.functions.snapshots import REQUIRED_FIELDS, has_title, is_complete, start_time
 from viewmart.operators.merge import VERSION, upsert
 from viewmart.operators.ranking import Order, first_per_key
-from viewmart.operators.skew import splittable_join
+from viewmart.operators.skew import shuffled, splittable_join
 from viewmart.plans.loading.games import merge_answered_games
 from viewmart.plans.staging.screening import WHOLE_STAGING, quarantine_invalid_times
 from viewmart.plans.titles.catalog import nearest_games
@@ -111,7 +111,7 @@ def fact_rows(snapshots: DataFrame, games: DataFrame, *apart_by: str) -> DataFra
 
 def with_games(best: DataFrame, games: DataFrame) -> DataFrame:
     """Exchange each snapshot's title for its game, leaving out those that have none."""
-    return splittable_join(best, games_by_title(games), "game_title").drop("game_title")
+    return splittable_join(best, shuffled(games_by_title(games)), "game_title").drop("game_title")
 
 
 def merge_streams(draft: Draft, incoming: DataFrame) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewmart.functions.dates import calendar_fields
 from viewmart.functions.evaluation import computed_once
 from viewmart.functions.snapshots import start_time
+from viewmart.operators.skew import shuffled
 from viewmart.plans.staging.screening import WHOLE_STAGING, quarantine_invalid_times
 from viewmart.schemas import SNAPSHOTS, TIME
 from viewmart.session import run_together
@@ -29,7 +30,7 @@ def add_times(
     A caller that already has the snapshots' ``start_times`` passes them as ``times``.
     """
     times = start_times(snapshots) if times is None else times
-    missing = times.join(draft.read(TIME), "time_id", "left_anti")
+    missing = times.join(shuffled(draft.read(TIME)), "time_id", "left_anti")
     run_together(
         draft.spark,
         lambda: draft.append(TIME, missing.withColumns(calendar_fields("time_id"))),

@@ -8,7 +8,7 @@ from viewmart.functions.responses import first_result, parse_body, usable_game
 from viewmart.functions.snapshots import has_title
 from viewmart.functions.text import search_key
 from viewmart.operators.ranking import first_per_key
-from viewmart.operators.skew import splittable_join
+from viewmart.operators.skew import shuffled, splittable_join
 from viewmart.schemas import SEARCHES, STAGING
 from viewmart.sources.scratch import materialize
 from viewmart.sources.tables import Source, read_table, read_tables, target_warehouse
@@ -57,7 +57,8 @@ def with_answers(titles: DataFrame, answers: DataFrame) -> DataFrame:
         .when(F.col("outcome") == "http_error", "request_failed")
         .when(F.col("outcome") != "hit", "no_hit")
     )
-    return splittable_join(titles, answers, "search_key", "left").withColumn("reason", reason)
+    answered = splittable_join(titles, shuffled(answers), "search_key", "left")
+    return answered.withColumn("reason", reason)
 
 
 def main_titles(answered: DataFrame) -> DataFrame:
