@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept, and a corpus folder for side tables.
 All but the last return the columns that they were given. Null and empty texts are clean and stay;
-what becomes of null and repeated ids is stated with each operator.
+what becomes of null and repeated ids is stated with each operator. Any stage may run on its own,
+so each sizes the session's buffers for long texts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,33 +16,39 @@ from viewmart.llm.pii.model import SpanClassifier
 from viewmart.llm.pii.redaction import redact_documents
 from viewmart.llm.tables import read_corpus_table
 from viewmart.llm.toxicity.model import ToxicityModel, drop_toxic, is_held_out
+from viewmart.session import bound_text_buffers
 from viewmart.sources.scratch import materialize
 
 
 def without_abuse(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model fitted to the folder's labels finds toxic."""
+    bound_text_buffers(spark)
     labels = read_corpus_table(spark, sf_dir, "labels").where(~is_held_out(F.col("doc_id")))
     return drop_toxic(docs, ToxicityModel.fit(docs, labels))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact or near copies, once."""
+    bound_text_buffers(spark)
     return drop_near_duplicates(docs)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten consecutive words with an item of the benchmark."""
+    bound_text_buffers(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders, and count ``n_chars`` anew. No document goes."""
+    bound_text_buffers(spark)
     redacted = redact_documents(docs, SpanClassifier.fit(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``token_ids``, ``n_tokens``, and whether they decode to its text."""
+    bound_text_buffers(spark)
     encoded = docs.select("doc_id", "text", Tokenizer(spark).round_trip(docs["text"]).alias("trip"))
     return encoded.selectExpr(
         "doc_id",

@@ -1,6 +1,7 @@
 import os
 import re
 
+import pyarrow as pa
 import pytest
 import tokenizers
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tests.support import sample_folder, sorted_rows
 from viewmart.llm import reports
 from viewmart.llm.bpe.tokenizer import DEFAULT_FILE
 from viewmart.llm.tables import SCHEMAS, read_corpus_table
+from viewmart.session import TEXT_BUFFERS, bound_text_buffers
 
 
 def prose(topic, words=40):
@@ -63,3 +65,25 @@ def test_sql_only_operators_run_no_python_on_executors(spark, capsys):
     assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)
     reports.chat_digests(read_corpus_table(spark, folder, "conversations")).explain()
     assert not re.search("Python|Arrow", capsys.readouterr().out)
+
+
+def test_long_texts_reach_python_in_small_batches(spark, corpus, configure):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": [len(batch)], "size": [batch.nbytes]})
+
+    configure(TEXT_BUFFERS)
+    for name in TEXT_BUFFERS:
+        spark.conf.unset(name)
+    numbers = spark.range(2000, numPartitions=1)
+    docs = numbers.selectExpr("id AS doc_id", "repeat('word ', 1000) AS text")
+    kept = corpus_pipeline.without_benchmark_text(spark, docs, corpus())
+    batches = kept.mapInArrow(sizes, "rows long, size long").collect()
+    assert sum(batch.rows for batch in batches) == 2000
+    assert max(batch.size for batch in batches) < 2 << 20
+
+
+def test_a_buffer_size_that_the_user_chose_is_kept(spark, configure):
+    configure({"spark.sql.parquet.columnarReaderBatchSize": "77"})
+    bound_text_buffers(spark)
+    assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "77"
