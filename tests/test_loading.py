@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward_tables import time_row
 from tests.rows import START, broadcaster, day, game, hit_body, line, search, snapshot, stream
@@ -60,6 +61,26 @@ def load(warehouse, frame):
     return run
 
 
+@pytest.fixture
+def staging_readers(spark, monkeypatch):
+    """The DataFrames that are written or collected from the staging table during the test."""
+    readers, frame_type = [], type(spark.range(0))
+    write, collect = DataFrameWriter.parquet, frame_type.collect
+
+    def record(rows):
+        if any("/data/staging/" in path for path in rows.inputFiles()):
+            readers.append(rows)
+        return rows
+
+    def record_and_write(writer, path):
+        record(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    monkeypatch.setattr(frame_type, "collect", lambda rows: collect(record(rows)))
+    return readers
+
+
 def contents(release):
     return [sorted_rows(release.read(table)) for table in STAR]
 
@@ -223,6 +244,24 @@ def test_cumulative_loads_ask_until_a_hit_and_keep_the_most_views(spark, warehou
     ]
 
 
+def test_a_cumulative_load_lists_the_ids_times_and_titles_of_a_delivery_once(
+    spark, warehouse, store, frame, staging_readers
+):
+    snapshots = [snapshot(1), snapshot(1), snapshot(None), snapshot(2, game_title=None)]
+    snapshots += [snapshot(3, broadcaster_id=None), snapshot(4, stream_time="never")]
+    snapshots += [snapshot(None, game_title="Unheard Of", stream_time=None)] * 3
+    source = store({SEARCHES: [search()]})
+    stage_deliveries(warehouse, frame(snapshots, SNAPSHOTS))
+
+    fact = load_with_lookup_retries(spark, source, warehouse.folder.location)
+    assert sorted_rows(fact.select("stream_id", "game_id", "views")) == [(1, "1", 5)]
+    release = warehouse.current()
+    assert [len(rows) for rows in contents(release)] == [1, 1, 1, 1]
+    assert sorted_rows(release.read(INVALID_TIMES).select("stream_id")) == [(4,)]
+    assert sorted_rows(release.read(SKIPPED_TITLES).select("snapshots")) == [(3,)]
+    assert len(staging_readers) == 4
+
+
 def test_a_load_that_breaks_a_key_is_not_published(warehouse, store, load):
     before = store({GAMES: [game("5", "Twin"), game("5", "Twin")]})
     with pytest.raises(ConstraintError, match="2 rows break primary_key"):

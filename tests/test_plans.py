@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import time_row
 from tests.rows import START, broadcaster, game, search, snapshot, stream
-from tests.support import sample_folder
+from tests.support import sample_folder, sorted_rows
 from viewmart.operators.merge import combine_matches, upsert
 from viewmart.operators.skew import splittable_join
 from viewmart.plans.loading.batches import rows_to_check
@@ -132,6 +132,15 @@ def test_merging_few_rows_shuffles_only_their_stored_matches(stored, frame, expl
     assert re.search("BroadcastHashJoin .* LeftSemi", combined)
 
 
+def test_merging_many_rows_shuffles_the_stored_ones_once(frame, explain, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = frame([(1, 1), (1, 2), (2, 3), (None, 4), (None, 4)], id="int", views="int")
+    incoming = frame([(1, 9), (3, None)], id="int", views="int")
+    merged = combine_matches(rows, incoming, ["id"], partial(upsert, key="id", updates=["views"]))
+    assert sorted_rows(merged) == [(None, 4), (None, 4), (1, 9), (1, 9), (2, 3), (3, None)]
+    assert re.search(r"ReusedExchange \[id#\d+, views#", explain(merged))
+
+
 def test_a_report_reads_only_the_columns_it_needs(spark, explain):
     plan = explain(top_games(spark, sample_folder("sf0.001")), "formatted")
     assert "ReadSchema: struct<game_id:string,time_id:timestamp_ntz>" in plan

@@ -128,6 +128,22 @@ def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path, frame):
     assert after.parts_changed_since(before, SCORES) == {"1", "5"}
 
 
+def test_a_merge_does_not_search_the_parts_it_rewrites_anyway(warehouse, frame, monkeypatch):
+    draft = warehouse.draft()
+    draft.replace(SCORES, frame([(1, 1, 10), (2, 2, 20), (None, 2, 0)], **SCORES.columns))
+    searched, parts_holding = [], draft.parts_holding
+
+    def record(table, rows):
+        searched.extend(path.split("/")[-2] for path in rows.inputFiles() if "/scores/" in path)
+        return parts_holding(table, rows)
+
+    monkeypatch.setattr(draft, "parts_holding", record)
+    draft.merge(SCORES, frame([(1, 2, 11), (2, 2, 21)], **SCORES.columns), take_views)
+    assert searched == ["stored_part=1"]
+    draft.merge(SCORES, frame([], **SCORES.columns), take_views)
+    assert sorted_rows(draft.read(SCORES)) == [(None, 2, 0), (1, 1, 11), (2, 2, 21)]
+
+
 def test_a_table_is_split_from_its_first_write(warehouse, store, frame):
     store({SCORES: [{"id": 1, "month": 1, "views": 10}]})
     draft = warehouse.draft()

@@ -104,36 +104,52 @@ def load_with_lookup_retries(
 
 
 def _load_delivery(draft: Draft, delivery: str, service: Service) -> None:
+    """Update the dimensions and what is kept of the deliveries, and then the fact.
+
+    A stream repeats its ids, start and title at every poll. The steps that need no more than
+    these share one short list of them.
+    """
+    snapshots = draft.read(STAGED_LINES, [delivery])
+    alike = snapshots.groupBy("stream_id", "broadcaster_id", "stream_time", "game_title")
+    with temporary_table(alike.agg(F.count("*").alias("polls"))) as seen:
+        run_together(
+            draft.spark,
+            lambda: _update_games(draft, seen, delivery, service),
+            lambda: _update_broadcasters(draft, snapshots, seen),
+            lambda: add_times(draft, snapshots, delivery, start_times(seen)),
+            lambda: merge_best_snapshots(draft, snapshots, _STREAMS),
+        )
+        _update_fact(draft, seen, delivery)
+
+
+def _update_fact(draft: Draft, seen: DataFrame, delivery: str) -> None:
     """Merge the streams of the delivery, and those whose title only now names a stored game."""
-    snapshots, games_before = draft.read(STAGED_LINES, [delivery]), draft.read(GAMES)
-    run_together(
-        draft.spark,
-        lambda: _update_games(draft, snapshots, delivery, service),
-        lambda: _update_broadcasters(draft, snapshots),
-        lambda: add_times(draft, snapshots, delivery),
-        lambda: merge_best_snapshots(draft, snapshots, _STREAMS),
-    )
-    delivered = shuffled(snapshots.select("stream_id").distinct())
-    rewritten = draft.read(_STREAMS, draft.parts_changed_since(draft.base(), _STREAMS))
-    retitled = draft.read(GAMES).join(shuffled(games_before), "game_title", "left_anti")
+    before = draft.base()
+    delivered = shuffled(seen.select("stream_id").distinct())
+    rewritten = draft.read(_STREAMS, draft.parts_changed_since(before, _STREAMS))
+    retitled = draft.read(GAMES).join(shuffled(before.read(GAMES)), "game_title", "left_anti")
     with temporary_table(retitled) as new:
         revived = splittable_join(draft.read(_STREAMS), new, "game_title", "left_semi")
         due = rewritten.join(delivered, "stream_id", "left_semi").unionByName(
             revived.join(delivered, "stream_id", "left_anti")
         )
         dated = due.withColumn("inserted_on", parse_date(F.lit(delivery)))
-        brought = (new, snapshots, start_times(snapshots))
+        brought = (new, seen, start_times(seen))
         merge_checked_streams(draft, with_games(dated, draft.read(GAMES)), *brought)
 
 
-def _update_games(draft: Draft, snapshots: DataFrame, delivery: str, service: Service) -> None:
-    counts = draft.read(_TITLES).unionByName(staged_titles(snapshots))
+def _update_games(draft: Draft, seen: DataFrame, delivery: str, service: Service) -> None:
+    titles = staged_titles(seen, F.sum("polls").alias("polls"))
+    arrived = titles.selectExpr("game_title", "search_key", "polls AS snapshots")
+    counts = draft.read(_TITLES).unionByName(arrived)
     totals = counts.groupBy("game_title", "search_key").agg(F.sum("snapshots").alias("snapshots"))
     draft.replace(_TITLES, totals)
 
     history = draft.read(REQUESTS).selectExpr("search_key", "attempt", "outcome = 'hit' AS is_hit")
+    # Every title has a key. Saying so lets the two joins on it share one scan and one shuffle.
     requests = (
         history.union(draft.read(_TITLES).selectExpr("search_key", "0L", "false"))
+        .where("search_key IS NOT NULL")
         .groupBy("search_key")
         .agg(F.expr("max(attempt) + 1 AS attempt"), F.bool_or("is_hit").alias("is_hit"))
         .where("NOT is_hit")
@@ -145,13 +161,14 @@ def _update_games(draft: Draft, snapshots: DataFrame, delivery: str, service: Se
     draft.append(REQUESTS, outcomes.withColumn("delivery", F.lit(delivery)))
 
     latest = draft.read(REQUESTS).where(F.expr("outcome = 'hit'") | (F.col("delivery") == delivery))
-    merge_answered_games(draft, with_answers(draft.read(_TITLES), latest), STILL_UNMATCHED)
+    with temporary_table(with_answers(draft.read(_TITLES), latest)) as answered:
+        merge_answered_games(draft, answered, STILL_UNMATCHED)
 
 
-def _update_broadcasters(draft: Draft, snapshots: DataFrame) -> None:
+def _update_broadcasters(draft: Draft, snapshots: DataFrame, seen: DataFrame) -> None:
     arrived = snapshots.select(*_BROADCASTERS.columns)
     contenders = draft.read(_BROADCASTERS).union(arrived)
     draft.replace(_BROADCASTERS, best_broadcaster_snapshots(contenders))
-    ids = shuffled(arrived.select("broadcaster_id").distinct())
+    ids = shuffled(seen.select("broadcaster_id").distinct())
     seen_today = draft.read(_BROADCASTERS).join(ids, "broadcaster_id", "left_semi")
     merge_broadcasters(draft, broadcaster_rows(seen_today))
