@@ -189,6 +189,17 @@ def test_a_restart_on_changed_input_equals_a_clean_run(warehouse, frame, load):
     assert sorted_rows(wide) == [(1, "1", 99), (2, "2", 99)]
 
 
+def test_a_restart_takes_in_other_views_and_other_invalid_times(load):
+    def crash(_draft):
+        raise OSError("made-up outage")
+
+    with pytest.raises(OSError, match="outage"):
+        load(snapshot(1, 5), snapshot(2, stream_time="never"), before_fact=crash)
+    release = load(snapshot(1, 6), snapshot(2, stream_time="soon"))
+    assert sorted_rows(release.read(STREAMS).select("stream_id", "views")) == [(1, 6)]
+    assert sorted_rows(release.read(INVALID_TIMES).select("stream_time")) == [("soon",)]
+
+
 def test_a_first_load_writes_months_and_a_second_leaves_the_others_alone(load):
     first = load(snapshot(1), snapshot(2, stream_time="2020-05-01T00:00:00Z"))
     assert set(first.parts_of(STREAMS)) == {"202005", "202101"}
@@ -294,6 +305,19 @@ def test_a_backlog_loads_each_delivery_once_and_in_order(warehouse, store, frame
     assert sorted_rows(finished.read(STREAMS).select("views")) == [(3,)]
 
 
+def test_a_delivery_is_not_read_again_for_its_fingerprint(warehouse, store, frame, staging_readers):
+    store({SEARCHES: [search()]})
+    rows = [snapshot(1), snapshot(1), snapshot(None), snapshot(2, game_title=None)]
+    rows += [snapshot(3, stream_time=None), *[snapshot(4, stream_time="never")] * 2]
+    stage_deliveries(warehouse, frame(rows, SNAPSHOTS))
+
+    load_backlog(warehouse)
+    release = warehouse.current()
+    assert [len(rows) for rows in contents(release)] == [1, 1, 1, 1]
+    assert sorted_rows(release.read(INVALID_TIMES).select("stream_id")) == [(4,), (4,)]
+    assert len(staging_readers) == 5
+
+
 def test_daily_loads_within_one_warehouse_do_not_stage_rows_again(spark, warehouse, store, inbox):
     store({SEARCHES: [search()]})
     (inbox / "poll-20210102T1715.txt").write_text(line(1))

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from viewmart.functions.snapshots import has_invalid_time
 from viewmart.operators.constraints import ConstraintError, broken_rules
 from viewmart.operators.merge import fingerprint
 from viewmart.plans.loading.broadcasters import broadcaster_rows
@@ -22,27 +23,31 @@ class Batch(NamedTuple):
     """Snapshots reduced to one row per title, broadcaster, start time and stream.
 
     None of this depends on the warehouse, so it can be worked out while an earlier batch loads.
+    The ``fingerprint`` covers all that the dimensions and their quarantine tables are made from.
     """
 
-    snapshots: DataFrame
     answered: DataFrame
     broadcasters: DataFrame
     times: DataFrame
+    invalid_times: DataFrame
     best: DataFrame
     fingerprint: str
 
     @classmethod
     def of(cls, snapshots: DataFrame, answers: DataFrame, scratch: ExitStack) -> "Batch":
-        """The reduced rows are written, and last until ``scratch`` is closed."""
+        """The rows that several steps read are written, and last until ``scratch`` is closed."""
 
-        def write(reduce) -> DataFrame:
-            return scratch.enter_context(temporary_table(reduce(snapshots)))
+        def write(rows: DataFrame) -> DataFrame:
+            return scratch.enter_context(temporary_table(rows))
 
-        titles = partial(answered_titles, answers=answers)
-        reductions = (titles, broadcaster_rows, start_times, best_snapshots)
-        steps = [partial(write, reduce) for reduce in reductions]
-        identify = partial(fingerprint, snapshots, answers)
-        return cls(snapshots, *run_together(snapshots.sparkSession, *steps, identify))
+        shared = (
+            answered_titles(snapshots, answers),
+            broadcaster_rows(snapshots),
+            start_times(snapshots),
+            snapshots.where(has_invalid_time()),
+        )
+        written = run_together(snapshots.sparkSession, *(partial(write, rows) for rows in shared))
+        return cls(*written, best_snapshots(snapshots), fingerprint(*written))
 
 
 def merge_checked_streams(draft: Draft, incoming: DataFrame, *brought: DataFrame) -> None:

@@ -56,8 +56,8 @@ def load_batch(
     A stream is loaded only under its game's stored title, or with ``keep_aliases`` under any title
     whose answer names a game.
 
-    Prepared dimensions are saved under a fingerprint of the snapshots and answers. A load that is
-    started again after a failure goes straight on to the fact if neither has changed, and else
+    Prepared dimensions are saved under a fingerprint of the rows they are made from. A load that is
+    started again after a failure goes straight on to the fact if these have not changed, and else
     starts afresh. The two hooks may inspect the draft, add to it, or raise to stop the load.
     """
     with ExitStack() as scratch:
@@ -178,7 +178,7 @@ def _draft_with_dimensions(warehouse: Warehouse, batch: Batch, load: str) -> Dra
         warehouse.spark,
         lambda: merge_answered_games(draft, batch.answered, load),
         lambda: merge_broadcasters(draft, batch.broadcasters),
-        lambda: add_times(draft, batch.snapshots, load, batch.times),
+        lambda: add_times(draft, batch.invalid_times, load, batch.times),
     )
     draft.save(name)
     log.info("load %s has its dimensions prepared", load)
