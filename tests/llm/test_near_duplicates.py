@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 
 from tests.llm.samples import SCALE, sample_rows
 from tests.support import sample_folder, sorted_rows
@@ -65,6 +66,29 @@ def test_a_crowd_that_shares_only_a_passage_is_not_compared(documents, monkeypat
     assert compared == [0]
 
 
+def test_pairs_are_compared_in_code_that_the_jvm_compiles(
+    documents, configure, monkeypatch, capsys
+):
+    longest_compiled_method = 8000
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def print_code(*arguments):
+        pairs = candidates.open_pairs(*arguments)
+        pairs.collect()
+        pairs.explain("codegen")
+        return pairs
+
+    monkeypatch.setattr("viewmart.llm.near_duplicates.grouping.open_pairs", print_code)
+    docs = [(n, numbered(0, 60) + numbered(0, 12, f" own{n}-")) for n in range(20)]
+    odd = [(None, docs[0][1]), (20, None), (21, ""), (3, docs[4][1] + " more")]
+    groups = group_near_duplicates(documents(docs + odd))
+    assert sorted_rows(groups.where("NOT kept")) == [(4, 68, 3, False)]
+
+    code = capsys.readouterr().out
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert "bitCount" in code and max(sizes) <= longest_compiled_method
+
+
 def test_odd_rows(documents):
     docs = [
         (1, None),

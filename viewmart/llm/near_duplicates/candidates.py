near_duplicate_groups: compare sketches on plain columns

Symptom: The join that compares the members of open buckets took a quarter of all JVM CPU time.
Evidence: On 0.51 GB it took 61 of 248 JVM CPU seconds. It looked up 32 array elements inside structs for every pair, in a generated method of 8,020 bytes, and the JVM compiles none over 8,000.
Fix: Each parity word of a candidate becomes a column once, so the same bound on the same pairs is plain arithmetic in compiled code.
Effect: at 0.6 GB of input CPU 732 -> 669 s, shuffle 1.59 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 10500 -> 2596 s, shuffle 20.43 -> 20.33 GB, spill 0.00 -> 0.00 GB, read 20.66 -> 20.67 GB, longest task 130 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 0.6 GB of input CPU 7400 -> 822 s, shuffle 1.85 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 566 -> 18 s, peak JVM execution memory of a task 508 -> 508 MB.

@@ -18,6 +18,19 @@ from viewmart.sources.scratch import materialize
 # A bucket is searched in slices of about this many members, each in a task of its own.
 SLICE_MEMBERS = 512
 
+_PARITY = tuple(f"parity_{word}" for word in range(PARITY_WORDS))
+_SKETCH = ("n_shingles", "halves", *_PARITY)
+
+
+def sketches_of(signatures: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with its sketch, which rules out most pairs without a look at their texts.
+
+    Every parity word gets a column. A join would look up an array's elements anew for each pair,
+    in generated code that is too long for the JVM to compile.
+    """
+    words = (F.col("parity")[word].alias(name) for word, name in enumerate(_PARITY))
+    return signatures.select("doc_id", "n_shingles", "halves", *words)
+
 
 def shared_buckets(signatures: DataFrame) -> DataFrame:
     """``bucket, doc_id, hub`` for all buckets with several members; the hub is the lowest id.
@@ -47,8 +60,9 @@ def shared_buckets(signatures: DataFrame) -> DataFrame:
 def hub_pairs(buckets: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pair each ``node`` with the hub it meets most often and the lowest, as ``neighbour``."""
     met = buckets.where("doc_id <> hub").groupBy("doc_id", "hub").count()
-    met = met.join(sketches.toDF("doc_id", "one"), "doc_id")
-    met = splittable_join(met, sketches.toDF("hub", "other"), "hub").where(_may_link(percent))
+    met = met.join(_as_side(sketches, "one"), "doc_id")
+    hubs = _as_side(sketches, "other").withColumnRenamed("doc_id", "hub")
+    met = splittable_join(met, hubs, "hub").where(_may_link(percent))
     choices = F.array_distinct(F.array(F.max_by("hub", F.struct("count", "hub")), F.min("hub")))
     chosen = met.groupBy("doc_id").agg(choices.alias("hubs"))
     return chosen.selectExpr("doc_id AS node", "explode(hubs) AS neighbour")
@@ -62,7 +76,7 @@ def open_buckets(buckets: DataFrame, labelled: DataFrame) -> DataFrame:
     unsettled = (
         splittable_join(buckets, labelled, "doc_id")
         .groupBy("bucket", "component")
-        .agg(F.expr("count(*) AS size"), F.expr("min(sketch.n_shingles) AS fewest"))
+        .agg(F.expr("count(*) AS size"), F.expr("min(n_shingles) AS fewest"))
         .groupBy("bucket")
         .agg(
             F.expr("count(*) AS components"),
@@ -89,25 +103,28 @@ def open_pairs(members: DataFrame, labelled: DataFrame, percent: int) -> DataFra
         "explode(sequence(0, slices - 1)) AS slice",
         "doc_id AS node",
         "component AS own",
-        "sketch AS one",
+        *_SKETCH,
     )
     sliced = members.withColumn("slice", salt("doc_id", count=F.col("slices")))
-    agreeing = F.sort_array(F.array_intersect("one.halves", "other.halves"))
+    agreeing = F.sort_array(F.array_intersect("one_halves", "other_halves"))
     is_first_table = F.col("bucket") == F.xxhash64(F.get(agreeing, 0), F.get(agreeing, 1))
     return (
-        outsiders.join(sliced.withColumnRenamed("sketch", "other"), ["bucket", "slice"])
+        _as_side(outsiders, "one")
+        .join(_as_side(sliced, "other"), ["bucket", "slice"])
         .where("component = largest OR component < own")
         .where(_may_link(percent) & is_first_table)
         .selectExpr("node", "doc_id AS neighbour")
     )
 
 
+def _as_side(rows: DataFrame, side: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"{side}_{name}" for name in _SKETCH})
+
+
 def _may_link(percent: int) -> Column:
     """False only if the sketches ``one`` and ``other`` prove that their sets differ too much."""
-    unequal_bits = " + ".join(
-        f"bit_count(one.parity[{word}] ^ other.parity[{word}])" for word in range(PARITY_WORDS)
-    )
-    allowed = f"(one.n_shingles + other.n_shingles) * {100 - percent} div {100 + percent}"
+    unequal_bits = " + ".join(f"bit_count(one_{word} ^ other_{word})" for word in _PARITY)
+    allowed = f"(one_n_shingles + other_n_shingles) * {100 - percent} div {100 + percent}"
     return F.expr(
-        f"abs(one.n_shingles - other.n_shingles) <= {allowed} AND {unequal_bits} <= {allowed}"
+        f"abs(one_n_shingles - other_n_shingles) <= {allowed} AND {unequal_bits} <= {allowed}"
     )

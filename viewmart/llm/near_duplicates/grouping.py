@@ -13,6 +13,7 @@ from viewmart.llm.near_duplicates.candidates import (
     open_buckets,
     open_pairs,
     shared_buckets,
+    sketches_of,
 )
 from viewmart.llm.near_duplicates.signatures import SIGNATURE, ShingleSets, overlaps
 from viewmart.llm.prefilter import probably_among
@@ -50,8 +51,7 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     """
     signed = materialize(_sign(documents, similarity), "signatures")
     linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
-    sketch = ["n_shingles", "halves", "parity"]
-    equal_sets = linkable.groupBy("digest", *sketch)
+    equal_sets = linkable.groupBy("digest", "n_shingles", "halves", "parity")
     sets = materialize(equal_sets.agg(F.min("doc_id").alias("doc_id")), "sets")
     buckets = shared_buckets(sets)
 
@@ -61,7 +61,7 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     texts, sketches = run_together(
         documents.sparkSession,
         lambda: of_candidates(documents.selectExpr("bigint(doc_id) AS doc_id", "text")),
-        lambda: of_candidates(sets.select("doc_id", F.struct(*sketch).alias("sketch"))),
+        lambda: of_candidates(sketches_of(sets)),
     )
     copies = splittable_join(
         linkable.selectExpr("digest", "doc_id AS node"),
@@ -71,8 +71,8 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     links = _confirm(hub_pairs(buckets, sketches, similarity.percent), texts, similarity)
     components = _components(copies.unionByName(links))
 
-    labelled = sketches.join(components, "doc_id", "left").selectExpr(
-        "doc_id", "sketch", "coalesce(component, doc_id) AS component"
+    labelled = sketches.join(components, "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id")
     )
     members = _thin_out_crowds(open_buckets(buckets, labelled), labelled, texts, similarity)
     links = _confirm(open_pairs(members, labelled, similarity.percent), texts, similarity)
@@ -132,7 +132,7 @@ def _thin_out_crowds(
             yield own.append_column("shingle", hashes.view(np.int64))
 
     crowd = labelled.join(crowded.select("doc_id").distinct(), "doc_id").join(texts, "doc_id")
-    shingles = crowd.select("doc_id", "component", "sketch.n_shingles", "text").mapInArrow(
+    shingles = crowd.select("doc_id", "component", "n_shingles", "text").mapInArrow(
         list_shingles, "doc_id long, component long, n_shingles long, shingle long"
     )
     crosses = F.expr("min(component) < max(component) AS crosses")
